@@ -1,0 +1,95 @@
+"""K-means over short dense vectors, with many random starts sharing each pass over the data.
+
+MLlib runs one start at a time, so a best-of-n fit would read the table n times as often.
+"""
+
+from functools import partial
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyreel.operators.vectors import map_vectors, sum_over_batches
+
+_SEED_CANDIDATES_PER_CLUSTER = 64
+
+
+def cluster_vectors(
+    df: DataFrame,
+    key: str,
+    k: int,
+    starts: int = 32,
+    tolerance: float = 0.005,
+    max_steps: int = 300,
+    seed: int = 0,
+) -> DataFrame:
+    """Add ``cluster`` and ``sq_distance`` to a stored table that has a ``vector`` column.
+
+    Steps stop once the cheapest start has at most ``tolerance`` of its rows nearer to another
+    cluster's mean. Clusters are numbered from 0 by their smallest ``key``.
+    """
+    centres = _starting_centres(df, k, starts, np.random.default_rng(seed))
+    if centres is None:
+        return df.withColumns({"cluster": F.lit(0), "sq_distance": F.lit(0.0)})
+
+    # ``centres`` are always the means of the clusters that ``dividers`` cut out.
+    dividers = centres
+    for step in range(max_steps):
+        totals = sum_over_batches(df, "vector", partial(_lloyd_totals, centres, dividers))
+        totals = totals.reshape(*centres.shape[:2], -1)
+        sizes, costs, moved, sums = totals[..., 0], totals[..., 1], totals[..., 2], totals[..., 3:]
+        best = np.lexsort((costs.sum(axis=1), (sizes == 0).sum(axis=1)))[0]
+        if step and moved[best].sum() <= tolerance * sizes[best].sum():
+            break
+        means = np.where(sizes[..., None] > 0, sums / np.maximum(sizes, 1)[..., None], centres)
+        dividers, centres = centres, means
+
+    placed = df.withColumn("placed", map_vectors("vector", partial(_place, centres[best], dividers[best])))
+    slot = F.col("placed")[0].cast("int")
+    return placed.withColumns(
+        {"cluster": _number_by_first_key(placed, slot, key), "sq_distance": F.col("placed")[1]}
+    ).drop("placed")
+
+
+def _starting_centres(df: DataFrame, k: int, starts: int, rng: np.random.Generator) -> np.ndarray | None:
+    """K-means++ seeds, as (start, cluster, dimension), drawn from a few distinct vectors."""
+    candidates = df.select("vector").distinct().orderBy(F.xxhash64("vector"))
+    pool = np.array([row.vector for row in candidates.take(k * _SEED_CANDIDATES_PER_CLUSTER)])
+    if not len(pool):
+        return None
+
+    def draw() -> list[np.ndarray]:
+        chosen = [rng.choice(pool)]
+        while len(chosen) < min(k, len(pool)):
+            gaps = ((pool[:, None] - np.array(chosen)) ** 2).sum(axis=2).min(axis=1)
+            chosen.append(rng.choice(pool, p=gaps / gaps.sum()))
+        return chosen
+
+    return np.array([draw() for _ in range(starts)])
+
+
+def _sq_distances(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ centres.T + (centres**2).sum(axis=1)
+
+
+def _lloyd_totals(centres: np.ndarray, dividers: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Per start and cluster: rows, their cost, how many are new to it, and their vector sum."""
+    totals = []
+    for now, before in zip(centres, dividers):
+        distances = _sq_distances(now, vectors)
+        nearest = distances.argmin(axis=1)
+        moved = nearest != _sq_distances(before, vectors).argmin(axis=1)
+        facts = np.column_stack([np.ones(len(vectors)), distances.min(axis=1), moved, vectors])
+        totals.append(np.eye(len(now))[nearest].T @ facts)
+    return np.array(totals)
+
+
+def _place(centres: np.ndarray, dividers: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    slots = _sq_distances(dividers, vectors).argmin(axis=1)
+    return np.column_stack([slots, ((vectors - centres[slots]) ** 2).sum(axis=1)])
+
+
+def _number_by_first_key(placed: DataFrame, slot: Column, key: str) -> Column:
+    firsts = placed.groupBy(slot.alias("slot")).agg(F.min(key).alias("first_key")).collect()
+    in_order = [row.slot for row in sorted(firsts, key=lambda row: row.first_key)]
+    return (F.array_position(F.lit(in_order), slot) - 1).cast("int")
