@@ -14,6 +14,8 @@ from tallyreel.analytics.selection import having, scored, with_year
 from tallyreel.operators.frames import literal_rows, union_all
 from tallyreel.operators.kendall import kendall_tau
 from tallyreel.operators.ordered import group_sum, over_ordered
+from tallyreel.operators.skew import find_hot_keys
+from tallyreel.sources.scratch import materialize
 
 _ID_COLUMNS = {"movie": "movie_id", "user": "user_id"}
 
@@ -107,15 +109,20 @@ def rating_correlations(ratings: DataFrame, time_bins: int = 2000) -> DataFrame:
 
     def by_count_of(key: str) -> DataFrame:
         counted = rows.groupBy(key, "rating").agg(F.count("*").alias("n"))
-        return over_ordered(counted, [key], ["rating"], level=group_sum("n")).drop(key)
+        hot = find_hot_keys(rows, key)
+        return over_ordered(counted, [key], ["rating"], hot, level=group_sum("n")).drop(key)
 
     binned = rows.select(_quantile_bin(rows, "ts", time_bins).alias("level"), "rating")
     factors = {
-        "time": binned.groupBy("level", "rating").agg(F.count("*").alias("n")),
+        "time": binned.withColumn("n", F.lit(1)),
         "user_activity": by_count_of("user_id"),
         "movie_popularity": by_count_of("movie_id"),
     }
-    table = union_all(part.withColumn("factor", F.lit(name)) for name, part in factors.items())
+    table = materialize(
+        union_all(part.withColumn("factor", F.lit(name)) for name, part in factors.items())
+        .groupBy("factor", "level", "rating")
+        .agg(F.sum("n").alias("n"))
+    )
     return (
         literal_rows(ratings.sparkSession, [(name,) for name in factors], "factor")
         .join(kendall_tau(table, "level", "rating", ["factor"], weight="n"), "factor", "left")

@@ -1,12 +1,14 @@
 """Iterative algorithms on a table of edges. Every step is stored, so none is ever recomputed."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.operators.skew import find_hot_keys, join_lookup
+from tallyreel.session import hot_key_rows
 from tallyreel.sources.scratch import LoopState, materialize
 
 
@@ -40,33 +42,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every step each node merges into the neighbour, or itself, with the least random priority.
     That shrinks any graph by a constant factor, so even a long chain takes logarithmically many
-    steps (randomised contraction; Boegeholz, Brand and Todor 2020).
+    steps (randomised contraction; Boegeholz, Brand and Todor 2020). Once the remainder is down to
+    a few thousand links, a single task finishes it.
     """
     edges = edges.toDF("node", "neighbour")
-    loop = LoopState()
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    merges = []
+    both_ways = edges.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
+    loop, merges = LoopState(), []
     for step in count():
         links = loop.save(both_ways.where("node != neighbour").distinct())
         hot = find_hot_keys(links, "node")
-        if not hot.n_rows:
+        if merges and hot.n_rows <= hot_key_rows(links.sparkSession):
             break
         node, neighbour = F.col("node"), F.col("neighbour")
         own, others = F.xxhash64(node, F.lit(step)), F.xxhash64(neighbour, F.lit(step))
         target = F.when(own < F.min(others), node).otherwise(F.min_by(neighbour, others))
-        merge = materialize(links.groupBy("node").agg(target.alias("root")))
-        merges.append(merge)
-        # Renaming one end and turning the edge over, twice, renames both ends.
+        merges.append(materialize(links.groupBy("node").agg(target.alias("root"))))
+        # Renaming one end and turning the link over, twice, renames both ends.
         both_ways = links
         for _ in range(2):
-            both_ways = join_lookup(both_ways, merge, hot).select(
+            both_ways = join_lookup(both_ways, merges[-1], hot).select(
                 neighbour.alias("node"), F.col("root").alias("neighbour")
             )
 
-    roots = merges.pop() if merges else links.toDF("node", "root")
+    roots = links.coalesce(1).mapInArrow(_union_find, "node BIGINT, root BIGINT")
     for merge in reversed(merges):
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("later_root"))
         roots = join_lookup(merge, later, "root", "left").select(
             "node", F.coalesce("later_root", "root").alias("root")
         )
     return roots
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for node, neighbour in zip(*batch.to_pydict().values()):
+            parent[root(node)] = root(neighbour)
+    if parent:
+        yield pa.record_batch({"node": list(parent), "root": [root(node) for node in parent]})

@@ -1,22 +1,30 @@
 """Exact Kendall's tau-b per group, without forming pairs.
 
-The distinct values of y are numbered. Two rows with different y then part at exactly one binary
-digit of those numbers, above which they agree. So for every digit, among rows that agree above
-it, running counts along x tell how many lower-y rows precede each higher-y row (concordant) and
-the reverse (discordant). The cost is one pass per digit: log2 of the number of distinct y.
+Tau follows from the sizes of the ties and the number of discordant pairs, which a task can count
+in O(n log n). Ordinary groups are counted whole, many to a task. A hot group is cut into stripes
+twice, once along x and once along y. Two of its points then share an x stripe, or only a y stripe,
+or neither, in which case the numbers of their stripes already tell how they are ordered.
 """
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.operators.frames import union_all
-from tallyreel.operators.ordered import over_ordered, row_number, running_sum
-from tallyreel.operators.skew import find_hot_keys, join_lookup
-from tallyreel.session import fits_broadcast
+from tallyreel.operators.skew import find_hot_keys
+from tallyreel.session import shuffle_partitions
 from tallyreel.sources.scratch import materialize
 
+_POINTS_PER_TASK = 2_000_000
+
+# Each ``*_ties`` is the sum of the squared sizes of the sets that agree on those columns.
+_TIES = {"x_ties": ["x"], "y_ties": ["y"], "xy_ties": ["x", "y"]}
+_COUNTS = ("n", "discordant", *_TIES)
+
 
 def complete_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
     """The rows that have both values."""
@@ -26,77 +34,133 @@ def complete_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
 def kendall_tau(
     df: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
-    """Rank correlation of ``x`` and ``y``; pass the column with fewer distinct values as ``y``.
+    """Rank correlation of two numeric columns of a stored table, overall or per group.
 
     ``weight`` names a column that says how many observations a row stands for.
 
     Returns ``by``, n, concordant, discordant (both DECIMAL, as pairs outgrow BIGINT) and tau_b,
     which is null if either column is constant.
     """
-    points = materialize(
-        complete_pairs(df, x, y)
-        .groupBy(*by, F.col(x).alias("x"), F.col(y).alias("y"))
-        .agg(F.sum(weight or F.lit(1)).alias("weight"))
+    groups = list(by) or ["_whole"]
+    points = complete_pairs(df, x, y).select(
+        *(by or [F.lit(0).alias("_whole")]),
+        F.col(x).alias("x"),
+        F.col(y).alias("y"),
+        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("weight"),
     )
-    parts = union_all(
-        [
-            _ordered_pairs(points, by),
-            _tie_squares(points, by, "x").drop("n"),
-            _tie_squares(points, by, "y"),
-        ]
+    tasks = max(shuffle_partitions(df.sparkSession), math.ceil(df.count() / _POINTS_PER_TASK))
+    if by:
+        hot = find_hot_keys(points, by, tasks)
+        ordinary = points.where(~hot.is_hot).withColumn("task", F.pmod(F.xxhash64(*by), tasks))
+        parts = [_count_in_tasks(ordinary, groups, "task", tasks)]
+        parts += _count_in_stripes(points.where(hot.is_hot), groups, tasks) if hot else []
+    else:
+        parts = _count_in_stripes(points, groups, tasks)
+
+    totals = union_all(parts).groupBy(*by).agg(*[F.zeroifnull(F.sum(c)).alias(c) for c in _COUNTS])
+    untied_x, untied_y = (_square(F.col("n")) - F.col(ties) for ties in ("x_ties", "y_ties"))
+    untied_in_both = (untied_x - F.col("y_ties") + F.col("xy_ties")) / 2
+    concordant = untied_in_both.cast("decimal(38, 0)") - F.col("discordant")
+    tau_b = F.try_divide(
+        2 * (concordant - F.col("discordant")).cast("double"),
+        F.sqrt(untied_x.cast("double") * untied_y.cast("double")),
     )
-    sums = ("n", "concordant", "discordant", "x_ties", "y_ties")
-    totals = parts.groupBy(*by).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums])
-
-    def untied_pairs(ties: str) -> Column:
-        return (_product("n", F.col("n")) - F.col(ties)).cast("double") / 2
-
-    surplus = (F.col("concordant") - F.col("discordant")).cast("double")
-    tau_b = F.try_divide(surplus, F.sqrt(untied_pairs("x_ties") * untied_pairs("y_ties")))
-    return totals.select(*by, "n", "concordant", "discordant", tau_b.alias("tau_b"))
-
-
-def _ordered_pairs(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Rows whose sums per group are its numbers of concordant and discordant pairs."""
-    ranked, n_ranks = _with_y_rank(points)
-    digits = max((n_ranks - 1).bit_length(), 1)
-    split = ranked.withColumn("digit", F.explode(F.lit(list(range(digits))))).selectExpr(
-        *by,
-        "x",
-        # The leading 1 keeps equal prefixes of different lengths apart.
-        f"shiftright(y_rank + {1 << digits}, digit + 1) AS prefix",
-        "weight * (1 - getbit(y_rank, digit)) AS low",
-        "weight * getbit(y_rank, digit) AS high",
+    return totals.select(
+        *by, F.col("n").cast("bigint"), concordant.alias("concordant"), "discordant", tau_b.alias("tau_b")
     )
-    node = [*by, "prefix"]
-    # Few groups hold the hot prefixes, and the groups are much cheaper to count.
-    hot = find_hot_keys(points, by) if by else find_hot_keys(split, node)
-    steps = split.groupBy(*node, "x").agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
-    counted = over_ordered(
-        steps, node, ["x"], hot, lows=running_sum("low"), highs=running_sum("high")
+
+
+def _count_in_stripes(points: DataFrame, groups: list[str], tasks: int) -> list[DataFrame]:
+    """Tables that add up to the counts of groups too large for one task."""
+    striped = points.groupBy(*groups, "x", "y").agg(F.sum("weight").alias("weight"))
+    # Breaking ties by the other axis keeps a tied pair from looking discordant between stripes.
+    for stripe, order in (("x_stripe", ["x", "y"]), ("y_stripe", ["y", "x"])):
+        ranged = striped.repartitionByRange(tasks, *groups, *order)
+        striped = materialize(ranged.withColumn(stripe, F.spark_partition_id()))
+    grid = striped.groupBy(*groups, F.col("x_stripe").alias("x"), F.col("y_stripe").alias("y")).agg(
+        F.sum("weight").alias("weight"), F.pmod(F.xxhash64(*groups), tasks).alias("task")
     )
-    return counted.select(
-        *by,
-        _product("high", F.col("lows") - F.col("low")).alias("concordant"),
-        _product("low", F.col("highs") - F.col("high")).alias("discordant"),
+    discordant = [
+        _count_in_tasks(striped, groups, "x_stripe", tasks),
+        _count_in_tasks(striped.withColumn("x", F.col("x_stripe")), groups, "y_stripe", tasks),
+        _count_in_tasks(grid, groups, "task", tasks),
+    ]
+    return [
+        *[part.select(*groups, "discordant") for part in discordant],
+        striped.groupBy(*groups, "x").agg(_square(F.sum("weight")).alias("x_ties")),
+        striped.groupBy(*groups, "y").agg(_square(F.sum("weight")).alias("y_ties")),
+        striped.select(*groups, F.col("weight").alias("n"), _square(F.col("weight")).alias("xy_ties")),
+    ]
+
+
+def _square(count: Column) -> Column:
+    return count.cast("decimal(18, 0)") * count.cast("decimal(18, 0)")
+
+
+def _count_in_tasks(points: DataFrame, groups: list[str], task: str, tasks: int) -> DataFrame:
+    """The counts of each group within each value, from 0 up to ``tasks``, of the column ``task``."""
+
+    def count(batch: pa.Table) -> pa.Table:
+        return _count_batch(batch, groups)
+
+    counts = ", ".join(f"{name} DECIMAL(38, 0)" for name in _COUNTS)
+    return (
+        points.select(*groups, "x", "y", "weight", F.col(task).cast("int").alias("task"))
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(count, f"{points.select(*groups).schema.toDDL()}, {counts}")
     )
 
 
-def _with_y_rank(points: DataFrame) -> tuple[DataFrame, int]:
-    """The points with the dense rank of y, from 0, and the number of ranks."""
-    numbered = over_ordered(points.select("y").distinct(), [], ["y"], number=row_number())
-    ranks = materialize(numbered.select("y", (F.col("number") - 1).alias("y_rank")))
-    n_ranks = ranks.count()
-    if fits_broadcast(points.sparkSession, n_ranks, bytes_per_row=64):
-        return points.join(F.broadcast(ranks), "y"), n_ranks
-    return join_lookup(points, ranks, "y"), n_ranks
+def _count_batch(batch: pa.Table, groups: list[str]) -> pa.Table:
+    codes = [batch[name].combine_chunks().dictionary_encode("encode").indices for name in groups]
+    group = _dense_rank(*[code.to_numpy() for code in codes])
+    axes = {name: _dense_rank(batch[name].to_numpy()) for name in ("x", "y")}
+    weight = batch["weight"].to_numpy()
+    if int(weight.sum()) ** 2 >= 2**63:
+        weight = weight.astype(object)
+
+    counts = {"n": weight, "discordant": weight * _weight_above_left(group, axes["x"], axes["y"], weight)}
+    for name, columns in _TIES.items():
+        tie = _dense_rank(group, *[axes[column] for column in columns])
+        counts[name] = weight * _sum_by(tie, weight)[tie]
 
+    result = batch.select(groups).take(np.unique(group, return_index=True)[1])
+    for name in _COUNTS:
+        totals = pa.array(_sum_by(group, counts[name]).tolist(), pa.decimal128(38, 0))
+        result = result.append_column(name, totals)
+    return result
 
-def _tie_squares(points: DataFrame, by: Sequence[str], axis: str) -> DataFrame:
-    """The size, and its square, of each set of rows that tie on ``axis``."""
-    ties = points.groupBy(*by, axis).agg(F.sum("weight").alias("n"))
-    return ties.select(*by, "n", _product("n", F.col("n")).alias(f"{axis}_ties"))
 
+def _weight_above_left(
+    group: np.ndarray, x: np.ndarray, y: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
+    """For each point, the weight of its group's points with a smaller x and a greater y.
 
-def _product(count: str, other: Column) -> Column:
-    return F.col(count).cast("decimal(18, 0)") * other.cast("decimal(18, 0)")
+    Two ranks of y part at one binary digit. So for each digit, among the points that agree above
+    it and in order of x, every 0 adds up the 1s that came before it.
+    """
+    order = np.lexsort((y, x, group))
+    found = np.zeros_like(weight)
+    for digit in reversed(range(int(y.max()).bit_length())):
+        is_one = (y[order] >> digit) & 1
+        opens = (np.diff(y[order] >> (digit + 1), prepend=-1) | np.diff(group[order], prepend=-1)) != 0
+        ones = weight[order] * is_one
+        before = np.cumsum(ones) - ones
+        found[order] += (before - before[opens][np.cumsum(opens) - 1]) * (1 - is_one)
+        order = np.concatenate([order[is_one == 0], order[is_one == 1]])
+    return found
+
+
+def _dense_rank(first: np.ndarray, *further_ranks: np.ndarray) -> np.ndarray:
+    """Number the distinct values, or combinations of values, from 0 in ascending order."""
+    rank = np.unique(first, return_inverse=True)[1]
+    for minor in further_ranks:
+        rank = np.unique(rank * len(minor) + minor, return_inverse=True)[1]
+    return rank
+
+
+def _sum_by(rank: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    totals = np.zeros(rank.max() + 1, dtype=amounts.dtype)
+    np.add.at(totals, rank, amounts)
+    return totals

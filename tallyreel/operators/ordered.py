@@ -112,11 +112,12 @@ def _over_groups(
 def _over_slices(
     df: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
+    n_slices = shuffle_partitions(df.sparkSession)
     # Range bounds differ from run to run, so the slices are stored before they are read twice.
     # Ending the range key in the input partition lets a flood of identical rows be cut as well.
     sliced = materialize(
         df.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(df.sparkSession), *by, *order, _SLICE)
+        .repartitionByRange(n_slices, *by, *order, _SLICE)
         .withColumn(_SLICE, F.spark_partition_id())
     )
     slices = Window.partitionBy(*by).orderBy(_SLICE)
@@ -135,7 +136,7 @@ def _over_slices(
     )
     # Only a slice's first and last group can continue elsewhere: at most two rows per slice.
     return (
-        _over_groups(sliced, [*by, _SLICE], order, measures)
+        _over_groups(sliced.repartitionById(n_slices, _SLICE), [*by, _SLICE], order, measures)
         .select("*", piece)
         .join(F.broadcast(corrections), "_piece", "left")
         .withColumns({n: m.combine(F.col(n), F.col("_others")[n]) for n, m in measures.items()})

@@ -20,13 +20,12 @@ class HotKeys:
     """The oversized values of a key, held as hashes so that nulls and compound keys need no care.
 
     It is false when there are none. Which keys are hot affects speed only, never a result.
-    ``n_keys`` and ``n_rows`` describe the whole table that was counted.
+    ``n_rows`` is the size of the whole table that was counted.
     """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...]
     salts: int
-    n_keys: int
     n_rows: int
 
     def __bool__(self) -> bool:
@@ -66,14 +65,19 @@ def find_hot_keys(df: DataFrame, keys: str | Sequence[str], tasks: int | None =
     keys = (keys,) if isinstance(keys, str) else tuple(keys)
     spark = df.sparkSession
     tasks = tasks or shuffle_partitions(spark)
-    sizes = df.groupBy(F.xxhash64(*keys).alias("key")).agg(F.count("*").alias("size"))
-    fair_share = sizes.agg(F.sum("size") / tasks).scalar()
-    oversized = F.col("size") > F.greatest(fair_share, F.lit(hot_key_rows(spark)))
-    hashes, largest, n_keys, n_rows = sizes.agg(
-        F.collect_list(F.when(oversized, F.col("key"))), F.max("size"), F.count("*"), F.sum("size")
-    ).first()
-    salts = math.ceil(_PIECES_PER_TASK * tasks * largest / n_rows) if hashes else 1
-    return HotKeys(keys, tuple(sorted(hashes)), salts, n_keys, n_rows or 0)
+    # The rollup adds the grand total as a row with a null key, which sorts first.
+    largest = (
+        df.select(F.xxhash64(*keys).alias("key"))
+        .rollup("key")
+        .agg(F.count("*").alias("size"))
+        .where(f"key IS NULL OR size > {hot_key_rows(spark)}")
+        .orderBy(F.desc("size"), "key")
+        .take(tasks)
+    )
+    n_rows = largest[0].size if largest else 0
+    hot = [row for row in largest[1:] if row.size * tasks > n_rows]
+    salts = math.ceil(_PIECES_PER_TASK * tasks * hot[0].size / n_rows) if hot else 1
+    return HotKeys(keys, tuple(row.key for row in hot), salts, n_rows)
 
 
 def join_lookup(
