@@ -72,6 +72,23 @@ def band_movie_comparison(ratings: DataFrame, limits: Sequence[int] = BAND_LIMIT
     )
 
 
+def one_off_influence(ratings: DataFrame) -> DataFrame:
+    """For movies scored by accounts that rated nothing else: their share, and both sides' means."""
+    one_off = F.col("band").isNotNull()
+    return (
+        band_movie_means(ratings, limits=(0, 1))
+        .groupBy("movie_id")
+        .agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum(F.when(one_off, F.col("n_ratings"))).alias("n_one_off"),
+            F.max(F.when(one_off, F.col("band_mean"))).alias("one_off_mean"),
+            F.max(F.when(~one_off, F.col("band_mean"))).alias("others_mean"),
+        )
+        .where("n_one_off > 0")
+        .withColumn("one_off_share", F.col("n_one_off") / F.col("n_ratings"))
+    )
+
+
 def band_mean_rating(ratings: DataFrame, limits: Sequence[int] = BAND_LIMITS) -> DataFrame:
     """Every band's mean of its movie means, so that a blockbuster weighs as much as any movie."""
     bands = literal_rows(ratings.sparkSession, enumerate(band_labels(limits)), "band", "label")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyreel.analytics.selection import having
 from tallyreel.functions.titles import genre_list, release_year, title_name
-from tallyreel.operators.skew import join_lookup
+from tallyreel.operators.skew import join_counted, join_lookup
 
 
 def parse_catalogue(movies: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def with_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def catalogued(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The ratings whose movie is in the catalogue."""
-    return join_lookup(ratings, movies.select("movie_id"), "movie_id", "left_semi")
+    return join_counted(ratings, movies.select("movie_id"), movies.count(), "movie_id", "left_semi")
 
 
 def with_titles(top_list: DataFrame, movies: DataFrame) -> DataFrame:

@@ -97,6 +97,32 @@ def cohort_yearly_volume(ratings: DataFrame, cohorts: DataFrame) -> DataFrame:
     )
 
 
+def draw_by_vintage(ratings: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """How many scores a typical high and low starter drew, among those first rated in one year.
+
+    Yearly volume mostly reflects how large and how old each cohort is; this compares like with
+    like. The geometric mean keeps a single blockbuster from deciding the comparison.
+    """
+
+    def typical_draw(cohort: str) -> Column:
+        return F.exp(F.avg(F.when(F.col("cohort") == cohort, F.log("n_ratings"))))
+
+    return (
+        with_year(ratings)
+        .groupBy("movie_id")
+        .agg(F.min("year").alias("first_year"))
+        .join(having(cohorts, "cohort"), "movie_id")
+        .groupBy("first_year")
+        .agg(
+            F.count_if(F.col("cohort") == "high").alias("n_high"),
+            F.count_if(F.col("cohort") == "low").alias("n_low"),
+            typical_draw("high").alias("high_draw"),
+            typical_draw("low").alias("low_draw"),
+        )
+        .withColumn("draw_ratio", F.col("high_draw") / F.col("low_draw"))
+    )
+
+
 def retention_sensitivity(
     ratings: DataFrame,
     first_ns: Sequence[int] = (5, 10, 20, 50),

@@ -18,6 +18,24 @@ def rating_dispersion(ratings: DataFrame, by: str = "movie_id") -> DataFrame:
     return profiles(ratings, by).select(by, "stddev", "n_ratings")
 
 
+def spread_by_popularity(dispersion: DataFrame) -> DataFrame:
+    """The typical spread among movies with 2 to 3 scores, 4 to 7, 8 to 15 and so on.
+
+    A sample's standard deviation runs low for few scores, which alone makes spread and count
+    correlate. The root of the mean variance, ``pooled_stddev``, does not have that bias.
+    """
+    fewest = F.expr("shiftleft(1L, length(bin(n_ratings)) - 1)")
+    return (
+        complete_pairs(dispersion, "stddev", "n_ratings")
+        .groupBy(fewest.alias("min_ratings"))
+        .agg(
+            F.count("*").alias("n_movies"),
+            F.avg("stddev").alias("mean_stddev"),
+            F.sqrt(F.avg(F.pow("stddev", 2))).alias("pooled_stddev"),
+        )
+    )
+
+
 def spread_correlations(dispersion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pearson's and Kendall's correlation of spread and count, overall or per group.
 

@@ -92,7 +92,7 @@ def top_rated_by_year(
 
 def weighted_ranking(ratings: DataFrame, prior_ratings: int = MIN_RATINGS) -> DataFrame:
     """All movies, ranked as if each also had ``prior_ratings`` ratings at the overall mean."""
-    tallies = scored(ratings, "movie_id").groupBy("movie_id").agg(*tally())
+    tallies = materialize(scored(ratings, "movie_id").groupBy("movie_id").agg(*tally()))
     overall_mean = tallies.agg(*add_tallies()).select(tally_mean()).scalar()
     score = (F.col("total") + prior_ratings * overall_mean) / (F.col("n_ratings") + prior_ratings)
     scores = tallies.select(

@@ -123,10 +123,12 @@ def rating_versions(ratings: DataFrame) -> DataFrame:
     """
     pair = ["user_id", "movie_id"]
     rows = scored(ratings, *pair, "ts")
-    hot = find_hot_keys(rows, "user_id")
     moments = rows.groupBy(*pair, F.col("ts").alias("valid_from")).agg(
         F.max("rating").alias("rating")
     )
+    # Only a hot user can have a hot pair, and users are much cheaper to count.
+    if hot := find_hot_keys(rows, "user_id"):
+        hot = find_hot_keys(moments.where(hot.is_hot), pair)
     changes = over_ordered(
         moments, pair, ["valid_from"], hot, previous_rating=previous("rating")
     ).where(~F.col("rating").eqNullSafe(F.col("previous_rating")))

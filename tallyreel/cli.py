@@ -2,21 +2,24 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from tallyreel.plans.registry import QUERIES, TOPICS
 from tallyreel.session import build_session
-from tallyreel.sources.csv_files import MOVIES_CSV, RATINGS_CSV, read_lines, write_typed
+from tallyreel.sources import csv_files
 from tallyreel.sources.tables import table_path
 from tallyreel.streaming.csv_ingest import CsvIngest
 from tallyreel.streaming.inbox import Inbox
 
-_CSV_TABLES = {"ratings": RATINGS_CSV, "movies": MOVIES_CSV}
+_CSV_TABLES = {"ratings": csv_files.RATINGS_CSV, "movies": csv_files.MOVIES_CSV}
 _QUERY_OPTIONS = ("work_dir", "files_per_batch", "poll_seconds")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tallyreel").setLevel(logging.INFO)
     args.action(args)
 
 
@@ -29,7 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a named query on a data folder")
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("--data", required=True, help="folder of Parquet tables")
-    run.add_argument("--output", help="new Parquet folder for the result, instead of printing it")
+    run.add_argument("--output", help="new folder for the result, instead of printing it")
+    run.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     run.add_argument("--work-dir", help="where the query keeps its tables; reuse it to resume")
     run.set_defaults(action=_run)
 
@@ -67,15 +71,17 @@ def _run(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.query} {error}") from None
     result = query(build_session(args.query), args.data, **options)
     if args.output:
-        result.write.parquet(args.output)
+        result.write.save(args.output, args.format, header=True, escape='"')
     else:
         result.show(truncate=60)
 
 
 def _load(args: argparse.Namespace) -> None:
-    lines = read_lines(build_session(f"load_{args.table}"), args.csv)
-    typed = write_typed(lines, _CSV_TABLES[args.table], table_path(args.data, args.table))
-    print(f"{typed.count()} rows")
+    lines = csv_files.read_lines(build_session(f"load_{args.table}"), args.csv)
+    typed = csv_files.parse_lines(lines, _CSV_TABLES[args.table]).drop("line_text")
+    if args.table == "movies":
+        typed = csv_files.last_row_per_movie(typed)
+    typed.write.parquet(table_path(args.data, args.table))
 
 
 def _ingest(args: argparse.Namespace) -> None:

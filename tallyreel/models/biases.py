@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyreel.analytics.selection import with_year
+from tallyreel.operators.skew import find_hot_keys, join_lookup
 from tallyreel.operators.sparse import SparseMatrix
 from tallyreel.sources.scratch import LoopState, materialize
 
@@ -10,7 +12,9 @@ from tallyreel.sources.scratch import LoopState, materialize
 def fit_biases(
     cells: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8, max_steps: int = 1000
 ) -> DataFrame:
-    """Minimise the squared error over ``latest_ratings`` plus ``penalty`` times all squared biases.
+    """Minimise the squared error over the cells plus ``penalty`` times all squared biases.
+
+    ``cells`` is a stored table of ``latest_ratings``.
 
     User biases follow directly from movie biases, so they are substituted out, and the system
     that remains is solved by preconditioned conjugate gradients. That needs far fewer passes than
@@ -18,7 +22,6 @@ def fit_biases(
 
     Returns kind (user or movie), entity_id, n_cells and adjusted_mean: the mean plus the bias.
     """
-    cells = materialize(cells.select("user_id", "movie_id", "rating"))
     mean = cells.agg(F.avg("rating")).first()[0] or 0.0
     entries = cells.select("user_id", "movie_id", (F.col("rating") - mean).alias("value"))
     n_cells, shrunk_size = F.count("*").alias("n_cells"), F.count("*") + penalty
@@ -42,6 +45,31 @@ def fit_biases(
     return report("user", users).union(report("movie", movies))
 
 
+def decompose_years(cells: DataFrame, biases: DataFrame) -> DataFrame:
+    """Split each year's mean score into what was rated, who rated, and what is left.
+
+    ``cells`` is the stored table on which ``biases`` was fitted. A year's mean_rating is the
+    overall mean plus its movie_mix, user_mix and unexplained part.
+    """
+    overall_mean = F.lit(cells.agg(F.avg("rating")).first()[0])
+    dated = with_year(cells)
+    for kind in ("user", "movie"):
+        key, bias = f"{kind}_id", F.col("adjusted_mean") - overall_mean
+        lookup = biases.where(F.col("kind") == kind).select("entity_id", bias).toDF(key, kind)
+        dated = join_lookup(dated, lookup, find_hot_keys(cells, key))
+    rest = F.col("mean_rating") - overall_mean - F.col("movie_mix") - F.col("user_mix")
+    return (
+        dated.groupBy("year")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            F.avg("rating").alias("mean_rating"),
+            F.avg("movie").alias("movie_mix"),
+            F.avg("user").alias("user_mix"),
+        )
+        .withColumn("unexplained", rest)
+    )
+
+
 def _solve(
     matrix: SparseMatrix, equations: DataFrame, penalty: float, tolerance: float, max_steps: int
 ) -> DataFrame:

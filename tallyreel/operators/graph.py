@@ -1,13 +1,14 @@
 """Iterative algorithms on a table of edges. Every step is stored, so none is ever recomputed."""
 
 from collections.abc import Iterator, Mapping
-from itertools import count
+from itertools import count, permutations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.operators.skew import find_hot_keys, join_lookup
+from tallyreel.operators.frames import union_all
+from tallyreel.operators.skew import find_hot_keys, join_counted, join_lookup
 from tallyreel.session import hot_key_rows
 from tallyreel.sources.scratch import LoopState, materialize
 
@@ -18,23 +19,25 @@ def bipartite_core(edges: DataFrame, min_degrees: Mapping[str, int]) -> DataFram
     ``min_degrees`` maps each of the two id columns to that degree, and ``edges`` must be distinct.
     Returns ``side`` (the column's name), ``node`` and its ``degree`` inside the core.
     """
-    edge_loop, degree_loop = LoopState(), LoopState()
-    edges = edge_loop.save(edges.select(*min_degrees))
-    hot = {side: find_hot_keys(edges, side) for side in min_degrees}
+    edges = materialize(edges.select(*min_degrees))
     needed = F.create_map(*[F.lit(item) for pair in min_degrees.items() for item in pair])
+    is_weak = F.col("degree") < needed[F.col("side")]
+
+    def ends(side: str, some_edges: DataFrame, change: int) -> DataFrame:
+        return some_edges.select(F.lit(side), side, F.lit(change)).toDF("side", "node", "degree")
+
+    # Only the degrees are rewritten. Nodes that left earlier sum to less than zero and stay out.
+    loop, changes = LoopState(), [ends(side, edges, 1) for side in min_degrees]
     while True:
-        degrees = degree_loop.save(
-            edges.unpivot([], list(min_degrees), "side", "node")
-            .groupBy("side", "node")
-            .agg(F.count("*").alias("degree"))
-        )
-        weak = degrees.where(F.col("degree") < needed[F.col("side")])
-        if weak.isEmpty():
+        summed = union_all(changes).groupBy("side", "node").agg(F.sum("degree").alias("degree"))
+        degrees = loop.save(summed.where("degree > 0"))
+        n_weak = degrees.where(is_weak).count()
+        if not n_weak:
             return degrees
-        for side in min_degrees:
-            leaving = weak.where(F.col("side") == side).select(F.col("node").alias(side))
-            edges = join_lookup(edges, leaving, hot[side], "left_anti")
-        edges = edge_loop.save(edges)
+        changes = [degrees.where(~is_weak)]
+        for side, other in permutations(min_degrees):
+            leaving = degrees.where(is_weak & (F.col("side") == side)).select(F.col("node").alias(side))
+            changes.append(ends(other, join_counted(edges, leaving, n_weak, side, "left_semi"), -1))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyreel.operators.frames import union_all
 from tallyreel.operators.skew import find_hot_keys
-from tallyreel.session import shuffle_partitions
+from tallyreel.session import tasks_for
 from tallyreel.sources.scratch import materialize
 
 _POINTS_PER_TASK = 2_000_000
@@ -48,14 +48,13 @@ def kendall_tau(
         F.col(y).alias("y"),
         (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("weight"),
     )
-    tasks = max(shuffle_partitions(df.sparkSession), math.ceil(df.count() / _POINTS_PER_TASK))
-    if by:
-        hot = find_hot_keys(points, by, tasks)
-        ordinary = points.where(~hot.is_hot).withColumn("task", F.pmod(F.xxhash64(*by), tasks))
-        parts = [_count_in_tasks(ordinary, groups, "task", tasks)]
-        parts += _count_in_stripes(points.where(hot.is_hot), groups, tasks) if hot else []
-    else:
-        parts = _count_in_stripes(points, groups, tasks)
+    n_rows = df.count()
+    tasks = max(tasks_for(df.sparkSession, n_rows), math.ceil(n_rows / _POINTS_PER_TASK))
+    hot = find_hot_keys(points, groups, tasks)
+    ordinary = points.where(~hot.is_hot).withColumn("task", F.pmod(F.xxhash64(*groups), tasks))
+    parts = [_count_in_tasks(ordinary, groups, "task", tasks)]
+    if hot:
+        parts += _count_in_stripes(points.where(hot.is_hot), groups, tasks)
 
     totals = union_all(parts).groupBy(*by).agg(*[F.zeroifnull(F.sum(c)).alias(c) for c in _COUNTS])
     untied_x, untied_y = (_square(F.col("n")) - F.col(ties) for ties in ("x_ties", "y_ties"))

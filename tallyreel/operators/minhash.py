@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.operators.skew import join_lookup
-from tallyreel.operators.sparse import shared_entries
+from tallyreel.operators.skew import SALT, find_hot_keys, join_lookup
 from tallyreel.sources.scratch import materialize
 
 
@@ -24,7 +23,9 @@ def similar_sets(
 
     Returns ``a`` < ``b``, n_common and jaccard.
     """
-    members = materialize(members.select(owner, member).distinct())
+    # Storing a set's members together lets signatures be finished before they are shuffled.
+    members = members.select(owner, member)
+    members = materialize(find_hot_keys(members, owner).partition(members.distinct()).drop(SALT))
 
     def band_key(band: int) -> str:
         seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
@@ -51,8 +52,11 @@ def similar_sets(
         .select("short", "long", (short_size + long_size).alias("both_sizes"))
         .distinct()
     )
+    # Only the smaller set's members are looked up. Both joins have plain shuffles on either side,
+    # which adaptive execution splits when they are skewed.
     return (
-        shared_entries(candidates, members, owner, member)
+        candidates.join(members.withColumnRenamed(owner, "short"), "short")
+        .join(members.withColumnRenamed(owner, "long"), ["long", member])
         .groupBy(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b"), "both_sizes")
         .agg(F.count("*").alias("n_common"))
         .select("a", "b", "n_common", F.expr("n_common / (both_sizes - n_common)").alias("jaccard"))

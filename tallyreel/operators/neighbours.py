@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyreel.operators.ranking import top_per_group
-from tallyreel.operators.skew import find_hot_keys, join_lookup
-from tallyreel.operators.sparse import FilledMatrix, shared_entries
-from tallyreel.session import shuffle_partitions
+from tallyreel.operators.skew import join_lookup
+from tallyreel.operators.sparse import FilledMatrix
+from tallyreel.session import hot_key_rows, tasks_for
 from tallyreel.sources.scratch import materialize
 
 _FINEST_CELL = 1 / 16
 _CELL_GROWTH = 4
 # The shortlist is long enough once at most this share of the winners comes from its last third.
-_LATE_WINNERS = 0.02
+_LATE_WINNERS = 0.03
 
 
 def nearest_rows(matrix: FilledMatrix, k: int = 10) -> DataFrame:
@@ -33,9 +33,10 @@ def nearest_rows(matrix: FilledMatrix, k: int = 10) -> DataFrame:
 
     Returns the row key, place, other_id and distance.
     """
+    entries = materialize(matrix.residuals.entries.where("value != 0"))
     length = 3 * k
     while True:
-        pairs = _with_distances(matrix, _shortlist(matrix, length))
+        pairs = _with_distances(matrix, entries, materialize(_shortlist(matrix, length)))
         nearest = materialize(top_per_group(pairs, [matrix.key], ["distance", "other_id"], k))
         late = nearest.agg(F.avg((F.col("listed") > length * 2 / 3 + 1).cast("int"))).first()[0]
         if length + 1 >= matrix.n_rows or late <= _LATE_WINNERS:
@@ -67,9 +68,9 @@ def _shortlist(matrix: FilledMatrix, length: int) -> DataFrame:
         *[F.col(name).alias(f"other_{name}") for name in ("level", "size", "energy")],
     )
     probes = (
-        matrix.rows.select("level")
-        .distinct()
-        .repartition(shuffle_partitions(matrix.rows.sparkSession), "level")
+        matrix.rows.groupBy("level")
+        .agg(F.sum("size").alias("level_size"))
+        .repartition(tasks_for(matrix.rows.sparkSession, matrix.n_rows * length), "level")
         .withColumn("scale", scale)
         .withColumn("cell", F.explode(F.array(F.floor(position - 0.5), F.floor(position + 0.5))))
     )
@@ -77,38 +78,35 @@ def _shortlist(matrix: FilledMatrix, length: int) -> DataFrame:
     best_first = Window.partitionBy("level").orderBy("apart", "other_id")
     return (
         join_lookup(probes, offers, ["scale", "cell"])
-        .select("level", "other_id", "other_size", apart.alias("apart"))
+        .select("level", "level_size", "other_id", "other_size", apart.alias("apart"))
         .withColumn("listed", F.dense_rank().over(best_first))
         .where(F.col("listed") <= length + 1)
         .distinct()
     )
 
 
-def _with_distances(matrix: FilledMatrix, shortlist: DataFrame) -> DataFrame:
-    key, other = F.col(matrix.key), F.col("other_id")
-    is_shorter = F.col("size") <= F.col("other_size")
-    pairs = materialize(
-        join_lookup(matrix.rows, shortlist, find_hot_keys(matrix.rows, "level"))
-        .where(key != other)
-        .select(
-            key,
-            other,
-            "listed",
-            (F.col("apart") + F.col("energy")).alias("term"),
-            F.when(is_shorter, key).otherwise(other).alias("short"),
-            F.when(is_shorter, other).otherwise(key).alias("long"),
-        )
-    )
-    residuals = materialize(matrix.residuals.entries.where("value != 0"))
-    products = shared_entries(pairs, residuals, matrix.key, matrix.residuals.column).withColumn(
-        "term", -2 * F.col("short_value") * F.col("long_value")
-    )
-    terms = [matrix.key, "other_id", "listed", "term"]
+def _with_distances(matrix: FilledMatrix, entries: DataFrame, shortlist: DataFrame) -> DataFrame:
+    """Every row with each other row on its level's list, and the exact distance between them."""
+    key, column = matrix.key, matrix.residuals.column
+    others = entries.select(F.col(key).alias("other_id"), column, F.col("value").alias("other_value"))
+
+    # A listed row's few cells meet all the rows of a level at once. Should the listed row be the
+    # larger of the two, the level's cells look it up instead.
+    bulky = F.col("other_size") > F.greatest("level_size", F.lit(hot_key_rows(entries.sparkSession)))
+    shared = shortlist.where(~bulky).join(others, "other_id").join(entries, ["level", column])
+    if not shortlist.where(bulky).isEmpty():
+        looked_up = shortlist.where(bulky).join(entries, "level").join(others, ["other_id", column])
+        shared = shared.unionByName(looked_up)
+
+    pair = [key, "other_id", "listed"]
+    listed = join_lookup(matrix.rows, shortlist, "level")
     # Rounding lets equally distant rows tie, so that the smaller id goes first.
-    squared = F.greatest(F.round(F.sum("term"), 9), F.lit(0.0))
+    squared = F.greatest(F.rint(F.sum("term") * 1e9) / 1e9, F.lit(0.0))
     return (
-        pairs.select(terms)
-        .union(products.select(terms))
-        .groupBy(key, other, "listed")
+        listed.select(*pair, (F.col("apart") + F.col("energy")).alias("term"))
+        .union(shared.select(*pair, -2 * F.col("value") * F.col("other_value")))
+        .where(F.col(key) != F.col("other_id"))
+        .repartition(key)
+        .groupBy(*pair)
         .agg(F.sqrt(squared).alias("distance"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyreel.operators.skew import HotKeys, find_hot_keys
-from tallyreel.session import shuffle_partitions
+from tallyreel.session import tasks_for
 from tallyreel.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -81,13 +81,13 @@ def over_ordered(
     """
     if not by:
         whole = df.withColumn("_whole", F.lit(0))
-        return _over_slices(whole, ["_whole"], order, measures).drop("_whole")
+        return _over_slices(whole, ["_whole"], order, measures, df.count()).drop("_whole")
     if hot is None:
         hot = find_hot_keys(df, by)
     if not hot:
         return _over_groups(df, by, order, measures)
     ordinary = _over_groups(df.where(~hot.is_hot), by, order, measures)
-    return ordinary.unionByName(_over_slices(df.where(hot.is_hot), by, order, measures))
+    return ordinary.unionByName(_over_slices(df.where(hot.is_hot), by, order, measures, hot.n_rows))
 
 
 def _sum(
@@ -110,9 +110,9 @@ def _over_groups(
 
 
 def _over_slices(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
+    df: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Measure], n_rows: int
 ) -> DataFrame:
-    n_slices = shuffle_partitions(df.sparkSession)
+    n_slices = tasks_for(df.sparkSession, n_rows)
     # Range bounds differ from run to run, so the slices are stored before they are read twice.
     # Ending the range key in the input partition lets a flood of identical rows be cut as well.
     sliced = materialize(

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.session import hot_key_rows, shuffle_partitions
+from tallyreel.session import fits_broadcast, hot_key_rows, shuffle_partitions, tasks_for
 
 SALT = "_salt"
 
@@ -49,6 +49,11 @@ class HotKeys:
         salt = F.pmod(F.hash(*(by or facts.columns), F.spark_partition_id()), F.lit(self.salts))
         return facts.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
+    def partition(self, facts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """Bring each key's rows together, or each salt's rows in the case of a hot key."""
+        tasks = tasks_for(facts.sparkSession, self.n_rows)
+        return self.spread(facts, by).repartition(tasks, *self.salted_keys)
+
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each row of a hot key once for every salt."""
         if not self:
@@ -93,3 +98,20 @@ def join_lookup(
         raise ValueError(f"A {how} join would repeat the salted lookup rows.")
     hot = on if isinstance(on, HotKeys) else find_hot_keys(facts, on)
     return hot.spread(facts).join(hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
+
+
+def join_counted(
+    facts: DataFrame,
+    lookup: DataFrame,
+    lookup_rows: int,
+    on: str | Sequence[str] | HotKeys,
+    how: str = "inner",
+    bytes_per_row: int = 64,
+) -> DataFrame:
+    """``join_lookup`` for a lookup of counted, fixed-width rows, which is broadcast if it fits.
+
+    Deciding beforehand means that the facts are then neither counted nor shuffled.
+    """
+    if fits_broadcast(facts.sparkSession, lookup_rows, bytes_per_row):
+        return facts.join(F.broadcast(lookup), list(on.keys) if isinstance(on, HotKeys) else on, how)
+    return join_lookup(facts, lookup, on, how)

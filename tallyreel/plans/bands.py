@@ -33,6 +33,22 @@ SELECT * FROM band_means JOIN overall USING (movie_id)
 """
 
 
+def one_off_account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each movie's score comes from accounts that never rated anything else."""
+    return bands.one_off_influence(read_table(spark, data_dir, "ratings"))
+
+
+ONE_OFF_ACCOUNT_INFLUENCE_SQL = f"""
+WITH {HISTORY}, {BANDS}
+SELECT movie_id, count(rating) AS n_ratings, count(rating) FILTER (n_movies = 1) AS n_one_off,
+       avg(rating) FILTER (n_movies = 1) AS one_off_mean,
+       avg(rating) FILTER (n_movies IS DISTINCT FROM 1) AS others_mean,
+       n_one_off / n_ratings AS one_off_share
+FROM history LEFT JOIN user_bands USING (user_id)
+WHERE movie_id IS NOT NULL GROUP BY movie_id HAVING n_one_off > 0
+"""
+
+
 def band_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's mean score, with all movies weighing the same."""
     return bands.band_mean_rating(read_table(spark, data_dir, "ratings"))

@@ -67,6 +67,25 @@ WHERE year IS NOT NULL AND cohort IS NOT NULL GROUP BY year
 """
 
 
+def cohort_draw_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a good start draws more ratings per movie, among movies of the same age."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return cohorts.draw_by_vintage(ratings, cohorts.initial_cohorts(ratings))
+
+
+COHORT_DRAW_BY_VINTAGE_SQL = f"""
+WITH {COHORTS},
+vintages AS (SELECT movie_id, min(year) AS first_year FROM history GROUP BY movie_id)
+SELECT first_year, count(*) FILTER (cohort = 'high') AS n_high,
+       count(*) FILTER (cohort = 'low') AS n_low,
+       exp(avg(ln(n_ratings)) FILTER (cohort = 'high')) AS high_draw,
+       exp(avg(ln(n_ratings)) FILTER (cohort = 'low')) AS low_draw,
+       high_draw / low_draw AS draw_ratio
+FROM cohorts JOIN vintages USING (movie_id)
+WHERE first_year IS NOT NULL AND cohort IS NOT NULL GROUP BY first_year
+"""
+
+
 def first_impression_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of lasting good starts under twelve definitions of a good start."""
     return cohorts.retention_sensitivity(read_table(spark, data_dir, "ratings"))

@@ -1,8 +1,10 @@
 """Figures for every movie and user, and how they are distributed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyreel.analytics import distributions, profiles
+from tallyreel.analytics import disagreement, distributions, profiles
+from tallyreel.operators.frames import union_all
 from tallyreel.plans.sql_views import HISTORY
 from tallyreel.sources.tables import read_table
 
@@ -33,6 +35,38 @@ FROM history GROUP BY user_id
 """
 
 
+def mean_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movies and users there are, and how many rows each has on average."""
+    ratings = read_table(spark, data_dir, "ratings")
+    return union_all(
+        profiles.mean_rating_count(ratings, f"{kind}_id").select(F.lit(kind).alias("kind"), "*")
+        for kind in ("movie", "user")
+    )
+
+
+MEAN_RATING_COUNTS_SQL = """
+SELECT 'movie' AS kind, count(*) AS n_entities, avg(n) AS mean_count
+FROM (SELECT count(*) AS n FROM ratings GROUP BY movie_id)
+UNION ALL
+SELECT 'user', count(*), avg(n) FROM (SELECT count(*) AS n FROM ratings GROUP BY user_id)
+"""
+
+
+def disagreement_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical score spread at each doubling of popularity, with and without small-sample bias."""
+    dispersion = disagreement.rating_dispersion(read_table(spark, data_dir, "ratings"))
+    return disagreement.spread_by_popularity(dispersion)
+
+
+DISAGREEMENT_BY_POPULARITY_SQL = """
+SELECT (2 ** floor(log2(n)))::BIGINT AS min_ratings, count(*) AS n_movies,
+       avg(sqrt(variance)) AS mean_stddev, sqrt(avg(variance)) AS pooled_stddev
+FROM (SELECT count(*) AS n, var_samp(rating) AS variance
+      FROM ratings WHERE isfinite(rating) GROUP BY movie_id HAVING n >= 2)
+GROUP BY min_ratings
+"""
+
+
 def movie_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie's quartiles and commonest score, which show splits that a mean hides."""
     return profiles.score_quantiles(read_table(spark, data_dir, "ratings"), "movie_id")

@@ -1,10 +1,14 @@
 """Building a Spark session, and the settings that the library reads from one."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tallyreel.hotKeyRows"
 BROADCAST_BYTES = "spark.tallyreel.broadcastBytes"
 
+_ROWS_PER_QUEUED_TASK = 250_000
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: dict[str, str] | None = None
@@ -15,6 +19,8 @@ def build_session(
         .config("spark.ui.enabled", "false")
         # Recording a Python call site for every Column dominates the planning of iterative jobs.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # An iterative job generates more classes per step than the default cache holds.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()
@@ -30,6 +36,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks a table of a counted size is worth, up to ``shuffle_partitions``.
+
+    Adaptive execution does not merge the partitions of an explicit repartition. A small table is
+    therefore spread over the cores only, and a tiny one not at all.
+    """
+    at_once = min(spark.sparkContext.defaultParallelism, rows / max(hot_key_rows(spark), 1))
+    return min(shuffle_partitions(spark), math.ceil(max(at_once, rows / _ROWS_PER_QUEUED_TASK, 1)))
+
+
 def fits_broadcast(spark: SparkSession, rows: int, bytes_per_row: int) -> bool:
     """Whether a table of a counted size is small enough to copy to every executor."""
     return rows * bytes_per_row < int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))

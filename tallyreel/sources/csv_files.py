@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyreel.functions.csv_text import as_decimal, as_integer, as_text, split_fields, unquote
-from tallyreel.operators.skew import join_lookup
-from tallyreel.session import fits_broadcast
+from tallyreel.operators.skew import join_counted
 from tallyreel.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -95,6 +94,17 @@ def write_typed(lines: DataFrame, columns: Sequence[CsvColumn], path: str) -> Da
     return lines.sparkSession.read.schema(typed.schema).parquet(path)
 
 
+def last_row_per_movie(typed: DataFrame) -> DataFrame:
+    """Make parsed catalogue lines a catalogue: no row without an id, and the last of each id."""
+    last = F.max(F.struct("file_id", "line_no", "title", "genres"))
+    return (
+        typed.where("movie_id IS NOT NULL")
+        .groupBy("movie_id")
+        .agg(last.alias("last"))
+        .select("movie_id", "last.title", "last.genres")
+    )
+
+
 def require_columns(lines: DataFrame, columns: Sequence[CsvColumn]) -> None:
     """Raise ``MissingColumnError`` if any file's header lacks one of the columns."""
     incomplete = " OR ".join(f"{column.name} IS NULL" for column in columns)
@@ -127,6 +137,4 @@ def _header_positions(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFra
 def _join_file_facts(lines: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
     """Attach a row per file or block to the lines, without moving them unless files abound."""
     facts = materialize(facts)
-    if fits_broadcast(lines.sparkSession, facts.count(), _BYTES_PER_FILE_ROW):
-        return lines.join(F.broadcast(facts), on, "left")
-    return join_lookup(lines, facts, on, "left")
+    return join_counted(lines, facts, facts.count(), on, "left", _BYTES_PER_FILE_ROW)

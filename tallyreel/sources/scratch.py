@@ -4,6 +4,7 @@ A written table survives the loss of any executor, cuts lineage, and gives the o
 size to plan joins with.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyreel.sources.files import OwnFolder
 
+_log = logging.getLogger(__name__)
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, chosen: str | None) -> str:
     """Where a job keeps its tables: the folder chosen, or else a fresh one in the shared folder."""
-    return chosen or OwnFolder(spark, shared_folder(spark), "tallyreel-job").path
+    folder = chosen or OwnFolder(spark, shared_folder(spark), "tallyreel-job").path
+    _log.info("The job keeps its tables in %s", folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:

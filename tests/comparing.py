@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(_rows(actual), _rows(expected))
 
 
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan as text, without the drafts that adaptive execution replaced."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """The rows are the same in any order, floats up to ``tolerance``."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

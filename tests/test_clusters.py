@@ -97,6 +97,19 @@ def test_cluster_count_sweep(spark, data_dir, tmp_path):
         assert reported.to_dict() == table.cluster.value_counts().to_dict()
 
 
+def test_cluster_silhouettes(spark, data_dir):
+    vectors = dense(data_dir).to_numpy()
+    swept = clusters.cluster_count_sweep(spark, data_dir).toArrow().to_pandas()
+    expected = []
+    for k, table in swept.sort_values("movie_id").groupby("k"):
+        labels = table.cluster.to_numpy()
+        distances = np.sqrt(brute.sq_distances(vectors, brute.centres_of(vectors, labels)))
+        is_own = np.eye(k, dtype=bool)[labels]
+        own, rival = distances[is_own], np.where(is_own, np.inf, distances).min(axis=1)
+        expected.append((k, own @ own, ((rival - own) / np.maximum(own, rival)).mean()))
+    assert_same_rows(clusters.cluster_silhouettes(spark, data_dir).collect(), expected, 1e-6)
+
+
 def test_new_movie_cluster_assignment(spark, data_dir):
     fitted = brute.filled_matrix(brute.cells(data_dir))
     fresh = brute.filled_matrix([c for c in brute.cells(data_dir, "rating_feed") if c[1] not in fitted.index])

@@ -97,6 +97,8 @@ def test_a_study_runs_as_a_program_whose_workers_lack_the_package(csv_files, tmp
 
 def test_command_line_loads_csv_and_runs_a_query(spark, sample_dir, csv_files, tmp_path):
     data, output = f"{tmp_path}/data", f"{tmp_path}/out"
+    header, *lines = Path(csv_files[1]).read_text().splitlines()
+    Path(csv_files[1]).write_text("\n".join([header, "7,Superseded,", ",No id,", *lines]))
     for table, path in zip(("ratings", "movies"), csv_files):
         cli.main(["load", table, "--csv", path, "--data", data])
     cli.main(["run", "most_rated_movies", "--data", data, "--output", output])

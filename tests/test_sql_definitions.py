@@ -1,11 +1,15 @@
-"""Every query that SQL can state returns exactly what its SQL does."""
+"""Every query that SQL can state returns what its SQL does, with no cross join or row UDF."""
+
+import re
 
 import pytest
 
 from tallyreel.plans.registry import QUERIES, sql_definition
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, executed_plan
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_definition(name)])
 def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, sql_definition(name), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
