@@ -18,7 +18,7 @@ from tallyreel.sources.scratch import materialize
 
 
 def experience_curve(ratings: DataFrame, limits: Sequence[int] = BAND_LIMITS) -> DataFrame:
-    """Scores by how many ratings their user had given so far; one last stage lies beyond ``limits``.
+    """Scores by how many ratings their user had given so far, in stages cut at ``limits``.
 
     ``mean_offset`` compares each rating with its movie's mean, to allow for a changing choice of
     movies.
@@ -111,7 +111,12 @@ def sessions(ratings: DataFrame, max_gap: int = 1800) -> DataFrame:
         .groupBy("user_id", "session_no")
         .agg(*span, *add_tallies())
         .select(
-            "user_id", "session_no", "start_ts", "end_ts", "n_rows", tally_mean().alias("mean_rating")
+            "user_id",
+            "session_no",
+            "start_ts",
+            "end_ts",
+            "n_rows",
+            tally_mean().alias("mean_rating"),
         )
     )
 
@@ -133,8 +138,18 @@ def rating_versions(ratings: DataFrame) -> DataFrame:
         moments, pair, ["valid_from"], hot, previous_rating=previous("rating")
     ).where(~F.col("rating").eqNullSafe(F.col("previous_rating")))
     versions = over_ordered(
-        changes, pair, ["valid_from"], hot, version_no=row_number(), valid_to=following("valid_from")
+        changes,
+        pair,
+        ["valid_from"],
+        hot,
+        version_no=row_number(),
+        valid_to=following("valid_from"),
     )
     return versions.where("version_no > 1 OR valid_to IS NOT NULL").select(
-        *pair, F.col("version_no").cast("int"), "rating", "previous_rating", "valid_from", "valid_to"
+        *pair,
+        F.col("version_no").cast("int"),
+        "rating",
+        "previous_rating",
+        "valid_from",
+        "valid_to",
     )

@@ -84,16 +84,13 @@ def threshold_quantiles(
             estimates.alias("estimates"),
         )
 
-    summaries = union_all(
-        profiles(having(ratings, id_), id_).agg(
-            F.array(summary(f"{kind}_count", "n_rows"), summary(f"{kind}_mean", "mean_rating")).alias(
-                "summaries"
-            )
-        )
-        for kind, id_ in _ID_COLUMNS.items()
-    )
+    def summaries(kind: str, id_column: str) -> DataFrame:
+        both = F.array(summary(f"{kind}_count", "n_rows"), summary(f"{kind}_mean", "mean_rating"))
+        per_id = profiles(having(ratings, id_column), id_column)
+        return per_id.agg(both.alias("both")).select(F.inline("both"))
+
     return (
-        summaries.select(F.inline("summaries"))
+        union_all(summaries(kind, id_column) for kind, id_column in _ID_COLUMNS.items())
         .select("*", F.posexplode(ps).alias("index", "p"))
         .select("measure", "p", "n_values", F.get("estimates", "index").alias("estimate"))
     )

@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="turn CSV files into a table of a data folder")
     load.add_argument("table", choices=_CSV_TABLES)
-    load.add_argument("--csv", required=True, help="a CSV file, or a folder whose headers may differ")
+    load.add_argument("--csv", required=True, help="file or folder; headers may differ")
     load.add_argument("--data", required=True, help="folder of Parquet tables")
     load.set_defaults(action=_load)
 

@@ -20,7 +20,7 @@ class CatalogueStore:
         self._table.replace(HISTORY, movies)
 
     def merge(self, label: str, updates: DataFrame) -> None:
-        """Apply a batch of whole-row edits: the latest wins, and then the greatest ``update_id``."""
+        """Apply a batch of whole-row edits: the latest wins, then the greatest ``update_id``."""
         edit = F.struct("changed_at", "update_id", "title", "genres")
         merged = (
             self.read()

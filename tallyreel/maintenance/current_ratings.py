@@ -26,17 +26,19 @@ class CurrentRatings:
         append_feed_batches(self.table, feed, latest_ratings(feed, "batch_no"))
 
     def compact(self, max_batches: int = 12) -> None:
-        """Rewrite the table with one row per pair, once ``max_batches`` have been merged into it."""
+        """Rewrite the table with one row per pair, once it has taken ``max_batches``."""
         self.table.compact(latest_ratings, after=max_batches)
 
     def read(self) -> DataFrame:
         """One row per user and movie."""
         rows = self.table.read()
-        return latest_ratings(rows) if len(self.table.live_commits()) > 1 else rows.select(*RATING_COLUMNS)
+        is_compact = len(self.table.live_commits()) == 1
+        return rows.select(*RATING_COLUMNS) if is_compact else latest_ratings(rows)
 
     def with_outcomes(self) -> DataFrame:
         """The current ratings, each marked as inserted, updated or kept since the history."""
-        before = self.table.read_batch(HISTORY).select("user_id", "movie_id", recency().alias("before"))
+        history = self.table.read_batch(HISTORY)
+        before = history.select("user_id", "movie_id", recency().alias("before"))
         outcome = (
             F.when(F.col("before").isNull(), "inserted")
             .when(F.col("before") == recency(), "kept")

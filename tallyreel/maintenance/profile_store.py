@@ -48,11 +48,12 @@ class ProfileStore:
         return newest(self.profiles.read(), "movie_id")
 
     def _count_changes(self, pending: Sequence[Commit]) -> DataFrame:
-        """Per batch: one more for each score that becomes current, one less for the one it ousts."""
+        """Per batch: +1 for each score that becomes current, -1 for the one that it replaces."""
         pair = ["user_id", "movie_id"]
         arrivals = self.ratings.table.read_commits(pending)
         stored = self.ratings.table.read(before=pending[0].label).join(arrivals, pair, "left_semi")
-        earlier = Window.partitionBy(*pair).orderBy(VERSION).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*pair).orderBy(VERSION)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         swap = F.stack(F.lit(2), F.col("rating"), F.lit(1), F.col("held.rating"), F.lit(-1))
         changes = (
             stored.unionByName(arrivals)

@@ -29,11 +29,12 @@ def judge_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
     first_copy = (F.coalesce("fault", F.lit(OK)), F.lit(1).cast("bigint"))
     other_copies = (F.coalesce("fault", F.lit("repeat")), F.col("count") - 1)
+    verdicts = F.stack(F.lit(2), *first_copy, *other_copies).alias("status", "copies")
     counted = ratings.groupBy(*RATING_COLUMNS).count()
     return (
         join_lookup(counted, known, find_hot_keys(ratings, "movie_id"), "left")
         .withColumn("fault", fault)
-        .select(*RATING_COLUMNS, F.stack(F.lit(2), *first_copy, *other_copies).alias("status", "copies"))
+        .select(*RATING_COLUMNS, verdicts)
         .where("copies > 0")
     )
 

@@ -96,7 +96,9 @@ def _solve(
             F.sum(image * image / diagonal),
         ).first()
         stride = size / curvature if curvature else 0.0
-        state = state.withColumns({"bias": bias + stride * direction, "residual": residual - stride * image})
+        state = state.withColumns(
+            {"bias": bias + stride * direction, "residual": residual - stride * image}
+        )
         if not worst or worst <= tolerance:
             return state.select("movie_id", "n_cells", "bias")
         next_size = size - 2 * stride * cross + stride * stride * image_size

@@ -11,7 +11,8 @@ from tallyreel.sources.scratch import materialize
 
 def dense_core(ratings: DataFrame, min_movies: int = 20, min_users: int = 10) -> DataFrame:
     """The users and movies that keep enough ratings once all who lack them are gone."""
-    core = bipartite_core(_links(ratings).distinct(), {"user_id": min_movies, "movie_id": min_users})
+    min_degrees = {"user_id": min_movies, "movie_id": min_users}
+    core = bipartite_core(_links(ratings).distinct(), min_degrees)
     kind = F.when(F.col("side") == "user_id", "user").otherwise("movie")
     return core.select(kind.alias("kind"), F.col("node").alias("entity_id"), "degree")
 
@@ -24,7 +25,8 @@ def movie_components(ratings: DataFrame) -> DataFrame:
     """
     links = _links(ratings)
     anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    roots = connected_components(join_lookup(links, anchors, "user_id").select("movie_id", "anchor"))
+    to_anchors = join_lookup(links, anchors, "user_id").select("movie_id", "anchor")
+    roots = connected_components(to_anchors)
     anchored = anchors.groupBy(F.col("anchor").alias("movie_id")).agg(F.count("*").alias("users"))
     members = materialize(
         links.select("movie_id")

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.analytics.cohorts import FIRST_N, first_ratings
+from tallyreel.analytics.rankings import movie_tallies
 from tallyreel.analytics.selection import min_support, scored
 from tallyreel.functions.scores import HIGH_SCORE
-from tallyreel.functions.tallies import tally, tally_mean
+from tallyreel.functions.tallies import tally_mean
 from tallyreel.models.tastes import on_scale
 from tallyreel.operators.ordered import group_sum, over_ordered, row_number
 from tallyreel.operators.skew import join_lookup
@@ -45,11 +46,14 @@ def predict_lasting_success(
     n_training, n_high = training.agg(F.count("*"), F.count_if("later_high")).first()
     if 0 < n_high < n_training:
         labelled = training.withColumn("label", F.col("later_high").cast("double"))
-        held_out = LogisticRegression(regParam=0.5 / n_training, tol=1e-5).fit(labelled).transform(held_out)
+        model = LogisticRegression(regParam=0.5 / n_training, tol=1e-5).fit(labelled)
+        held_out = model.transform(held_out)
         probability = vector_to_array("probability")[1]
     else:
         probability = F.lit((n_high + 1) / (n_training + 2))
-    return held_out.select("movie_id", "initial_mean", "later_high", probability.alias("probability"))
+    return held_out.select(
+        "movie_id", "initial_mean", "later_high", probability.alias("probability")
+    )
 
 
 def success_errors(predictions: DataFrame, threshold: float = HIGH_SCORE) -> DataFrame:
@@ -70,10 +74,14 @@ def _outcomes(
 ) -> DataFrame:
     """Per movie with enough ratings: its start, its outcome, and whether it is for ``training``."""
     starts = early.groupBy("movie_id").agg(
-        F.count("*").alias("n_early"), F.sum("rating").alias("early_total"), F.max("ts").alias("known_at")
+        F.count("*").alias("n_early"),
+        F.sum("rating").alias("early_total"),
+        F.max("ts").alias("known_at"),
+    )
+    movies = min_support(movie_tallies(rows), min_ratings).join(starts, "movie_id")
+    in_turn = over_ordered(
+        movies, [], ["known_at", "movie_id"], turn=row_number(), n=group_sum(F.lit(1))
     )
-    movies = min_support(rows.groupBy("movie_id").agg(*tally()), min_ratings).join(starts, "movie_id")
-    in_turn = over_ordered(movies, [], ["known_at", "movie_id"], turn=row_number(), n=group_sum(F.lit(1)))
     later_mean = (F.col("total") - F.col("early_total")) / (F.col("n_ratings") - F.col("n_early"))
     return materialize(
         in_turn.select(

@@ -44,14 +44,17 @@ def cluster_vectors(
         means = np.where(sizes[..., None] > 0, sums / np.maximum(sizes, 1)[..., None], centres)
         dividers, centres = centres, means
 
-    placed = df.withColumn("placed", map_vectors("vector", partial(_place, centres[best], dividers[best])))
+    place = partial(_place, centres[best], dividers[best])
+    placed = df.withColumn("placed", map_vectors("vector", place))
     slot = F.col("placed")[0].cast("int")
     return placed.withColumns(
         {"cluster": _number_by_first_key(placed, slot, key), "sq_distance": F.col("placed")[1]}
     ).drop("placed")
 
 
-def _starting_centres(df: DataFrame, k: int, starts: int, rng: np.random.Generator) -> np.ndarray | None:
+def _starting_centres(
+    df: DataFrame, k: int, starts: int, rng: np.random.Generator
+) -> np.ndarray | None:
     """K-means++ seeds, as (start, cluster, dimension), drawn from a few distinct vectors."""
     candidates = df.select("vector").distinct().orderBy(F.xxhash64("vector"))
     pool = np.array([row.vector for row in candidates.take(k * _SEED_CANDIDATES_PER_CLUSTER)])

@@ -36,7 +36,7 @@ def bipartite_core(edges: DataFrame, min_degrees: Mapping[str, int]) -> DataFram
             return degrees
         changes = [degrees.where(~is_weak)]
         for side, other in permutations(min_degrees):
-            leaving = degrees.where(is_weak & (F.col("side") == side)).select(F.col("node").alias(side))
+            leaving = degrees.where(is_weak & (F.col("side") == side)).select("node").toDF(side)
             changes.append(ends(other, join_counted(edges, leaving, n_weak, side, "left_semi"), -1))
 
 
@@ -48,8 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps (randomised contraction; Boegeholz, Brand and Todor 2020). Once the remainder is down to
     a few thousand links, a single task finishes it.
     """
-    edges = edges.toDF("node", "neighbour")
-    both_ways = edges.select(F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "neighbour"))
+    a, b = edges.columns
+    both_ways = edges.select(F.stack(F.lit(2), a, b, b, a).alias("node", "neighbour"))
     loop, merges = LoopState(), []
     for step in count():
         links = loop.save(both_ways.where("node != neighbour").distinct())

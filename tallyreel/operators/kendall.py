@@ -20,6 +20,7 @@ from tallyreel.session import tasks_for
 from tallyreel.sources.scratch import materialize
 
 _POINTS_PER_TASK = 2_000_000
+_GRID_CELLS_PER_TASK = 1_000_000
 
 # Each ``*_ties`` is the sum of the squared sizes of the sets that agree on those columns.
 _TIES = {"x_ties": ["x"], "y_ties": ["y"], "xy_ties": ["x", "y"]}
@@ -51,10 +52,9 @@ def kendall_tau(
     n_rows = df.count()
     tasks = max(tasks_for(df.sparkSession, n_rows), math.ceil(n_rows / _POINTS_PER_TASK))
     hot = find_hot_keys(points, groups, tasks)
-    ordinary = points.where(~hot.is_hot).withColumn("task", F.pmod(F.xxhash64(*groups), tasks))
-    parts = [_count_in_tasks(ordinary, groups, "task", tasks)]
+    parts = [_count_whole_groups(points.where(~hot.is_hot), groups, tasks)]
     if hot:
-        parts += _count_in_stripes(points.where(hot.is_hot), groups, tasks)
+        parts += _count_hot_groups(points.where(hot.is_hot), groups, tasks)
 
     totals = union_all(parts).groupBy(*by).agg(*[F.zeroifnull(F.sum(c)).alias(c) for c in _COUNTS])
     untied_x, untied_y = (_square(F.col("n")) - F.col(ties) for ties in ("x_ties", "y_ties"))
@@ -65,39 +65,60 @@ def kendall_tau(
         F.sqrt(untied_x.cast("double") * untied_y.cast("double")),
     )
     return totals.select(
-        *by, F.col("n").cast("bigint"), concordant.alias("concordant"), "discordant", tau_b.alias("tau_b")
+        *by,
+        F.col("n").cast("bigint"),
+        concordant.alias("concordant"),
+        "discordant",
+        tau_b.alias("tau_b"),
     )
 
 
-def _count_in_stripes(points: DataFrame, groups: list[str], tasks: int) -> list[DataFrame]:
+def _count_hot_groups(points: DataFrame, groups: list[str], tasks: int) -> list[DataFrame]:
     """Tables that add up to the counts of groups too large for one task."""
-    striped = points.groupBy(*groups, "x", "y").agg(F.sum("weight").alias("weight"))
-    # Breaking ties by the other axis keeps a tied pair from looking discordant between stripes.
-    for stripe, order in (("x_stripe", ["x", "y"]), ("y_stripe", ["y", "x"])):
-        ranged = striped.repartitionByRange(tasks, *groups, *order)
-        striped = materialize(ranged.withColumn(stripe, F.spark_partition_id()))
-    grid = striped.groupBy(*groups, F.col("x_stripe").alias("x"), F.col("y_stripe").alias("y")).agg(
-        F.sum("weight").alias("weight"), F.pmod(F.xxhash64(*groups), tasks).alias("task")
-    )
-    discordant = [
-        _count_in_tasks(striped, groups, "x_stripe", tasks),
-        _count_in_tasks(striped.withColumn("x", F.col("x_stripe")), groups, "y_stripe", tasks),
-        _count_in_tasks(grid, groups, "task", tasks),
-    ]
+    distinct = points.groupBy(*groups, "x", "y").agg(F.sum("weight").alias("weight"))
+    striped, weight = _into_stripes(distinct, groups, tasks), F.col("weight")
     return [
-        *[part.select(*groups, "discordant") for part in discordant],
-        striped.groupBy(*groups, "x").agg(_square(F.sum("weight")).alias("x_ties")),
-        striped.groupBy(*groups, "y").agg(_square(F.sum("weight")).alias("y_ties")),
-        striped.select(*groups, F.col("weight").alias("n"), _square(F.col("weight")).alias("xy_ties")),
+        _count_in_stripes(striped, groups, tasks).select(*groups, "discordant"),
+        striped.groupBy(*groups, "x").agg(_square(F.sum(weight)).alias("x_ties")),
+        striped.groupBy(*groups, "y").agg(_square(F.sum(weight)).alias("y_ties")),
+        striped.select(*groups, weight.alias("n"), _square(weight).alias("xy_ties")),
     ]
 
 
+def _into_stripes(points: DataFrame, groups: list[str], tasks: int) -> DataFrame:
+    # Breaking ties by the other axis keeps a tied pair from looking discordant between stripes.
+    for stripe, order in (("x_stripe", ["x", "y"]), ("y_stripe", ["y", "x"])):
+        ranged = points.repartitionByRange(tasks, *groups, *order)
+        points = materialize(ranged.withColumn(stripe, F.spark_partition_id()))
+    return points
+
+
+def _count_in_stripes(striped: DataFrame, groups: list[str], tasks: int) -> DataFrame:
+    """Rows whose ``discordant`` adds up over the three ways in which a pair can lie."""
+    same_x = _count_in_tasks(striped, groups, "x_stripe", tasks)
+    same_y = _count_in_tasks(striped.withColumn("x", F.col("x_stripe")), groups, "y_stripe", tasks)
+    cell = (F.col("x_stripe").alias("x"), F.col("y_stripe").alias("y"))
+    grid = striped.groupBy(*groups, *cell).agg(F.sum("weight").alias("weight"))
+    # With thousands of stripes the grid is itself too large for a task, and is striped in turn.
+    grid_tasks = min(math.ceil(tasks**2 / _GRID_CELLS_PER_TASK), tasks // 2)
+    if grid_tasks > 1:
+        apart = _count_in_stripes(_into_stripes(grid, groups, grid_tasks), groups, grid_tasks)
+    else:
+        apart = _count_whole_groups(grid, groups, 1)
+    return union_all([same_x, same_y, apart])
+
+
+def _count_whole_groups(points: DataFrame, groups: list[str], tasks: int) -> DataFrame:
+    task = F.pmod(F.xxhash64(*groups), tasks)
+    return _count_in_tasks(points.withColumn("task", task), groups, "task", tasks)
+
+
 def _square(count: Column) -> Column:
     return count.cast("decimal(18, 0)") * count.cast("decimal(18, 0)")
 
 
 def _count_in_tasks(points: DataFrame, groups: list[str], task: str, tasks: int) -> DataFrame:
-    """The counts of each group within each value, from 0 up to ``tasks``, of the column ``task``."""
+    """The counts of each group within each task; the column ``task`` numbers them from 0."""
 
     def count(batch: pa.Table) -> pa.Table:
         return _count_batch(batch, groups)
@@ -119,7 +140,8 @@ def _count_batch(batch: pa.Table, groups: list[str]) -> pa.Table:
     if int(weight.sum()) ** 2 >= 2**63:
         weight = weight.astype(object)
 
-    counts = {"n": weight, "discordant": weight * _weight_above_left(group, axes["x"], axes["y"], weight)}
+    above_left = _weight_above_left(group, axes["x"], axes["y"], weight)
+    counts = {"n": weight, "discordant": weight * above_left}
     for name, columns in _TIES.items():
         tie = _dense_rank(group, *[axes[column] for column in columns])
         counts[name] = weight * _sum_by(tie, weight)[tie]
@@ -143,7 +165,8 @@ def _weight_above_left(
     found = np.zeros_like(weight)
     for digit in reversed(range(int(y.max()).bit_length())):
         is_one = (y[order] >> digit) & 1
-        opens = (np.diff(y[order] >> (digit + 1), prepend=-1) | np.diff(group[order], prepend=-1)) != 0
+        prefix = y[order] >> (digit + 1)
+        opens = (np.diff(prefix, prepend=-1) != 0) | (np.diff(group[order], prepend=-1) != 0)
         ones = weight[order] * is_one
         before = np.cumsum(ones) - ones
         found[order] += (before - before[opens][np.cumsum(opens) - 1]) * (1 - is_one)

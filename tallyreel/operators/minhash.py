@@ -57,7 +57,11 @@ def similar_sets(
     return (
         candidates.join(members.withColumnRenamed(owner, "short"), "short")
         .join(members.withColumnRenamed(owner, "long"), ["long", member])
-        .groupBy(F.least("short", "long").alias("a"), F.greatest("short", "long").alias("b"), "both_sizes")
+        .groupBy(
+            F.least("short", "long").alias("a"),
+            F.greatest("short", "long").alias("b"),
+            "both_sizes",
+        )
         .agg(F.count("*").alias("n_common"))
         .select("a", "b", "n_common", F.expr("n_common / (both_sizes - n_common)").alias("jaccard"))
         .where(F.col("jaccard") >= min_jaccard)

@@ -56,7 +56,8 @@ def _shortlist(matrix: FilledMatrix, length: int) -> DataFrame:
     cells_across = max(((highest or 0) - (lowest or 0)) * stretch / _FINEST_CELL, 1)
     n_scales = math.ceil(math.log(2 * cells_across, _CELL_GROWTH)) + 1
     scale = F.explode(F.sequence(F.lit(0), F.lit(n_scales - 1)))
-    position = (F.col("level") - F.lit(lowest)) * (stretch / _FINEST_CELL) / F.pow(_CELL_GROWTH, "scale")
+    cell_width = _FINEST_CELL * F.pow(_CELL_GROWTH, "scale")
+    position = (F.col("level") - F.lit(lowest)) * stretch / cell_width
 
     calmest_first = ["energy", matrix.key]
     calmest = top_per_group(matrix.rows, ["level"], calmest_first, length + 1).drop("place")
@@ -74,7 +75,8 @@ def _shortlist(matrix: FilledMatrix, length: int) -> DataFrame:
         .withColumn("scale", scale)
         .withColumn("cell", F.explode(F.array(F.floor(position - 0.5), F.floor(position + 0.5))))
     )
-    apart = matrix.n_columns * F.pow(F.col("level") - F.col("other_level"), 2) + F.col("other_energy")
+    gap = F.col("level") - F.col("other_level")
+    apart = matrix.n_columns * gap * gap + F.col("other_energy")
     best_first = Window.partitionBy("level").orderBy("apart", "other_id")
     return (
         join_lookup(probes, offers, ["scale", "cell"])
@@ -88,11 +90,15 @@ def _shortlist(matrix: FilledMatrix, length: int) -> DataFrame:
 def _with_distances(matrix: FilledMatrix, entries: DataFrame, shortlist: DataFrame) -> DataFrame:
     """Every row with each other row on its level's list, and the exact distance between them."""
     key, column = matrix.key, matrix.residuals.column
-    others = entries.select(F.col(key).alias("other_id"), column, F.col("value").alias("other_value"))
+    others = entries.select(
+        F.col(key).alias("other_id"), column, F.col("value").alias("other_value")
+    )
 
     # A listed row's few cells meet all the rows of a level at once. Should the listed row be the
     # larger of the two, the level's cells look it up instead.
-    bulky = F.col("other_size") > F.greatest("level_size", F.lit(hot_key_rows(entries.sparkSession)))
+    bulky = F.col("other_size") > F.greatest(
+        "level_size", F.lit(hot_key_rows(entries.sparkSession))
+    )
     shared = shortlist.where(~bulky).join(others, "other_id").join(entries, ["level", column])
     if not shortlist.where(bulky).isEmpty():
         looked_up = shortlist.where(bulky).join(entries, "level").join(others, ["other_id", column])

@@ -110,7 +110,11 @@ def _over_groups(
 
 
 def _over_slices(
-    df: DataFrame, by: Sequence[str], order: Sequence[str], measures: dict[str, Measure], n_rows: int
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    measures: dict[str, Measure],
+    n_rows: int,
 ) -> DataFrame:
     n_slices = tasks_for(df.sparkSession, n_rows)
     # Range bounds differ from run to run, so the slices are stored before they are read twice.

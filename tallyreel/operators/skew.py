@@ -104,7 +104,7 @@ def join_counted(
     facts: DataFrame,
     lookup: DataFrame,
     lookup_rows: int,
-    on: str | Sequence[str] | HotKeys,
+    on: str | list[str],
     how: str = "inner",
     bytes_per_row: int = 64,
 ) -> DataFrame:
@@ -113,5 +113,5 @@ def join_counted(
     Deciding beforehand means that the facts are then neither counted nor shuffled.
     """
     if fits_broadcast(facts.sparkSession, lookup_rows, bytes_per_row):
-        return facts.join(F.broadcast(lookup), list(on.keys) if isinstance(on, HotKeys) else on, how)
+        return facts.join(F.broadcast(lookup), on, how)
     return join_lookup(facts, lookup, on, how)

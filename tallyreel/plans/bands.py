@@ -68,7 +68,8 @@ def band_paired_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BAND_PAIRED_DIFFERENCES_SQL = f"""
 WITH {_BAND_MEANS},
-band_pairs AS (SELECT a.band AS band_a, b.band AS band_b FROM bands a JOIN bands b ON a.band < b.band),
+band_pairs AS (
+    SELECT a.band AS band_a, b.band AS band_b FROM bands a JOIN bands b ON a.band < b.band),
 gaps AS (
     SELECT a.band AS band_a, b.band AS band_b, b.band_mean - a.band_mean AS gap
     FROM band_means a JOIN band_means b USING (movie_id))

@@ -12,7 +12,8 @@ def approx_distinct_audience(
 ) -> DataFrame:
     """Store ``audience_sketches`` per genre and year, and estimate distinct raters from them."""
     path = f"{work_folder(spark, work_dir)}/audience_sketches"
-    sketches.audience_sketches(*read_tables(spark, data_dir, "ratings", "movies")).write.parquet(path)
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    sketches.audience_sketches(ratings, movies).write.parquet(path)
     return sketches.audience_estimates(spark.read.parquet(path))
 
 

@@ -46,7 +46,8 @@ def ratings_csv_load(spark: SparkSession, data_dir: str, work_dir: str | None =
 RATINGS_CSV_LOAD_SQL = f"""
 {_csv_values_sql("rating_lines", ["userid", "movieid", "rating", "timestamp"])}
 SELECT file_id, line_no, {_integer_sql("userid")} AS user_id, {_integer_sql("movieid")} AS movie_id,
-       CASE WHEN regexp_full_match(rating, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+       CASE WHEN regexp_full_match(
+                     rating, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
              AND isfinite(try_cast(rating AS DOUBLE)) THEN try_cast(rating AS DOUBLE) END AS rating,
        {_integer_sql("timestamp")} AS ts
 FROM records
@@ -67,7 +68,9 @@ FROM records
 """
 
 
-def ratings_validation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def ratings_validation(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Write ``clean`` ratings, a ``quarantine`` and a ``report``; give every row its status."""
     output = work_folder(spark, work_dir)
     validation.validate(*read_tables(spark, data_dir, "ratings", "movies"), output)

@@ -53,7 +53,7 @@ SELECT 'user', count(*), avg(n) FROM (SELECT count(*) AS n FROM ratings GROUP BY
 
 
 def disagreement_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical score spread at each doubling of popularity, with and without small-sample bias."""
+    """Score spread at each doubling of popularity, with and without its small-sample bias."""
     dispersion = disagreement.rating_dispersion(read_table(spark, data_dir, "ratings"))
     return disagreement.spread_by_popularity(dispersion)
 

@@ -62,7 +62,8 @@ placed AS (
     GROUP BY year, movie_id HAVING count(*) >= 20 AND count(rating) > 0)
 SELECT p.year, p.place::INT AS place, p.movie_id, p.n_ratings, p.mean_rating,
        earlier.place AS previous_place
-FROM placed p LEFT JOIN placed earlier ON earlier.movie_id = p.movie_id AND earlier.year = p.year - 1
+FROM placed p
+LEFT JOIN placed earlier ON earlier.movie_id = p.movie_id AND earlier.year = p.year - 1
 WHERE p.place <= 10
 """
 

@@ -70,7 +70,8 @@ gaps AS (
     SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800, true) AS opens
     FROM history WHERE user_id IS NOT NULL AND year IS NOT NULL),
 numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts)::BIGINT AS session_no FROM gaps)
+    SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts)::BIGINT AS session_no
+    FROM gaps)
 SELECT user_id, session_no, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_rows,
        avg(rating) AS mean_rating
 FROM numbered GROUP BY user_id, session_no

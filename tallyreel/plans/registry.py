@@ -45,7 +45,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: member
     for topic in TOPICS
     for name, member in vars(topic).items()
-    if inspect.isfunction(member) and inspect.getmodule(member) is topic and not name.startswith("_")
+    if inspect.isfunction(member) and inspect.getmodule(member) is topic
+    if not name.startswith("_")
 }
 
 

@@ -42,7 +42,8 @@ COHORTS = f"""{NUMBERED},
 cohorts AS (
     SELECT movie_id, count(rating) AS n_ratings,
            avg(rating) FILTER (seq <= 20) AS initial_mean, avg(rating) AS lifetime_mean,
-           CASE WHEN initial_mean >= 3.5 THEN 'high' WHEN initial_mean < 3.5 THEN 'low' END AS cohort
+           CASE WHEN initial_mean >= 3.5 THEN 'high'
+                WHEN initial_mean < 3.5 THEN 'low' END AS cohort
     FROM numbered GROUP BY movie_id HAVING n_ratings >= 10)"""
 
 BANDS = """bands(band, lo, hi, label) AS (VALUES

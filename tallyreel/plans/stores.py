@@ -47,7 +47,8 @@ CURRENT_RATINGS_UPSERT_SQL = f"""
 WITH {CELLS}, {current(_EVERYTHING, "merged")}
 SELECT merged.*,
        CASE WHEN cells.rating IS NULL THEN 'inserted'
-            WHEN cells.rating = merged.rating AND cells.ts IS NOT DISTINCT FROM merged.ts THEN 'kept'
+            WHEN cells.rating = merged.rating
+                 AND cells.ts IS NOT DISTINCT FROM merged.ts THEN 'kept'
             ELSE 'updated' END AS outcome
 FROM merged LEFT JOIN cells USING (user_id, movie_id)
 """
@@ -69,7 +70,8 @@ WITH winners AS (
         PARTITION BY movie_id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1)
 SELECT movie_id, w.title, w.genres, update_id,
        CASE WHEN m.movie_id IS NULL THEN 'inserted'
-            WHEN w.title IS DISTINCT FROM m.title OR w.genres IS DISTINCT FROM m.genres THEN 'updated'
+            WHEN w.title IS DISTINCT FROM m.title
+                 OR w.genres IS DISTINCT FROM m.genres THEN 'updated'
             ELSE 'kept' END AS outcome
 FROM winners w LEFT JOIN movies m USING (movie_id)
 UNION ALL

@@ -37,7 +37,9 @@ def stream_top_rated(
 ) -> DataFrame:
     """A live list of the ten best movies among those with at least 20 rows."""
     history, movies = read_tables(spark, data_dir, "ratings", "movies")
-    return totals.live_top_rated(history, movies, _feed(data_dir, pace), work_folder(spark, work_dir))
+    return totals.live_top_rated(
+        history, movies, _feed(data_dir, pace), work_folder(spark, work_dir)
+    )
 
 
 STREAM_TOP_RATED_SQL = f"""
@@ -106,7 +108,9 @@ def stream_distinct_ratings(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, **pace: int
 ) -> DataFrame:
     """The feed without its resent deliveries."""
-    return deduplication.distinct_ratings(spark, _feed(data_dir, pace), work_folder(spark, work_dir))
+    return deduplication.distinct_ratings(
+        spark, _feed(data_dir, pace), work_folder(spark, work_dir)
+    )
 
 
 STREAM_DISTINCT_RATINGS_SQL = """

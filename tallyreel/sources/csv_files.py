@@ -63,7 +63,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     placed = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     so_far = Window.partitionBy("file_id").orderBy("block")
     earlier_lines = F.sum("lines").over(so_far) - F.col("lines")
-    blocks = (
+    blocks = materialize(
         placed.groupBy("file_id", "block")
         .agg(F.count("*").alias("lines"), F.min("position").alias("first"))
         .select("file_id", "block", (earlier_lines + 1 - F.col("first")).alias("shift"))
@@ -73,18 +73,25 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, columns: Sequence[CsvColumn], require_all: bool = False
+) -> DataFrame:
     """Type every non-blank line after a file's header, keeping its file_id, line_no and line_text.
 
     No line is rejected: a value that is invalid, missing or not named by the header is null.
+    With ``require_all``, a header that lacks a column raises ``MissingColumnError`` instead.
     """
+    positions = materialize(_header_positions(lines, columns))
+    if require_all:
+        _require_columns(positions, columns)
     records = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
-    fields = _join_file_facts(records, _header_positions(lines, columns), ["file_id"]).withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
     origin = ("file_id", "line_no", "line_text")
-    texts = fields.select(*origin, *[unquote(F.get("fields", c.name)).alias(c.name) for c in columns])
-    return texts.select(*origin, *[c.parse(F.col(c.name)).alias(c.name) for c in columns])
+    return (
+        _join_file_facts(records, positions, ["file_id"])
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select(*origin, *[unquote(F.get("fields", c.name)).alias(c.name) for c in columns])
+        .select(*origin, *[c.parse(F.col(c.name)).alias(c.name) for c in columns])
+    )
 
 
 def write_typed(lines: DataFrame, columns: Sequence[CsvColumn], path: str) -> DataFrame:
@@ -105,36 +112,30 @@ def last_row_per_movie(typed: DataFrame) -> DataFrame:
     )
 
 
-def require_columns(lines: DataFrame, columns: Sequence[CsvColumn]) -> None:
-    """Raise ``MissingColumnError`` if any file's header lacks one of the columns."""
-    incomplete = " OR ".join(f"{column.name} IS NULL" for column in columns)
-    example = _header_positions(lines, columns).where(incomplete).first()
-    if example:
-        missing = ", ".join(column.header for column in columns if example[column.name] is None)
-        raise MissingColumnError(f"{example.file_id} has no column {missing}")
-
-
 def _header_positions(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
     """Per file, the index of each column's first match in line 1, or null."""
     header = F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))
     padding = F.lit(" " + _BYTE_ORDER_MARK)
     names = F.transform(split_fields(header), lambda f: F.lower(F.trim(unquote(f), padding)))
+
+    def index(column: CsvColumn) -> Column:
+        position = F.nullifzero(F.array_position("names", column.header.lower()))
+        return (position.cast("int") - 1).alias(column.name)
+
     return (
         lines.where("line_no = 1")
         .select("file_id", names.alias("names"))
-        .select(
-            "file_id",
-            *[
-                (F.nullifzero(F.array_position("names", c.header.lower())).cast("int") - 1).alias(
-                    c.name
-                )
-                for c in columns
-            ],
-        )
+        .select("file_id", *[index(column) for column in columns])
     )
 
 
+def _require_columns(positions: DataFrame, columns: Sequence[CsvColumn]) -> None:
+    example = positions.where(" OR ".join(f"{column.name} IS NULL" for column in columns)).first()
+    if example:
+        missing = ", ".join(column.header for column in columns if example[column.name] is None)
+        raise MissingColumnError(f"{example.file_id} has no column {missing}")
+
+
 def _join_file_facts(lines: DataFrame, facts: DataFrame, on: list[str]) -> DataFrame:
-    """Attach a row per file or block to the lines, without moving them unless files abound."""
-    facts = materialize(facts)
+    """Attach a stored row per file or block; the lines do not move unless files abound."""
     return join_counted(lines, facts, facts.count(), on, "left", _BYTES_PER_FILE_ROW)

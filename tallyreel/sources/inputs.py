@@ -14,7 +14,6 @@ from tallyreel.sources.csv_files import (
     MissingColumnError,
     parse_lines,
     read_lines,
-    require_columns,
 )
 from tallyreel.sources.scratch import materialize
 
@@ -49,7 +48,6 @@ def _read(spark: SparkSession, path: str, columns: Sequence[CsvColumn], schema:
         if missing := [name for name in names if name not in typed.columns]:
             raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
         return typed.to(StructType.fromDDL(schema))
-    lines = read_lines(spark, path)
-    require_columns(lines, columns)
+    parsed = parse_lines(read_lines(spark, path), columns, require_all=True)
     # Jobs scan their input several times; the text is parsed only once.
-    return materialize(parse_lines(lines, columns).select(*names))
+    return materialize(parsed.select(*names))

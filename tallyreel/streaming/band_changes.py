@@ -41,7 +41,8 @@ def band_changes(
             .join(before, "user_id", "left")
             .withColumn("n_movies", F.zeroifnull("n_movies") + F.col("turn"))
             .where((F.col("n_movies") - 1).isin(*limits))
-            .select("delivery_id", "user_id", "n_movies", band_of("n_movies", limits).alias("new_band"))
+            .select("delivery_id", "user_id", "n_movies")
+            .withColumn("new_band", band_of("n_movies", limits))
         )
         events.append(label, crossings)
         counts.compact(_add_counts)

@@ -20,7 +20,9 @@ class CsvIngest:
         self._spark = spark
         self._work_dir = work_dir
         self.ratings = VersionedTable(spark, f"{work_dir}/ratings", f"{_ORIGIN}, {RATINGS}")
-        self.quarantine = VersionedTable(spark, f"{work_dir}/quarantine", f"{_ORIGIN}, line_text STRING")
+        self.quarantine = VersionedTable(
+            spark, f"{work_dir}/quarantine", f"{_ORIGIN}, line_text STRING"
+        )
 
     def run(self, inbox: Inbox) -> None:
         inbox.run(with_origin(inbox.read_text(self._spark)), self._load, self._work_dir)

@@ -12,6 +12,7 @@ from tallyreel.functions.scores import is_finite
 from tallyreel.functions.tallies import TALLY_SCHEMA, add_tallies, tally, tally_mean
 from tallyreel.functions.times import SECONDS_PER_DAY, in_years, unix_seconds_of, utc_day
 from tallyreel.operators.ranking import top_per_group
+from tallyreel.operators.skew import join_counted
 from tallyreel.sources.tables import RATING_FEED
 from tallyreel.sources.versioned import VersionedTable, newest
 from tallyreel.streaming.inbox import Inbox
@@ -40,10 +41,11 @@ def daily_movie_scores(
     usable = F.coalesce(timely & is_finite("rating") & F.col("movie_id").isNotNull(), F.lit(False))
 
     day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int") - _DAYS_BEFORE_1970
+    event_time = F.timestamp_seconds(F.col("ts") + _DAYS_BEFORE_1970 * SECONDS_PER_DAY)
     changed_days = (
         feed.read_parquet(spark)
         .where(usable)
-        .withColumn("given_at", F.timestamp_seconds(F.col("ts") + _DAYS_BEFORE_1970 * SECONDS_PER_DAY))
+        .withColumn("given_at", event_time)
         .withWatermark("given_at", f"{max_delay} seconds")
         .groupBy(F.window("given_at", "1 day"), "movie_id")
         .agg(*tally())
@@ -88,16 +90,15 @@ def trending_movies(
         tallies.append(label, movie_tallies(batch, "day"))
         new_days = tallies.read_batch(label).select("day").distinct()
         touched = new_days.select(days_around("day", 0, days - 1).alias("last_day")).distinct()
-        # At most ``days`` rows for each date of the calendar, however large the batch is.
-        window_days = F.broadcast(touched.withColumn("day", days_around("last_day", days - 1, 0)))
+        window_days = touched.withColumn("day", days_around("last_day", days - 1, 0))
         totals = (
-            tallies.read()
-            .join(window_days, "day")
+            join_counted(tallies.read(), window_days, touched.count() * days, "day")
             .groupBy(F.date_from_unix_date("last_day").alias("last_date"), "movie_id")
             .agg(*add_tallies())
             .select("last_date", "movie_id", "n_ratings", tally_mean().alias("mean_rating"))
         )
-        lists.append(label, top_per_group(totals, ["last_date"], [F.desc("n_ratings"), "movie_id"], k))
+        most_rated_first = [F.desc("n_ratings"), "movie_id"]
+        lists.append(label, top_per_group(totals, ["last_date"], most_rated_first, k))
         tallies.compact(lambda rows: rows.groupBy("movie_id", "day").agg(*add_tallies()))
         lists.compact(lambda rows: newest(rows, "last_date"))
 
@@ -113,9 +114,12 @@ def _await_without_loss(*queries: StreamingQuery) -> None:
         finished = False
         while not finished:
             finished = all([query.awaitTermination(1) for query in queries])
-            states = (s for q in queries for report in q.recentProgress for s in report.stateOperators)
-            if any(state.numRowsDroppedByWatermark for state in states):
-                raise RuntimeError("Feed files came out of arrival order; replay them in one batch.")
+            reports = [report for query in queries for report in query.recentProgress]
+            if any(state.numRowsDroppedByWatermark for r in reports for state in r.stateOperators):
+                raise RuntimeError(
+                    "Feed files came out of arrival order, so closed days have missed ratings. "
+                    "Run the job again in a new work folder, with all files in one batch."
+                )
     finally:
         for query in queries:
             query.stop()

@@ -51,7 +51,9 @@ class Inbox:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{self.poll_seconds} seconds").start()
 
-    def run(self, stream: DataFrame, handle: BatchHandler, work_dir: str, mode: str = "append") -> None:
+    def run(
+        self, stream: DataFrame, handle: BatchHandler, work_dir: str, mode: str = "append"
+    ) -> None:
         """``start`` a job's only query and wait for it to end."""
         self.start(stream, handle, f"{work_dir}/checkpoint", mode).awaitTermination()
 

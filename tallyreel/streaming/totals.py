@@ -75,9 +75,11 @@ def live_cohort_volume(history: DataFrame, feed: Inbox, work_dir: str) -> DataFr
         so_far = union_all([volume.read(before=label), fresh])
         volume.replace(label, so_far.groupBy("month_start", "cohort").agg(*add_tallies()))
 
-    dated = feed.read_parquet(spark).where(in_years("ts")).withColumn("month_start", utc_month("ts"))
-    feed.run(dated, add, work_dir)
-    return volume.read().select("month_start", "cohort", "n_rows", tally_mean().alias("mean_rating"))
+    dated = feed.read_parquet(spark).where(in_years("ts"))
+    feed.run(dated.withColumn("month_start", utc_month("ts")), add, work_dir)
+    return volume.read().select(
+        "month_start", "cohort", "n_rows", tally_mean().alias("mean_rating")
+    )
 
 
 def _store_once(summary: DataFrame, work_dir: str) -> DataFrame:

@@ -23,10 +23,11 @@ def compute(ratings: DataFrame) -> Tables:
     """
     trend = materialize(yearly_trend(ratings))
     cohorts = materialize(initial_cohorts(ratings))
+    volume = cohort_yearly_volume(ratings, cohorts)
     knots = union_all(
         [
             _as_series(trend, {"mean_rating": "mean", "n_ratings": "count"}),
-            _as_series(cohort_yearly_volume(ratings, cohorts), {"high_count": "high", "low_count": "low"}),
+            _as_series(volume, {"high_count": "high", "low_count": "low"}),
         ]
     )
     points = F.when(F.col("series").isin("mean", "count"), TREND_POINTS).otherwise(COHORT_POINTS)
@@ -43,7 +44,9 @@ def _as_series(yearly: DataFrame, names: dict[str, str]) -> DataFrame:
 
 
 def _as_figure(name: str, single_row: DataFrame, column: str) -> DataFrame:
-    return single_row.select(F.lit(name).alias("series"), F.lit(0).alias("point"), F.col(column).alias("y"))
+    return single_row.select(
+        F.lit(name).alias("series"), F.lit(0).alias("point"), F.col(column).alias("y")
+    )
 
 
 STUDY = Study("trend_and_first_impression_study", compute)

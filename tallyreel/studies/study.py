@@ -32,7 +32,7 @@ class Study:
         return self._table(spark, output, RESULT).find(label) is not None
 
     def publish(self, inputs: Mapping[str, DataFrame], output: str, label: str) -> None:
-        """Write all tables under ``output``. The main one goes last and marks the study finished."""
+        """Write all tables under ``output``; the main one, which marks the finish, goes last."""
         tables = self.compute(*[inputs[name] for name in self.inputs])
         for name in sorted(tables, key=lambda name: name == RESULT):
             self._table(tables[name].sparkSession, output, name).replace(label, tables[name])

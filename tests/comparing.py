@@ -58,7 +58,8 @@ def _rows(table: pa.Table) -> Iterable[tuple]:
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding error in a float seldom decides the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [repr(round(value, 7) + 0.0) for value in row if isinstance(value, float)], [v is None for v in row]
+    floats = [repr(round(float(value), 7) + 0.0) for value in row if isinstance(value, float)]
+    return exact, floats, [value is None for value in row]
 
 
 def _close(a: object, b: object, tolerance: float) -> bool:

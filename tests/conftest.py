@@ -1,10 +1,13 @@
 """A shared Spark session and the data folders on which every query is tested."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from fnmatch import fnmatch
 
 import pytest
 
+from tallyreel.plans.registry import QUERIES
 from tallyreel.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
 from tallyreel.sources.files import Location
 from tests import datasets
@@ -13,6 +16,11 @@ from tests import datasets
 AS_IF_HUGE = {HOT_KEY_ROWS: "3", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that only wait for a query's ``result`` go last, by when it has been computed."""
+    items.sort(key=lambda test: "result" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -73,23 +81,58 @@ def empty_dir(tmp_path_factory):
     return datasets.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    """Ordinary data; skewed and dirty data, treated as if it were huge; and no data at all."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_huge")
-    return request.getfixturevalue(f"{request.param}_dir")
+def data_dir(request, data_dirs):
+    """Ordinary data; skewed and dirty data; and no data at all."""
+    return data_dirs[request.param]
+
+
+def of_query(*names):
+    """Marks a test as being about the ``result`` of these named queries."""
+    return pytest.mark.parametrize("query", names)
+
+
+@pytest.fixture
+def result(query_runs, query, data_dir):
+    """What a named query returns on the data folder. The odd data is treated as if it were huge."""
+    return query_runs[query, data_dir].result()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_runs(request, spark, data_dirs):
+    """Runs the queries of the selected tests ahead of time; on small data one leaves cores idle."""
+
+    def run(query, data_dir):
+        session = spark.newSession()
+        for setting in AS_IF_HUGE.items() if data_dir == data_dirs["odd"] else ():
+            session.conf.set(*setting)
+        answer = QUERIES[query](session, data_dir)
+        answer.collect()
+        return answer
+
+    cases = [
+        test.callspec.params for test in request.session.items if "result" in test.fixturenames
+    ]
+    wanted = dict.fromkeys((case["query"], data_dirs[case["data_dir"]]) for case in cases)
+    with ThreadPoolExecutor(3) as pool:
+        yield {key: pool.submit(run, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def stop_before_commit(monkeypatch):
+def stop_before_commit(monkeypatch, tmp_path):
     """Makes a job die once, after it has written a table's data but before the given commit."""
 
     def arrange(table: str, version: int) -> None:
         create_text = Location.create_text
 
         def failing(self, text):
-            if self.path.endswith(f"{table}/commits/{version:08d}.json"):
+            if fnmatch(self.path, f"{tmp_path}*/{table}/commits/{version:08d}.json"):
                 monkeypatch.setattr(Location, "create_text", create_text)
                 raise InterruptedError("stopped before the commit")
             create_text(self, text)

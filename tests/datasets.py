@@ -62,14 +62,20 @@ def odd_tables() -> dict[str, list[tuple]]:
     listed = [*MOVIES[3:], 50, 51, 52, 777, *range(1000, 1300)]
     movies = [(movie, rng.choice(TITLES), rng.choice(GENRES)) for movie in listed]
     edit_times = [None, datetime(2023, 7, 1), datetime(2024, 3, 10, 2, 30)]
-    edits = [(rng.choice([None, 888, *MOVIES[:12]]), rng.choice(TITLES), rng.choice(GENRES)) for _ in range(60)]
+    edits = [
+        (rng.choice([None, 888, *MOVIES[:12]]), rng.choice(TITLES), rng.choice(GENRES))
+        for _ in range(60)
+    ]
     return {
         "ratings": ratings,
         "movies": movies,
         "rating_feed": _odd_feed(rng, ratings),
-        "movie_updates": [(i - 5, rng.choice(edit_times), *e) for i, e in enumerate(edits + movies[20:24])],
+        "movie_updates": [
+            (i - 5, rng.choice(edit_times), *e) for i, e in enumerate(edits + movies[20:24])
+        ],
         "wanted_cells": [
-            (rng.choice([None, 999, *USERS]), rng.choice([None, 777, *[7] * 30, *MOVIES])) for _ in range(400)
+            (rng.choice([None, 999, *USERS]), rng.choice([None, 777, *[7] * 30, *MOVIES]))
+            for _ in range(400)
         ],
         "rating_lines": _numbered(_odd_rating_files(rng)),
         "movie_lines": _numbered(_ODD_MOVIE_FILES),
@@ -125,7 +131,8 @@ def _odd_feed(rng: random.Random, ratings: list[tuple]) -> list[tuple]:
 def _odd_rating_files(rng: random.Random) -> list[list[str]]:
     values = ["7", "+07", " 7 ", "-3", "7.0", ".5", "4.5e0", "1e999", "NaN", "NULL", "", "４", "1d"]
     values += ['"8"', '" 8"', '"3,5"', "\t7", str(LARGEST), str(LARGEST + 1), "0x1F", "1_0"]
-    broken = ["", "   ", "\t", "1,2", "1,2,3,4,5", '1,"2,3,4', '1,2"x,3,4', '1,"2"x,3,4', '1, "2",3,4']
+    broken = ["", "   ", "\t", "1,2", "1,2,3,4,5"]
+    broken += ['1,"2,3,4', '1,2"x,3,4', '1,"2"x,3,4', '1, "2",3,4']
     headers = [
         "userId,movieId,rating,timestamp",
         '\N{ZERO WIDTH NO-BREAK SPACE}"TIMESTAMP", Rating ,app,movieid,UserID',

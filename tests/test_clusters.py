@@ -12,13 +12,16 @@ from tallyreel.models import clusters as models
 from tallyreel.models.segments import taste_segments
 from tallyreel.operators.kmeans import optimal_splits
 from tallyreel.operators.neighbours import nearest_rows
-from tallyreel.plans import clusters, studies
+from tallyreel.plans import clusters
 from tallyreel.plans.sql_views import MOVIE_GENRES
 from tallyreel.sources.tables import read_tables
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
+from tests.conftest import of_query
 from tests.datasets import frame
 
+MATRIX = "movie_id BIGINT, user_id BIGINT, cell_value DOUBLE"
+
 
 def dense(data_dir, truncate=True):
     return brute.filled_matrix(brute.cells(data_dir, catalogued=True), truncate)
@@ -27,7 +30,7 @@ def dense(data_dir, truncate=True):
 def vectors_of(spark, matrix):
     """The library's vectors for a full matrix whose movies and users are numbered from 0."""
     cells = [(m, u, value) for (m, u), value in np.ndenumerate(np.array(matrix, dtype=float))]
-    return models.movie_vectors(frame(spark, cells, "movie_id BIGINT, user_id BIGINT, cell_value DOUBLE"))
+    return models.movie_vectors(frame(spark, cells, MATRIX))
 
 
 def by_key(result, matrix):
@@ -53,7 +56,8 @@ def assert_good_movie_clusters(matrix, table, k=4):
     vectors, labels = matrix.to_numpy(), table.cluster.to_numpy()
     assert_settled(vectors, labels, k, table.get("sq_distance"))
     by_mean = brute.best_lloyd_labels(vectors.mean(axis=1, keepdims=True), k, runs=50)
-    assert brute.clustering_cost(vectors, labels) <= 1.001 * brute.clustering_cost(vectors, by_mean) + 1e-9
+    ceiling = 1.001 * brute.clustering_cost(vectors, by_mean) + 1e-9
+    assert brute.clustering_cost(vectors, labels) <= ceiling
 
 
 def assert_projection(matrix, table):
@@ -63,23 +67,25 @@ def assert_projection(matrix, table):
         assert (error <= 1e-6 * np.abs(expected).max(axis=0)).all()
 
 
-def test_movie_cluster_map(spark, data_dir):
+@of_query("movie_cluster_map")
+def test_movie_cluster_map(result, data_dir):
     matrix = dense(data_dir)
-    table = by_key(studies.movie_cluster_map(spark, data_dir), matrix)
+    table = by_key(result, matrix)
     assert_good_movie_clusters(matrix, table)
     assert_projection(matrix, table)
 
 
-def test_movie_clusters(spark, data_dir):
+@of_query("movie_clusters")
+def test_movie_clusters(result, data_dir):
     matrix = dense(data_dir)
-    assert_good_movie_clusters(matrix, by_key(clusters.movie_clusters(spark, data_dir), matrix))
+    assert_good_movie_clusters(matrix, by_key(result, matrix))
 
 
 def test_saved_model_and_a_rerun_give_the_same_clusters(spark, sample_dir, tmp_path):
     first = clusters.movie_clusters(spark, sample_dir, str(tmp_path)).collect()
     assert_same_rows(clusters.movie_clusters(spark, sample_dir).collect(), first)
     cells = [(m, u, float(int(r))) for u, m, r, _ in brute.cells(sample_dir, catalogued=True)]
-    vectors = models.movie_vectors(frame(spark, cells, "movie_id BIGINT, user_id BIGINT, cell_value DOUBLE"))
+    vectors = models.movie_vectors(frame(spark, cells, MATRIX))
     model = models.ClusterModel.load(spark, f"{tmp_path}/model")
     assert_same_rows(model.assign(vectors).collect(), first)
 
@@ -97,7 +103,8 @@ def test_cluster_count_sweep(spark, data_dir, tmp_path):
         assert reported.to_dict() == table.cluster.value_counts().to_dict()
 
 
-def test_cluster_silhouettes(spark, data_dir):
+@of_query("cluster_silhouettes")
+def test_cluster_silhouettes(spark, result, data_dir):
     vectors = dense(data_dir).to_numpy()
     swept = clusters.cluster_count_sweep(spark, data_dir).toArrow().to_pandas()
     expected = []
@@ -107,42 +114,54 @@ def test_cluster_silhouettes(spark, data_dir):
         is_own = np.eye(k, dtype=bool)[labels]
         own, rival = distances[is_own], np.where(is_own, np.inf, distances).min(axis=1)
         expected.append((k, own @ own, ((rival - own) / np.maximum(own, rival)).mean()))
-    assert_same_rows(clusters.cluster_silhouettes(spark, data_dir).collect(), expected, 1e-6)
+    assert_same_rows(result.collect(), expected, 1e-6)
 
 
-def test_new_movie_cluster_assignment(spark, data_dir):
+@of_query("new_movie_cluster_assignment")
+def test_new_movie_cluster_assignment(result, data_dir):
     fitted = brute.filled_matrix(brute.cells(data_dir))
-    fresh = brute.filled_matrix([c for c in brute.cells(data_dir, "rating_feed") if c[1] not in fitted.index])
-    result = clusters.new_movie_cluster_assignment(spark, data_dir)
+    fresh = brute.filled_matrix(
+        [c for c in brute.cells(data_dir, "rating_feed") if c[1] not in fitted.index]
+    )
     old, new = by_key(result.where("NOT is_new"), fitted), by_key(result.where("is_new"), fresh)
     assert_good_movie_clusters(fitted, old)
     if not fresh.empty:
         vectors = fresh.reindex(columns=fitted.columns).T.fillna(fresh.mean(axis=1)).T.to_numpy()
-        distances = brute.sq_distances(vectors, brute.centres_of(fitted.to_numpy(), old.cluster.to_numpy()))
+        distances = brute.sq_distances(
+            vectors, brute.centres_of(fitted.to_numpy(), old.cluster.to_numpy())
+        )
         assert new.cluster.tolist() == distances.argmin(axis=1).tolist()
         np.testing.assert_allclose(new.sq_distance, distances.min(axis=1))
 
 
-def test_cluster_genre_profile(spark, data_dir):
+@of_query("cluster_genre_profile")
+def test_cluster_genre_profile(spark, result, data_dir):
     members = clusters.movie_clusters(spark, data_dir).toArrow().to_pandas()
     genres = brute.rows(data_dir, f"WITH {MOVIE_GENRES} FROM movie_genres")
-    titles = dict(brute.rows(data_dir, "SELECT movie_id, coalesce(title, '#' || movie_id) FROM movies"))
+    titles = dict(
+        brute.rows(data_dir, "SELECT movie_id, coalesce(title, '#' || movie_id) FROM movies")
+    )
     means = dense(data_dir).mean(axis=1)
-    profile = clusters.cluster_genre_profile(spark, data_dir).collect()
+    profile = result.collect()
     assert {row.cluster for row in profile} == set(members.cluster)
     for row in profile:
         own = members[members.cluster == row.cluster]
         in_genre = [movie for movie, genre in genres if genre == row.genre]
         share, overall = own.movie_id.isin(in_genre).mean(), members.movie_id.isin(in_genre).mean()
-        assert (row.cluster_size, row.mean_score) == pytest.approx((len(own), means[own.movie_id].mean()))
-        assert row.typical_movies.startswith(titles[own.sort_values(["sq_distance", "movie_id"]).movie_id.iloc[0]])
+        assert (row.cluster_size, row.mean_score) == pytest.approx(
+            (len(own), means[own.movie_id].mean())
+        )
+        assert row.typical_movies.startswith(
+            titles[own.sort_values(["sq_distance", "movie_id"]).movie_id.iloc[0]]
+        )
         if row.genre is not None:
             assert (row.share, row.lift) == pytest.approx((share, share / overall))
 
 
-def test_movie_projection_keeps_half_stars(spark, data_dir):
+@of_query("movie_projection")
+def test_movie_projection_keeps_half_stars(result, data_dir):
     matrix = dense(data_dir, truncate=False)
-    assert_projection(matrix, by_key(clusters.movie_projection(spark, data_dir), matrix))
+    assert_projection(matrix, by_key(result, matrix))
 
 
 def expected_variances(matrix):
@@ -153,9 +172,10 @@ def expected_variances(matrix):
     return [(i, v, v / total if total else None) for i, v in enumerate(variances.tolist(), 1)]
 
 
-def test_explained_variance(spark, data_dir):
-    result = clusters.explained_variance(spark, data_dir).collect()
-    assert_same_rows(result, expected_variances(dense(data_dir).to_numpy()), 1e-8)
+@of_query("explained_variance")
+def test_explained_variance(result, data_dir):
+    found = result.collect()
+    assert_same_rows(found, expected_variances(dense(data_dir).to_numpy()), 1e-8)
 
 
 @pytest.mark.parametrize(
@@ -165,7 +185,9 @@ def test_explained_variance(spark, data_dir):
         pytest.param([[1, 4, 2]] * 5, id="identical movies"),
         pytest.param([[1, 4, 2], [5, 5, 3]], id="two movies"),
         pytest.param([[1], [2], [2], [5], [3], [4]], id="one user"),
-        pytest.param([[1, 5, 3], [5, 1, 3], [2, 2, 5]] * 3 + [[1, 5, 3]], id="three kinds, one mean"),
+        pytest.param(
+            [[1, 5, 3], [5, 1, 3], [2, 2, 5]] * 3 + [[1, 5, 3]], id="three kinds, one mean"
+        ),
         pytest.param(np.repeat(4 * np.eye(5), [6, 5, 4, 2, 1], axis=0), id="five kinds, one mean"),
         pytest.param(np.random.default_rng(0).integers(1, 6, (45, 4)), id="rank below ten"),
     ],
@@ -179,13 +201,18 @@ def test_degenerate_matrices(spark, matrix):
     assert_same_rows(variances, expected_variances(matrix.to_numpy()), 1e-8)
 
 
-@given(st.dictionaries(st.integers(-50, 50), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 4))
+@given(
+    st.dictionaries(st.integers(-50, 50), st.integers(1, 9), min_size=1, max_size=9),
+    st.integers(1, 4),
+)
 def test_optimal_splits_beat_every_other_cut(weighted, k):
     values, weights = np.array(sorted(weighted.items())).T
 
     def cost(cuts):
         labels = np.searchsorted(cuts, np.arange(len(values)), "right")
-        return brute.clustering_cost(np.repeat(values, weights)[:, None], np.repeat(labels, weights))
+        return brute.clustering_cost(
+            np.repeat(values, weights)[:, None], np.repeat(labels, weights)
+        )
 
     best = min(cost(cuts) for cuts in combinations(range(1, len(values)), min(k, len(values)) - 1))
     assert cost(optimal_splits(weights, values, k)) == pytest.approx(best)
@@ -208,14 +235,17 @@ def assert_near_neighbours(matrix, result):
     assert (true[a, b] <= np.sort(true, axis=1)[a, k - 1] + 1e-5).mean() >= 0.95
 
 
-def test_approx_nearest_movies(spark, data_dir):
-    assert_near_neighbours(dense(data_dir), clusters.approx_nearest_movies(spark, data_dir))
+@of_query("approx_nearest_movies")
+def test_approx_nearest_movies(result, data_dir):
+    assert_near_neighbours(dense(data_dir), result)
 
 
 @pytest.mark.parametrize("shape", [(1, 3), (4, 3), (150, 6)])
 def test_neighbours_stay_accurate_without_gaps(spark, shape):
     matrix = np.random.default_rng(3).integers(1, 6, shape)
-    assert_near_neighbours(pd.DataFrame(matrix, dtype=float), nearest_rows(vectors_of(spark, matrix)))
+    assert_near_neighbours(
+        pd.DataFrame(matrix, dtype=float), nearest_rows(vectors_of(spark, matrix))
+    )
 
 
 def leanings(data_dir):
@@ -235,9 +265,10 @@ def leanings(data_dir):
     return matrix, table.groupby("user").n.first()
 
 
-def test_user_taste_segments(spark, data_dir):
+@of_query("user_taste_segments")
+def test_user_taste_segments(result, data_dir):
     matrix, counts = leanings(data_dir)
-    table = by_key(clusters.user_taste_segments(spark, data_dir), matrix)
+    table = by_key(result, matrix)
     assert table.n_ratings.tolist() == counts.tolist()
     if not matrix.empty:
         vectors = matrix.to_numpy()

@@ -5,10 +5,12 @@ from pyspark.errors import PythonException
 
 from tallyreel.operators.density import kernel_density
 from tallyreel.operators.spline import smooth_series
-from tallyreel.plans import bands, cohorts, profiles, studies, trends
+from tallyreel.plans import bands, cohorts, trends
+from tallyreel.plans.registry import sql_definition
 from tallyreel.plans.sql_views import HISTORY
 from tests.brute_force import rows, spline
 from tests.comparing import assert_same_rows
+from tests.conftest import of_query
 from tests.datasets import frame
 
 KNOTS = "x DOUBLE, y DOUBLE"
@@ -32,7 +34,9 @@ def test_overshoot_is_raised_only_on_request(spark):
 
 
 def test_short_series_lower_the_degree_and_nulls_are_skipped(spark):
-    assert curve(spark, [(0, 0), (1, 1), (2, None), (4, 16)], 3) == pytest.approx({0: 0, 2: 4, 4: 16})
+    assert curve(spark, [(0, 0), (1, 1), (2, None), (4, 16)], 3) == pytest.approx(
+        {0: 0, 2: 4, 4: 16}
+    )
     assert curve(spark, [(0, 1), (4, 3)], 3) == {0: 1, 2: 2, 4: 3}
     assert curve(spark, [(5, 2), (None, 9)], 3) == {5: 2}
 
@@ -54,24 +58,21 @@ def test_density_of_equal_counts_is_undefined(spark):
     assert density.select("density", "bandwidth", "mean").collect() == [(None, None, 3.0)] * 3
 
 
-@pytest.mark.parametrize(
-    ("query", "histogram_sql"),
-    [
-        pytest.param(studies.movie_score_distribution, profiles.MOVIE_SCORE_HISTOGRAM_SQL, id="movie"),
-        pytest.param(studies.user_score_distribution, profiles.USER_SCORE_HISTOGRAM_SQL, id="user"),
-    ],
-)
-def test_score_distribution(spark, data_dir, query, histogram_sql):
-    knots = [(bucket, total) for bucket, _, total in rows(data_dir, histogram_sql)]
-    assert_same_rows(query(spark, data_dir).collect(), spline(knots, 500, floor=0), 1e-7)
+@of_query("movie_score_distribution", "user_score_distribution")
+def test_score_distribution(query, result, data_dir):
+    histogram = rows(data_dir, sql_definition(query.replace("distribution", "histogram")))
+    knots = [(bucket, total) for bucket, _, total in histogram]
+    assert_same_rows(result.collect(), spline(knots, 500, floor=0), 1e-7)
 
 
-def test_activity_band_study(spark, data_dir):
+@of_query("activity_band_study")
+def test_activity_band_study(result, data_dir):
     knots = [(band, mean) for band, _, _, mean in rows(data_dir, bands.BAND_MEAN_RATING_SQL)]
-    assert_same_rows(studies.activity_band_study(spark, data_dir).collect(), spline(knots, 1000))
+    assert_same_rows(result.collect(), spline(knots, 1000))
 
 
-def test_trend_and_first_impression_study(spark, data_dir):
+@of_query("trend_and_first_impression_study")
+def test_trend_and_first_impression_study(result, data_dir):
     years = rows(data_dir, trends.YEARLY_TREND_SQL)
     volume = rows(data_dir, cohorts.COHORT_YEARLY_VOLUME_SQL)
     expected = [
@@ -85,11 +86,11 @@ def test_trend_and_first_impression_study(spark, data_dir):
         ("low", volume, 2, 300),
     ]:
         expected += [(name, *row) for row in spline([(r[0], r[column]) for r in table], points)]
-    result = studies.trend_and_first_impression_study(spark, data_dir)
     assert_same_rows(result.collect(), expected, 1e-7)
 
 
-def test_movie_yearly_curves(spark, data_dir):
+@of_query("movie_yearly_curves")
+def test_movie_yearly_curves(result, data_dir):
     yearly = f"""
         WITH {HISTORY}, years AS (
             SELECT movie_id, year, count(*) AS n, avg(rating) AS mean FROM history
@@ -100,4 +101,4 @@ def test_movie_yearly_curves(spark, data_dir):
         points = 50 if len(volumes) > 1 else 1
         both = zip(spline(volumes, points, floor=0), spline(means, points))
         expected += [(movie, *volume, score[2]) for volume, score in both]
-    assert_same_rows(trends.movie_yearly_curves(spark, data_dir).collect(), expected, 1e-7)
+    assert_same_rows(result.collect(), expected, 1e-7)

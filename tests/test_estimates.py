@@ -6,20 +6,21 @@ import numpy as np
 import pytest
 
 from tallyreel.analytics import sketches
-from tallyreel.plans import estimates, profiles
+from tallyreel.plans import profiles
 from tallyreel.plans.sql_views import HISTORY, MOVIE_GENRES
 from tallyreel.sources.tables import MOVIES
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows, duck
+from tests.conftest import of_query
 from tests.datasets import frame
 
 
-def test_small_audiences_are_counted_exactly(spark, data_dir):
+@of_query("approx_distinct_audience")
+def test_small_audiences_are_counted_exactly(result, data_dir):
     exact = f"""WITH {HISTORY}, {MOVIE_GENRES}
         SELECT genre, year, count(*), count(DISTINCT user_id)
         FROM history JOIN movie_genres USING (movie_id)
         WHERE user_id IS NOT NULL AND year IS NOT NULL GROUP BY genre, ROLLUP (year)"""
-    result = estimates.approx_distinct_audience(spark, data_dir)
     assert_same_rows(result.collect(), brute.rows(data_dir, exact))
 
 
@@ -43,16 +44,19 @@ def assert_heavy_hitters(result, ids_by_kind):
         counts = Counter(id_ for id_ in ids if id_ is not None)
         total = counts.total()
         found = [row for row in result if row.kind == kind]
-        assert {i for i, n in counts.items() if n * 1000 >= total} <= {row.entity_id for row in found}
+        heavy = {id_ for id_, n in counts.items() if n * 1000 >= total}
+        assert heavy <= {row.entity_id for row in found}
         for row in found:
             assert row.n_total == total
-            assert abs(row.estimate - counts[row.entity_id]) <= total / 2000 <= counts[row.entity_id]
+            true_count = counts[row.entity_id]
+            assert abs(row.estimate - true_count) <= total / 2000 <= true_count
 
 
-def test_approx_heavy_hitters(spark, data_dir):
+@of_query("approx_heavy_hitters")
+def test_approx_heavy_hitters(result, data_dir):
     rows = brute.rows(data_dir, "SELECT user_id, movie_id FROM ratings")
-    result = estimates.approx_heavy_hitters(spark, data_dir).collect()
-    assert_heavy_hitters(result, {"user": [r[0] for r in rows], "movie": [r[1] for r in rows]})
+    found = result.collect()
+    assert_heavy_hitters(found, {"user": [r[0] for r in rows], "movie": [r[1] for r in rows]})
 
 
 def test_heavy_hitters_survive_more_ids_than_the_sketch_tracks(spark):
@@ -64,14 +68,15 @@ def test_heavy_hitters_survive_more_ids_than_the_sketch_tracks(spark):
     assert_heavy_hitters(result, {"user": table["user_id"], "movie": table["movie_id"]})
 
 
-def test_approx_threshold_quantiles(spark, data_dir):
+@of_query("approx_threshold_quantiles")
+def test_approx_threshold_quantiles(result, data_dir):
     values = {}
     for kind, sql in (("movie", profiles.MOVIE_PROFILES_SQL), ("user", profiles.USER_PROFILES_SQL)):
         table = duck(data_dir).sql(sql).filter(f"{kind}_id IS NOT NULL").df()
         values |= {f"{kind}_count": table.n_rows, f"{kind}_mean": table.mean_rating.dropna()}
-    result = estimates.approx_threshold_quantiles(spark, data_dir).collect()
-    assert len({row[:2] for row in result}) == len(result) == 28
-    for measure, p, n, estimate in result:
+    found = result.collect()
+    assert len({row[:2] for row in found}) == len(found) == 28
+    for measure, p, n, estimate in found:
         own = values[measure].to_numpy()
         assert n == len(own) and (estimate is None) == (n == 0)
         if n:
@@ -80,7 +85,8 @@ def test_approx_threshold_quantiles(spark, data_dir):
             assert (own <= estimate + 1e-9).sum() >= (p - 0.001) * n
 
 
-def test_approx_rating_correlations(spark, data_dir):
+@of_query("approx_rating_correlations")
+def test_approx_rating_correlations(result, data_dir):
     rows = brute.rows(data_dir, "FROM ratings WHERE COLUMNS(*) IS NOT NULL AND isfinite(rating)")
     activity, popularity = Counter(r[0] for r in rows), Counter(r[1] for r in rows)
     factors = {
@@ -89,4 +95,4 @@ def test_approx_rating_correlations(spark, data_dir):
         "movie_popularity": [(popularity[movie], rating) for _, movie, rating, _ in rows],
     }
     expected = [(name, len(rows), brute.kendall(points)[2]) for name, points in factors.items()]
-    assert_same_rows(estimates.approx_rating_correlations(spark, data_dir).collect(), expected, 0.001)
+    assert_same_rows(result.collect(), expected, 0.001)

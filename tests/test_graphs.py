@@ -8,20 +8,21 @@ import pytest
 
 from tallyreel.operators import cooccurrence
 from tallyreel.operators.graph import bipartite_core, connected_components
-from tallyreel.plans import matrix
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
+from tests.conftest import of_query
 from tests.datasets import frame
 
 
-def test_dense_core(spark, data_dir):
+@of_query("dense_core")
+def test_dense_core(result, data_dir):
     pairs, before = {cell[:2] for cell in brute.cells(data_dir)}, None
     while pairs != before:
         users, movies = Counter(u for u, _ in pairs), Counter(m for _, m in pairs)
         pairs, before = {(u, m) for u, m in pairs if users[u] >= 20 and movies[m] >= 10}, pairs
     expected = [("user", *item) for item in users.items()]
     expected += [("movie", *item) for item in movies.items()]
-    assert_same_rows(matrix.dense_core(spark, data_dir).collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
 def test_core_follows_a_cascade_of_removals(spark, either_size):
@@ -31,7 +32,8 @@ def test_core_follows_a_cascade_of_removals(spark, either_size):
     assert_same_rows(core.collect(), [(side, node, 2) for side in "ab" for node in (0, -1)])
 
 
-def test_rating_graph_components(spark, data_dir):
+@of_query("rating_graph_components")
+def test_rating_graph_components(result, data_dir):
     neighbours = defaultdict(set)
     for user, movie, _, _ in brute.cells(data_dir):
         neighbours["user", user].add(("movie", movie))
@@ -44,7 +46,7 @@ def test_rating_graph_components(spark, data_dir):
             unseen -= neighbours[node]
         movies = [node for kind, node in members if kind == "movie"]
         expected += [(m, min(movies), len(movies), len(members) - len(movies)) for m in movies]
-    assert_same_rows(matrix.rating_graph_components(spark, data_dir).collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
 def test_long_chains_are_one_component_each(spark, either_size):
@@ -55,13 +57,17 @@ def test_long_chains_are_one_component_each(spark, either_size):
     assert len(even) == len(odd) == 1 and even != odd
 
 
-def test_approx_audience_overlap(spark, data_dir):
+@of_query("approx_audience_overlap")
+def test_approx_audience_overlap(result, data_dir):
     lists = """SELECT movie_id, list(DISTINCT user_id) AS users FROM ratings
-        WHERE movie_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1 HAVING len(users) >= 10 ORDER BY 1"""
+        WHERE movie_id IS NOT NULL AND user_id IS NOT NULL
+        GROUP BY 1 HAVING len(users) >= 10 ORDER BY 1"""
     audiences = [(movie, set(users)) for movie, users in brute.rows(data_dir, lists)]
-    overlaps = ((a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(audiences, 2))
+    overlaps = (
+        (a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(audiences, 2)
+    )
     matching = {pair for pair in overlaps if pair[3] >= 0.5}
-    found = [tuple(row) for row in matrix.approx_audience_overlap(spark, data_dir).collect()]
+    found = [tuple(row) for row in result.collect()]
     assert len(set(found)) == len(found) >= int(0.9 * len(matching))
     assert set(found) <= matching
 

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyreel.operators import ordered
+from tallyreel.operators import kendall, ordered
 from tallyreel.operators.frames import repeat_rows
 from tallyreel.operators.kendall import kendall_tau
 from tallyreel.operators.skew import find_hot_keys, join_lookup
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
+from tests.conftest import AS_IF_HUGE, configured
 from tests.datasets import frame
 
 
@@ -32,7 +33,8 @@ def largest_share(df, *keys):
 
 def test_hot_keys_are_found_and_salted_into_small_pieces(skewed):
     hot = find_hot_keys(skewed, "key")
-    assert {row.key for row in skewed.where(hot.is_hot).select("key").distinct().collect()} == {7, None}
+    hot_keys = skewed.where(hot.is_hot).select("key").distinct()
+    assert {row.key for row in hot_keys.collect()} == {7, None}
     assert largest_share(hot.spread(skewed), *hot.salted_keys) < 1 / 8
 
 
@@ -57,7 +59,10 @@ def test_outer_joins_of_the_lookup_are_refused(skewed):
 @pytest.mark.parametrize("by", [["key"], []])
 def test_sliced_windows_equal_plain_ones(spark, as_if_huge, by):
     rng = random.Random(2)
-    rows = [(rng.choice([None, None, 1, 1, 1, i % 40]), i, rng.choice([None, 1.5, -2.0])) for i in range(600)]
+    rows = [
+        (rng.choice([None, None, 1, 1, 1, i % 40]), i, rng.choice([None, 1.5, -2.0]))
+        for i in range(600)
+    ]
     df = frame(spark, rows, "key BIGINT, position BIGINT, amount DOUBLE")
     result = ordered.over_ordered(
         df,
@@ -99,20 +104,38 @@ def test_repeat_rows_shares_out_a_large_count(spark):
 def test_kendall_tau_equals_counting_all_pairs(spark, either_size, by):
     rng = random.Random(4)
     groups = [("big", 1)] * 12 + [(None, 2**60)] * 6 + [(None, 2**60 + 1), ("a", None), ("a", 1)]
-    rows = [(*rng.choice(groups), rng.choice([0.5, -0.0, 0.0, rng.random()]), rng.randrange(40)) for _ in range(900)]
+    rows = [
+        (*rng.choice(groups), rng.choice([0.5, -0.0, 0.0, rng.random()]), rng.randrange(40))
+        for _ in range(900)
+    ]
     rows += [("flat", 1, float(i), 3) for i in range(5)] + [("one", 1, 1.0, 1), ("big", 1, None, 1)]
     points = defaultdict(list)
     for *group, x, y in rows[:-1]:
         points[tuple(group) if by else ()].append((x, y))
     df = frame(spark, rows, "name STRING, number BIGINT, x DOUBLE, y BIGINT")
-    result = kendall_tau(df, "x", "y", by).selectExpr(*by, "n", "bigint(concordant)", "bigint(discordant)", "tau_b")
+    result = kendall_tau(df, "x", "y", by).selectExpr(
+        *by, "n", "bigint(concordant)", "bigint(discordant)", "tau_b"
+    )
     assert_same_rows(result.collect(), [(*g, len(p), *brute.kendall(p)) for g, p in points.items()])
 
 
+def test_kendall_stripes_its_own_grid_when_that_outgrows_a_task(spark, monkeypatch):
+    monkeypatch.setattr(kendall, "_GRID_CELLS_PER_TASK", 10)
+    rng = random.Random(6)
+    points = [(rng.randrange(90), rng.randrange(90)) for _ in range(1500)]
+    with configured(spark, AS_IF_HUGE):
+        result = kendall_tau(frame(spark, points, "x INT, y INT"), "x", "y").first()
+    assert (int(result.concordant), int(result.discordant)) == brute.kendall(points)[:2]
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_kendall_pair_counts_may_outgrow_64_bits(spark, by):
     weight = 10**12 + 1
-    df = frame(spark, [(0, 1, 1, weight), (0, 2, 3, weight), (0, 3, 2, weight)], "key INT, x INT, y INT, w BIGINT")
+    df = frame(
+        spark,
+        [(0, 1, 1, weight), (0, 2, 3, weight), (0, 3, 2, weight)],
+        "key INT, x INT, y INT, w BIGINT",
+    )
     result = kendall_tau(df, "x", "y", by, weight="w").first()
     assert (result.concordant, result.discordant) == (2 * weight**2, weight**2)
     assert result.tau_b == pytest.approx(1 / 3)

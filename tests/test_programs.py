@@ -8,22 +8,22 @@ from pathlib import Path
 import pytest
 
 from tallyreel import cli
-from tallyreel.plans import bands, profiles, rankings, studies
-from tallyreel.plans.registry import QUERIES
+from tallyreel.plans import rankings, studies
+from tallyreel.plans.registry import QUERIES, sql_definition
 from tallyreel.sources.csv_files import MissingColumnError
 from tallyreel.studies import run_all, top_rated
-from tests import brute_force as brute
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
 
 STUDIES = {study.name: study for study in run_all.STUDIES}
 
-SIDE_TABLES = {
-    ("movie_popularity_distribution", "most_rated"): f"SELECT * EXCLUDE title FROM ({rankings.MOST_RATED_MOVIES_SQL})",
-    ("user_activity_distribution", "most_active"): rankings.MOST_ACTIVE_USERS_SQL,
-    ("movie_score_distribution", "mean_ratings"): f"SELECT movie_id, mean_rating FROM ({profiles.MOVIE_PROFILES_SQL})",
-    ("user_score_distribution", "mean_ratings"): f"SELECT user_id, mean_rating FROM ({profiles.USER_PROFILES_SQL})",
-    ("activity_band_study", "bands"): bands.BAND_MEAN_RATING_SQL,
-}
+# Each side table, with the query whose SQL includes its columns.
+SIDE_TABLES = [
+    ("movie_popularity_distribution", "most_rated", "most_rated_movies", "* EXCLUDE title"),
+    ("user_activity_distribution", "most_active", "most_active_users", "*"),
+    ("movie_score_distribution", "mean_ratings", "movie_profiles", "movie_id, mean_rating"),
+    ("user_score_distribution", "mean_ratings", "user_profiles", "user_id, mean_rating"),
+    ("activity_band_study", "bands", "band_mean_rating", "*"),
+]
 
 
 @pytest.fixture
@@ -31,12 +31,15 @@ def csv_files(sample_dir, tmp_path):
     """The sample's ratings and catalogue as headed CSV."""
     tables = duck(sample_dir)
     paths = f"{tmp_path}/ratings.csv", f"{tmp_path}/movies.csv"
-    tables.sql("SELECT ts AS timestamp, user_id AS userId, movie_id AS movieId, rating FROM ratings").to_csv(paths[0])
+    columns = "ts AS timestamp, user_id AS userId, movie_id AS movieId, rating"
+    tables.sql(f"SELECT {columns} FROM ratings").to_csv(paths[0])
     tables.sql("SELECT movie_id AS movieId, title, genres FROM movies").to_csv(paths[1])
     return paths
 
 
-def test_full_run_resumes_and_publishes_every_study(spark, sample_dir, csv_files, tmp_path, stop_before_commit):
+def test_full_run_resumes_and_publishes_every_study(
+    spark, sample_dir, csv_files, tmp_path, stop_before_commit
+):
     output = tmp_path / "out"
     stop_before_commit("top_rated_movies/result", version=0)
     with pytest.raises(InterruptedError):
@@ -46,13 +49,15 @@ def test_full_run_resumes_and_publishes_every_study(spark, sample_dir, csv_files
 
     before = set(output.rglob("*"))
     counts = dict(run_all.run_studies(spark, *csv_files, str(output)).collect())
-    assert {path.relative_to(output).parts[0] for path in set(output.rglob("*")) - before} == {"top_rated_movies"}
+    written = set(output.rglob("*")) - before
+    assert {path.relative_to(output).parts[0] for path in written} == {"top_rated_movies"}
     assert len(counts) == 9
     for name, study in STUDIES.items():
         expected = QUERIES[name](spark, sample_dir).collect()
         assert counts[name] == len(expected)
         assert_same_rows(study.read(spark, str(output)).collect(), expected, 1e-6)
-    for (name, table), sql in SIDE_TABLES.items():
+    for name, table, query, columns in SIDE_TABLES:
+        sql = f"SELECT {columns} FROM ({sql_definition(query)})"
         assert_matches_sql(STUDIES[name].read(spark, str(output), table), sql, sample_dir)
 
 
@@ -73,7 +78,9 @@ def test_changed_input_is_studied_again(spark, csv_files, tmp_path):
 def test_nothing_is_published_if_a_column_is_missing(spark, csv_files, tmp_path):
     Path(csv_files[1]).write_text("id,title,genres\n1,a,b\n")
     with pytest.raises(MissingColumnError, match="movieId"):
-        run_all.main(["--ratings", csv_files[0], "--movies", csv_files[1], "--output", f"{tmp_path}/out"])
+        run_all.main(
+            ["--ratings", csv_files[0], "--movies", csv_files[1], "--output", f"{tmp_path}/out"]
+        )
     assert not (tmp_path / "out").exists()
 
 
@@ -82,7 +89,7 @@ def test_a_study_runs_as_a_program_whose_workers_lack_the_package(csv_files, tmp
         f"import runpy, sys; sys.path.append({str(Path(cli.__file__).parents[1])!r}); "
         "runpy.run_module('tallyreel.studies.activity_bands', run_name='__main__')"
     )
-    settings = f"--conf spark.sql.shuffle.partitions=4 --conf spark.checkpoint.dir={tmp_path}/shared"
+    settings = f"--conf spark.sql.shuffle.partitions=4 --conf spark.checkpoint.dir={tmp_path}"
     finished = subprocess.run(
         [sys.executable, "-c", launcher, "--ratings", csv_files[0]],
         cwd=tmp_path,

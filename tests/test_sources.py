@@ -17,14 +17,20 @@ from tests.datasets import frame
 
 def test_each_file_of_a_folder_is_read_by_its_own_header(spark, either_size, tmp_path):
     # The bad values and the broken quote are made up for this test.
-    (tmp_path / "a.csv").write_text('userId,movieId,rating,timestamp\n1,2,3.5,4\n \n5,7.0,N/A,+07\n1,"2')
-    (tmp_path / "b.csv").write_text('"RATING",app, movieid ,timestamp,UserID\r\n.5,"a,b",20,40,10\r\n', "utf-8-sig")
+    (tmp_path / "a.csv").write_text(
+        'userId,movieId,rating,timestamp\n1,2,3.5,4\n \n5,7.0,N/A,+07\n1,"2'
+    )
+    (tmp_path / "b.csv").write_text(
+        '"RATING",app, movieid ,timestamp,UserID\r\n.5,"a,b",20,40,10\r\n', "utf-8-sig"
+    )
     expected = [(1, 2, 3.5, 4), (5, None, None, 7), (None,) * 4, (10, 20, 0.5, 40)]
     assert_same_rows(read_ratings(spark, str(tmp_path)).collect(), expected)
 
 
 def test_titles_keep_commas_quotes_and_spaces(spark, tmp_path):
-    (tmp_path / "m.csv").write_text('movieId,title,genres\n1,"A ""B"", C (1999)",Drama|Comedy\n2, x ,\n')
+    (tmp_path / "m.csv").write_text(
+        'movieId,title,genres\n1,"A ""B"", C (1999)",Drama|Comedy\n2, x ,\n'
+    )
     expected = [(1, 'A "B", C (1999)', "Drama|Comedy"), (2, " x ", None)]
     assert_same_rows(read_movies(spark, f"{tmp_path}/m.csv").collect(), expected)
 
@@ -32,7 +38,11 @@ def test_titles_keep_commas_quotes_and_spaces(spark, tmp_path):
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 3001)))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}):
+    small_blocks = {
+        "spark.sql.files.maxPartitionBytes": "3000",
+        "spark.sql.files.openCostInBytes": "0",
+    }
+    with configured(spark, small_blocks):
         lines = read_lines(spark, str(tmp_path)).collect()
     assert len(lines) == 6000 and all(row.line_no == int(row.line_text) for row in lines)
 
@@ -47,8 +57,11 @@ def test_a_missing_column_is_named(spark, tmp_path):
 
 
 def test_any_table_can_be_cast_to_ratings(spark):
-    raw = frame(spark, [("16777217", "x", "4.5", 9)], "who STRING, what STRING, stars STRING, at INT")
-    assert normalize_ratings(raw, "who", "what", "stars", "at").collect() == [(16777217, None, 4.5, 9)]
+    raw = frame(
+        spark, [("16777217", "x", "4.5", 9)], "who STRING, what STRING, stars STRING, at INT"
+    )
+    ratings = normalize_ratings(raw, "who", "what", "stars", "at")
+    assert ratings.collect() == [(16777217, None, 4.5, 9)]
 
 
 def test_fingerprint_changes_only_with_the_files(spark, tmp_path):

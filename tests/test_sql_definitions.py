@@ -2,14 +2,12 @@
 
 import re
 
-import pytest
-
 from tallyreel.plans.registry import QUERIES, sql_definition
 from tests.comparing import assert_matches_sql, executed_plan
+from tests.conftest import of_query
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_definition(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_definition(name), data_dir)
+@of_query(*filter(sql_definition, QUERIES))
+def test_query_matches_its_sql(query, result, data_dir):
+    assert_matches_sql(result, sql_definition(query), data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))

@@ -2,7 +2,16 @@
 
 import pytest
 
-from tallyreel.analytics import bands, cohorts, disagreement, distributions, matrix, profiles, rankings, trends
+from tallyreel.analytics import (
+    bands,
+    cohorts,
+    disagreement,
+    distributions,
+    matrix,
+    profiles,
+    rankings,
+    trends,
+)
 from tallyreel.models.clusters import movie_vectors, project_movies
 from tallyreel.sources.tables import MOVIES, RATINGS
 from tests.comparing import assert_same_rows
@@ -35,7 +44,12 @@ def test_mean_counts(ratings):
 
 
 def test_top_rated_breaks_ties_by_id(ratings):
-    check(rankings.top_rated(ratings, k=3, min_ratings=2), (2, 1, 3, 4.0), (1, 2, 4, 3.0), (99, 3, 2, 3.0))
+    check(
+        rankings.top_rated(ratings, k=3, min_ratings=2),
+        (2, 1, 3, 4.0),
+        (1, 2, 4, 3.0),
+        (99, 3, 2, 3.0),
+    )
 
 
 def test_histogram_weighs_ratings_and_gives_five_its_own_bucket(ratings):
@@ -45,7 +59,14 @@ def test_histogram_weighs_ratings_and_gives_five_its_own_bucket(ratings):
 
 def test_years_are_utc(ratings):
     trend = trends.yearly_trend(ratings)
-    check(trend, (1999, 2, 4.25), (2000, 3, 4.166667), (2001, 2, 2.75), (2002, 3, 2.166667), (2003, 2, 2.5))
+    check(
+        trend,
+        (1999, 2, 4.25),
+        (2000, 3, 4.166667),
+        (2001, 2, 2.75),
+        (2002, 3, 2.166667),
+        (2003, 2, 2.5),
+    )
     check(trends.volume_score_correlation(trend), (0.0,))
 
 
@@ -59,7 +80,9 @@ def test_cohorts_order_times_as_numbers_and_include_the_threshold(ratings):
 
 def test_band_means_weigh_movies_equally_and_keep_empty_bands(ratings):
     means = bands.band_mean_rating(ratings, limits=(0, 2, 3, 4))
-    check(means, (0, "<= 2", 3, 3.166667), (1, "2 < n <= 3", 3, 3.333333), (2, "3 < n <= 4", 0, None))
+    check(
+        means, (0, "<= 2", 3, 3.166667), (1, "2 < n <= 3", 3, 3.333333), (2, "3 < n <= 4", 0, None)
+    )
 
 
 def test_spread_against_count(ratings):
