@@ -45,7 +45,8 @@ def bucket_label(bucket: Column | str, decimals: int = 1) -> Column:
 
 def for_ranking(value: Column | str) -> Column:
     """The value rounded so that results which differ only by floating-point noise are equal."""
-    return F.round(value, TIE_DECIMALS)
+    # round() would go through a decimal string for every row.
+    return F.rint(_column(value) * 10.0**TIE_DECIMALS) / 10.0**TIE_DECIMALS + 0.0
 
 
 def rating_pair(user: Column | str, rating: Column | str) -> Column:

@@ -201,6 +201,20 @@ def test_degenerate_matrices(spark, matrix):
     assert_same_rows(variances, expected_variances(matrix.to_numpy()), 1e-8)
 
 
+def test_small_components_stay_accurate_among_very_many_users(spark):
+    matrix = np.random.default_rng(2).integers(1, 6, (60, 30)).astype(float)
+    vectors = vectors_of(spark, matrix)
+    # Further users who rated nothing only stretch the movies' means into the first component.
+    vectors.residuals.sizes["user_id"] = 10**18
+    means = matrix.mean(axis=1, keepdims=True)
+    along_means = np.linalg.qr(means - means.mean()).Q
+    residuals = matrix - means
+    expected = expected_variances(residuals - along_means @ along_means.T @ residuals)
+    found = [row.variance for row in models.explained_variance(vectors).collect()]
+    assert found[0] == pytest.approx(1e18 * means.var(ddof=1), rel=1e-9)
+    assert found[1:] == pytest.approx([row[1] for row in expected[:9]], rel=1e-8)
+
+
 @given(
     st.dictionaries(st.integers(-50, 50), st.integers(1, 9), min_size=1, max_size=9),
     st.integers(1, 4),
