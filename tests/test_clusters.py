@@ -12,6 +12,7 @@ from tallyreel.models import clusters as models
 from tallyreel.models.segments import taste_segments
 from tallyreel.operators.kmeans import optimal_splits
 from tallyreel.operators.neighbours import nearest_rows
+from tallyreel.operators.pca import principal_components
 from tallyreel.plans import clusters
 from tallyreel.plans.sql_views import MOVIE_GENRES
 from tallyreel.sources.tables import read_tables
@@ -215,6 +216,15 @@ def test_small_components_stay_accurate_among_very_many_users(spark):
     assert found[1:] == pytest.approx([row[1] for row in expected[:9]], rel=1e-8)
 
 
+def test_components_that_converge_early_do_not_upset_the_slow_ones(spark):
+    rng = np.random.default_rng(8)
+    matrix = rng.normal(size=(200, 80))
+    matrix[0] *= 30
+    matrix += 40 * rng.normal(size=(200, 1))
+    found = principal_components(vectors_of(spark, matrix), 5, tolerance=0)
+    assert found.variances == pytest.approx([row[1] for row in expected_variances(matrix)[:5]])
+
+
 @given(
     st.dictionaries(st.integers(-50, 50), st.integers(1, 9), min_size=1, max_size=9),
     st.integers(1, 4),
