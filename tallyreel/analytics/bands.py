@@ -16,6 +16,7 @@ from tallyreel.operators.frames import literal_rows
 from tallyreel.operators.skew import join_lookup
 from tallyreel.operators.spline import smooth_series
 
+# The edges of the seven activity bands, in movies rated.
 BAND_LIMITS = (0, 20, 30, 50, 100, 200, 500, 1000)
 
 

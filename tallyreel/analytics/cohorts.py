@@ -17,8 +17,10 @@ from tallyreel.functions.tallies import tally_mean
 from tallyreel.operators.ordered import over_ordered, row_number, running_sum
 from tallyreel.operators.ranking import top_per_group
 
+# How many rows make a first impression, and how many scores a movie needs to join a cohort.
 FIRST_N = 20
 MIN_RATINGS = 10
+
 TIME_ORDER = ("ts", "user_id", "rating")
 
 

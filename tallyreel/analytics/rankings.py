@@ -18,6 +18,7 @@ from tallyreel.operators.ordered import over_ordered, row_number
 from tallyreel.operators.ranking import top, top_per_group
 from tallyreel.sources.scratch import materialize
 
+# The length of a list of best movies, and how many rows a movie needs to compete for it.
 LIST_LENGTH = 10
 MIN_RATINGS = 20
 

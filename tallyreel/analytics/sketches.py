@@ -15,6 +15,7 @@ from tallyreel.operators.frames import literal_rows, union_all
 from tallyreel.operators.kendall import kendall_tau
 from tallyreel.operators.ordered import group_sum, over_ordered
 from tallyreel.operators.skew import find_hot_keys
+from tallyreel.session import shuffle_partitions
 from tallyreel.sources.scratch import materialize
 
 _ID_COLUMNS = {"movie": "movie_id", "user": "user_id"}
@@ -61,7 +62,8 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.001) -> DataFrame:
         for kind, id_ in _ID_COLUMNS.items()
     ]
     return (
-        ratings.agg(F.array(*summaries).alias("summaries"))
+        _in_few_partitions(ratings)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("kind", F.inline("top").alias("entity_id", "estimate"), "n_total")
         .where(F.col("entity_id").isNotNull() & (F.try_divide("estimate", "n_total") >= share))
@@ -127,10 +129,15 @@ def rating_correlations(ratings: DataFrame, time_bins: int = 2000) -> DataFrame:
     )
 
 
+def _in_few_partitions(df: DataFrame) -> DataFrame:
+    """One task merges a sketch per partition, so their number must not grow with the files."""
+    return df.coalesce(shuffle_partitions(df.sparkSession))
+
+
 def _quantile_bin(df: DataFrame, column: str, bins: int) -> Column:
     """An order-preserving bin number. A value that is a cut has its own bin, keeping big ties."""
     quantiles = F.expr(f"array({', '.join(f'{i / bins}D' for i in range(bins + 1))})")
-    found = df.agg(F.percentile_approx(column, quantiles, 2 * bins)).first()[0]
+    found = _in_few_partitions(df).agg(F.percentile_approx(column, quantiles, 2 * bins)).first()[0]
     cuts = np.unique(np.array(found or [], dtype=np.int64))
 
     def locate(values: pa.Array) -> pa.Array:

@@ -5,6 +5,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The lowest score that counts as high, the width of a score bucket, and the scores a user can give.
 HIGH_SCORE = 3.5
 BUCKET_WIDTH = 0.5
 HALF_STAR_SCALE = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)

@@ -13,7 +13,7 @@ from tallyreel.sources.tables import RATING_COLUMNS, RATINGS
 OK = "ok"
 
 
-def judge_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def classify_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct rows with their ``status`` and the number of ``copies`` that have it.
 
     The status is the first fault found. Of identical faultless rows one is ok and the others are
@@ -41,11 +41,13 @@ def judge_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def validate(ratings: DataFrame, movies: DataFrame, output: str) -> None:
     """Write the new tables ``clean``, ``quarantine`` and, last, ``report`` (rows per status)."""
-    judged = materialize(judge_rows(ratings, movies))
+    classified = materialize(classify_rows(ratings, movies))
     is_ok = F.col("status") == OK
-    judged.where(is_ok).select(*RATING_COLUMNS).write.parquet(f"{output}/clean")
-    repeat_rows(judged.where(~is_ok), "copies").write.parquet(f"{output}/quarantine")
-    judged.groupBy("status").agg(F.sum("copies").alias("n_rows")).write.parquet(f"{output}/report")
+    classified.where(is_ok).select(*RATING_COLUMNS).write.parquet(f"{output}/clean")
+    repeat_rows(classified.where(~is_ok), "copies").write.parquet(f"{output}/quarantine")
+    classified.groupBy("status").agg(F.sum("copies").alias("n_rows")).write.parquet(
+        f"{output}/report"
+    )
 
 
 def read_validated(spark: SparkSession, output: str) -> DataFrame:

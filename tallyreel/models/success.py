@@ -78,7 +78,7 @@ def _outcomes(
         F.sum("rating").alias("early_total"),
         F.max("ts").alias("known_at"),
     )
-    movies = min_support(movie_tallies(rows), min_ratings).join(starts, "movie_id")
+    movies = materialize(min_support(movie_tallies(rows), min_ratings).join(starts, "movie_id"))
     in_turn = over_ordered(
         movies, [], ["known_at", "movie_id"], turn=row_number(), n=group_sum(F.lit(1))
     )

@@ -20,7 +20,12 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function in the four parts needed to compute it slice by slice."""
+    """A window function in the four parts needed to compute it slice by slice.
+
+    ``within_slice`` is the plain window function. ``slice_summary`` aggregates a slice, given its
+    rows' sort position. ``from_other_slices`` turns those summaries, over a window of the group's
+    slices, into what one slice is missing, and ``combine`` applies that to the plain value.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: Callable[[Column], Column]
@@ -76,8 +81,9 @@ def over_ordered(
 ) -> DataFrame:
     """Add a column for each measure, over the groups ``by`` in ascending ``order``, nulls first.
 
-    With no ``by`` the table is one group. ``hot`` may give the hot values of some of the ``by``
-    columns, found on a table that is cheaper to count than ``df``.
+    With no ``by`` the table, which should then be a stored one, is a single group.
+    ``hot`` may give the hot values of some of the ``by`` columns, found on a table that is
+    cheaper to count than ``df``.
     """
     if not by:
         whole = df.withColumn("_whole", F.lit(0))

@@ -10,6 +10,7 @@ from tallyreel.operators.spline import smooth_series
 from tallyreel.sources.scratch import materialize
 from tallyreel.studies.study import RESULT, Study, Tables
 
+# Grid sizes of the yearly curves and of the cohort curves.
 TREND_POINTS = 500
 COHORT_POINTS = 300
 

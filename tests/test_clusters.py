@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 
 from tallyreel.models import clusters as models
 from tallyreel.models.segments import taste_segments
+from tallyreel.operators import pca
 from tallyreel.operators.kmeans import optimal_splits
 from tallyreel.operators.neighbours import nearest_rows
-from tallyreel.operators.pca import principal_components
 from tallyreel.plans import clusters
 from tallyreel.plans.sql_views import MOVIE_GENRES
 from tallyreel.sources.tables import read_tables
@@ -216,13 +216,19 @@ def test_small_components_stay_accurate_among_very_many_users(spark):
     assert found[1:] == pytest.approx([row[1] for row in expected[:9]], rel=1e-8)
 
 
-def test_components_that_converge_early_do_not_upset_the_slow_ones(spark):
+def test_estimates_stay_put_long_after_they_have_converged():
+    # A fit goes on until its slowest component is done, so the fast ones must withstand that.
     rng = np.random.default_rng(8)
-    matrix = rng.normal(size=(200, 80))
-    matrix[0] *= 30
-    matrix += 40 * rng.normal(size=(200, 1))
-    found = principal_components(vectors_of(spark, matrix), 5, tolerance=0)
-    assert found.variances == pytest.approx([row[1] for row in expected_variances(matrix)[:5]])
+    residuals, levels = rng.normal(size=(200, 80)), 400 * rng.normal(size=200)
+    fresh = np.column_stack([np.ones(200), levels - levels.mean(), rng.normal(size=(200, 7))])
+    basis = image = np.empty((200, 0))
+    for _ in range(200):
+        parts = np.hstack([basis, fresh, image, residuals @ (residuals.T @ fresh)])
+        step = pca._RayleighRitz((parts.T @ parts).ravel(), fresh.shape[1], block_size=8)
+        basis, image = (half @ step._kept for half in np.hsplit(parts, 2))
+        fresh = parts @ step._residuals
+    expected = brute.principal_components(np.column_stack([residuals, levels]), 5)[0]
+    assert step.values[:5] == pytest.approx(expected, rel=1e-9)
 
 
 @given(

@@ -130,7 +130,7 @@ def test_validation_reports_its_counts_and_passes_its_own_clean_rows(spark, odd_
     statuses = loading.ratings_validation(spark, odd_dir, str(tmp_path)).groupBy("status").count()
     report = pd.read_parquet(tmp_path / "report")
     assert dict(zip(report.status, report.n_rows)) == dict(statuses.collect())
-    again = validation.judge_rows(
+    again = validation.classify_rows(
         spark.read.parquet(f"{tmp_path}/clean"), read_table(spark, odd_dir, "movies")
     )
     assert again.select("status", "copies").distinct().collect() == [("ok", 1)]
