@@ -16,6 +16,7 @@ from tallyreel.functions.scores import HIGH_SCORE, score_bucket
 from tallyreel.functions.tallies import tally_mean
 from tallyreel.operators.ordered import over_ordered, row_number, running_sum
 from tallyreel.operators.ranking import top_per_group
+from tallyreel.operators.skew import join_lookup
 
 # How many rows make a first impression, and how many scores a movie needs to join a cohort.
 FIRST_N = 20
@@ -85,6 +86,11 @@ def cohort_retention(cohorts: DataFrame, threshold: float = HIGH_SCORE) -> DataF
     )
 
 
+def cohort_ratings(ratings: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """All rows of the movies that are in a cohort, with that ``cohort``, for further analysis."""
+    return join_lookup(ratings, _members(cohorts), "movie_id")
+
+
 def cohort_yearly_volume(ratings: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Rows per year for the high and the low cohort, side by side, 0 where one has none."""
 
@@ -93,7 +99,7 @@ def cohort_yearly_volume(ratings: DataFrame, cohorts: DataFrame) -> DataFrame:
 
     return (
         movie_tallies(with_year(ratings), "year")
-        .join(having(cohorts, "cohort").select("movie_id", "cohort"), "movie_id")
+        .join(_members(cohorts), "movie_id")
         .groupBy("year")
         .agg(rows_of("high").alias("high_count"), rows_of("low").alias("low_count"))
     )
@@ -182,5 +188,9 @@ def transitions(ratings: DataFrame, first_n: int = FIRST_N) -> DataFrame:
     )
 
 
+def _members(cohorts: DataFrame) -> DataFrame:
+    return having(cohorts, "cohort").select("movie_id", "cohort")
+
+
 def _initial_mean(first_n: int) -> Column:
     return F.avg(F.when(F.col("seq") <= first_n, F.col("rating"))).alias("initial_mean")

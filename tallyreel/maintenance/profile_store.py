@@ -15,6 +15,7 @@ from tallyreel.analytics.selection import having, recency
 from tallyreel.functions.series import varies
 from tallyreel.maintenance.batches import HISTORY
 from tallyreel.maintenance.current_ratings import CurrentRatings
+from tallyreel.session import fits_broadcast
 from tallyreel.sources.versioned import VERSION, Commit, VersionedTable, newest
 
 _COUNTS = "movie_id BIGINT, rating DOUBLE, change BIGINT"
@@ -51,12 +52,16 @@ class ProfileStore:
         """Per batch: +1 for each score that becomes current, -1 for the one that it replaces."""
         pair = ["user_id", "movie_id"]
         arrivals = self.ratings.table.read_commits(pending)
-        stored = self.ratings.table.read(before=pending[0].label).join(arrivals, pair, "left_semi")
+        before = self.ratings.table.read(before=pending[0].label)
+        named = arrivals.select(pair)
+        if fits_broadcast(named.sparkSession, named.count(), bytes_per_row=64):
+            named = F.broadcast(named)
         in_order = Window.partitionBy(*pair).orderBy(VERSION)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         swap = F.stack(F.lit(2), F.col("rating"), F.lit(1), F.col("held.rating"), F.lit(-1))
         changes = (
-            stored.unionByName(arrivals)
+            before.join(named, pair, "left_semi")
+            .unionByName(arrivals)
             .withColumn("held", F.max(recency()).over(earlier))
             .where(F.col(VERSION) >= pending[0].version)
             .where(F.col("held").isNull() | (recency() > F.col("held")))

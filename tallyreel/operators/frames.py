@@ -31,17 +31,18 @@ def with_summary(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> D
 def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
     """Expand counted rows back into single ones; a very large count is shared among tasks."""
     spark = df.sparkSession
-    block = max(hot_key_rows(spark), 1)
-    count = F.col(copies)
+    count, few = F.col(copies), max(hot_key_rows(spark), 1)
+    # The square root keeps both the list of blocks and each block short.
+    block = F.greatest(F.ceil(F.sqrt(count)), F.lit(few))
     blocks = (
-        df.where(count > block)
+        df.where(count > few)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(block))))
         .repartition(shuffle_partitions(spark), *df.columns, "_start")
         .withColumn(copies, F.least(count - F.col("_start"), F.lit(block)))
         .drop("_start")
     )
     return (
-        df.where(count.between(1, block))
+        df.where(count.between(1, few))
         .unionByName(blocks)
         .withColumn(copies, F.explode(F.sequence(F.lit(1), count)))
         .drop(copies)

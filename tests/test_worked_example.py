@@ -74,6 +74,8 @@ def test_cohorts_order_times_as_numbers_and_include_the_threshold(ratings):
     starts = cohorts.initial_cohorts(ratings, first_n=2, min_ratings=2)
     check(starts.select("movie_id", "cohort"), (1, "high"), (2, "high"), (3, "low"), (99, "low"))
     check(cohorts.cohort_retention(starts), (2, 1, 0.5))
+    rows = cohorts.cohort_ratings(ratings, starts)
+    check(rows.groupBy("cohort").count(), ("high", 7), ("low", 4))
     volume = cohorts.cohort_yearly_volume(ratings, starts)
     check(volume, (1999, 2, 0), (2000, 3, 0), (2001, 0, 1), (2002, 1, 2), (2003, 1, 1))
 
