@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyreel.functions.csv_text import as_decimal, as_integer, as_text, split_fields, unquote
+from tallyreel.operators.frames import union_all
 from tallyreel.operators.skew import join_counted
 from tallyreel.sources.scratch import materialize
 
@@ -40,6 +41,35 @@ class MissingColumnError(ValueError):
     """An input lacks a column that the job needs."""
 
 
+def read_csv(spark: SparkSession, path: str, columns: Sequence[CsvColumn]) -> DataFrame:
+    """Parse a file or folder, once, into a stored table of the columns.
+
+    Values are read as by ``parse_lines``, without the cost of numbering the lines. A header that
+    lacks a column raises ``MissingColumnError``.
+    """
+    text = with_origin(spark.read.text(path))
+    first_line = F.min_by(F.struct("file_id", "line_text"), "position")
+    headers = materialize(
+        text.where("block = 0")
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy(F.xxhash64("file_id"))
+        .agg(first_line.alias("first"))
+        .select("first.file_id", F.xxhash64("first.line_text").alias("header"), "first.line_text")
+        .transform(_with_positions, columns)
+    )
+    _require_columns(headers, columns)
+    typed = materialize(
+        _join_file_facts(text, headers, ["file_id"])
+        .withColumn("is_header", F.xxhash64("line_text") == F.col("header"))
+        .transform(_typed, columns, keep=["is_header"])
+    )
+    # A header that comes again further down stays as a row of nulls, like any other bad line.
+    repeats = typed.where("is_header").count() - headers.count()
+    return union_all(
+        [typed.where("NOT is_header").drop("is_header"), spark.range(repeats).select()]
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A file or folder of text as (file_id, line_no, line_text); ``file_id`` is the file's URI."""
     return number_lines(with_origin(spark.read.text(path)))
@@ -73,25 +103,14 @@ def number_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(
-    lines: DataFrame, columns: Sequence[CsvColumn], require_all: bool = False
-) -> DataFrame:
+def parse_lines(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
     """Type every non-blank line after a file's header, keeping its file_id, line_no and line_text.
 
     No line is rejected: a value that is invalid, missing or not named by the header is null.
-    With ``require_all``, a header that lacks a column raises ``MissingColumnError`` instead.
     """
-    positions = materialize(_header_positions(lines, columns))
-    if require_all:
-        _require_columns(positions, columns)
-    records = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
-    origin = ("file_id", "line_no", "line_text")
-    return (
-        _join_file_facts(records, positions, ["file_id"])
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .select(*origin, *[unquote(F.get("fields", c.name)).alias(c.name) for c in columns])
-        .select(*origin, *[c.parse(F.col(c.name)).alias(c.name) for c in columns])
-    )
+    headers = materialize(_with_positions(lines.where("line_no = 1").drop("line_no"), columns))
+    records = _join_file_facts(lines.where("line_no > 1"), headers, ["file_id"])
+    return _typed(records, columns, keep=["file_id", "line_no", "line_text"])
 
 
 def write_typed(lines: DataFrame, columns: Sequence[CsvColumn], path: str) -> DataFrame:
@@ -112,8 +131,8 @@ def last_row_per_movie(typed: DataFrame) -> DataFrame:
     )
 
 
-def _header_positions(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
-    """Per file, the index of each column's first match in line 1, or null."""
+def _with_positions(headers: DataFrame, columns: Sequence[CsvColumn]) -> DataFrame:
+    """Replace each header's ``line_text`` by the index of each column's first match, or null."""
     header = F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))
     padding = F.lit(" " + _BYTE_ORDER_MARK)
     names = F.transform(split_fields(header), lambda f: F.lower(F.trim(unquote(f), padding)))
@@ -122,10 +141,17 @@ def _header_positions(lines: DataFrame, columns: Sequence[CsvColumn]) -> DataFra
         position = F.nullifzero(F.array_position("names", column.header.lower()))
         return (position.cast("int") - 1).alias(column.name)
 
+    indexed = headers.withColumn("names", names).select("*", *[index(column) for column in columns])
+    return indexed.drop("line_text", "names")
+
+
+def _typed(records: DataFrame, columns: Sequence[CsvColumn], keep: list[str]) -> DataFrame:
+    """Replace the column indexes beside each non-blank line by the values found there."""
     return (
-        lines.where("line_no = 1")
-        .select("file_id", names.alias("names"))
-        .select("file_id", *[index(column) for column in columns])
+        records.where(F.trim("line_text") != "")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select(*keep, *[unquote(F.get("fields", c.name)).alias(c.name) for c in columns])
+        .select(*keep, *[c.parse(F.col(c.name)).alias(c.name) for c in columns])
     )
 
 

@@ -12,10 +12,8 @@ from tallyreel.sources.csv_files import (
     RATINGS_CSV,
     CsvColumn,
     MissingColumnError,
-    parse_lines,
-    read_lines,
+    read_csv,
 )
-from tallyreel.sources.scratch import materialize
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -42,12 +40,9 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, columns: Sequence[CsvColumn], schema: str) -> DataFrame:
-    names = [column.name for column in columns]
-    if path.rstrip("/").endswith(".parquet"):
-        typed = spark.read.parquet(path)
-        if missing := [name for name in names if name not in typed.columns]:
-            raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
-        return typed.to(StructType.fromDDL(schema))
-    parsed = parse_lines(read_lines(spark, path), columns, require_all=True)
-    # Jobs scan their input several times; the text is parsed only once.
-    return materialize(parsed.select(*names))
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_csv(spark, path, columns)
+    typed = spark.read.parquet(path)
+    if missing := [column.name for column in columns if column.name not in typed.columns]:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
+    return typed.to(StructType.fromDDL(schema))

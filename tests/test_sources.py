@@ -14,6 +14,8 @@ from tests.comparing import assert_same_rows
 from tests.conftest import configured
 from tests.datasets import frame
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "0"}
+
 
 def test_each_file_of_a_folder_is_read_by_its_own_header(spark, either_size, tmp_path):
     # The bad values and the broken quote are made up for this test.
@@ -38,15 +40,19 @@ def test_titles_keep_commas_quotes_and_spaces(spark, tmp_path):
 def test_lines_are_numbered_across_the_blocks_of_a_split_file(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).write_text("".join(f"{n}\n" for n in range(1, 3001)))
-    small_blocks = {
-        "spark.sql.files.maxPartitionBytes": "3000",
-        "spark.sql.files.openCostInBytes": "0",
-    }
-    with configured(spark, small_blocks):
+    with configured(spark, SMALL_BLOCKS):
         lines = read_lines(spark, str(tmp_path)).collect()
     assert len(lines) == 6000 and all(row.line_no == int(row.line_text) for row in lines)
 
 
+def test_only_the_first_header_of_a_split_file_is_dropped(spark, tmp_path):
+    export = "timestamp,rating,movieId,userId\n" + "4,3,2,1\n" * 500
+    (tmp_path / "joined.csv").write_text(export * 3)
+    with configured(spark, SMALL_BLOCKS):
+        ratings = read_ratings(spark, str(tmp_path)).collect()
+    assert_same_rows(ratings, [(1, 2, 3.0, 4)] * 1500 + [(None,) * 4] * 2)
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "r.csv").write_text("userId,movieId,score,timestamp\n1,2,3,4\n")
     with pytest.raises(MissingColumnError, match="r.csv has no column rating"):

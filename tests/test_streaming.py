@@ -3,6 +3,7 @@
 import os
 import shutil
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -38,8 +39,10 @@ def deliver(data_dir, rows, table="rating_feed"):
     folder = Path(table_path(data_dir, table))
     folder.mkdir(exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(rows, folder / f"{number}.parquet")
-    os.utime(folder / f"{number}.parquet", (time.time(), time.time() - 100 + number))
+    hidden = folder / ".arriving"
+    pq.write_table(rows, hidden)
+    os.utime(hidden, (time.time(), time.time() - 100 + number))
+    hidden.rename(folder / f"{number}.parquet")
 
 
 def deliveries(*rows):
@@ -81,6 +84,34 @@ def test_stream_survives_a_stop_and_takes_later_files(
     assert_matches_sql(QUERIES[name](spark, data, work), sql_definition(name), data)
 
 
+def test_a_watching_stream_takes_new_files_with_rocksdb_state(spark, tmp_path):
+    session = spark.newSession()
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
+    stored = VersionedTable(spark, f"{tmp_path}/work/ratings")
+
+    def wait_for(label):
+        deadline = time.monotonic() + 120
+        while not stored.find(label):
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    deliver(tmp_path, deliveries((1, 0, 10)))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            streams.stream_distinct_ratings, session, tmp_path, f"{tmp_path}/work", poll_seconds=1
+        )
+        try:
+            wait_for("batch-0")
+            deliver(tmp_path, deliveries((3, 2, 10), (3, 0, 11)))
+            wait_for("batch-1")
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_same_rows(job.result().select("delivery_id").collect(), [(100,), (301,)])
+
+
 def test_daily_scores_and_the_side_table_account_for_every_delivery(spark, odd_dir, tmp_path):
     scores = streams.stream_daily_movie_scores(spark, odd_dir, str(tmp_path))
     set_aside = VersionedTable(spark, f"{tmp_path}/set_aside").read()
