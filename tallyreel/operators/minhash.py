@@ -25,7 +25,8 @@ def similar_sets(
     """
     # Storing a set's members together lets signatures be finished before they are shuffled.
     members = members.select(owner, member)
-    members = materialize(find_hot_keys(members, owner).partition(members.distinct()).drop(SALT))
+    hot = find_hot_keys(members, owner)
+    members = materialize(hot.partition(members.distinct()).drop(SALT))
 
     def band_key(band: int) -> str:
         seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
@@ -52,10 +53,9 @@ def similar_sets(
         .select("short", "long", (short_size + long_size).alias("both_sizes"))
         .distinct()
     )
-    # Only the smaller set's members are looked up. Both joins have plain shuffles on either side,
-    # which adaptive execution splits when they are skewed.
+    # Only the smaller set's members are looked up in the other.
     return (
-        candidates.join(members.withColumnRenamed(owner, "short"), "short")
+        join_lookup(members.withColumnRenamed(owner, "short"), candidates, hot.renamed("short"))
         .join(members.withColumnRenamed(owner, "long"), ["long", member])
         .groupBy(
             F.least("short", "long").alias("a"),

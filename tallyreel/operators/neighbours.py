@@ -96,12 +96,13 @@ def _with_distances(matrix: FilledMatrix, entries: DataFrame, shortlist: DataFra
 
     # A listed row's few cells meet all the rows of a level at once. Should the listed row be the
     # larger of the two, the level's cells look it up instead.
-    bulky = F.col("other_size") > F.greatest(
-        "level_size", F.lit(hot_key_rows(entries.sparkSession))
-    )
-    shared = shortlist.where(~bulky).join(others, "other_id").join(entries, ["level", column])
-    if not shortlist.where(bulky).isEmpty():
-        looked_up = shortlist.where(bulky).join(entries, "level").join(others, ["other_id", column])
+    few = F.lit(hot_key_rows(entries.sparkSession))
+    is_bulky = F.col("other_size") > F.greatest("level_size", few)
+    slim, bulky = shortlist.where(~is_bulky), shortlist.where(is_bulky)
+    hot_others = matrix.residuals.hot[key].renamed("other_id")
+    shared = join_lookup(others, slim, hot_others).join(entries, ["level", column])
+    if not bulky.isEmpty():
+        looked_up = join_lookup(entries, bulky, "level").join(others, ["other_id", column])
         shared = shared.unionByName(looked_up)
 
     pair = [key, "other_id", "listed"]

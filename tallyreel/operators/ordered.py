@@ -82,8 +82,7 @@ def over_ordered(
     """Add a column for each measure, over the groups ``by`` in ascending ``order``, nulls first.
 
     With no ``by`` the table, which should then be a stored one, is a single group.
-    ``hot`` may give the hot values of some of the ``by`` columns, found on a table that is
-    cheaper to count than ``df``.
+    ``hot`` may be the hot keys of a table that is cheaper to count than ``df``.
     """
     if not by:
         whole = df.withColumn("_whole", F.lit(0))

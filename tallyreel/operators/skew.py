@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,10 @@ class HotKeys:
         """The columns on which the outputs of ``spread`` and ``replicate`` join."""
         return [*self.keys, SALT] if self else list(self.keys)
 
+    def renamed(self, *keys: str) -> "HotKeys":
+        """The same values, for a table in which the key columns have other names."""
+        return replace(self, keys=keys)
+
     def spread(self, facts: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """Give each row of a hot key one of the salts, chosen by all its columns or by ``by``."""
         if not self:
