@@ -3,13 +3,14 @@
 from collections.abc import Iterator, Mapping
 from itertools import count, permutations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.operators.frames import union_all
-from tallyreel.operators.skew import find_hot_keys, join_counted, join_lookup
-from tallyreel.session import hot_key_rows
+from tallyreel.operators.skew import join_counted
+from tallyreel.session import links_per_task
 from tallyreel.sources.scratch import LoopState, materialize
 
 
@@ -45,48 +46,60 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every step each node merges into the neighbour, or itself, with the least random priority.
     That shrinks any graph by a constant factor, so even a long chain takes logarithmically many
-    steps (randomised contraction; Boegeholz, Brand and Todor 2020). Once the remainder is down to
-    a few thousand links, a single task finishes it.
+    steps (randomised contraction; Boegeholz, Brand and Todor 2020). Once the contracted graph is
+    down to ``spark.tallyreel.linksPerTask`` links, a single task finishes it.
     """
     a, b = edges.columns
     both_ways = edges.select(F.stack(F.lit(2), a, b, b, a).alias("node", "neighbour"))
-    loop, merges = LoopState(), []
+    loop, merges, sizes = LoopState(), [], []
     for step in count():
         links = loop.save(both_ways.where("node != neighbour").distinct())
-        hot = find_hot_keys(links, "node")
-        if merges and hot.n_rows <= hot_key_rows(links.sparkSession):
+        sizes.append(links.count())
+        if merges and sizes[-1] <= links_per_task(links.sparkSession):
             break
-        node, neighbour = F.col("node"), F.col("neighbour")
-        own, others = F.xxhash64(node, F.lit(step)), F.xxhash64(neighbour, F.lit(step))
-        target = F.when(own < F.min(others), node).otherwise(F.min_by(neighbour, others))
-        merges.append(materialize(links.groupBy("node").agg(target.alias("root"))))
+        merges.append(materialize(links.groupBy("node").agg(_merge_target(step).alias("root"))))
         # Renaming one end and turning the link over, twice, renames both ends.
         both_ways = links
         for _ in range(2):
-            both_ways = join_lookup(both_ways, merges[-1], hot).select(
-                neighbour.alias("node"), F.col("root").alias("neighbour")
-            )
-
-    roots = links.coalesce(1).mapInArrow(_union_find, "node BIGINT, root BIGINT")
-    for merge in reversed(merges):
-        later = roots.select(F.col("node").alias("root"), F.col("root").alias("later_root"))
-        roots = join_lookup(merge, later, "root", "left").select(
-            "node", F.coalesce("later_root", "root").alias("root")
-        )
+            renamed = join_counted(both_ways, merges[-1], sizes[-1], "node")
+            both_ways = renamed.select("neighbour", "root").toDF("node", "neighbour")
+
+    roots = links.coalesce(1).mapInArrow(_finish, "node BIGINT, root BIGINT")
+    for merge, n_later in zip(reversed(merges), reversed(sizes)):
+        joined = join_counted(merge, roots.toDF("root", "later_root"), n_later, "root", "left")
+        roots = joined.select("node", F.coalesce("later_root", "root").alias("root"))
     return roots
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[int, int] = {}
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """A stored table of each linked ``node`` and the ``smallest`` node that it can reach."""
+    roots = materialize(connected_components(edges))
+    smallest = roots.groupBy("root").agg(F.min("node").alias("smallest"))
+    return materialize(join_counted(roots, smallest, roots.count(), "root").drop("root"))
+
+
+def spanning_stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links that one task holds, and the smallest node each reaches by them."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = np.split(ends, 2)
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return nodes, nodes[root]
+
+
+def _merge_target(step: int) -> Column:
+    """The first step goes by the ids themselves, which folds a star around its least node."""
+    own, others = (F.xxhash64(c, F.lit(step)) if step else F.col(c) for c in ("node", "neighbour"))
+    return F.when(own < F.min(others), F.col("node")).otherwise(F.min_by("neighbour", others))
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for batch in batches:
-        for node, neighbour in zip(*batch.to_pydict().values()):
-            parent[root(node)] = root(neighbour)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "root": [root(node) for node in parent]})
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+        nodes, roots = spanning_stars(*ends)
+        yield pa.record_batch({"node": nodes.astype(np.int64), "root": roots.astype(np.int64)})

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.tallyreel.hotKeyRows"
 BROADCAST_BYTES = "spark.tallyreel.broadcastBytes"
+LINKS_PER_TASK = "spark.tallyreel.linksPerTask"
 
 _ROWS_PER_QUEUED_TASK = 250_000
 
@@ -36,6 +37,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 
+def links_per_task(spark: SparkSession) -> int:
+    """The size down to which a graph is contracted before one task finishes it."""
+    return int(spark.conf.get(LINKS_PER_TASK, "100000"))
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks a table of a counted size is worth, up to ``shuffle_partitions``.
 

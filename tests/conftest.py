@@ -8,12 +8,17 @@ from fnmatch import fnmatch
 import pytest
 
 from tallyreel.plans.registry import QUERIES
-from tallyreel.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
+from tallyreel.session import BROADCAST_BYTES, HOT_KEY_ROWS, LINKS_PER_TASK, build_session
 from tallyreel.sources.files import Location
 from tests import datasets
 
 # Makes small data behave like large data: any big key counts as hot, and nothing fits a broadcast.
-AS_IF_HUGE = {HOT_KEY_ROWS: "3", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_HUGE = {
+    HOT_KEY_ROWS: "3",
+    LINKS_PER_TASK: "6",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def pytest_collection_modifyitems(items):
@@ -61,14 +66,20 @@ def either_size(request):
         request.getfixturevalue("as_if_huge")
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
