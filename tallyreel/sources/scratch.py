@@ -39,7 +39,7 @@ def work_folder(spark: SparkSession, chosen: str | None) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table that lasts until its scope, or the application, ends."""
-    return _write_scratch(df)[0]
+    return _write_scratch(df, _scope.get())[0]
 
 
 @contextmanager
@@ -58,25 +58,27 @@ def scratch_scope() -> Iterator[None]:
 class LoopState:
     """The table that an iterative job carries from step to step.
 
-    Saving a step removes the one before it, so a long loop holds two copies at most.
+    Saving a step removes the one before it, so a long loop holds two copies at most. The table
+    belongs to the scope in which the loop began, so each step may have a scope of its own.
     """
 
     def __init__(self) -> None:
         self._folder: OwnFolder | None = None
+        self._scope = _scope.get()
 
     def save(self, df: DataFrame) -> DataFrame:
-        saved, folder = _write_scratch(df)
+        saved, folder = _write_scratch(df, self._scope)
         if self._folder:
             self._folder.remove()
         self._folder = folder
         return saved
 
 
-def _write_scratch(df: DataFrame) -> tuple[DataFrame, OwnFolder]:
+def _write_scratch(df: DataFrame, scope: list[OwnFolder] | None) -> tuple[DataFrame, OwnFolder]:
     spark = df.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "tallyreel-scratch")
     df.write.parquet(folder.path)
-    if (scope := _scope.get()) is None:
+    if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
