@@ -102,12 +102,12 @@ def pack_documents(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence and its own ``ids``."""
+    """One row per piece of a document: its place in a sequence, its ``ids`` and their checksum."""
     first_byte, n_bytes = F.col("offset") * TOKEN.itemsize + 1, F.col("length") * TOKEN.itemsize
-    return (
-        sequences.select("sequence_id", "input_ids", F.inline("pieces"))
-        .withColumn("ids", F.substring("input_ids", first_byte, n_bytes))
-        .drop("input_ids")
+    ids = F.substring("input_ids", first_byte, n_bytes).alias("ids")
+    checksum = F.crc32(ids).alias("ids_crc32")
+    return sequences.select("sequence_id", "input_ids", F.inline("pieces")).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", ids
     )
 
 

@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyreel.llm import language, mixing, packing, quality
+from tallyreel.llm.embedding_dedup import embedding_groups
+from tallyreel.llm.html_extraction import deduce_templates, extract_main_text
+from tallyreel.llm.line_dedup import dedup_lines
+from tallyreel.llm.near_dedup import near_duplicate_groups
+from tallyreel.llm.odd_sketch import Similarity
 from tallyreel.llm.tokens import Vocabulary
+from tallyreel.llm.vector_search import nearest_neighbours
 from tallyreel.operators import ordered
 from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import table_path
@@ -33,6 +39,19 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    pages = _read(spark, data_dir, "pages")
+    texts = extract_main_text(pages, deduce_templates(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the vectors whose id is divisible by 20, the 20 others of largest inner product."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of every document, and the training steps that use them."""
     plan = curriculum(_read(spark, data_dir, "documents"))
@@ -47,9 +66,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return used.union(unused)
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text less the lines that repeat an earlier one within two edits, and which those are."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs, removed="removed").withColumn("n_removed", F.size("removed"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, linked by sharing 80% of their 4-word shingles."""
+    docs = _read(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, similarity=Similarity(shingle_words=4))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return packing_manifest(packing.pack_documents(_read(spark, data_dir, "documents"), Vocabulary()))
+    sequences = packing.pack_documents(_read(spark, data_dir, "documents"), Vocabulary())
+    return packing.pieces_of(sequences).drop("ids")
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's group of near duplicates, linked by a cosine of 0.93 within a label."""
+    return embedding_groups(_read(spark, data_dir, "embeddings"), min_cosine=0.93, within="label")
 
 
 def curriculum(docs: DataFrame) -> DataFrame:
@@ -67,19 +104,6 @@ def curriculum(docs: DataFrame) -> DataFrame:
     return materialize(mixing.plan_mix(sizes, schedules, budget=1.5, max_epochs=2))
 
 
-def packing_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per packed piece, with a checksum in place of its ids."""
-    return packing.pieces_of(sequences).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
-
-
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
