@@ -17,6 +17,7 @@ from tallyreel.functions.tallies import tally_mean
 from tallyreel.operators.ordered import over_ordered, row_number, running_sum
 from tallyreel.operators.ranking import top_per_group
 from tallyreel.operators.skew import join_lookup
+from tallyreel.sources.scratch import materialize
 
 # How many rows make a first impression, and how many scores a movie needs to join a cohort.
 FIRST_N = 20
@@ -55,8 +56,13 @@ def initial_cohorts(
     threshold: float = HIGH_SCORE,
 ) -> DataFrame:
     """Label movies with enough scores as ``high`` or ``low`` by the mean of their first rows."""
-    starts = first_ratings(ratings, first_n).groupBy("movie_id").agg(_initial_mean(first_n))
-    return label_starts(movie_tallies(ratings).join(starts, "movie_id"), min_ratings, threshold)
+    starts = movie_tallies(ratings).join(initial_means(ratings, first_n), "movie_id")
+    return label_starts(starts, min_ratings, threshold)
+
+
+def initial_means(ratings: DataFrame, first_n: int = FIRST_N) -> DataFrame:
+    """The mean score in each movie's first rows; null if they hold none."""
+    return first_ratings(ratings, first_n).groupBy("movie_id").agg(_initial_mean(first_n))
 
 
 def label_starts(
@@ -93,13 +99,17 @@ def cohort_ratings(ratings: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def cohort_yearly_volume(ratings: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Rows per year for the high and the low cohort, side by side, 0 where one has none."""
+    return volume_of_tallies(movie_tallies(with_year(ratings), "year"), cohorts)
+
+
+def volume_of_tallies(tallies: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """``cohort_yearly_volume`` from a tally per movie and year."""
 
     def rows_of(cohort: str) -> Column:
         return F.sum(F.when(F.col("cohort") == cohort, F.col("n_rows")).otherwise(0))
 
     return (
-        movie_tallies(with_year(ratings), "year")
-        .join(_members(cohorts), "movie_id")
+        tallies.join(_members(cohorts), "movie_id")
         .groupBy("year")
         .agg(rows_of("high").alias("high_count"), rows_of("low").alias("low_count"))
     )
@@ -163,27 +173,57 @@ def retention_sensitivity(
     )
 
 
+def early_and_later(ratings: DataFrame, early: DataFrame) -> DataFrame:
+    """Per movie, the ``initial_mean`` of its ``early`` rows beside the ``later_mean`` of the rest.
+
+    ``early`` holds its ``first_ratings``. Also gives the ``last_early`` row, and ``n_later`` scores.
+    The later scores are summed themselves. Taking the early sum from the total would leave a
+    rounding error, which decides the matter when the later mean lies exactly on a threshold.
+    """
+    position = F.struct(*TIME_ORDER)
+    starts = materialize(
+        early.withColumn("last_early", F.max(position).over(Window.partitionBy("movie_id")))
+        .groupBy("movie_id", "last_early")
+        .agg(
+            F.avg("rating").alias("initial_mean"),
+            F.count(F.when(position == F.col("last_early"), F.col("rating"))).alias("early_twins"),
+        )
+    )
+    ends = starts.select("movie_id", "last_early")
+    after = F.when(position > F.col("last_early"), F.col("rating"))
+    rest = (
+        join_lookup(with_finite_ratings(ratings, "movie_id"), ends, "movie_id")
+        .where(position >= F.col("last_early"))
+        .groupBy("movie_id")
+        .agg(F.count("rating"), F.count(after), F.sum(after))
+        .toDF("movie_id", "n", "n_after", "after")
+    )
+    # Rows identical to the last early one may lie on either side of it.
+    n_later = F.col("n") - F.col("early_twins")
+    twins = (n_later - F.col("n_after")) * F.col("last_early.rating")
+    return starts.join(rest, "movie_id").select(
+        "movie_id",
+        "initial_mean",
+        "last_early",
+        n_later.alias("n_later"),
+        F.try_divide(F.zeroifnull("after") + F.zeroifnull(twins), n_later).alias("later_mean"),
+    )
+
+
 def transitions(ratings: DataFrame, first_n: int = FIRST_N) -> DataFrame:
     """From the score bucket of a movie's first rows to the bucket of its later ratings alone.
 
     Unlike ``cohort_retention``, the early ratings do not count on both sides.
     """
-    early = (
-        first_ratings(ratings, first_n)
-        .groupBy("movie_id")
-        .agg(F.count("rating").alias("n_early"), F.sum("rating").alias("early_total"))
-    )
-    n_later = F.col("n_ratings") - F.col("n_early")
+    movies = early_and_later(ratings, first_ratings(ratings, first_n))
     same_start = Window.partitionBy("initial_bucket")
     return (
-        movie_tallies(ratings)
-        .join(early, "movie_id")
-        .where((F.col("n_early") > 0) & (n_later > 0))
+        having(movies, "initial_mean", "later_mean")
         .groupBy(
-            score_bucket(F.col("early_total") / F.col("n_early")).alias("initial_bucket"),
-            score_bucket((F.col("total") - F.col("early_total")) / n_later).alias("later_bucket"),
+            score_bucket("initial_mean").alias("initial_bucket"),
+            score_bucket("later_mean").alias("later_bucket"),
         )
-        .agg(F.count("*").alias("n_movies"), F.sum(n_later).alias("later_ratings"))
+        .agg(F.count("*").alias("n_movies"), F.sum("n_later").alias("later_ratings"))
         .withColumn("share", F.col("n_movies") / F.sum("n_movies").over(same_start))
     )
 

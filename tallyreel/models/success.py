@@ -9,11 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.analytics.cohorts import FIRST_N, first_ratings
-from tallyreel.analytics.rankings import movie_tallies
-from tallyreel.analytics.selection import min_support, scored
+from tallyreel.analytics.cohorts import FIRST_N, early_and_later, first_ratings
+from tallyreel.analytics.selection import scored
 from tallyreel.functions.scores import HIGH_SCORE
-from tallyreel.functions.tallies import tally_mean
 from tallyreel.models.tastes import on_scale
 from tallyreel.operators.ordered import group_sum, over_ordered, row_number
 from tallyreel.operators.skew import join_lookup
@@ -35,9 +33,12 @@ def predict_lasting_success(
     The model is a logistic regression on the early ratings: their level, spread and trend, and
     how generous their authors have been to training movies.
     """
+    if min_ratings <= first_n:
+        raise ValueError("min_ratings must exceed first_n, so that every movie has later ratings.")
     rows = scored(ratings, "movie_id", "ts")
     early = materialize(first_ratings(rows, first_n))
-    movies = _outcomes(rows, early, min_ratings, threshold, training_percent)
+    eligible = early_and_later(rows, early).where(F.col("n_later") >= min_ratings - first_n)
+    movies = _outcomes(materialize(eligible), first_n, threshold, training_percent)
     examples = materialize(
         movies.join(_early_features(early, _generosity(rows, movies)), "movie_id")
     ).withColumn("features", array_to_vector("features"))
@@ -70,25 +71,24 @@ def success_errors(predictions: DataFrame, threshold: float = HIGH_SCORE) -> Dat
 
 
 def _outcomes(
-    rows: DataFrame, early: DataFrame, min_ratings: int, threshold: float, training_percent: int
+    movies: DataFrame, first_n: int, threshold: float, training_percent: int
 ) -> DataFrame:
     """Per movie with enough ratings: its start, its outcome, and whether it is for ``training``."""
-    starts = early.groupBy("movie_id").agg(
-        F.count("*").alias("n_early"),
-        F.sum("rating").alias("early_total"),
-        F.max("ts").alias("known_at"),
-    )
-    movies = materialize(min_support(movie_tallies(rows), min_ratings).join(starts, "movie_id"))
     in_turn = over_ordered(
-        movies, [], ["known_at", "movie_id"], turn=row_number(), n=group_sum(F.lit(1))
+        movies.withColumn("known_at", F.col("last_early.ts")),
+        [],
+        ["known_at", "movie_id"],
+        turn=row_number(),
+        n=group_sum(F.lit(1)),
     )
-    later_mean = (F.col("total") - F.col("early_total")) / (F.col("n_ratings") - F.col("n_early"))
+    later_share = F.col("n_later") / (F.col("n_later") + first_n)
+    lifetime_mean = F.col("initial_mean") * (1 - later_share) + F.col("later_mean") * later_share
     return materialize(
         in_turn.select(
             "movie_id",
-            tally_mean().alias("lifetime_mean"),
-            (F.col("early_total") / F.col("n_early")).alias("initial_mean"),
-            (later_mean >= threshold).alias("later_high"),
+            lifetime_mean.alias("lifetime_mean"),
+            "initial_mean",
+            (F.col("later_mean") >= threshold).alias("later_high"),
             (F.col("turn") * 100 <= F.col("n") * training_percent).alias("training"),
         )
     )
