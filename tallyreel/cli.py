@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from tallyreel.maintenance.current_ratings import CurrentRatings
 from tallyreel.plans.registry import QUERIES, TOPICS
 from tallyreel.session import build_session
 from tallyreel.sources import csv_files
@@ -48,6 +49,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--work-dir", required=True, help="holds the tables; reuse it to resume")
     ingest.set_defaults(action=_ingest)
 
+    compact = commands.add_parser("compact", help="fold merged batches into the current ratings")
+    compact.add_argument("--work-dir", required=True, help="that of current_ratings_upsert")
+    compact.set_defaults(action=_compact)
+
     for command in (run, ingest):
         command.add_argument("--files-per-batch", type=int, help="streams: files in a micro-batch")
         command.add_argument("--poll-seconds", type=int, help="streams: keep watching for files")
@@ -88,3 +93,7 @@ def _ingest(args: argparse.Namespace) -> None:
     ingest = CsvIngest(build_session("ingest"), args.work_dir)
     ingest.run(Inbox(args.csv, args.files_per_batch, args.poll_seconds))
     ingest.summary().show(truncate=False)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    CurrentRatings(build_session("compact"), args.work_dir).compact(max_batches=1)

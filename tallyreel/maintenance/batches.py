@@ -1,16 +1,38 @@
 """How the history and the feed's batches are labelled in a versioned table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.sources.versioned import VersionedTable
+from tallyreel.sources.versioned import Commit, VersionedTable
 
 HISTORY = "history"
-_FEED_PREFIX = "feed-"
+_FEED = "feed"
+
+
+def pending_loads(table: VersionedTable, feed: DataFrame) -> dict[int, str]:
+    """A label for each ``batch_no`` that the table has not yet taken with just these deliveries.
+
+    The label holds a fingerprint of the deliveries. So a true repeat is skipped, whereas a batch
+    that was loaded while it was still filling up is offered again.
+    """
+    digest = F.hex(F.bit_xor(F.xxhash64("delivery_id")))
+    label = F.concat_ws(":", F.lit(_FEED), "batch_no", F.count("*"), digest)
+    done = {commit.label for commit in table.commits()}
+    labels = sorted(feed.groupBy("batch_no").agg(label).collect())
+    return {number: label for number, label in labels if label not in done}
+
+
+def append_loads(table: VersionedTable, loads: Mapping[int, str], rows: DataFrame) -> None:
+    """Commit the ``rows`` of each of these ``batch_no`` under its label."""
+    if loads:
+        labels = list(loads.values())
+        label_of = F.map_from_arrays(F.lit(list(loads)), F.lit(labels))
+        table.append_batches(labels, rows, label_of[F.col("batch_no")])
 
 
-def append_feed_batches(table: VersionedTable, feed: DataFrame, rows: DataFrame) -> None:
-    """Commit ``rows``, which derive from ``feed``, once for each ``batch_no`` not yet in."""
-    numbers = sorted(row.batch_no for row in feed.select("batch_no").distinct().collect())
-    labels = [f"{_FEED_PREFIX}{number}" for number in numbers]
-    table.append_batches(labels, rows, F.concat(F.lit(_FEED_PREFIX), F.col("batch_no")))
+def batch_number(commit: Commit) -> int | None:
+    """The feed batch that a commit loaded, if it loaded one."""
+    kind, *details = commit.label.split(":")
+    return int(details[0]) if kind == _FEED else None

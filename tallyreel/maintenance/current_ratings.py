@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyreel.analytics.selection import latest_ratings, recency
-from tallyreel.maintenance.batches import HISTORY, append_feed_batches
+from tallyreel.maintenance.batches import HISTORY, append_loads, batch_number, pending_loads
+from tallyreel.sources.lookups import if_small
+from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATING_COLUMNS, RATINGS
-from tallyreel.sources.versioned import VersionedTable
+from tallyreel.sources.versioned import COMPACT_AFTER, VersionedTable
+
+_PAIR = ["user_id", "movie_id"]
 
 
 class CurrentRatings:
@@ -14,38 +18,50 @@ class CurrentRatings:
 
     A merge writes only its batch's winners and leaves the comparison with older rows to the
     reader; ``compact`` folds them in. The cost of a batch thus follows its size, not the table's.
+    With ``by_movie``, full versions are stored in movie order, for readers that want a few movies.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, by_movie: bool = False):
         self.table = VersionedTable(spark, path, RATINGS)
+        self._by_movie = by_movie
 
     def load_history(self, ratings: DataFrame) -> None:
-        self.table.replace(HISTORY, latest_ratings(ratings))
+        self.table.replace(HISTORY, self._full_version(ratings))
 
     def merge_feed(self, feed: DataFrame) -> None:
-        append_feed_batches(self.table, feed, latest_ratings(feed, "batch_no"))
+        append_loads(self.table, pending_loads(self.table, feed), latest_ratings(feed, "batch_no"))
 
-    def compact(self, max_batches: int = 12) -> None:
+    def compact(self, max_batches: int = COMPACT_AFTER) -> None:
         """Rewrite the table with one row per pair, once it has taken ``max_batches``."""
-        self.table.compact(latest_ratings, after=max_batches)
+        self.table.compact(self._full_version, after=max_batches)
 
     def read(self) -> DataFrame:
         """One row per user and movie."""
-        rows = self.table.read()
-        is_compact = len(self.table.live_commits()) == 1
-        return rows.select(*RATING_COLUMNS) if is_compact else latest_ratings(rows)
+        live = self.table.live_commits()
+        full, later = (self.table.read_commits(commits) for commits in (live[:1], live[1:]))
+        return _merged(full, later).drop("outcome")
 
     def with_outcomes(self) -> DataFrame:
         """The current ratings, each marked as inserted, updated or kept since the history."""
-        history = self.table.read_batch(HISTORY)
-        before = history.select("user_id", "movie_id", recency().alias("before"))
-        outcome = (
-            F.when(F.col("before").isNull(), "inserted")
-            .when(F.col("before") == recency(), "kept")
-            .otherwise("updated")
-        )
-        return (
-            self.read()
-            .join(before, ["user_id", "movie_id"], "left")
-            .select(*RATING_COLUMNS, outcome.alias("outcome"))
-        )
+        loads = [commit for commit in self.table.commits() if batch_number(commit) is not None]
+        return _merged(self.table.read_batch(HISTORY), self.table.read_commits(loads))
+
+    def _full_version(self, ratings: DataFrame) -> DataFrame:
+        current = latest_ratings(ratings)
+        return current.orderBy("movie_id", "user_id") if self._by_movie else current
+
+
+def _merged(full: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Compare only the pairs that arrived; unless they are many, the full table is not shuffled."""
+    n_arrivals = arrivals.count()
+    held = full.join(if_small(arrivals.select(_PAIR), n_arrivals), _PAIR, "left_semi")
+    rivals = held.withColumn("before", recency()).unionByName(arrivals, allowMissingColumns=True)
+    outcome = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
+    changes = materialize(
+        rivals.groupBy(_PAIR)
+        .agg(F.max(recency()).alias("latest"), F.max("before").alias("before"))
+        .where("latest IS DISTINCT FROM before")
+        .select(*_PAIR, "latest.rating", "latest.ts", outcome.alias("outcome"))
+    )
+    kept = full.join(if_small(changes.select(_PAIR), n_arrivals), _PAIR, "left_anti")
+    return changes.union(kept.select(*RATING_COLUMNS, F.lit("kept")))

@@ -4,6 +4,8 @@ Three tables follow one another: current ratings, then changes to each movie's c
 then profiles. Each takes the batches that the one before has and it lacks, so a job stopped at any
 point simply catches up. Taking a replaced rating out of a count is exact, whereas subtracting it
 from a running sum of squares would leave rounding error behind for good.
+
+Ratings and counts are stored in movie order, so a batch skips the files of the other movies.
 """
 
 from collections.abc import Sequence
@@ -15,7 +17,7 @@ from tallyreel.analytics.selection import having, recency
 from tallyreel.functions.series import varies
 from tallyreel.maintenance.batches import HISTORY
 from tallyreel.maintenance.current_ratings import CurrentRatings
-from tallyreel.session import fits_broadcast
+from tallyreel.sources.lookups import rows_named_by
 from tallyreel.sources.versioned import VERSION, Commit, VersionedTable, newest
 
 _COUNTS = "movie_id BIGINT, rating DOUBLE, change BIGINT"
@@ -26,14 +28,14 @@ class ProfileStore:
     """A batch's commit to ``profiles`` holds only the movies whose ratings it changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ratings = CurrentRatings(spark, f"{path}/current_ratings")
+        self.ratings = CurrentRatings(spark, f"{path}/current_ratings", by_movie=True)
         self.counts = VersionedTable(spark, f"{path}/score_counts", _COUNTS)
         self.profiles = VersionedTable(spark, f"{path}/profiles", _PROFILES)
 
     def load_history(self, ratings: DataFrame) -> None:
         self.ratings.load_history(ratings)
         current = self.ratings.table.read_batch(HISTORY).withColumn("change", F.lit(1))
-        self.counts.replace(HISTORY, _add_changes(current))
+        self.counts.replace(HISTORY, _all_counts(current))
         self.profiles.replace(HISTORY, _profiles(self.counts.read_batch(HISTORY)))
 
     def apply_feed(self, feed: DataFrame) -> None:
@@ -42,7 +44,8 @@ class ProfileStore:
             _append_in_step(self.counts, pending, self._count_changes(pending))
         if pending := _missing_from(self.profiles, self.counts):
             _append_in_step(self.profiles, pending, self._changed_profiles(pending))
-        self.counts.compact(_add_changes)
+        self.ratings.compact()
+        self.counts.compact(_all_counts)
         self.profiles.compact(lambda rows: newest(rows, "movie_id"))
 
     def read(self) -> DataFrame:
@@ -50,17 +53,14 @@ class ProfileStore:
 
     def _count_changes(self, pending: Sequence[Commit]) -> DataFrame:
         """Per batch: +1 for each score that becomes current, -1 for the one that it replaces."""
-        pair = ["user_id", "movie_id"]
+        pair = ["movie_id", "user_id"]
         arrivals = self.ratings.table.read_commits(pending)
         before = self.ratings.table.read(before=pending[0].label)
-        named = arrivals.select(pair)
-        if fits_broadcast(named.sparkSession, named.count(), bytes_per_row=64):
-            named = F.broadcast(named)
         in_order = Window.partitionBy(*pair).orderBy(VERSION)
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         swap = F.stack(F.lit(2), F.col("rating"), F.lit(1), F.col("held.rating"), F.lit(-1))
         changes = (
-            before.join(named, pair, "left_semi")
+            rows_named_by(before, arrivals, pair)
             .unionByName(arrivals)
             .withColumn("held", F.max(recency()).over(earlier))
             .where(F.col(VERSION) >= pending[0].version)
@@ -73,7 +73,7 @@ class ProfileStore:
         """Per batch, the profiles of the movies it changed, as they stood after it."""
         changed = self.counts.read_commits(pending).select("movie_id", VERSION).distinct()
         so_far = (
-            self.counts.read()
+            rows_named_by(self.counts.read(), changed, ["movie_id"])
             .withColumnRenamed(VERSION, "counted_in")
             .join(changed, "movie_id")
             .where(F.col("counted_in") <= F.col(VERSION))
@@ -93,6 +93,10 @@ def _append_in_step(follower: VersionedTable, pending: Sequence[Commit], rows: D
     follower.append_batches(labels, rows, label_of[F.col(VERSION)])
 
 
+def _all_counts(changes: DataFrame) -> DataFrame:
+    return _add_changes(changes).orderBy("movie_id", "rating")
+
+
 def _add_changes(changes: DataFrame, *by: str) -> DataFrame:
     totals = changes.groupBy(*by, "movie_id", "rating").agg(F.sum("change").alias("change"))
     return totals.where("change != 0")

@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 
 from tallyreel.analytics.profiles import profiles
 from tallyreel.functions.times import utc_year
-from tallyreel.maintenance.batches import HISTORY, append_feed_batches
+from tallyreel.maintenance.batches import HISTORY, append_loads, batch_number, pending_loads
 from tallyreel.sources.tables import RATINGS
 from tallyreel.sources.versioned import VERSION, VersionedTable
 
+_STORED = f"{RATINGS}, delivery_id BIGINT, year INT"
+
 
 class RatingsByYear:
     """Keeps all rows. A late one joins the year of its time; a row without one has a null year."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, f"{RATINGS}, year INT", partition_by=["year"])
+        self._table = VersionedTable(spark, path, _STORED, partition_by=["year"])
 
     def load_history(self, ratings: DataFrame) -> None:
         self._table.append(HISTORY, ratings.withColumn("year", utc_year("ts")))
 
     def append_feed(self, feed: DataFrame) -> None:
-        append_feed_batches(self._table, feed, feed.withColumn("year", utc_year("ts")))
+        """Add the deliveries not yet stored. Only earlier loads of the same batches are read."""
+        loads = pending_loads(self._table, feed)
+        if earlier := [commit for commit in self._table.commits() if batch_number(commit) in loads]:
+            feed = feed.join(self._table.read_commits(earlier), "delivery_id", "left_anti")
+        append_loads(self._table, loads, feed.withColumn("year", utc_year("ts")))
 
     def read(self) -> DataFrame:
         """All stored rows. A filter on ``year`` opens only that year's files."""
-        return self._table.read().drop(VERSION)
+        return self._table.read().drop(VERSION, "delivery_id")
 
     def summary(self) -> DataFrame:
         """Per stored year, its volume, mean score and first and last time."""

@@ -9,9 +9,16 @@ from tallyreel.operators.frames import repeat_rows
 from tallyreel.operators.skew import find_hot_keys, join_lookup
 from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATING_COLUMNS, RATINGS
+from tallyreel.sources.versioned import VERSION, VersionedTable
 
 OK = "ok"
 
+_SCHEMAS = {
+    "clean": RATINGS,
+    "quarantine": f"{RATINGS}, status STRING",
+    "report": "status STRING, n_rows BIGINT",
+}
+
 
 def classify_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The distinct rows with their ``status`` and the number of ``copies`` that have it.
@@ -39,18 +46,36 @@ def classify_rows(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def validate(ratings: DataFrame, movies: DataFrame, output: str) -> None:
-    """Write the new tables ``clean``, ``quarantine`` and, last, ``report`` (rows per status)."""
-    classified = materialize(classify_rows(ratings, movies))
-    is_ok = F.col("status") == OK
-    classified.where(is_ok).select(*RATING_COLUMNS).write.parquet(f"{output}/clean")
-    repeat_rows(classified.where(~is_ok), "copies").write.parquet(f"{output}/quarantine")
-    classified.groupBy("status").agg(F.sum("copies").alias("n_rows")).write.parquet(
-        f"{output}/report"
-    )
+class Validation:
+    """The tables ``clean``, ``quarantine`` and ``report`` (rows per status) under one folder.
+
+    A run is labelled by its inputs and commits its report last. Readers go by that report, so they
+    never see half a run, and a stopped run writes only what it lacks when it is started again.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._tables = {
+            name: VersionedTable(spark, f"{output}/{name}", schema)
+            for name, schema in _SCHEMAS.items()
+        }
+
+    def run(self, label: str, ratings: DataFrame, movies: DataFrame) -> None:
+        clean, quarantine, report = self._tables.values()
+        if report.find(label):
+            return
+        classified, is_ok = materialize(classify_rows(ratings, movies)), F.col("status") == OK
+        clean.replace(label, classified.where(is_ok).select(*RATING_COLUMNS))
+        quarantine.replace(label, repeat_rows(classified.where(~is_ok), "copies"))
+        report.replace(label, classified.groupBy("status").agg(F.sum("copies").alias("n_rows")))
 
+    def read(self, table: str, label: str | None = None) -> DataFrame:
+        """A table of the finished run with this label, or else of the last one that finished."""
+        finished = [c.label for c in self._tables["report"].commits() if label in (None, c.label)]
+        if not finished:
+            raise FileNotFoundError("No such validation has finished.")
+        return self._tables[table].read_batch(finished[-1]).drop(VERSION)
 
-def read_validated(spark: SparkSession, output: str) -> DataFrame:
-    """The clean and the quarantined rows together: the original input, with a ``status``."""
-    clean = spark.read.schema(RATINGS).parquet(f"{output}/clean").withColumn("status", F.lit(OK))
-    return clean.union(spark.read.schema(clean.schema).parquet(f"{output}/quarantine"))
+    def all_rows(self, label: str | None = None) -> DataFrame:
+        """The clean and the quarantined rows together: the original input, with a ``status``."""
+        clean = self.read("clean", label).withColumn("status", F.lit(OK))
+        return clean.union(self.read("quarantine", label))

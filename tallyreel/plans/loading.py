@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyreel.maintenance import validation
+from tallyreel.maintenance.validation import Validation
 from tallyreel.sources.csv_files import MOVIES_CSV, RATINGS_CSV, write_typed
+from tallyreel.sources.inputs import fingerprint
 from tallyreel.sources.scratch import work_folder
-from tallyreel.sources.tables import read_table, read_tables
+from tallyreel.sources.tables import read_table, read_tables, table_path
 
 
 def _csv_values_sql(table: str, headers: Sequence[str]) -> str:
@@ -72,9 +73,10 @@ def ratings_validation(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Write ``clean`` ratings, a ``quarantine`` and a ``report``; give every row its status."""
-    output = work_folder(spark, work_dir)
-    validation.validate(*read_tables(spark, data_dir, "ratings", "movies"), output)
-    return validation.read_validated(spark, output)
+    validation, inputs = Validation(spark, work_folder(spark, work_dir)), ("ratings", "movies")
+    label = "-".join(fingerprint(spark, table_path(data_dir, name)) for name in inputs)
+    validation.run(label, *read_tables(spark, data_dir, *inputs))
+    return validation.all_rows(label)
 
 
 RATINGS_VALIDATION_SQL = """

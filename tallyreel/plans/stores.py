@@ -39,7 +39,6 @@ def current_ratings_upsert(
     store = CurrentRatings(spark, work_folder(spark, work_dir))
     store.load_history(read_table(spark, data_dir, "ratings"))
     store.merge_feed(read_table(spark, data_dir, "rating_feed"))
-    store.compact()
     return store.with_outcomes()
 
 

@@ -19,6 +19,8 @@ AS_IF_HUGE = {
     BROADCAST_BYTES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+# Makes a small table as many files as there are shuffle partitions.
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def pytest_collection_modifyitems(items):

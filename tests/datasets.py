@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -55,6 +56,21 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def spoil_files_without(folder: Path, column: str, values: Sequence[int]) -> None:
+    """Deliberately corrupt the pages of the Parquet files that lack all these values.
+
+    Their footers stay intact, so a reader gets past them only by skipping their rows.
+    """
+    files = list(folder.rglob("*.parquet"))
+    others = [f for f in files if set(values).isdisjoint(pq.read_table(f)[column].to_pylist())]
+    assert len(others) > len(files) / 2
+    for file in others:
+        content = file.read_bytes()
+        footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * (footer_start - 4) + content[footer_start:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     """Tables with every kind of dirt, a hot movie, a hot user and a flood of identical rows."""
     rng = random.Random(7)

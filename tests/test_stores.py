@@ -1,6 +1,9 @@
 """Stored tables take each batch once, in any order, and stay readable when a job stops."""
 
-import pandas as pd
+import shutil
+from collections import Counter
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,13 +15,19 @@ from tallyreel.maintenance.ratings_by_year import RatingsByYear
 from tallyreel.plans import loading, stores
 from tallyreel.plans.registry import QUERIES, sql_definition
 from tallyreel.sources.files import Location
-from tallyreel.sources.tables import RATINGS, read_table, read_tables
+from tallyreel.sources.tables import RATINGS, read_table, read_tables, table_path
 from tallyreel.sources.versioned import COMPACT_AFTER, VersionedTable, newest
-from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.datasets import frame
+from tests.comparing import assert_matches_sql, assert_same_rows, executed_plan
+from tests.conftest import MANY_FILES, configured
+from tests.datasets import frame, spoil_files_without
 
 PAIRS = "key INT, value STRING"
-BATCHED = f"batch_no INT, {RATINGS}"
+
+
+def feed_of(spark, rows):
+    """Deliveries, numbered in order, from (batch_no, user, movie, rating, ts)."""
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    return frame(spark, numbered, f"delivery_id BIGINT, batch_no INT, {RATINGS}")
 
 
 def test_versioned_table_hides_unfinished_batches_and_skips_repeats(
@@ -55,6 +64,7 @@ def test_a_commit_file_is_never_replaced(spark, tmp_path):
         ("ratings_store_by_year", "store", 2),
         ("current_ratings_upsert", "store", 3),
         ("catalogue_upsert", "store", 1),
+        ("ratings_validation", "quarantine", 0),
         ("movie_profiles_refresh", "score_counts", 2),
         ("movie_profiles_refresh", "profiles", 3),
     ],
@@ -75,6 +85,39 @@ def test_store_resumes_and_repeats(
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize(
+    "name", ["ratings_store_by_year", "current_ratings_upsert", "movie_profiles_refresh"]
+)
+def test_the_rest_of_a_partly_loaded_batch_is_taken_later(spark, odd_dir, tmp_path, name):
+    early, work = str(tmp_path / "early"), str(tmp_path / "store")
+    shutil.copytree(odd_dir, early, ignore=shutil.ignore_patterns("rating_feed.parquet"))
+    feed = pq.read_table(table_path(odd_dir, "rating_feed")).sort_by("batch_no")
+    pq.write_table(feed[:-300], table_path(early, "rating_feed"))
+    QUERIES[name](spark, early, work)
+    assert_matches_sql(QUERIES[name](spark, odd_dir, work), sql_definition(name), odd_dir)
+
+
+def test_a_small_merge_neither_rewrites_nor_shuffles_the_stored_ratings(spark, tmp_path):
+    store = CurrentRatings(spark, str(tmp_path))
+    store.load_history(frame(spark, [(user, 10, 3.0, 5) for user in range(100)], RATINGS))
+    store.merge_feed(feed_of(spark, [(n, n * 10, 10, 4.0, n) for n in range(1, 15)]))
+    outcomes = store.with_outcomes()
+    counts = Counter(row.outcome for row in outcomes.collect())
+    assert counts == {"kept": 95, "updated": 5, "inserted": 5}
+    assert store.table.read().count() == 114
+    assert "Exchange hashpartitioning" not in executed_plan(outcomes)
+
+
+def test_a_refresh_skips_the_files_of_other_movies(spark, tmp_path):
+    store = ProfileStore(spark, str(tmp_path))
+    with configured(spark, MANY_FILES):
+        store.load_history(frame(spark, [(1, movie, 2.0, 5) for movie in range(400)], RATINGS))
+    for table in ("current_ratings", "score_counts"):
+        spoil_files_without(tmp_path / table, "movie_id", [7])
+    store.apply_feed(feed_of(spark, [(1, 1, 7, 3.0, 6), (1, 2, 7, 3.0, 6)]))
+    assert store.read().where("movie_id = 7").collect() == [(7, 2, 3.0, 0.0)]
+
+
 def test_order_of_feed_batches_does_not_matter(spark, odd_dir, tmp_path):
     ratings, feed = read_tables(spark, odd_dir, "ratings", "rating_feed")
     store = ProfileStore(spark, str(tmp_path))
@@ -85,21 +128,24 @@ def test_order_of_feed_batches_does_not_matter(spark, odd_dir, tmp_path):
     assert_matches_sql(store.read(), stores.MOVIE_PROFILES_REFRESH_SQL, odd_dir)
     reopened = CurrentRatings(spark, f"{tmp_path}/current_ratings")
     assert_matches_sql(reopened.with_outcomes(), stores.CURRENT_RATINGS_UPSERT_SQL, odd_dir)
+    without_outcome = f"SELECT * EXCLUDE outcome FROM ({stores.CURRENT_RATINGS_UPSERT_SQL})"
+    assert_matches_sql(reopened.read(), without_outcome, odd_dir)
 
 
 def test_a_batch_rewrites_only_the_profiles_it_changes(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
     store.load_history(frame(spark, [(1, 10, 1e18, 5), (2, 10, 3.0, 5), (1, 11, 2.0, 5)], RATINGS))
     replaced, stale, added = (1, 1, 10, 3.0, 6), (2, 1, 11, 5.0, 4), (3, 3, 10, 0.0, 1)
-    store.apply_feed(frame(spark, [replaced, stale, added], BATCHED))
-    written = [store.profiles.read_batch(f"feed-{n}").drop("version").collect() for n in (1, 2, 3)]
+    store.apply_feed(feed_of(spark, [replaced, stale, added]))
+    loads = store.profiles.commits()[1:]
+    written = [store.profiles.read_commits([load]).drop("version").collect() for load in loads]
     assert written == [[(10, 2, 3.0, 0.0)], [], [(10, 3, 2.0, 3**0.5)]]
 
 
 def test_profiles_stay_right_across_compaction(spark, tmp_path):
     store = ProfileStore(spark, str(tmp_path))
     store.load_history(frame(spark, [(0, 10, 1.0, 0)], RATINGS))
-    feed = frame(spark, [(n, n % 2, 10, float(n), n) for n in range(1, COMPACT_AFTER + 4)], BATCHED)
+    feed = feed_of(spark, [(n, n % 2, 10, float(n), n) for n in range(1, COMPACT_AFTER + 4)])
     for last in (COMPACT_AFTER + 2, COMPACT_AFTER + 3):
         store.apply_feed(feed.where(F.col("batch_no") <= last))
         assert_same_rows(store.read().collect(), [(10, 2, last - 0.5, 0.5**0.5)])
@@ -118,7 +164,7 @@ def test_order_of_catalogue_edits_does_not_matter(spark, odd_dir, tmp_path):
 def test_one_year_is_read_without_opening_the_others(spark, tmp_path):
     store = RatingsByYear(spark, str(tmp_path))
     store.load_history(frame(spark, [(1, 1, 4.0, 946684799), (1, 2, 4.0, 946684800)], RATINGS))
-    store.append_feed(frame(spark, [(1, 1, 3, 4.0, 940000000), (1, 1, 4, 4.0, None)], BATCHED))
+    store.append_feed(feed_of(spark, [(1, 1, 3, 4.0, 940000000), (1, 1, 4, 4.0, None)]))
     for file in tmp_path.rglob("*.parquet"):
         if "year=1999" not in str(file):
             # Deliberately unreadable, so that opening another year's file would fail.
@@ -128,9 +174,7 @@ def test_one_year_is_read_without_opening_the_others(spark, tmp_path):
 
 def test_validation_reports_its_counts_and_passes_its_own_clean_rows(spark, odd_dir, tmp_path):
     statuses = loading.ratings_validation(spark, odd_dir, str(tmp_path)).groupBy("status").count()
-    report = pd.read_parquet(tmp_path / "report")
-    assert dict(zip(report.status, report.n_rows)) == dict(statuses.collect())
-    again = validation.classify_rows(
-        spark.read.parquet(f"{tmp_path}/clean"), read_table(spark, odd_dir, "movies")
-    )
+    written = validation.Validation(spark, str(tmp_path))
+    assert dict(written.read("report").collect()) == dict(statuses.collect())
+    again = validation.classify_rows(written.read("clean"), read_table(spark, odd_dir, "movies"))
     assert again.select("status", "copies").distinct().collect() == [("ok", 1)]
