@@ -52,6 +52,17 @@ def best_of_tallies(
     )
 
 
+def standing() -> Column:
+    """Orders ``movie_tallies`` as ``top_rated`` lists them, the best first."""
+    mean = tally_mean()
+    return F.struct(mean.isNull().alias("unscored"), (-mean).alias("deficit"), "movie_id")
+
+
+def leading_tallies(tallies: DataFrame, k: int, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """The tallies of the movies that ``best_of_tallies`` would list."""
+    return tallies.where(F.col("n_rows") >= min_ratings).orderBy(standing()).limit(k)
+
+
 def top_rated_by_genre(
     ratings: DataFrame, movies: DataFrame, k: int = LIST_LENGTH, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:

@@ -9,11 +9,18 @@ from tallyreel.analytics.bands import BAND_LIMITS, band_of, user_movie_counts
 from tallyreel.analytics.selection import having
 from tallyreel.maintenance.batches import HISTORY
 from tallyreel.operators.ordered import over_ordered, row_number
+from tallyreel.sources.lookups import rows_named_by
+from tallyreel.sources.scratch import materialize
 from tallyreel.sources.versioned import VERSION, VersionedTable
 from tallyreel.streaming.inbox import Inbox
 
-_COUNTS = "user_id BIGINT, n_movies BIGINT"
-_EVENTS = f"delivery_id BIGINT, {_COUNTS}, new_band INT"
+_ARRIVAL = "STRUCT<arrived_at: TIMESTAMP_NTZ, delivery_id: BIGINT>"
+_COUNTS = f"user_id BIGINT, n_movies BIGINT, last_arrival {_ARRIVAL}"
+_EVENTS = "delivery_id BIGINT, user_id BIGINT, n_movies BIGINT, new_band INT"
+
+
+class OutOfOrderError(RuntimeError):
+    """A delivery was found after a later one of the same user had been counted."""
 
 
 def band_changes(
@@ -21,19 +28,28 @@ def band_changes(
 ) -> DataFrame:
     """Append the deliveries that take a user's count past a limit; past the last, the band is null.
 
-    Counts start from the history. Deliveries count in order of arrival time and then id, so feed
-    files must come in that order too.
+    Counts start from the history. Deliveries count in order of arrival time and then id. An event
+    can't be taken back, so a batch that would have to go before deliveries already counted is
+    refused, on every restart too, before anything of it is stored.
     """
     spark = history.sparkSession
     counts = VersionedTable(spark, f"{work_dir}/user_counts", _COUNTS)
     events = VersionedTable(spark, f"{work_dir}/band_changes", _EVENTS)
-    counts.replace(HISTORY, user_movie_counts(history))
+    counts.replace(HISTORY, user_movie_counts(history).orderBy("user_id"))
 
     def emit(label: str, batch: DataFrame) -> None:
-        counts.append(label, user_movie_counts(batch))
-        before = _add_counts(
-            counts.read(before=label).join(counts.read_batch(label), "user_id", "left_semi")
+        arrival = F.struct("arrived_at", "delivery_id")
+        fresh = materialize(
+            batch.groupBy("user_id").agg(
+                F.count("*").alias("n_movies"),
+                F.min(arrival).alias("first_arrival"),
+                F.max(arrival).alias("last_arrival"),
+            )
         )
+        stored = rows_named_by(counts.read(before=label), fresh, ["user_id"])
+        before = materialize(_add_counts(stored))
+        _require_order(before, fresh.select("user_id", "first_arrival"))
+        counts.append(label, fresh.drop("first_arrival"))
         crossings = (
             over_ordered(batch, ["user_id"], ["arrived_at", "delivery_id"], turn=row_number())
             # A user's further deliveries are past every limit, whatever their count was.
@@ -45,11 +61,22 @@ def band_changes(
             .withColumn("new_band", band_of("n_movies", limits))
         )
         events.append(label, crossings)
-        counts.compact(_add_counts)
+        counts.compact(lambda rows: _add_counts(rows).orderBy("user_id"))
 
     feed.run(having(feed.read_parquet(spark), "user_id", "movie_id"), emit, work_dir)
     return events.read().drop(VERSION)
 
 
 def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("user_id").agg(F.sum("n_movies").alias("n_movies"))
+    return counts.groupBy("user_id").agg(
+        F.sum("n_movies").alias("n_movies"), F.max("last_arrival").alias("last_arrival")
+    )
+
+
+def _require_order(before: DataFrame, fresh: DataFrame) -> None:
+    if late := before.join(fresh, "user_id").where("first_arrival <= last_arrival").first():
+        raise OutOfOrderError(
+            f"Delivery {late.first_arrival.delivery_id} came out of arrival order, after delivery "
+            f"{late.last_arrival.delivery_id} of user {late.user_id}. Run the job again in a new "
+            "work folder, with all files so far in one batch."
+        )

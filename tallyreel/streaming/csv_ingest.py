@@ -11,10 +11,15 @@ from tallyreel.sources.versioned import VersionedTable
 from tallyreel.streaming.inbox import Inbox
 
 _ORIGIN = "source_file STRING, line_no BIGINT"
+_PIECE = r"/skipped_lines=([0-9]{1,18})/[^/]*$"
 
 
 class CsvIngest:
-    """A line is good if all four values are valid. Every file is read by its own header."""
+    """A line is good if all four values are valid. Every file is read by its own header.
+
+    A sender may cut a large file into pieces that repeat its header, and drop each into a folder
+    ``<file>/skipped_lines=<n>``. Its rows are then stored under that file and their lines in it.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self._spark = spark
@@ -42,9 +47,12 @@ class CsvIngest:
 
     def _load(self, label: str, text: DataFrame) -> None:
         is_bad = F.expr(" OR ".join(f"{name} IS NULL" for name in RATING_COLUMNS))
+        skipped_lines = F.zeroifnull(F.regexp_extract("file_id", _PIECE, 1).try_cast("bigint"))
         lines = materialize(
             parse_lines(number_lines(text), RATINGS_CSV)
-            .withColumnRenamed("file_id", "source_file")
+            .withColumn("source_file", F.regexp_replace("file_id", _PIECE, ""))
+            .withColumn("line_no", F.col("line_no") + skipped_lines)
+            .drop("file_id")
             .withColumn("line_text", F.when(is_bad, F.col("line_text")))
         )
         self.ratings.append(label, lines.where(~is_bad).drop("line_text"))

@@ -1,29 +1,24 @@
 """Per-movie figures by the day on which ratings were given."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyreel.analytics.rankings import movie_tallies
 from tallyreel.analytics.selection import scored
 from tallyreel.functions.scores import is_finite
-from tallyreel.functions.tallies import TALLY_SCHEMA, add_tallies, tally, tally_mean
+from tallyreel.functions.tallies import TALLY_SCHEMA, add_tallies, tally_mean
 from tallyreel.functions.times import SECONDS_PER_DAY, in_years, unix_seconds_of, utc_day
 from tallyreel.operators.ranking import top_per_group
 from tallyreel.operators.skew import join_counted
+from tallyreel.sources.lookups import rows_named_by
+from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATING_FEED
 from tallyreel.sources.versioned import VersionedTable, newest
 from tallyreel.streaming.inbox import Inbox
 
-_DAILY_SCORES = "movie_id BIGINT, rating_date DATE, n_ratings BIGINT, mean_rating DOUBLE"
 _DAY_TALLIES = f"movie_id BIGINT, day INT, {TALLY_SCHEMA}"
 _TRENDING = "last_date DATE, place INT, movie_id BIGINT, n_ratings BIGINT, mean_rating DOUBLE"
 
-# A watermark starts at 1970 and would drop anything older, so event time counts from year 1.
-_DAYS_BEFORE_1970 = date(1970, 1, 1).toordinal()
-
 
 def daily_movie_scores(
     spark: SparkSession, feed: Inbox, work_dir: str, max_delay: int = SECONDS_PER_DAY
@@ -31,45 +26,28 @@ def daily_movie_scores(
     """Each movie's daily count and mean over deliveries at most ``max_delay`` seconds late.
 
     Every other delivery goes to the table ``set_aside``. Lateness is judged against a delivery's
-    own arrival time, so it does not depend on batch boundaries. The watermark only frees the state
-    of days that no timely delivery can reach any more, provided that files come in arrival order.
+    own arrival time, and each batch adds its own tallies to a table. So the job holds no state at
+    all, and no watermark can drop the rows of a file that is found out of order.
     """
-    scores = VersionedTable(spark, f"{work_dir}/daily_scores", _DAILY_SCORES)
+    tallies = VersionedTable(spark, f"{work_dir}/day_tallies", _DAY_TALLIES)
     set_aside = VersionedTable(spark, f"{work_dir}/set_aside", RATING_FEED)
     arrival = unix_seconds_of("arrived_at")
     timely = F.col("ts").between(arrival - max_delay, arrival)
     usable = F.coalesce(timely & is_finite("rating") & F.col("movie_id").isNotNull(), F.lit(False))
 
-    day = (F.unix_seconds("window.start") / SECONDS_PER_DAY).cast("int") - _DAYS_BEFORE_1970
-    event_time = F.timestamp_seconds(F.col("ts") + _DAYS_BEFORE_1970 * SECONDS_PER_DAY)
-    changed_days = (
-        feed.read_parquet(spark)
-        .where(usable)
-        .withColumn("given_at", event_time)
-        .withWatermark("given_at", f"{max_delay} seconds")
-        .groupBy(F.window("given_at", "1 day"), "movie_id")
-        .agg(*tally())
-        .select(
-            "movie_id",
-            F.date_from_unix_date(day).alias("rating_date"),
-            "n_ratings",
-            tally_mean().alias("mean_rating"),
-        )
-    )
-
-    def current(rows: DataFrame) -> DataFrame:
-        return newest(rows, "movie_id", "rating_date")
-
-    def upsert(label: str, batch: DataFrame) -> None:
-        scores.append(label, batch)
-        scores.compact(current)
-
-    unusable = feed.read_parquet(spark).where(~usable)
-    _await_without_loss(
-        feed.start(changed_days, upsert, f"{work_dir}/checkpoint/scores", mode="update"),
-        feed.start(unusable, set_aside.append, f"{work_dir}/checkpoint/set_aside"),
+    def add(label: str, batch: DataFrame) -> None:
+        set_aside.append(label, batch.where(~usable))
+        dated = batch.where(usable).withColumn("day", utc_day("ts"))
+        tallies.append(label, movie_tallies(dated, "day"))
+        tallies.compact(_add_days)
+
+    feed.run(feed.read_parquet(spark), add, work_dir)
+    return _add_days(tallies.read()).select(
+        "movie_id",
+        F.date_from_unix_date("day").alias("rating_date"),
+        "n_ratings",
+        tally_mean().alias("mean_rating"),
     )
-    return current(scores.read())
 
 
 def trending_movies(
@@ -78,7 +56,8 @@ def trending_movies(
     """The ``k`` most rated movies of every window of ``days`` days, however late ratings come.
 
     No window ever closes, so daily tallies live in a table instead of in streaming state. A batch
-    adds its own and republishes only the lists of the windows that it touched.
+    adds its own and republishes only the lists of the windows that it touched. Tallies are stored
+    in the order of their days, so it skips those of all other days.
     """
     tallies = VersionedTable(spark, f"{work_dir}/day_tallies", _DAY_TALLIES)
     lists = VersionedTable(spark, f"{work_dir}/trending", _TRENDING)
@@ -87,19 +66,20 @@ def trending_movies(
         return F.explode(F.sequence(F.col(day) - before, F.col(day) + after))
 
     def publish(label: str, batch: DataFrame) -> None:
-        tallies.append(label, movie_tallies(batch, "day"))
+        tallies.append(label, movie_tallies(batch, "day").orderBy("day", "movie_id"))
         new_days = tallies.read_batch(label).select("day").distinct()
         touched = new_days.select(days_around("day", 0, days - 1).alias("last_day")).distinct()
-        window_days = touched.withColumn("day", days_around("last_day", days - 1, 0))
+        window_days = materialize(touched.withColumn("day", days_around("last_day", days - 1, 0)))
+        in_windows = rows_named_by(tallies.read(), window_days, ["day"])
         totals = (
-            join_counted(tallies.read(), window_days, touched.count() * days, "day")
+            join_counted(in_windows, window_days, window_days.count(), "day")
             .groupBy(F.date_from_unix_date("last_day").alias("last_date"), "movie_id")
             .agg(*add_tallies())
             .select("last_date", "movie_id", "n_ratings", tally_mean().alias("mean_rating"))
         )
         most_rated_first = [F.desc("n_ratings"), "movie_id"]
         lists.append(label, top_per_group(totals, ["last_date"], most_rated_first, k))
-        tallies.compact(lambda rows: rows.groupBy("movie_id", "day").agg(*add_tallies()))
+        tallies.compact(lambda rows: _add_days(rows).orderBy("day", "movie_id"))
         lists.compact(lambda rows: newest(rows, "last_date"))
 
     # One year is left free at the end so that every window still ends on a valid date.
@@ -108,18 +88,5 @@ def trending_movies(
     return newest(lists.read(), "last_date")
 
 
-def _await_without_loss(*queries: StreamingQuery) -> None:
-    """Wait for the queries, and fail as soon as one does or its watermark discards a row."""
-    try:
-        finished = False
-        while not finished:
-            finished = all([query.awaitTermination(1) for query in queries])
-            reports = [report for query in queries for report in query.recentProgress]
-            if any(state.numRowsDroppedByWatermark for r in reports for state in r.stateOperators):
-                raise RuntimeError(
-                    "Feed files came out of arrival order, so closed days have missed ratings. "
-                    "Run the job again in a new work folder, with all files in one batch."
-                )
-    finally:
-        for query in queries:
-            query.stop()
+def _add_days(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("movie_id", "day").agg(*add_tallies())

@@ -1,5 +1,8 @@
 """Storing each rating once, however often and however late it is sent again."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,26 +10,57 @@ from tallyreel.sources.tables import RATING_COLUMNS, RATINGS
 from tallyreel.sources.versioned import VERSION, VersionedTable
 from tallyreel.streaming.inbox import Inbox
 
+_STORED = f"delivery_id BIGINT, {RATINGS}, is_correction BOOLEAN"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def distinct_ratings(spark: SparkSession, feed: Inbox, work_dir: str) -> DataFrame:
     """Append the first delivery, by arrival time and then id, of every distinct rating.
 
     ``dropDuplicates`` would keep an arbitrary one of the copies within a batch, so this aggregates
-    instead. The state holds a key per rating for good; use the RocksDB state store at scale.
+    instead. Should a file out of order bring an earlier delivery of a stored rating, it is appended
+    as a correction and hides the other. The state holds a key per rating for good, so it is kept in
+    RocksDB unless the session names another store.
     """
-    stored = VersionedTable(spark, f"{work_dir}/ratings", f"delivery_id BIGINT, {RATINGS}")
-    # In a stream, current_timestamp is fixed per batch and restored on a replay. A rating is
-    # therefore new exactly if all its deliveries so far carry the same one.
+    stored = VersionedTable(spark, f"{work_dir}/ratings", _STORED)
+    # In a stream, current_timestamp is fixed per batch and restored on a replay. So the first
+    # delivery is news exactly if it carries the latest one.
     first_deliveries = (
         feed.read_parquet(spark)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*RATING_COLUMNS)
         .agg(
-            F.min(F.struct("arrived_at", "delivery_id", "rating")).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            F.min(F.struct("arrived_at", "delivery_id", "batch_time", "rating")).alias("first"),
+            F.max("batch_time").alias("this_batch"),
+            (F.min("batch_time") < F.max("batch_time")).alias("is_correction"),
         )
-        .where("is_new")
-        .select("first.delivery_id", "user_id", "movie_id", "first.rating", "ts")
+        .where("first.batch_time = this_batch")
+        .select("first.delivery_id", "user_id", "movie_id", "first.rating", "ts", "is_correction")
     )
-    feed.run(first_deliveries, stored.append, work_dir, mode="update")
-    return stored.read().drop(VERSION)
+    with _state_off_the_heap(spark):
+        query = feed.start(first_deliveries, stored.append, work_dir, mode="update")
+    query.awaitTermination()
+    return _without_corrected(stored.read()).select("delivery_id", *RATING_COLUMNS)
+
+
+def _without_corrected(rows: DataFrame) -> DataFrame:
+    rating = F.struct(*RATING_COLUMNS)
+    corrections = rows.where("is_correction").select(rating, VERSION).toDF("corrected", "since")
+    if corrections.isEmpty():
+        return rows
+    is_hidden = (rating == F.col("corrected")) & (F.col(VERSION) < F.col("since"))
+    return rows.join(corrections, is_hidden, "left_anti")
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back at once."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

@@ -32,7 +32,7 @@ class Inbox:
         return self._reader(spark).option("recursiveFileLookup", True).text(self._source(spark))
 
     def start(
-        self, stream: DataFrame, handle: BatchHandler, checkpoint: str, mode: str = "append"
+        self, stream: DataFrame, handle: BatchHandler, work_dir: str, mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and a label that is the same on a replay."""
 
@@ -44,7 +44,7 @@ class Inbox:
 
         writer = (
             stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", checkpoint)
+            .option("checkpointLocation", f"{work_dir}/checkpoint")
             .foreachBatch(each_batch)
         )
         if self.poll_seconds is None:
@@ -54,8 +54,8 @@ class Inbox:
     def run(
         self, stream: DataFrame, handle: BatchHandler, work_dir: str, mode: str = "append"
     ) -> None:
-        """``start`` a job's only query and wait for it to end."""
-        self.start(stream, handle, f"{work_dir}/checkpoint", mode).awaitTermination()
+        """``start`` a job's query and wait for it to end."""
+        self.start(stream, handle, work_dir, mode).awaitTermination()
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         if self.files_per_batch is None:

@@ -5,17 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyreel.analytics.catalogue import with_titles
 from tallyreel.analytics.cohorts import initial_cohorts
-from tallyreel.analytics.rankings import best_of_tallies, movie_tallies
+from tallyreel.analytics.rankings import (
+    LIST_LENGTH,
+    best_of_tallies,
+    leading_tallies,
+    movie_tallies,
+    standing,
+)
 from tallyreel.analytics.trends import yearly_tallies
 from tallyreel.functions.tallies import TALLY_SCHEMA, add_tallies, tally_mean
 from tallyreel.functions.times import in_years, utc_month
 from tallyreel.maintenance.batches import HISTORY
 from tallyreel.operators.frames import union_all
+from tallyreel.sources.lookups import rows_named_by
+from tallyreel.sources.scratch import materialize
 from tallyreel.sources.versioned import VERSION, VersionedTable
 from tallyreel.streaming.inbox import Inbox
 
 _YEARLY_TREND = "year INT, n_ratings BIGINT, mean_rating DOUBLE, n_new BIGINT"
 _TOP_RATED = "place INT, movie_id BIGINT, title STRING, n_ratings BIGINT, mean_rating DOUBLE"
+_MOVIE_TALLIES = f"movie_id BIGINT, {TALLY_SCHEMA}"
 _COHORT_VOLUME = f"month_start DATE, cohort STRING, {TALLY_SCHEMA}"
 
 
@@ -39,21 +48,38 @@ def live_yearly_trend(history: DataFrame, feed: Inbox, work_dir: str) -> DataFra
     return published.read().drop(VERSION)
 
 
-def live_top_rated(history: DataFrame, movies: DataFrame, feed: Inbox, work_dir: str) -> DataFrame:
+def live_top_rated(
+    history: DataFrame, movies: DataFrame, feed: Inbox, work_dir: str, reserve: int = 1000
+) -> DataFrame:
     """Publish the best movies, over history and feed, after every batch.
 
-    Any movie can enter when a listed one falls, so the state is a tally for each movie in the feed.
+    A batch looks up and updates the tallies of its own movies only. The list is drawn from a
+    ``reserve`` of leaders, which all other movies rank below. All tallies are ranked again only
+    when so many leaders have fallen that the reserve no longer fills the list.
     """
     spark = history.sparkSession
-    past = _store_once(movie_tallies(history), work_dir)
+    tallies = VersionedTable(spark, f"{work_dir}/tallies", _MOVIE_TALLIES)
+    leaders = VersionedTable(spark, f"{work_dir}/leaders", _MOVIE_TALLIES)
     published = VersionedTable(spark, f"{work_dir}/top_rated", _TOP_RATED)
 
-    def publish(label: str, delivered: DataFrame) -> None:
-        tallies = past.unionByName(delivered).groupBy("movie_id").agg(*add_tallies())
-        published.replace(label, with_titles(best_of_tallies(tallies), movies))
-
-    publish(HISTORY, past.limit(0))
-    feed.run(movie_tallies(feed.read_parquet(spark)), publish, work_dir, mode="complete")
+    def publish(label: str, candidates: DataFrame) -> None:
+        leaders.replace(label, leading_tallies(candidates, max(reserve, LIST_LENGTH)))
+        published.replace(label, with_titles(best_of_tallies(leaders.read_batch(label)), movies))
+
+    def update(label: str, batch: DataFrame) -> None:
+        tallies.append(label, movie_tallies(batch))
+        named = tallies.read_batch(label)
+        changed = _add_movies(rows_named_by(tallies.read(), named, ["movie_id"]))
+        former = leaders.read(before=label).drop(VERSION)
+        candidates = former.join(named, "movie_id", "left_anti").unionByName(changed)
+        cutoff = former.agg(F.max(standing())).scalar()
+        ahead = materialize(leading_tallies(candidates.where(standing() <= cutoff), reserve))
+        publish(label, ahead if ahead.count() >= LIST_LENGTH else _add_movies(tallies.read()))
+        tallies.compact(lambda rows: _add_movies(rows).orderBy("movie_id"))
+
+    tallies.replace(HISTORY, movie_tallies(history).orderBy("movie_id"))
+    publish(HISTORY, tallies.read_batch(HISTORY))
+    feed.run(feed.read_parquet(spark), update, work_dir)
     return published.read().drop(VERSION)
 
 
@@ -82,6 +108,10 @@ def live_cohort_volume(history: DataFrame, feed: Inbox, work_dir: str) -> DataFr
     )
 
 
+def _add_movies(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("movie_id").agg(*add_tallies())
+
+
 def _store_once(summary: DataFrame, work_dir: str) -> DataFrame:
     """Fix what a job takes from the history at its first start, so that restarts agree with it."""
     table = VersionedTable(summary.sparkSession, f"{work_dir}/history", summary.schema.toDDL())

@@ -13,20 +13,22 @@ from pyspark.errors import StreamingQueryException
 
 from tallyreel.plans import streams
 from tallyreel.plans.registry import QUERIES, sql_definition
-from tallyreel.sources.tables import RATING_FEED, table_path
+from tallyreel.sources.tables import MOVIES, RATING_FEED, RATINGS, table_path
 from tallyreel.sources.versioned import VersionedTable
 from tallyreel.streaming.csv_ingest import CsvIngest
 from tallyreel.streaming.inbox import Inbox
+from tallyreel.streaming.totals import live_top_rated
 from tests import brute_force as brute
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.datasets import DAY, EPOCH, as_arrow
+from tests.conftest import MANY_FILES, configured
+from tests.datasets import DAY, EPOCH, as_arrow, frame, spoil_files_without
 
 # Each stream, with the last table that it commits for a batch.
 LAST_TABLES = {
     "stream_yearly_trend": "yearly_trend",
     "stream_top_rated": "top_rated",
     "stream_cohort_volume": "cohort_volume",
-    "stream_daily_movie_scores": "daily_scores",
+    "stream_daily_movie_scores": "day_tallies",
     "stream_trending_movies": "trending",
     "stream_distinct_ratings": "ratings",
     "stream_first_impressions": "cohorts",
@@ -86,8 +88,6 @@ def test_stream_survives_a_stop_and_takes_later_files(
 
 def test_a_watching_stream_takes_new_files_with_rocksdb_state(spark, tmp_path):
     session = spark.newSession()
-    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", provider)
     stored = VersionedTable(spark, f"{tmp_path}/work/ratings")
 
     def wait_for(label):
@@ -110,6 +110,8 @@ def test_a_watching_stream_takes_new_files_with_rocksdb_state(spark, tmp_path):
                 query.processAllAvailable()
                 query.stop()
     assert_same_rows(job.result().select("delivery_id").collect(), [(100,), (301,)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "work/checkpoint/offsets/0").read_text()
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_daily_scores_and_the_side_table_account_for_every_delivery(spark, odd_dir, tmp_path):
@@ -119,22 +121,66 @@ def test_daily_scores_and_the_side_table_account_for_every_delivery(spark, odd_d
     assert [(used + set_aside.count(),)] == brute.rows(odd_dir, "SELECT count(*) FROM rating_feed")
 
 
-def test_daily_scores_free_the_state_of_closed_days(spark, tmp_path):
-    deliver(tmp_path, deliveries((1, 0, 10), (2, 0, 11)))
-    deliver(tmp_path, deliveries((9, 1, 12), (9, 0, 13)))
-    scores = streams.stream_daily_movie_scores(
-        spark, tmp_path, f"{tmp_path}/work", files_per_batch=1
-    )
-    state = spark.read.format("statestore").load(f"{tmp_path}/work/checkpoint/scores")
-    assert scores.count() == 4
-    assert {row.key.movie_id for row in state.collect()} == {12, 13}
+def deliver_latest_first(odd_dir, data):
+    """A copy of the odd tables whose feed comes as three files, the latest deliveries first."""
+    shutil.copytree(odd_dir, data, ignore=shutil.ignore_patterns("rating_feed.parquet"))
+    rows = pq.read_table(table_path(odd_dir, "rating_feed")).sort_by("arrived_at")
+    for piece in (rows[1800:], rows[1200:1800], rows[:1200]):
+        deliver(data, piece)
+
 
+@pytest.mark.parametrize("name", ["stream_daily_movie_scores", "stream_distinct_ratings"])
+def test_files_out_of_order_give_the_same_answer(spark, odd_dir, tmp_path, name):
+    data = str(tmp_path / "data")
+    deliver_latest_first(odd_dir, data)
+    assert_matches_sql(QUERIES[name](spark, data, files_per_batch=1), sql_definition(name), data)
 
-def test_daily_scores_refuse_to_lose_files_that_come_out_of_order(spark, tmp_path):
-    for day in (20, 21, 1):
-        deliver(tmp_path, deliveries((day, 0, 10)))
-    with pytest.raises(RuntimeError, match="out of arrival order"):
-        streams.stream_daily_movie_scores(spark, tmp_path, files_per_batch=1)
+
+def test_band_changes_refuse_a_file_out_of_order_before_storing_it(spark, odd_dir, tmp_path):
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    deliver_latest_first(odd_dir, data)
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="out of arrival order"):
+            streams.stream_band_changes(spark, data, work, files_per_batch=1)
+        for table in ("user_counts", "band_changes"):
+            assert VersionedTable(spark, f"{work}/{table}").commits()[-1].label == "batch-0"
+
+
+def test_daily_scores_hold_no_state(spark, tmp_path):
+    deliver(tmp_path, deliveries((1, 0, 10), (2, 0, 11)))
+    assert streams.stream_daily_movie_scores(spark, tmp_path, f"{tmp_path}/work").count() == 2
+    assert not (tmp_path / "work/checkpoint/state").exists()
+
+
+def test_top_rated_reads_all_tallies_only_when_its_reserve_runs_out(spark, tmp_path):
+    rows = [(1, movie, 4.99 - movie / 1000, 0) for movie in range(200)] * 20
+    history, movies = frame(spark, rows, RATINGS), frame(spark, [], MOVIES)
+
+    def top_movies(work):
+        feed = Inbox(table_path(tmp_path, "rating_feed"), files_per_batch=1)
+        listed = live_top_rated(history, movies, feed, f"{tmp_path}/{work}", reserve=12)
+        return [row.movie_id for row in listed.orderBy("place").collect()]
+
+    deliver(tmp_path, deliveries((1, 0, 0)))
+    with configured(spark, MANY_FILES):
+        assert top_movies("work") == list(range(1, 11))
+    shutil.copytree(tmp_path / "work", tmp_path / "spoiled")
+    spoil_files_without(tmp_path / "spoiled/tallies", "movie_id", [1])
+    deliver(tmp_path, deliveries((2, 0, 1)))
+    assert top_movies("spoiled") == list(range(2, 12))
+    deliver(tmp_path, deliveries((3, 0, 2)))
+    assert top_movies("work") == list(range(3, 13))
+
+
+def test_trending_skips_the_tallies_of_other_days(spark, tmp_path):
+    deliver(tmp_path, deliveries(*[(1, days_late, 10) for days_late in range(400)]))
+    with configured(spark, MANY_FILES):
+        streams.stream_trending_movies(spark, tmp_path, f"{tmp_path}/work")
+    today = (datetime(2023, 7, 1) - EPOCH).days
+    spoil_files_without(tmp_path / "work/day_tallies", "day", range(today - 6, today + 1))
+    deliver(tmp_path, deliveries((2, 1, 10)))
+    lists = streams.stream_trending_movies(spark, tmp_path, f"{tmp_path}/work")
+    assert lists.where("last_date = DATE '2023-07-01'").first().n_ratings == 8
 
 
 def test_trending_republishes_only_the_windows_that_a_batch_touches(spark, tmp_path):
