@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.llm.edit_distance import edit_distance, gram_parities, may_be_within
-from tallyreel.operators.skew import find_hot_keys, join_counted, join_lookup
+from tallyreel.operators.ordered import over_ordered, row_number
+from tallyreel.operators.skew import HotKeys, find_hot_keys, join_counted, join_lookup
 from tallyreel.sources.scratch import materialize
 
+_FIRST_OFFERS = 2
+_OFFER_GROWTH = 64
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -90,8 +94,8 @@ def repeated_lines(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> Data
     lines = lines.withColumns({"identity": identity, "length": F.length("line")})
     hashed = materialize(lines.select("place", "identity", _keys(tolerance)))
     firsts = hashed.groupBy("identity").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    copied = materialize(firsts.where("n > 1").select("identity", "first"))
-    near = _earlier_near_lines(_suspects(lines, hashed), tolerance)
+    copied = firsts.where("n > 1").select("identity", "first")
+    near = _earliest_near_lines(_suspects(lines, hashed, tolerance), tolerance)
     earliest = materialize(
         copied.union(near).groupBy("identity").agg(F.min("first").alias("earliest"))
     )
@@ -126,11 +130,11 @@ def _keys(tolerance: Tolerance) -> Column:
 
 
 def _by_key(lines: DataFrame) -> DataFrame:
-    """One row for each of a line's keys, with its ``slot`` in the list."""
-    return lines.select("*", F.posexplode("keys").alias("slot", "key")).drop("keys").dropna(subset="key")
+    """One row for each ``key`` of a line."""
+    return lines.withColumn("key", F.explode("keys")).drop("keys").where("key IS NOT NULL")
 
 
-def _suspects(lines: DataFrame, hashed: DataFrame) -> DataFrame:
+def _suspects(lines: DataFrame, hashed: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The distinct lines that share a key with a different line, each at its ``first`` place."""
     entries = _by_key(hashed.select(F.col("identity.a").alias("hash"), "keys"))
     shared = materialize(
@@ -139,35 +143,63 @@ def _suspects(lines: DataFrame, hashed: DataFrame) -> DataFrame:
     sharing = join_counted(entries, shared, shared.count(), "key", "left_semi", bytes_per_row=32)
     wanted = materialize(sharing.select("hash").distinct())
     texts = lines.withColumn("hash", F.col("identity.a"))
-    return (
+    return materialize(
         join_counted(texts, wanted, wanted.count(), "hash", "left_semi", bytes_per_row=32)
         .groupBy("hash", "identity", "length", "line")
         .agg(F.min("place").alias("first"))
-        .drop("hash")
+        .select("*", gram_parities(F.col("line")).alias("parities"), _keys(tolerance))
     )
 
 
-def _earlier_near_lines(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """For each pair of near lines, the later one's ``identity`` and the other's ``first`` place."""
-    parities = gram_parities(F.col("line")).alias("parities")
-    suspects = materialize(suspects.select("*", parities, _keys(tolerance)))
-    entries = _by_key(suspects.select(F.struct("identity", "length", "parities").alias("x"), "keys"))
-    index = entries.where(F.col("slot") <= tolerance.max_edits).select("key", "x").toDF("key", "y")
-    x, y, edits = F.col("x"), F.col("y"), tolerance.edits(F.col("y.length"))
-    longer = (x.length > y.length) | (x.length == y.length) & (x.identity > y.identity)
-    candidates = materialize(
-        join_lookup(entries.drop("slot"), index, "key")
-        .where((x.length - y.length).between(0, edits))
-        .where(may_be_within(x.parities, y.parities, edits) & longer)
-        .select(x.identity.alias("x"), y.identity.alias("y"), edits.alias("edits"))
+def _earliest_near_lines(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """For each ``identity`` that is near an earlier line, the ``earliest`` place of those.
+
+    The lines under a key are offered earliest first, in rounds of growing size. A line stops asking
+    once nothing earlier than its match is left, so a crowd of near copies is settled by its first
+    few members, and its other pairs are never formed.
+    """
+    entries = _by_key(suspects.select("identity", "first", "length", "parities", "keys"))
+    hot = find_hot_keys(entries, "key")
+    ranked = materialize(over_ordered(entries, ["key"], ["first"], hot, rank=row_number()))
+    rank, most_under_a_key = F.col("rank"), ranked.agg(F.max("rank")).first()[0] or 0
+    found = suspects.select("identity", F.col("first").alias("earliest")).limit(0)
+    start, end = 1, _FIRST_OFFERS
+    while start < most_under_a_key:
+        next_offers = ranked.where(rank == start).select("key", F.col("first").alias("next_offer"))
+        asking = (
+            join_lookup(ranked.where(rank > start), next_offers, hot)
+            .join(found, "identity", "left")
+            .withColumn("to_beat", F.least("first", "earliest"))
+            .where("next_offer < to_beat")
+        )
+        candidates = _candidates(asking, ranked.where(rank.between(start, end)), hot, tolerance)
+        matches = found.union(_verified(materialize(candidates), suspects, tolerance))
+        found = materialize(matches.groupBy("identity").agg(F.min("earliest").alias("earliest")))
+        start, end = end + 1, end * _OFFER_GROWTH
+    return found
+
+
+def _candidates(asking: DataFrame, offers: DataFrame, hot: HotKeys, tolerance: Tolerance) -> DataFrame:
+    """The pairs under a key that their lengths and parities don't rule out, and the edits allowed."""
+    offers, other = offers.select("key", F.struct("*").alias("other")), F.col("other")
+    edits = tolerance.edits(F.least("length", other["length"]))
+    return (
+        join_lookup(asking, offers, hot)
+        .where(F.abs(F.col("length") - other["length"]) <= edits)
+        .where(may_be_within(F.col("parities"), other["parities"], edits))
+        .where(other["first"] < F.col("to_beat"))
+        .select("identity", other["identity"].alias("other"), edits.alias("edits"))
         .distinct()
     )
-    pairs, texts = candidates, suspects.select("identity", "line", "first")
-    for side in ("x", "y"):
-        hot = find_hot_keys(candidates, side)
-        pairs = join_lookup(pairs, texts.toDF(side, f"{side}_line", f"{side}_first"), hot)
-    distance = edit_distance(F.col("x_line"), F.col("y_line"), tolerance.max_edits)
-    return pairs.where(distance <= F.col("edits")).select(
-        F.when(F.col("x_first") > F.col("y_first"), x).otherwise(y).alias("identity"),
-        F.least("x_first", "y_first").alias("first"),
+
+
+def _verified(candidates: DataFrame, suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The ``identity`` of each candidate that is near enough, and the other line's place."""
+    others = suspects.select("identity", "line", "first").toDF("other", "other_line", "earliest")
+    distance = edit_distance(F.col("line"), F.col("other_line"), tolerance.max_edits)
+    return (
+        join_lookup(candidates, others, "other")
+        .join(suspects.select("identity", "line"), "identity")
+        .where(distance <= F.col("edits"))
+        .select("identity", "earliest")
     )
