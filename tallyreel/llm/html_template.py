@@ -7,7 +7,7 @@ running text, on this page and across the site.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from itertools import accumulate
@@ -99,10 +99,28 @@ def nest_classes(tokens: Iterable[Token]) -> Template:
 
 def main_text(page: Page, template: Template = Template()) -> str:
     """The blocks that fill the article's slot, and its headline, one per line."""
-    running = _running_blocks(page)
-    data = [block for block in running if block.token not in template.fixed_texts]
-    headline = next((i for i, block in enumerate(data) if block.element.tag == "h1"), len(data))
-    by_headline = {_whole_article(_slot_of(block)) for block in data[headline : headline + 2]}
+    data = [block for block in _running_blocks(page) if block.token not in template.fixed_texts]
+    headings = (i for tag in ("h1", "h2") for i, b in enumerate(data) if b.element.tag == tag)
+    opening = data[next(headings, len(data)) :][:2]
+    slot = _fullest_slot(page, template, data, opening)
+    article = _whole_article(slot)
+    # An article may come in several parts of one kind, side by side.
+    inside = {
+        e
+        for e in page.elements
+        if e.parent is article.parent and (e.role == article.role or e.tag == article.tag == "section")
+    }
+    widgets = _widgets(page, template, [slot, *(block.element for block in opening[:1])])
+    for element in page.elements:
+        if element.parent in inside and element not in widgets:
+            inside.add(element)
+    inside.update(block.element for block in opening[:1] if block.element.tag == "h1")
+    return "\n".join(block.text for block in data if block.element in inside)
+
+
+def _fullest_slot(page: Page, template: Template, data: list[Block], opening: list[Block]) -> Element:
+    """The slot with the most text here and on the site's average page, given what marks it out."""
+    by_headline = {_whole_article(_slot_of(block)) for block in opening}
     chars = Counter({e: template.slot_chars.get(e.role, 0.0) for e in page.elements})
     for block in data:
         chars[_slot_of(block)] += len(block.text) - (1 - _LINK_WEIGHT) * block.link_chars
@@ -111,16 +129,15 @@ def main_text(page: Page, template: Template = Template()) -> str:
         bonuses = (_whole_article(slot) in by_headline) + bool(_nearest(slot, _MAIN_TAGS))
         return chars[slot] * _BONUS**bonuses
 
-    best = _whole_article(max(+chars, key=score, default=page.elements[0]))
-    # An article may come in several parts of one kind, side by side.
-    parts = [
-        e
-        for e in page.elements
-        if e.parent is best.parent and (e.role == best.role or e.tag == best.tag == "section")
-    ]
-    inside = {block for e in parts for block in page.blocks[e.first_block : e.end_block]}
-    inside.update(data[headline : headline + 1])
-    return "\n".join(block.text for block in data if block in inside)
+    return max(+chars, key=score, default=page.elements[0])
+
+
+def _widgets(page: Page, template: Template, essential: list[Element]) -> set[Element]:
+    """Containers that the template labels, as with "Advertisement" or "Reply", and so puts there."""
+    spared = {e.role for element in essential for e in _lineage(element)}
+    labels = [block.element for block in page.blocks if block.token in template.fixed_texts]
+    labelled = {_nearest(element, CONTAINERS) for element in labels}
+    return {e for e in labelled if e and e.role not in spared}
 
 
 def _in_steady_order(members: list[tuple[Token, Token]]) -> list[tuple[Token, Token]]:
@@ -165,7 +182,7 @@ def _whole_article(slot: Element) -> Element:
     return _nearest(slot, ("article",)) or slot
 
 
-def _nearest(element: Element, tags: tuple[str, ...]) -> Element | None:
+def _nearest(element: Element, tags: Container[str]) -> Element | None:
     return next((e for e in _lineage(element) if e.tag in tags), None)
 
 

@@ -181,7 +181,7 @@ class _Search:
             )
             .where("n_rows > 0")
         )
-        unsettled = join_counted(members, divided, divided.count(), "bucket")
+        unsettled = join_counted(members, divided, divided.count(), "bucket").distinct()
         tiles = (
             self._join_suspects(unsettled, self._suspects.drop("firsts"), "id")
             .select("*", F.inline(_tiles_of_member()))

@@ -67,7 +67,7 @@ def test_the_template_finds_the_article_where_markup_gives_no_hint(spark):
 
     def page(paragraphs):
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-        optional = "<div class=k>We sometimes say this</div>" * rng.randrange(2)
+        optional = f"<div class=k><h4>Paid</h4>{prose(rng, 9)}</div>" * rng.randrange(2)
         return (
             f"<div class=x><p>{blurb}<p>{prose(rng, 12)}</div>"
             f"<div class=y>{optional}{body}<p>Thank you for reading</p></div>"
