@@ -3,23 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.analytics.bands import activity_bands, band_ratings
-from tallyreel.analytics.cohorts import initial_cohorts
+from tallyreel.analytics.bands import band_of
+from tallyreel.analytics.cohorts import initial_means, label_starts
 from tallyreel.analytics.selection import with_finite_ratings
-from tallyreel.operators.skew import find_hot_keys, join_lookup
+from tallyreel.functions.tallies import tally
+from tallyreel.operators.skew import hot_keys_of_counts, join_counted, join_lookup
+from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATING_COLUMNS
 
 
 def labelled_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every row, once, with its movie's ``cohort``, its user's ``band`` and ``catalogued``."""
+    """Every row, once, with its movie's ``cohort``, its user's ``band`` and ``catalogued``.
+
+    The counts behind the labels also tell which keys are hot, null ids included.
+    """
+    rows = with_finite_ratings(ratings)
+    tallies = materialize(rows.groupBy("movie_id").agg(*tally()))
+    counts = [F.count("*").alias("n_rows"), F.count("movie_id").alias("n_movies")]
+    users = materialize(rows.groupBy("user_id").agg(*counts))
+    hot_movies, _ = hot_keys_of_counts(tallies, "movie_id", "n_rows")
+    hot_users, n_users = hot_keys_of_counts(users, "user_id", "n_rows")
     movie_labels = (
-        initial_cohorts(ratings)
+        label_starts(tallies.join(initial_means(ratings), "movie_id"))
         .select("movie_id", "cohort")
         .join(movies.select("movie_id", F.lit(True).alias("catalogued")), "movie_id", "full")
     )
-    banded = band_ratings(with_finite_ratings(ratings), activity_bands(ratings))
+    bands = users.select("user_id", band_of("n_movies").alias("band"))
+    banded = join_counted(rows, bands, n_users, hot_users, "left")
     return (
-        join_lookup(banded, movie_labels, find_hot_keys(ratings, "movie_id"), "left")
+        join_lookup(banded, movie_labels, hot_movies, "left")
         .select(*RATING_COLUMNS, "cohort", "band", "catalogued")
         .fillna(False, ["catalogued"])
     )

@@ -55,8 +55,11 @@ def agreement_with_consensus(ratings: DataFrame, min_movies: int = 10) -> DataFr
     cells = materialize(latest_ratings(ratings).drop("ts"))
     shared_movies = cells.groupBy("movie_id").agg(*tally()).where("n_ratings > 1")
     consensus = for_ranking((F.col("total") - F.col("rating")) / (F.col("n_ratings") - 1))
+    # Most users have too few movies to be compared at all, and leave before the costly part.
+    active = cells.groupBy("user_id").count().where(F.col("count") >= min_movies)
+    their_cells = join_lookup(cells, active, "user_id", "left_semi")
     compared = materialize(
-        join_lookup(cells, shared_movies, "movie_id").select(
+        join_lookup(their_cells, shared_movies, find_hot_keys(cells, "movie_id")).select(
             "user_id", "rating", consensus.alias("consensus")
         )
     )

@@ -21,6 +21,8 @@ from tallyreel.sources.scratch import materialize
 
 _POINTS_PER_TASK = 2_000_000
 _GRID_CELLS_PER_TASK = 1_000_000
+# A task counts so many points in the time that striping takes for one.
+_POINTS_PER_ROW = 5
 
 # Each ``*_ties`` is the sum of the squared sizes of the sets that agree on those columns.
 _TIES = {"x_ties": ["x"], "y_ties": ["y"], "xy_ties": ["x", "y"]}
@@ -50,11 +52,17 @@ def kendall_tau(
         (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("weight"),
     )
     n_rows = df.count()
-    tasks = max(tasks_for(df.sparkSession, n_rows), math.ceil(n_rows / _POINTS_PER_TASK))
-    hot = find_hot_keys(points, groups, tasks)
-    parts = [_count_whole_groups(points.where(~hot.is_hot), groups, tasks)]
-    if hot:
-        parts += _count_hot_groups(points.where(hot.is_hot), groups, tasks)
+    worthwhile = tasks_for(df.sparkSession, n_rows // _POINTS_PER_ROW)
+    tasks = max(worthwhile, math.ceil(n_rows / _POINTS_PER_TASK))
+    if tasks == 1:
+        parts = [_count_whole_groups(points, groups, tasks)]
+    elif not by:
+        parts = _count_hot_groups(points, groups, tasks)
+    else:
+        hot = find_hot_keys(points, groups, tasks)
+        parts = [_count_whole_groups(points.where(~hot.is_hot), groups, tasks)]
+        if hot:
+            parts += _count_hot_groups(points.where(hot.is_hot), groups, tasks)
 
     totals = union_all(parts).groupBy(*by).agg(*[F.zeroifnull(F.sum(c)).alias(c) for c in _COUNTS])
     untied_x, untied_y = (_square(F.col("n")) - F.col(ties) for ties in ("x_ties", "y_ties"))

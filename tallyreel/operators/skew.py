@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyreel.session import fits_broadcast, hot_key_rows, shuffle_partitions, tasks_for
@@ -83,6 +83,28 @@ def find_hot_keys(df: DataFrame, keys: str | Sequence[str], tasks: int | None =
         .orderBy(F.desc("size"), "key")
         .take(tasks)
     )
+    return _hot_among(keys, largest, tasks)
+
+
+def hot_keys_of_counts(counts: DataFrame, key: str, size: str) -> tuple[HotKeys, int]:
+    """``find_hot_keys`` from one row per key with its ``size``, and the number of those keys."""
+    tasks = shuffle_partitions(counts.sparkSession)
+    # Small keys become one null key, so that they are added up before the shuffle.
+    if_large = F.when(F.col(size) > hot_key_rows(counts.sparkSession), F.xxhash64(key))
+    largest = (
+        counts.select(if_large.alias("key"), size)
+        .rollup("key")
+        .agg(F.sum(size), F.count("*"), F.grouping_id())
+        .toDF("key", "size", "n_keys", "is_total")
+        .where("key IS NOT NULL OR is_total = 1")
+        .orderBy(F.desc("size"), "key")
+        .take(tasks)
+    )
+    return _hot_among((key,), largest, tasks), largest[0].n_keys if largest else 0
+
+
+def _hot_among(keys: tuple[str, ...], largest: list[Row], tasks: int) -> HotKeys:
+    """``largest`` holds the size of the whole table and then those of its largest keys."""
     n_rows = largest[0].size if largest else 0
     hot = [row for row in largest[1:] if row.size * tasks > n_rows]
     salts = math.ceil(_PIECES_PER_TASK * tasks * hot[0].size / n_rows) if hot else 1
@@ -108,7 +130,7 @@ def join_counted(
     facts: DataFrame,
     lookup: DataFrame,
     lookup_rows: int,
-    on: str | list[str],
+    on: str | list[str] | HotKeys,
     how: str = "inner",
     bytes_per_row: int = 64,
 ) -> DataFrame:
@@ -117,5 +139,6 @@ def join_counted(
     Deciding beforehand means that the facts are then neither counted nor shuffled.
     """
     if fits_broadcast(facts.sparkSession, lookup_rows, bytes_per_row):
-        return facts.join(F.broadcast(lookup), on, how)
+        keys = list(on.keys) if isinstance(on, HotKeys) else on
+        return facts.join(F.broadcast(lookup), keys, how)
     return join_lookup(facts, lookup, on, how)

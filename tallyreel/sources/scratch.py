@@ -6,14 +6,19 @@ size to plan joins with.
 
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyreel.sources.files import OwnFolder
 
+T = TypeVar("T")
+
 _log = logging.getLogger(__name__)
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
@@ -55,6 +60,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
+    """Run independent jobs at once, in the caller's scope, so that each fills the other's gaps."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        return [job.result() for job in running]
+
+
 class LoopState:
     """The table that an iterative job carries from step to step.
 

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.analytics.cohorts import cohort_retention, cohort_yearly_volume, initial_cohorts
-from tallyreel.analytics.trends import volume_score_correlation, yearly_trend
-from tallyreel.operators.frames import union_all
+from tallyreel.analytics.cohorts import (
+    cohort_retention,
+    initial_means,
+    label_starts,
+    volume_of_tallies,
+)
+from tallyreel.analytics.selection import having, with_finite_ratings
+from tallyreel.analytics.trends import volume_score_correlation
+from tallyreel.functions.tallies import add_tallies, tally, tally_mean
+from tallyreel.functions.times import utc_year
+from tallyreel.operators.frames import union_all, with_summary
 from tallyreel.operators.spline import smooth_series
 from tallyreel.sources.scratch import materialize
 from tallyreel.studies.study import RESULT, Study, Tables
@@ -20,11 +28,16 @@ def compute(ratings: DataFrame) -> Tables:
 
     The curves are the 'mean' and 'count' of ratings, and the volume of movies that started 'high'
     and 'low'. The figures are the 'pearson' correlation of yearly count and mean, and the
-    'retention' of good starts.
+    'retention' of good starts. The side table 'answers' holds both in one row.
     """
-    trend = materialize(yearly_trend(ratings))
-    cohorts = materialize(initial_cohorts(ratings))
-    volume = cohort_yearly_volume(ratings, cohorts)
+    # Null keys stay in these tallies: a row without a movie counts for its year, and vice versa.
+    keys = ["movie_id", utc_year("ts").alias("year")]
+    tallies = materialize(with_finite_ratings(ratings).groupBy(*keys).agg(*tally()))
+    dated, lifetimes = having(tallies, "year"), tallies.groupBy("movie_id").agg(*add_tallies())
+    trend = dated.groupBy("year").agg(*add_tallies()).withColumn("mean_rating", tally_mean())
+    cohorts = materialize(label_starts(lifetimes.join(initial_means(ratings), "movie_id")))
+    volume = volume_of_tallies(dated, cohorts)
+    correlation, retention = volume_score_correlation(trend), cohort_retention(cohorts)
     knots = union_all(
         [
             _as_series(trend, {"mean_rating": "mean", "n_ratings": "count"}),
@@ -34,10 +47,11 @@ def compute(ratings: DataFrame) -> Tables:
     points = F.when(F.col("series").isin("mean", "count"), TREND_POINTS).otherwise(COHORT_POINTS)
     parts = [
         smooth_series(knots, "year", ["y"], ["series"], points),
-        _as_figure("pearson", volume_score_correlation(trend), "pearson"),
-        _as_figure("retention", cohort_retention(cohorts), "retention_ratio"),
+        _as_figure("pearson", correlation, "pearson"),
+        _as_figure("retention", retention, "retention_ratio"),
     ]
-    return {RESULT: union_all(parts)}
+    answers = with_summary(correlation.toDF("yearly_pearson"), retention.select("retention_ratio"))
+    return {RESULT: union_all(parts), "answers": answers}
 
 
 def _as_series(yearly: DataFrame, names: dict[str, str]) -> DataFrame:

@@ -61,6 +61,16 @@ def test_full_run_resumes_and_publishes_every_study(
         assert_matches_sql(STUDIES[name].read(spark, str(output), table), sql, sample_dir)
 
 
+def test_the_trend_study_prints_its_two_answers(spark, sample_dir, capsys):
+    STUDIES["trend_and_first_impression_study"].main(["--ratings", f"{sample_dir}/ratings.parquet"])
+    printed = capsys.readouterr().out.split("answers")[1].splitlines()
+    [(_, _, ratio)] = duck(sample_dir).sql(sql_definition("cohort_retention")).fetchall()
+    trend = duck(sample_dir).sql(sql_definition("yearly_trend"))
+    [(correlation,)] = trend.aggregate("corr(n_ratings, mean_rating)").fetchall()
+    assert printed[2].replace("|", " ").split() == ["yearly_pearson", "retention_ratio"]
+    assert list(map(float, printed[4].split("|")[1:3])) == pytest.approx([correlation, ratio])
+
+
 def test_full_run_counts_empty_results(spark, empty_dir):
     counts = dict(studies.full_study_run(spark, empty_dir).collect())
     assert sorted(counts.values()) == [0, 0, 0, 0, 0, 1, 2, 200, 2000]
