@@ -1,11 +1,19 @@
 """Pairs of sets with a high Jaccard similarity, found by MinHash banding and checked exactly."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.operators.skew import SALT, find_hot_keys, join_lookup
 from tallyreel.sources.scratch import materialize
 
+# A signature keeps this many bits of each minimum, each of them in a word of its own.
+_BIT_PLANES = 4
+_WORD_BITS = 64
+# How many standard deviations more often than expected a true pair's minima may disagree.
+_SLACK = 3.0
+
 
 def similar_sets(
     members: DataFrame,
@@ -20,6 +28,8 @@ def similar_sets(
 
     No false pair is returned. A pair of similarity s is missed with probability
     (1 - s^``hashes_per_band``)^``bands``: by default 1.4% at 0.5 and 0.04% at 0.6.
+    Pairs that share a bucket by chance are screened out inside the join, by how few of their minima
+    agree, before any member is looked up; that costs a borderline pair another 0.1%.
 
     Returns ``a`` < ``b``, n_common and jaccard.
     """
@@ -28,28 +38,30 @@ def similar_sets(
     hot = find_hot_keys(members, owner)
     members = materialize(hot.partition(members.distinct()).drop(SALT))
 
-    def band_key(band: int) -> str:
-        seeds = range(band * hashes_per_band, (band + 1) * hashes_per_band)
-        return f"xxhash64({', '.join(f'min(xxhash64({member}, {seed}))' for seed in seeds)})"
-
-    buckets = materialize(
+    n_hashes = bands * hashes_per_band
+    minima = ", ".join(f"min(xxhash64({member}, {seed}))" for seed in range(n_hashes))
+    band_keys = F.transform(
+        F.sequence(F.lit(1), F.lit(n_hashes), F.lit(hashes_per_band)),
+        lambda first: F.xxhash64(F.slice("minima", first, hashes_per_band)),
+    )
+    signed = materialize(
         members.groupBy(F.col(owner).alias("owner"))
-        .agg(
-            F.count("*").alias("size"),
-            F.expr(f"array({', '.join(band_key(band) for band in range(bands))})").alias("keys"),
-        )
+        .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("minima"))
         .where(F.col("size") >= min_size)
-        .select(F.explode("keys").alias("bucket"), "owner", "size")
+        .select("owner", "size", _signature(n_hashes).alias("bits"), band_keys.alias("keys"))
     )
 
     def side(name: str) -> DataFrame:
-        return buckets.withColumnsRenamed({"owner": name, "size": f"{name}_size"})
+        buckets = signed.select(F.explode("keys"), "owner", "size", "bits")
+        return buckets.toDF("bucket", name, f"{name}_size", f"{name}_bits")
 
+    expected = n_hashes * (1 - min_jaccard)
+    plausible = _disagreements(n_hashes) <= expected + _SLACK * math.sqrt(expected * min_jaccard)
     short_size, long_size = F.col("short_size"), F.col("long_size")
     in_order = (short_size < long_size) | ((short_size == long_size) & F.expr("short < long"))
     candidates = materialize(
         join_lookup(side("short"), side("long"), "bucket")
-        .where(in_order & (short_size >= min_jaccard * long_size))
+        .where(in_order & (short_size >= min_jaccard * long_size) & plausible)
         .select("short", "long", (short_size + long_size).alias("both_sizes"))
         .distinct()
     )
@@ -66,3 +78,22 @@ def similar_sets(
         .select("a", "b", "n_common", F.expr("n_common / (both_sizes - n_common)").alias("jaccard"))
         .where(F.col("jaccard") >= min_jaccard)
     )
+
+
+def _signature(n_hashes: int) -> Column:
+    """The low bits of the ``minima``: for each 64 of them, one word per bit."""
+    words = [
+        f"aggregate(slice(minima, {first + 1}, {_WORD_BITS}), 0L, "
+        f"(word, minimum) -> shiftleft(word, 1) | bit_get(minimum, {plane}))"
+        for first in range(0, n_hashes, _WORD_BITS)
+        for plane in range(_BIT_PLANES)
+    ]
+    return F.expr(f"array({', '.join(words)})")
+
+
+def _disagreements(n_hashes: int) -> Column:
+    """How many minima differ at least, going by the two signatures."""
+    n_words = math.ceil(n_hashes / _WORD_BITS) * _BIT_PLANES
+    xors = [f"(short_bits[{i}] ^ long_bits[{i}])" for i in range(n_words)]
+    planes = [" | ".join(xors[i : i + _BIT_PLANES]) for i in range(0, n_words, _BIT_PLANES)]
+    return F.expr(" + ".join(f"bit_count({differing})" for differing in planes))

@@ -9,39 +9,64 @@ which depend on a only through its level, and is then ranked by the true distanc
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyreel.operators.frames import union_all
+from tallyreel.operators.projections import sketch_rows, sketched_shortlist
 from tallyreel.operators.ranking import top_per_group
-from tallyreel.operators.skew import join_lookup
+from tallyreel.operators.skew import join_counted, join_lookup
 from tallyreel.operators.sparse import FilledMatrix
 from tallyreel.session import hot_key_rows, tasks_for
-from tallyreel.sources.scratch import materialize
+from tallyreel.sources.scratch import LoopState, materialize
 
 _FINEST_CELL = 1 / 16
 _CELL_GROWTH = 4
 # The shortlist is long enough once at most this share of the winners comes from its last third.
 _LATE_WINNERS = 0.03
+_NEAREST_FIRST = ["distance", "other_id"]
 
 
 def nearest_rows(matrix: FilledMatrix, k: int = 10) -> DataFrame:
     """For each row, ``k`` others that are nearly always its nearest, with their exact distances.
 
-    The shortlist doubles for as long as its tail keeps producing winners, so dense data, where the
-    ignored term matters, costs more time instead of accuracy.
+    In dense data the ignored term matters, which shows as winners from the tail of a shortlist.
+    Only the rows that have such a winner then look further, down a list drawn from random
+    projections that doubles for as long as its tail wins. Distances once found are kept.
 
     Returns the row key, place, other_id and distance.
     """
+    key, loop = matrix.key, LoopState()
     entries = materialize(matrix.residuals.entries.where("value != 0"))
-    length = 3 * k
+    sketches = cache(lambda: materialize(sketch_rows(matrix)))
+    tried, length, kept = 0, 3 * k, []
+    pairs = _with_distances(matrix, entries, materialize(_shortlist(matrix, length)))
     while True:
-        pairs = _with_distances(matrix, entries, materialize(_shortlist(matrix, length)))
-        nearest = materialize(top_per_group(pairs, [matrix.key], ["distance", "other_id"], k))
-        late = nearest.agg(F.avg((F.col("listed") > length * 2 / 3 + 1).cast("int"))).first()[0]
-        if length + 1 >= matrix.n_rows or late <= _LATE_WINNERS:
-            return nearest.select(matrix.key, "place", "other_id", "distance")
-        length *= 2
+        pairs = pairs.withColumn("late", F.col("listed") > length * 2 / 3 + 1).drop("listed")
+        nearest = loop.save(top_per_group(union_all([pairs, *kept]), [key], _NEAREST_FIRST, k))
+        if length + 1 >= matrix.n_rows or _late_share(nearest) <= _LATE_WINNERS:
+            return nearest.select(key, "place", "other_id", "distance")
+        reaches = (
+            nearest.groupBy(F.col(key).alias("id"))
+            .agg(F.max("distance").alias("reach"), F.bool_or("late").alias("unsettled"))
+            .where("unsettled")
+            .drop("unsettled")
+        )
+        length = max(length, 2 * tried)
+        fresh = (
+            sketched_shortlist(sketches(), reaches, length)
+            .where(F.col("listed") > tried)
+            .select(F.col("id").alias(key), "other_id", "listed")
+            .join(nearest, [key, "other_id"], "left_anti")
+        )
+        pairs, tried = _pair_distances(matrix, entries, fresh), length
+        kept = [nearest.drop("place").withColumn("late", F.lit(False))]
+
+
+def _late_share(nearest: DataFrame) -> float:
+    return nearest.agg(F.avg(F.col("late").cast("int"))).first()[0]
 
 
 def _shortlist(matrix: FilledMatrix, length: int) -> DataFrame:
@@ -105,8 +130,33 @@ def _with_distances(matrix: FilledMatrix, entries: DataFrame, shortlist: DataFra
         looked_up = join_lookup(entries, bulky, "level").join(others, ["other_id", column])
         shared = shared.unionByName(looked_up)
 
+    return _add_terms(key, join_lookup(matrix.rows, shortlist, "level"), shared)
+
+
+def _pair_distances(matrix: FilledMatrix, entries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The exact distance of each listed pair. The row with fewer cells looks them up in the other."""
+    key, column = matrix.key, matrix.residuals.column
+    others = matrix.rows.select(F.col(key).alias("other_id"), F.struct("*").alias("other"))
+    gap, is_slim = F.col("level") - F.col("other.level"), F.col("size") <= F.col("other.size")
+    listed = materialize(
+        join_counted(pairs.join(matrix.rows, key), others, matrix.n_rows, "other_id").select(
+            *pairs.columns,
+            "energy",
+            (matrix.n_columns * gap * gap + F.col("other.energy")).alias("apart"),
+            F.when(is_slim, F.col(key)).otherwise(F.col("other_id")).alias("slim"),
+            F.when(is_slim, F.col("other_id")).otherwise(F.col(key)).alias("bulky"),
+        )
+    )
+    cells, hot = entries.select(key, column, "value"), matrix.residuals.hot[key].renamed("slim")
+    shared = join_lookup(cells.toDF("slim", column, "value"), listed, hot).join(
+        cells.toDF("bulky", column, "other_value"), ["bulky", column]
+    )
+    return _add_terms(key, listed, shared)
+
+
+def _add_terms(key: str, listed: DataFrame, shared: DataFrame) -> DataFrame:
+    """Distances, from a row per ``listed`` pair and a row per column that a pair has ``shared``."""
     pair = [key, "other_id", "listed"]
-    listed = join_lookup(matrix.rows, shortlist, "level")
     # Rounding lets equally distant rows tie, so that the smaller id goes first.
     squared = F.greatest(F.rint(F.sum("term") * 1e9) / 1e9, F.lit(0.0))
     return (

@@ -7,10 +7,11 @@ from itertools import combinations
 import pytest
 
 from tallyreel.operators import cooccurrence
-from tallyreel.operators.graph import bipartite_core, connected_components
+from tallyreel.operators.graph import bipartite_core, smallest_connected
+from tallyreel.session import LINKS_PER_TASK
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
-from tests.conftest import of_query
+from tests.conftest import configured, of_query
 from tests.datasets import frame
 
 
@@ -52,9 +53,10 @@ def test_rating_graph_components(result, data_dir):
 def test_long_chains_are_one_component_each(spark, either_size):
     nodes = random.Random(1).sample(range(10**6), 4000)
     edges = list(zip(nodes, nodes[2:]))
-    roots = dict(connected_components(frame(spark, edges, "a BIGINT, b BIGINT")).collect())
-    even, odd = ({roots[node] for node in nodes[start::2]} for start in (0, 1))
-    assert len(even) == len(odd) == 1 and even != odd
+    with configured(spark, {LINKS_PER_TASK: "200"}):
+        smallest = dict(smallest_connected(frame(spark, edges, "a BIGINT, b BIGINT")).collect())
+    for chain in (nodes[::2], nodes[1::2]):
+        assert {smallest[node] for node in chain} == {min(chain)}
 
 
 @of_query("approx_audience_overlap")
@@ -77,12 +79,17 @@ def test_row_correlations_with_hot_rows_hot_columns_and_many_chunks(
     spark, either_size, monkeypatch, min_common
 ):
     monkeypatch.setattr(cooccurrence, "_PRODUCTS_PER_CHUNK", 40)
+    # Several tiles to a task, which arrive in small batches and are multiplied a few at a time.
+    monkeypatch.setattr(cooccurrence, "_ENTRIES_PER_GROUP", 400)
+    monkeypatch.setattr(cooccurrence, "_MOST_TILE_WAVES", 1)
+    monkeypatch.setattr(cooccurrence, "_ENTRIES_AT_ONCE", 500)
     rng = random.Random(5)
     cells = {(rng.randrange(60), rng.randrange(40)) for _ in range(700)}
     cells |= {(row, column) for row in range(60) for column in (1, 2, 3)}
     cells |= {(row, column) for row in (7, 8) for column in range(900)}
     entries = [(*cell, rng.choice([1.0, 3.7, 3.7, 3.7, 5.0])) for cell in sorted(cells)]
     table = frame(spark, entries, "r BIGINT, c BIGINT, v DOUBLE")
-    found = cooccurrence.row_correlations(table, "r", "c", "v", min_common).collect()
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        found = cooccurrence.row_correlations(table, "r", "c", "v", min_common).collect()
     ordered = [(min(a, b), max(a, b), n, r) for a, b, n, r in found]
     assert_same_rows(ordered, brute.correlated_pairs(entries, min_common))
