@@ -9,17 +9,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyreel.models import clusters as models
-from tallyreel.models.segments import taste_segments
-from tallyreel.operators import pca
-from tallyreel.operators.kmeans import optimal_splits
+from tallyreel.operators import neighbours, pca
+from tallyreel.operators.kmeans import cluster_rows, optimal_splits
 from tallyreel.operators.neighbours import nearest_rows
 from tallyreel.plans import clusters
 from tallyreel.plans.sql_views import MOVIE_GENRES
-from tallyreel.sources.tables import read_tables
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
 from tests.conftest import of_query
-from tests.datasets import frame
+from tests.datasets import frame, write_tables
 
 MATRIX = "movie_id BIGINT, user_id BIGINT, cell_value DOUBLE"
 
@@ -278,6 +276,20 @@ def test_neighbours_stay_accurate_without_gaps(spark, shape):
     )
 
 
+def test_few_distances_are_measured_on_a_dense_matrix(spark, monkeypatch):
+    matrix = np.random.default_rng(5).integers(1, 6, (1000, 24))
+    measured, add_terms = [], neighbours._add_terms
+
+    def counting(key, listed, shared):
+        measured.append(listed.count())
+        return add_terms(key, listed, shared)
+
+    monkeypatch.setattr(neighbours, "_add_terms", counting)
+    found = nearest_rows(vectors_of(spark, matrix))
+    assert_near_neighbours(pd.DataFrame(matrix, dtype=float), found)
+    assert sum(measured) / len(matrix) < 100
+
+
 def leanings(data_dir):
     """The dense users by genres matrix, and each user's number of ratings."""
     found = brute.rows(
@@ -295,8 +307,7 @@ def leanings(data_dir):
     return matrix, table.groupby("user").n.first()
 
 
-@of_query("user_taste_segments")
-def test_user_taste_segments(result, data_dir):
+def assert_good_segments(result, data_dir):
     matrix, counts = leanings(data_dir)
     table = by_key(result, matrix)
     assert table.n_ratings.tolist() == counts.tolist()
@@ -307,8 +318,28 @@ def test_user_taste_segments(result, data_dir):
         assert table.sq_distance.sum() <= 1.05 * best
 
 
-def test_segments_with_too_many_genres_for_dense_vectors(spark, sample_dir):
-    matrix, _ = leanings(sample_dir)
-    inputs = read_tables(spark, sample_dir, "ratings", "movies")
-    table = by_key(taste_segments(*inputs, max_dense_genres=5), matrix)
-    assert_settled(matrix.to_numpy(), table.segment.to_numpy(), 4, table.sq_distance)
+@of_query("user_taste_segments")
+def test_user_taste_segments(result, data_dir):
+    assert_good_segments(result, data_dir)
+
+
+def test_hundreds_of_rare_tags_do_not_spoil_the_segments(spark, medium_dir, tmp_path):
+    tagged = """
+        SELECT movie_id, title, if(row_number() OVER (ORDER BY n, movie_id) <= 250,
+                                   concat(genres, '|tag ', movie_id), genres)
+        FROM movies JOIN (SELECT movie_id, count(*) AS n FROM ratings GROUP BY 1) USING (movie_id)"""
+    ratings, movies = brute.rows(medium_dir, "FROM ratings"), brute.rows(medium_dir, tagged)
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=movies)
+    assert_good_segments(clusters.user_taste_segments(spark, data_dir), data_dir)
+
+
+def test_restarts_find_clusters_that_share_one_mean_and_repeat(spark):
+    rng = np.random.default_rng(4)
+    matrix = np.repeat(3 * np.eye(4, 8), 15, axis=0) + rng.normal(0, 0.4, (60, 8))
+    matrix -= matrix.mean(axis=1, keepdims=True)
+    vectors = vectors_of(spark, matrix)
+    found = models.cluster_movies(vectors).collect()
+    assert [row.cluster for row in sorted(found)] == np.repeat(range(4), 15).tolist()
+    assert_same_rows(models.cluster_movies(vectors).collect(), found)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_rows(vectors, [4], max_steps=1)
