@@ -61,7 +61,7 @@ def pack_documents(
     text: str = "text",
     phase: Column | None = None,
     n_phases: int = 1,
-    pool_bytes: int = 16 << 20,
+    pool_bytes: int = 4 << 20,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``cost``, ``input_ids`` and ``pieces``.
 

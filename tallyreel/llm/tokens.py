@@ -21,7 +21,7 @@ _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # The bytes that a vocabulary file writes as themselves; it numbers the others from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_LONG_WORD_BYTES = 256
+_LONG_WORD = 1000
 
 
 class Vocabulary:
@@ -61,27 +61,27 @@ class Vocabulary:
         return self._merger.decode(ids.tolist())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Ordinary words are strung together for ``tiktoken``, which is four times as fast.
-
-        ``tokenizers`` takes those that can't follow another word, and the very long ones.
-        """
+        """Words that begin with a space are strung together, encoded at once and parted again."""
         ordinary = pc.and_(
             pc.match_substring_regex(words, r"^ [^\pZ\pC]"),
-            pc.less(pc.binary_length(words), _LONG_WORD_BYTES),
+            pc.less(pc.binary_length(words), _LONG_WORD),
         )
         plain, rest = words.filter(ordinary), words.filter(pc.invert(ordinary))
         ids = self._merger.encode_to_numpy("".join(plain.to_pylist()), disallowed_special=())
         word_ends = np.append(0, pc.binary_length(plain).to_numpy().cumsum())
         offsets = np.searchsorted(self._token_lengths[ids].cumsum(), word_ends, side="right")
         fast = pa.LargeListArray.from_arrays(offsets, ids)
-        slow = self._tokenizer.encode_batch_fast(rest.to_pylist(), add_special_tokens=False)
-        both = pa.concat_arrays([pa.array([encoding.ids for encoding in slow], fast.type), fast])
-        return both.take(np.argsort(pc.sort_indices(ordinary).to_numpy()))
+        slow = pa.array([self._encode_word(word) for word in rest.to_pylist()], fast.type)
+        return pa.concat_arrays([slow, fast]).take(np.argsort(pc.sort_indices(ordinary).to_numpy()))
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Both libraries give the same ids; ``tiktoken`` is the faster but for very long words."""
+        if len(word) < _LONG_WORD:
+            return self._merger.encode_ordinary(word)
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark has already given each task its core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         return tokenizer
@@ -91,7 +91,7 @@ class Vocabulary:
         to_byte = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
         return {
             spelling.translate(to_byte).encode("latin-1"): token_id
-            for spelling, token_id in self._tokenizer.get_vocab().items()
+            for spelling, token_id in json.loads(self._definition)["model"]["vocab"].items()
             if spelling not in self.special_tokens
         }
 
