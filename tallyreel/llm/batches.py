@@ -1,6 +1,7 @@
 """Handing texts and rows to Python tasks, and taking their results back, in Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import TypeVar
 
 import pyarrow as pa
@@ -35,16 +36,24 @@ def runs_of(items: Iterable[T], limit: int, size: Callable[[T], int]) -> Iterato
 def map_rows(
     df: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for work that goes document by document: a stream of tuples in and out."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """``mapInArrow`` for work that goes document by document: a stream of tuples in and out.
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                yield from zip(*[c.to_pylist() for c in batch.slice(start, _ROWS_AT_ONCE).columns])
+    Results are passed on with every batch that is read, whose bytes Spark bounds, if not sooner.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs_of(transform(rows(batches)), _ROWS_AT_ONCE, lambda _: 1):
-            yield pa.record_batch([list(column) for column in zip(*run)], schema=arrow_schema)
+        n_read = 0
+
+        def rows() -> Iterator[tuple]:
+            nonlocal n_read
+            for n_read, batch in enumerate(batches):
+                for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                    columns = batch.slice(start, _ROWS_AT_ONCE).columns
+                    yield from zip(*[column.to_pylist() for column in columns])
+
+        for _, results in groupby(transform(rows()), lambda _: n_read):
+            for run in runs_of(results, _ROWS_AT_ONCE, lambda _: 1):
+                yield pa.record_batch([list(column) for column in zip(*run)], schema=arrow_schema)
 
     return df.mapInArrow(apply, schema)

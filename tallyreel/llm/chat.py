@@ -47,7 +47,7 @@ class ChatTemplate:
     train_on_end: bool = False
 
     def escape(self, text: str) -> str:
-        r"""``</turn>`` becomes ``<\/turn>``, that becomes ``<\\/turn>``, and nothing else changes."""
+        r"""``</turn>`` becomes ``<\/turn>``, that becomes ``<\\/turn>``; all else stays."""
         return self._control_strings.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
 
     def unescape(self, text: str) -> str:
@@ -146,7 +146,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFra
     r"""Read each conversation back from its ids and mask alone, to hold it against its source.
 
     ``turns_sha256`` digests role, ``\n``, text, ``\n`` of its ``n_turns`` turns. ``loss_chars`` and
-    ``loss_sha256`` describe the text under the mask, and ``formatted_chars`` all that the ids spell.
+    ``loss_sha256`` describe the text under the mask, and ``formatted_chars`` the whole text.
     """
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:

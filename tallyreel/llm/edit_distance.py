@@ -25,7 +25,8 @@ def edit_distance(a: Column, b: Column, limit: int) -> Column:
         return _let(suffix, lambda suffix: between(prefix, suffix))
 
     def between(prefix: Column, suffix: Column) -> Column:
-        x, y = (_characters(F.substring(s, prefix + 1, F.length(s) - prefix - suffix)) for s in (a, b))
+        middles = [F.substring(s, prefix + 1, F.length(s) - prefix - suffix) for s in (a, b)]
+        x, y = map(_characters, middles)
         return _let(x, lambda x: _let(y, lambda y: _banded_distance(x, y, limit)))
 
     prefix = _longest(shorter, lambda n: F.left(a, n) == F.left(b, n))
@@ -47,7 +48,7 @@ def gram_parities(text: Column) -> Column:
 
 
 def may_be_within(a: Column, b: Column, edits: Column) -> Column:
-    """Whether two ``gram_parities`` allow so few edits: one flips two singles and four pairs at most."""
+    """Whether two ``gram_parities`` allow so few edits; each flips up to 2 singles and 4 pairs."""
     singles, pairs = (F.bit_count(a[kind].bitwiseXOR(b[kind])) for kind in ("singles", "pairs"))
     return (singles <= 2 * edits) & (pairs <= 4 * edits)
 
@@ -55,8 +56,8 @@ def may_be_within(a: Column, b: Column, edits: Column) -> Column:
 def _banded_distance(x: Column, y: Column, limit: int) -> Column:
     """Myers's bit-parallel recurrence on a band of diagonals (Hyyro 2003), over character arrays.
 
-    Bit ``t`` stands for the row ``t - limit`` below the main diagonal. ``up`` and ``down`` mark where
-    the distance rises and falls down the column, and ``score`` follows the last cell's diagonal.
+    Bit ``t`` stands for the row ``t - limit`` below the main diagonal. ``up`` and ``down`` mark
+    where the distance rises and falls down the column; ``score`` follows the last cell's diagonal.
     """
     band, above_start = (1 << 2 * limit + 1) - 1, (1 << limit) - 1
     last_diagonal = limit + F.size(x) - F.size(y)
@@ -68,7 +69,7 @@ def _banded_distance(x: Column, y: Column, limit: int) -> Column:
     def step(old: Column, character: Column) -> Column:
         up, down = old["up"], old["down"]
         rows = [F.get(x, old["j"] + (t - limit)) for t in range(2 * limit + 1)]
-        matches = _either(*[F.when(c == character, 1 << t).otherwise(0) for t, c in enumerate(rows)])
+        matches = [F.when(row == character, 1 << t).otherwise(0) for t, row in enumerate(rows)]
 
         def level_diagonals(equal: Column) -> Column:
             return _either((equal.bitwiseAND(up) + up).bitwiseXOR(up), equal, down).bitwiseAND(band)
@@ -83,7 +84,7 @@ def _banded_distance(x: Column, y: Column, limit: int) -> Column:
                 old["score"] + 1 - F.bit_get(level, last_diagonal),
             )
 
-        new = _let(_let(matches, level_diagonals), advance)
+        new = _let(_let(_either(*matches), level_diagonals), advance)
         return F.when(old["score"] > limit, old).otherwise(new)
 
     start = state(F.lit(0), F.lit(~above_start), F.lit(above_start), F.abs(F.size(x) - F.size(y)))

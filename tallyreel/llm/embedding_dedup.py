@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.llm.embeddings import as_matrix, is_usable, unit_rows
-from tallyreel.operators import ordered
 from tallyreel.operators.graph import smallest_connected, spanning_stars
+from tallyreel.operators.ordered import over_ordered, row_number
 from tallyreel.operators.skew import join_counted
 from tallyreel.operators.vectors import map_vectors, sum_over_batches
 from tallyreel.session import shuffle_partitions
@@ -29,6 +29,8 @@ from tallyreel.sources.scratch import materialize
 # An interval of blocks divides into 2 ** 4 parts.
 _FAN_OUT_BITS = 4
 _LEAF_ROWS = 256
+# Bounds the covariance matrix, which is collected.
+_MOST_COORDINATES = 1024
 # Added to the squared distance, so that rounding never skips a pair at the very threshold.
 _ROUNDING = 1e-12
 
@@ -48,9 +50,10 @@ def embedding_groups(
     ``within``, that column is equal and not null. The component is the smallest id reachable by
     links, and that vector is the one kept. ``n_axes`` and ``block_rows`` never change the result.
 
-    A row without a usable vector (see ``is_usable``) links with nothing, and nor does one without an
-    id, which has no component and is kept. Rows that share an id count once, with the least of their
-    vectors, and are all returned. Vectors of different lengths are never compared.
+    A row without a usable vector (see ``is_usable``) links with nothing. Nor does one without an
+    id, which has no component and is kept. Rows that share an id count once, with the least of
+    their vectors, and are all returned. Vectors of different lengths are never compared. No rows
+    give no rows.
     """
     rows = vectors.select(
         F.col(vec_id).cast("bigint").alias("id"),
@@ -102,7 +105,7 @@ def _fingerprint(column: str) -> Column:
 def _grid_order_join(
     points: DataFrame, min_cosine: float, n_axes: int, block_rows: int
 ) -> DataFrame:
-    """Per pair of blocks: each linked ``node``, its ``n_links`` there, and a ``root`` it reaches."""
+    """Per pair of blocks: each linked ``node``, its ``n_links`` there and a ``root`` it reaches."""
     reach = 2 - 2 * min_cosine + _ROUNDING
     placed = materialize(
         points.select(
@@ -113,7 +116,7 @@ def _grid_order_join(
             _principal_coordinates(points, n_axes).alias("position"),
         ).withColumn("cell", F.transform("position", lambda x: F.floor(x / math.sqrt(reach))))
     )
-    in_order = ordered.over_ordered(placed, ["group"], ["cell", "node"], number=ordered.row_number())
+    in_order = over_ordered(placed, ["group"], ["cell", "node"], number=row_number())
     blocks = materialize(
         in_order.withColumn("block", F.floor((F.col("number") - 1) / block_rows)).drop("cell")
     )
@@ -146,12 +149,15 @@ def _grid_order_join(
 
 
 def _principal_coordinates(points: DataFrame, n_axes: int) -> Column:
-    """Each unit vector along the axes on which all of them vary most; zeros if there are too few."""
+    """Each unit vector along the axes on which all of them vary most."""
     length = points.agg(F.max(F.size("vector"))).first()[0]
     if length is None:
         return F.lit([0.0] * n_axes)
-    length = max(length, n_axes)
-    padded = F.concat("vector", F.array_repeat(F.lit(0.0), length - F.size("vector")))
+    # Neither padding nor folding a long vector's tail into its length can lengthen a distance.
+    length = max(min(length, _MOST_COORDINATES) + 1, n_axes)
+    head, tail = F.slice("vector", 1, length - 1), F.slice("vector", length, F.size("vector"))
+    zeros = F.array_repeat(F.lit(0.0), length - 1 - F.size(head))
+    padded = F.concat(head, zeros, F.array(F.aggregate(tail, F.lit(0.0), F.hypot)))
 
     def moments(batch: np.ndarray) -> np.ndarray:
         extended = np.column_stack([unit_rows(batch), np.ones(len(batch))])
@@ -164,7 +170,7 @@ def _principal_coordinates(points: DataFrame, n_axes: int) -> Column:
 
 
 def _near_blocks(blocks: DataFrame, n_axes: int, reach: float) -> DataFrame:
-    """The pairs of blocks ``a <= b`` of a ``group`` whose boxes are within the squared ``reach``."""
+    """The blocks ``a <= b`` of a ``group`` whose boxes are within ``reach``, a squared distance."""
     lows, highs = ([f"{side}{axis}" for axis in range(n_axes)] for side in ("low", "high"))
     extremes = [*(F.min(c).alias(c) for c in lows), *(F.max(c).alias(c) for c in highs)]
     corners = {name: F.col("position")[i % n_axes] for i, name in enumerate(lows + highs)}
@@ -203,6 +209,6 @@ def _near_intervals(
     longer, other = (a, b) if len(x) >= len(y) else (b, a)
     middle = (longer.start + longer.stop) // 2
     left, right = slice(longer.start, middle), slice(middle, longer.stop)
-    parts = [(left, left), (left, right), (right, right)] if a == b else [(left, other), (right, other)]
-    for part in parts:
+    within, across = [(left, left), (left, right), (right, right)], [(left, other), (right, other)]
+    for part in within if a == b else across:
         yield from _near_intervals(positions, *part, reach)

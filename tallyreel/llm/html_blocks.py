@@ -18,8 +18,9 @@ _PASSAGES = HEADINGS | frozenset(
     "th tr ul".split()
 )
 _BREAKS = frozenset(["br", "hr"])
-# Elements whose content is never running text.
-_OPAQUE = "script|style|title|textarea|noscript|iframe|template|svg|select|button|object|video|audio"
+# Elements whose content is never running text. Code runs to the page's end if it is not closed.
+_CODE = "script|style"
+_EMBEDDED = "audio|button|iframe|noscript|object|select|svg|template|textarea|title|video"
 # Elements that end an open one of these kinds, unless one of the second kinds lies between.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -36,7 +37,8 @@ _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-        | (?P<opaque>{_OPAQUE})(?![\w-]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=opaque)\s*>|\Z)
+        | (?P<code>{_CODE})(?![\w-]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=code)\s*>|\Z)
+        | (?P<name>{_EMBEDDED})(?![\w-])(?:[^<]++|<(?!/?(?P=name)))*+</(?P=name)\s*>
         | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
         | [!?/][^>]*+(?:>|\Z)
     )""",
@@ -96,7 +98,7 @@ def read_page(markup: str) -> Page:
         if found.start() > position:
             reader.add_text(markup[position : found.start()])
         position = found.end()
-        _, is_end, tag, attributes = found.groups()
+        is_end, tag, attributes = found.group("end", "tag", "attributes")
         if tag and is_end:
             reader.end(tag.lower())
         elif tag:
@@ -113,7 +115,7 @@ class _Reader:
         self._in_link, self._link_chars = False, 0
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
+        self._pieces.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw)))
         if self._in_link:
             self._link_chars += len(self._pieces[-1])
 

@@ -21,12 +21,17 @@ _PAGE_TOKENS = """
         token: BIGINT, parent: BIGINT, is_text: BOOLEAN, n: INT, place: INT, chars: BIGINT>>
 """
 _TEMPLATES = "host BIGINT, fixed_texts ARRAY<BIGINT>, slots ARRAY<BIGINT>, slot_chars ARRAY<DOUBLE>"
+_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # Small enough that the sum over a host's pages cannot overflow.
 _FINGERPRINT_RANGE = 1 << 28
 
 
 def deduce_templates(
-    pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 5, min_share: float = 0.1
+    pages: DataFrame,
+    url: str = "url",
+    html: str = "html",
+    min_pages: int = 5,
+    min_share: float = 0.1,
 ) -> DataFrame:
     """A stored table with the template of each host that has one, from all its pages.
 
@@ -44,10 +49,10 @@ def deduce_templates(
             slots = found.slot_chars
             yield host, list(found.fixed_texts), list(slots), list(slots.values())
 
-    hosted = pages.select(_host(url), F.xxhash64(url, html), text_of(html)).where("host IS NOT NULL")
+    hosted = pages.select(_host(url), F.xxhash64(url, html), text_of(html))
     content_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash("content"))
     recurring = materialize(
-        map_rows(hosted, tokenise, _PAGE_TOKENS)
+        map_rows(hosted.where("host IS NOT NULL"), tokenise, _PAGE_TOKENS)
         .select("host", "page", "content", F.inline("tokens"))
         .groupBy("host", "token", "parent", "is_text")
         .agg(
@@ -87,10 +92,14 @@ def extract_main_text(
 
     def extract(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, address, markup, fixed_texts, slots, slot_chars in rows:
-            template = Template(frozenset(fixed_texts or ()), dict(zip(slots or (), slot_chars or ())))
+            template = Template()
+            if slots is not None:
+                template = Template(frozenset(fixed_texts), dict(zip(slots, slot_chars)))
             yield key, address, main_text(read_page(markup), template)
 
-    rows = pages.select(F.col(page_id).cast("bigint"), F.make_valid_utf8(url), text_of(html), _host(url))
+    rows = pages.select(
+        F.col(page_id).cast("bigint"), F.make_valid_utf8(url), text_of(html), _host(url)
+    )
     n_values = templates.agg(F.sum(8 + F.size("fixed_texts") + 2 * F.size("slots"))).first()[0] or 0
     joined = join_counted(
         rows.toDF("id", "url", "html", "host"), templates, n_values, "host", "left", bytes_per_row=8
@@ -100,5 +109,5 @@ def extract_main_text(
 
 def _host(url: str) -> Column:
     """A hash of the lower-cased host name; null if the address has none."""
-    name = F.regexp_extract(F.lower(url), r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    name = F.regexp_extract(F.lower(url), _HOST, 1)
     return F.when(name != "", F.xxhash64(name)).alias("host")

@@ -18,10 +18,10 @@ from tallyreel.llm.html_blocks import CONTAINERS, HEADINGS, Block, Element, Page
 # Tags, and words in a class, id or role, by which pages declare what is not the article.
 _ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
 _ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer hidden masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies disqus footer hidden masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply
+    share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
 _MAIN_TAGS = ("article", "main")
 _MENU_PLAIN_SHARE = 0.1
@@ -89,7 +89,8 @@ def nest_classes(tokens: Iterable[Token]) -> Template:
         elif not token.is_text:
             if token.chars:
                 slot, slot_chars[token.token] = token, token.chars / token.occurrences
-            pending += [(child, slot, enclosing | {token.vector}) for child in children[token.token]]
+            enclosing |= {token.vector}
+            pending += [(child, slot, enclosing) for child in children[token.token]]
     fixed = [member for members in classes.values() for member in _in_steady_order(members)]
     for text, slot in fixed:
         if text.chars:
@@ -105,11 +106,8 @@ def main_text(page: Page, template: Template = Template()) -> str:
     slot = _fullest_slot(page, template, data, opening)
     article = _whole_article(slot)
     # An article may come in several parts of one kind, side by side.
-    inside = {
-        e
-        for e in page.elements
-        if e.parent is article.parent and (e.role == article.role or e.tag == article.tag == "section")
-    }
+    siblings = [e for e in page.elements if e.parent is article.parent]
+    inside = {e for e in siblings if e.role == article.role or e.tag == article.tag == "section"}
     widgets = _widgets(page, template, [slot, *(block.element for block in opening[:1])])
     for element in page.elements:
         if element.parent in inside and element not in widgets:
@@ -118,7 +116,9 @@ def main_text(page: Page, template: Template = Template()) -> str:
     return "\n".join(block.text for block in data if block.element in inside)
 
 
-def _fullest_slot(page: Page, template: Template, data: list[Block], opening: list[Block]) -> Element:
+def _fullest_slot(
+    page: Page, template: Template, data: list[Block], opening: list[Block]
+) -> Element:
     """The slot with the most text here and on the site's average page, given what marks it out."""
     by_headline = {_whole_article(_slot_of(block)) for block in opening}
     chars = Counter({e: template.slot_chars.get(e.role, 0.0) for e in page.elements})
@@ -133,7 +133,7 @@ def _fullest_slot(page: Page, template: Template, data: list[Block], opening: li
 
 
 def _widgets(page: Page, template: Template, essential: list[Element]) -> set[Element]:
-    """Containers that the template labels, as with "Advertisement" or "Reply", and so puts there."""
+    """Containers that the template itself labels, as with "Advertisement" or "Reply"."""
     spared = {e.role for element in essential for e in _lineage(element)}
     labels = [block.element for block in page.blocks if block.token in template.fixed_texts]
     labelled = {_nearest(element, CONTAINERS) for element in labels}

@@ -108,7 +108,7 @@ def fit_languages(
     chosen = materialize(top_per_group(distinct, ["lang"], ["key"], sample_per_language))
     n_chosen, n_languages = chosen.agg(F.count("*"), F.count_if(F.col("place") == 1)).first()
     if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"{lang} has {n_languages} values; at most {MAX_LANGUAGES} can be learned.")
+        raise ValueError(f"{lang} has {n_languages} values; at most {MAX_LANGUAGES} are allowed.")
     idf = _inverse_document_frequencies(labelled.select("text"))
 
     def fit_language(sample: pa.Table) -> pa.Table:

@@ -54,12 +54,12 @@ def dedup_lines(
     r"""``docs`` without the lines that are within ``tolerance`` of any earlier line.
 
     Lines end at ``\n``, and are earlier by id (null first), then by their place in the text. With
-    ``removed``, a column of that name lists each removed ``line``, from 0, and the ``doc_id`` of the
-    earliest line that it repeats. Other columns pass through.
+    ``removed``, a column of that name lists each removed ``line``, from 0, and the ``doc_id`` of
+    the earliest line that it repeats. Other columns pass through.
 
     Every row stays, even if it loses all its lines. Null texts and blank lines are left alone, and
     a line of any length is compared in full. Rows with the same id and text count as one document
-    and come out alike; different texts under one id are ordered by hash.
+    and come out alike; different texts under one id are ordered by hash. No rows give no rows.
     """
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"))
     lines = (
@@ -81,14 +81,15 @@ def dedup_lines(
     split = marked.withColumn("parts", F.when(gone.isNotNull(), F.split(before, "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone["line"])
     after = F.array_join(F.transform(staying, lambda number: parts[number]), "\n")
-    columns = {name: F.col("row")[name] for name in docs.columns} | {text: F.coalesce(after, before)}
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns[text] = F.coalesce(after, before)
     if removed:
         columns[removed] = F.coalesce(gone, F.array())
     return split.select([column.alias(name) for name, column in columns.items()])
 
 
 def repeated_lines(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Each ``place`` whose ``line`` is near one at a smaller place, and the ``earliest`` of those."""
+    """Each ``place`` whose ``line`` is near one at a smaller place, and the ``earliest`` such."""
     # Two hashes, as one would collide among the lines of a large corpus.
     identity = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     lines = lines.withColumns({"identity": identity, "length": F.length("line")})
@@ -120,7 +121,8 @@ def _keys(tolerance: Tolerance) -> Column:
         width = (length_class * tolerance.chars_per_edit / (edits + 1)).cast("int")
         start = F.when(edits == i, length - width).otherwise(i * width + shift)
         needed = edits >= (max(i + 1, i - shift) if shift else max(i, 1))
-        return F.when(needed, F.xxhash64(length_class, F.lit(i), F.substring(line, start + 1, width)))
+        segment = F.substring(line, start + 1, width)
+        return F.when(needed, F.xxhash64(length_class, F.lit(i), segment))
 
     segments = [(i, 0) for i in range(most + 1)]
     moved = [(i, s) for i in range(most) for s in range(-min(i, most - i), i + 1) if s]
@@ -179,8 +181,10 @@ def _earliest_near_lines(suspects: DataFrame, tolerance: Tolerance) -> DataFrame
     return found
 
 
-def _candidates(asking: DataFrame, offers: DataFrame, hot: HotKeys, tolerance: Tolerance) -> DataFrame:
-    """The pairs under a key that their lengths and parities don't rule out, and the edits allowed."""
+def _candidates(
+    asking: DataFrame, offers: DataFrame, hot: HotKeys, tolerance: Tolerance
+) -> DataFrame:
+    """The pairs under a key that lengths and parities don't rule out, and the edits allowed."""
     offers, other = offers.select("key", F.struct("*").alias("other")), F.col("other")
     edits = tolerance.edits(F.least("length", other["length"]))
     return (

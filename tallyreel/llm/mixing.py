@@ -49,7 +49,8 @@ def plan_mix(
     Documents are taken whole, so a source meets its ``target`` to within half a document.
 
     Every row stays, repeated or not, with or without an id. One that is empty, or whose source has
-    no schedule or no weight, has no positions. Rows are shuffled by hash, so reruns agree.
+    no schedule or no weight, has no positions. Rows are shuffled by hash, so reruns agree. No
+    rows give no rows.
     """
     sources = materialize(_source_targets(sizes, schedules, budget, max_epochs))
     n_sources, row_bytes = sources.agg(
@@ -143,7 +144,7 @@ def _source_targets(
 
 
 def _cumulative_demand(weights: Column) -> Column:
-    """The integral of the weight from time 0 to each knot, by the trapezoid rule, which is exact."""
+    """The integral of the weight from time 0 to each knot; the trapezoid rule is exact here."""
     n_spans = F.size(weights) - 1
     return F.aggregate(
         F.sequence(F.lit(1), n_spans),

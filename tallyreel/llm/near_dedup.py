@@ -26,7 +26,9 @@ from tallyreel.operators.skew import join_counted
 from tallyreel.session import shuffle_partitions
 from tallyreel.sources.scratch import materialize
 
-_SUMMARIES = "id BIGINT, n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>, sketch ARRAY<BIGINT>"
+_SUMMARIES = """
+    id BIGINT, n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>, sketch ARRAY<BIGINT>
+"""
 _CANDIDATES = "block BIGINT, other_block BIGINT, id BIGINT, partners ARRAY<BIGINT>"
 # What a document weighs in a block besides its shingles; this bounds the lists of partners too.
 _ROW_SHINGLES = 500
@@ -78,11 +80,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: Similarity = Similarity()
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    similarity: Similarity = Similarity(),
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps; of rows with the same id and text, one."""
     groups = near_duplicate_groups(docs, doc_id, text, similarity)
-    going = materialize(groups.where(~F.col("kept")).select("doc_id").toDF(doc_id).distinct())
+    going = materialize(groups.where(~F.col("kept")).select("doc_id").distinct())
     if not docs.select(doc_id).toDF("id").groupBy("id").count().where("count > 1").isEmpty():
         docs = docs.dropDuplicates([doc_id, text])
     rows = docs.select(F.col(doc_id).alias("id"), F.struct("*").alias("row"))

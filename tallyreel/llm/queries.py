@@ -67,7 +67,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text less the lines that repeat an earlier one within two edits, and which those are."""
+    """Every text less the lines within two edits of an earlier one, and which those are."""
     docs = _read(spark, data_dir, "documents").select("doc_id", "text")
     return dedup_lines(docs, removed="removed").withColumn("n_removed", F.size("removed"))
 

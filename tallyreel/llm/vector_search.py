@@ -62,7 +62,11 @@ def nearest_neighbours(
 
 
 def exact_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id", vector: str = "embedding"
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
 ) -> DataFrame:
     """``nearest_neighbours`` by scoring every row, to measure ``recall`` on a set of queries."""
 
@@ -74,7 +78,8 @@ def exact_neighbours(
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the true neighbours that were found; 1 if there are none."""
-    hits = exact.join(found.select("query_id", "vec_id", F.lit(1).alias("hit")), ["query_id", "vec_id"], "left")
+    pair = ["query_id", "vec_id"]
+    hits = exact.join(found.select(*pair, F.lit(1).alias("hit")), pair, "left")
     return hits.agg(F.coalesce(F.try_divide(F.count("hit"), F.count("*")), F.lit(1.0))).first()[0]
 
 
@@ -121,7 +126,9 @@ def _search(
     return nearest.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, is_query: bool, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+def _dealt(
+    rows: DataFrame, is_query: bool, own: str, n_own: int, other: str, n_other: int
+) -> DataFrame:
     """Put each row in one part of its own side, and copy it to every part of the other."""
     return rows.select(
         "*",

@@ -73,7 +73,8 @@ def test_search_by_inner_product_over_shards_with_odd_rows(spark):
         assert hits >= 0.9 * 5 * len(lists)
 
 
-def test_groups_and_link_counts_equal_comparing_all_pairs(spark):
+def test_groups_and_link_counts_equal_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_MOST_COORDINATES", 4)
     rng = np.random.default_rng(2)
     points = (rng.normal(size=(1500, 6)) * [9, 5, 3, 1, 1, 1]).astype(np.float32)
     points[1000:1200], points[1200:] = points[0], points[1] + rng.normal(size=(300, 6)) * 0.1

@@ -17,6 +17,7 @@ from tests.llm.helpers import at_every_size, given, prose
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 LONG = "a remark that is far longer than the article " * 9
+SCRAPS = [" ", *"< > </ <! -- = ' \" p div li a h1 script svg &# ; x".split()]
 
 
 @pytest.mark.parametrize(
@@ -35,6 +36,7 @@ LONG = "a remark that is far longer than the article " * 9
         ("<main><p>one<div class='ad-slot'>no</div><form>no</form><p hidden>no<p>two", "one\ntwo"),
         ("<form><div class='with-sidebar'><h1>Head</h1><p>text</div></form>", "Head\ntext"),
         ("<p>see <a href=x>this</a><ul><li><a href=x>m</a><li><a href=y>n</a></ul>", "see this"),
+        ("<title>no</title><p><button>open<p>text<button>no</button><svg/>", "open\ntext"),
         ("<div>" * 5000 + "deep" + "</p>" * 5000, "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
@@ -44,7 +46,7 @@ def test_a_page_alone(markup, expected):
     assert main_text(read_page(markup)) == expected
 
 
-@for_any(st.lists(st.sampled_from("< > </ <! -- = ' \" p div li a h1 script &# ; x".split() + [" "])))
+@for_any(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     page = read_page("".join(pieces))
     assert page_tokens(page) and "\n\n" not in main_text(page)

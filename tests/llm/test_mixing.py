@@ -38,10 +38,9 @@ def test_the_given_sources_meet_their_targets_in_one_training_order(spark, mediu
         sizes[doc["source"]] += size_of(doc["text"])
     targets = reshared(sizes, dict(zip(sorted(sizes), cycle([3, 1, 2]))), 1.5, 2)
     found = queries.source_mix(spark, medium_dir).collect()
-    assert_same_rows(
-        [row[:4] for row in found],
-        [(d["doc_id"], size_of(d["text"]), sizes[d["source"]], 1.0 * targets[d["source"]]) for d in docs],
-    )
+    of_source = {source: (sizes[source], float(target)) for source, target in targets.items()}
+    expected = [(doc["doc_id"], size_of(doc["text"]), *of_source[doc["source"]]) for doc in docs]
+    assert_same_rows([row[:4] for row in found], expected)
     for row in found:
         assert row.taken == row.size * len(row.steps) <= 2 * row.size
         taken[row.source] += row.taken
@@ -75,7 +74,8 @@ def test_positions_invert_each_sources_cumulative_demand(spark):
         middles = [epoch * sizes[row.source] + row.end - row.size / 2 for epoch in range(3)]
         shares = [middle / row.target for middle in middles if middle < row.target and row.size]
         demand = demands.get(row.source, times)
-        assert np.interp(row.positions, times, demand / demand[-1]) == pytest.approx(shares, abs=1e-6)
+        reached = np.interp(row.positions, times, demand / demand[-1])
+        assert reached == pytest.approx(shares, abs=1e-6)
 
 
 def test_a_very_long_text_is_counted_whole(spark):

@@ -25,7 +25,8 @@ def expected_groups(rows, width):
         for (a, x), (b, y) in combinations(linkable, 2)
         if 100 * (shared := len(x & y)) >= 80 * (len(x) + len(y) - shared)
     )
-    return [(key, len(own), smallest.get(key, key), smallest.get(key, key) == key) for key, own in sets]
+    placed = [(key, len(own), smallest.get(key, key)) for key, own in sets]
+    return [(key, size, component, component == key) for key, size, component in placed]
 
 
 def reworded(rng, text, n_changes):
@@ -44,7 +45,8 @@ def test_odd_sketches_estimate_high_similarities_closely(jaccard):
         assert (bands == others).any()
         counts.append(differing_bits(sketch, other[None])[0])
     assert max(counts) <= similarity.max_differing_bits
-    assert np.abs(similarity.estimate(np.array(counts)) - jaccard).mean() < (1 - jaccard) ** 0.5 / 20
+    errors = np.abs(similarity.estimate(np.array(counts)) - jaccard)
+    assert errors.mean() < (1 - jaccard) ** 0.5 / 20
 
 
 def test_the_given_documents(spark, sample_dir):

@@ -35,8 +35,10 @@ def test_every_stages_decisions_reach_the_packed_tokens(spark, tmp_path, monkeyp
     }
     with_footer = {i: f"{clean[i]}\n{FOOTER}{'!' * (i % 3)}" for i in range(10, 30)}
     texts = clean | planted | with_footer
-    rows = [(i, text, None if i == 100 else "aa", rng.choice(["a", "b", None])) for i, text in texts.items()]
-    full, empty = (write_documents(tmp_path / n, r) for n, r in [("full", rows + rows[:1]), ("empty", [])])
+    sources = ["a", "b", None]
+    rows = [(i, text, None if i == 100 else "aa", rng.choice(sources)) for i, text in texts.items()]
+    full = write_documents(tmp_path / "full", rows + rows[:1])
+    empty = write_documents(tmp_path / "empty", [])
     inputs = {}
 
     def recording(name, stage):
@@ -65,6 +67,7 @@ def test_every_stages_decisions_reach_the_packed_tokens(spark, tmp_path, monkeyp
     for doc in mixed:
         ids = [*vocabulary.encode([doc.text.encode()])[0], 0]
         expected.update((doc.doc_id, *token) for token in enumerate(ids))
-    for p in pieces:
-        packed.update((p.doc_id, *token) for token in enumerate(np.frombuffer(p.ids, TOKEN), p.start))
+    for piece in pieces:
+        ids = np.frombuffer(piece.ids, TOKEN)
+        packed.update((piece.doc_id, *token) for token in enumerate(ids, piece.start))
     assert packed == expected

@@ -97,7 +97,8 @@ def test_sequences_read_back_as_the_documents_in_phase_order(spark, encode):
     tokens, last_sequence = [], {}
     for row in sequences:
         ids = np.frombuffer(row.input_ids, TOKEN).tolist()
-        assert ids[row.n_tokens :] == ([] if row.n_tokens.bit_count() == 1 else [9] * (64 - row.n_tokens))
+        n_pads = 0 if row.n_tokens.bit_count() == 1 else 64 - row.n_tokens
+        assert ids[row.n_tokens :] == [9] * n_pads
         for p in row.pieces:
             tokens += [(p.doc_id, p.start + i, ids[p.offset + i]) for i in range(p.length)]
             last_sequence[p.doc_id] = row.sequence_id
@@ -142,7 +143,8 @@ def test_conversations_read_back_whole_however_long_or_odd(spark, sample_dir, te
         expected.append((key, len(turns), digests[0], len(loss), digests[1], n_chars))
 
     def round_trip(turns):
-        return audit_conversations(format_conversations(turns, template, turns_per_part=7), template)
+        formatted = format_conversations(turns, template, turns_per_part=7)
+        return audit_conversations(formatted, template)
 
     for found in at_every_size(spark, round_trip, rows, TURNS):
         assert_same_rows(found, expected)
