@@ -176,7 +176,7 @@ def retention_sensitivity(
 def early_and_later(ratings: DataFrame, early: DataFrame) -> DataFrame:
     """Per movie, the ``initial_mean`` of its ``early`` rows beside the ``later_mean`` of the rest.
 
-    ``early`` holds its ``first_ratings``. Also gives the ``last_early`` row, and ``n_later`` scores.
+    ``early`` holds its ``first_ratings``. Also gives the ``last_early`` row, and ``n_later``.
     The later scores are summed themselves. Taking the early sum from the total would leave a
     rounding error, which decides the matter when the later mean lies exactly on a threshold.
     """

@@ -81,6 +81,17 @@ def kendall_tau(
     )
 
 
+def weighted_tau(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
+    """Tau-b within one task, of distinct points given as ranks; NaN if it is undefined."""
+    pairs = float(weight.sum()) ** 2
+    x_ties, y_ties = ((np.bincount(axis, weight) ** 2).sum() for axis in (x, y))
+    if pairs in (x_ties, y_ties):
+        return math.nan
+    discordant = weight @ _weight_above_left(np.zeros_like(x), x, y, weight)
+    untied = pairs - x_ties - y_ties + weight @ weight
+    return (untied - 4 * discordant) / math.sqrt((pairs - x_ties) * (pairs - y_ties))
+
+
 def _count_hot_groups(points: DataFrame, groups: list[str], tasks: int) -> list[DataFrame]:
     """Tables that add up to the counts of groups too large for one task."""
     distinct = points.groupBy(*groups, "x", "y").agg(F.sum("weight").alias("weight"))

@@ -1,4 +1,4 @@
-"""Near neighbours among the rows of a filled matrix, in time linear in the number of rows.
+"""Near neighbours among the rows of a filled matrix; in linear time if it is sparse.
 
 The squared distance from row a to row b is
 
@@ -134,7 +134,7 @@ def _with_distances(matrix: FilledMatrix, entries: DataFrame, shortlist: DataFra
 
 
 def _pair_distances(matrix: FilledMatrix, entries: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The exact distance of each listed pair. The row with fewer cells looks them up in the other."""
+    """Each listed pair's exact distance. The row with fewer cells looks them up in the other."""
     key, column = matrix.key, matrix.residuals.column
     others = matrix.rows.select(F.col(key).alias("other_id"), F.struct("*").alias("other"))
     gap, is_slim = F.col("level") - F.col("other.level"), F.col("size") <= F.col("other.size")

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyreel.analytics.drift import drift_report
 from tallyreel.maintenance.validation import Validation
+from tallyreel.plans.sql_views import FEED, HISTORY
 from tallyreel.sources.csv_files import MOVIES_CSV, RATINGS_CSV, write_typed
 from tallyreel.sources.inputs import fingerprint
 from tallyreel.sources.scratch import work_folder
@@ -90,3 +92,37 @@ SELECT *, CASE
     ELSE 'ok' END AS status
 FROM ratings
 """
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed batch against all loaded before it: broken rows, new ids and shifts in scores."""
+    return drift_report(*read_tables(spark, data_dir, "ratings", "rating_feed"))
+
+
+FEED_DRIFT_REPORT_SQL = f"""
+WITH {HISTORY}, {FEED},
+loaded AS (
+    SELECT *, (user_id IS NULL OR movie_id IS NULL OR rating IS NULL OR ts IS NULL)::INT AS broken
+    FROM (FROM history UNION ALL BY NAME FROM feed)),
+sides AS (
+    SELECT batch, batch_no IS NOT DISTINCT FROM batch AS own, user_id, movie_id, rating, broken
+    FROM (SELECT DISTINCT batch_no AS batch FROM feed)
+    JOIN loaded ON batch_no IS NULL OR batch_no <= batch),
+judged AS (
+    SELECT *, bool_and(own) OVER (PARTITION BY batch, user_id) AS new_user,
+           bool_and(own) OVER movie AS new_movie,
+           avg(rating) FILTER (NOT own) OVER movie AS past_mean,
+           count(rating) FILTER (own) OVER up_to / nullif(count(rating) FILTER (own) OVER whole, 0)
+           - count(rating) FILTER (NOT own) OVER up_to
+             / nullif(count(rating) FILTER (NOT own) OVER whole, 0) AS gap
+    FROM sides
+    WINDOW movie AS (PARTITION BY batch, movie_id), whole AS (PARTITION BY batch),
+           up_to AS (PARTITION BY batch ORDER BY rating))
+SELECT batch AS batch_no, count(*) FILTER (own) AS n_rows,
+       avg(broken) FILTER (own) AS broken_share, avg(broken) FILTER (NOT own) AS past_broken_share,
+       count(DISTINCT user_id) FILTER (new_user) AS new_users,
+       count(DISTINCT movie_id) FILTER (new_movie) AS new_movies,
+       max(abs(gap)) AS score_distance,
+       avg(rating - past_mean) FILTER (own AND movie_id IS NOT NULL) AS mean_offset
+FROM judged GROUP BY batch
+"""

@@ -1,4 +1,4 @@
-"""The main result of each of the nine studies, and a run of all of them."""
+"""The main result of each of the nine studies, how sure they are, and a run of them all."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from tallyreel.studies import (
     activity_bands,
     cluster_map,
     disagreement,
+    findings,
     first_impressions,
     movie_popularity,
     movie_scores,
@@ -113,6 +114,11 @@ def movie_cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(cluster_map.STUDY, spark, data_dir)
 
 
+def study_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The studies' three correlations and their retention ratio, each with a 95% interval."""
+    return _result(findings.STUDY, spark, data_dir)
+
+
 def full_study_run(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish all nine studies, skipping those already finished, and count each one's rows."""
     inputs = table_path(data_dir, "ratings"), table_path(data_dir, "movies")

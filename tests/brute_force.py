@@ -129,3 +129,22 @@ def correlated_pairs(entries: list[tuple], min_common: int) -> list[tuple]:
         if len(common) >= min_common and len(set(x)) > 1 and len(set(y)) > 1:
             found.append((a, b, len(common), float(np.corrcoef(x, y)[0, 1])))
     return found
+
+
+def liked_together(ratings: list[tuple], min_users: int) -> list[tuple]:
+    """Association rules, by growing every liked set one movie at a time."""
+    likes = [(user, movie) for user, movie, rating, _ in ratings if rating >= 3.5]
+    users = {user for user, n in Counter(user for user, _ in likes).items() if n > 1}
+    fans = {movie: users & {u for u, m in likes if m == movie} for movie in {m for _, m in likes}}
+    sets, rules = [((), users)], []
+    for movies, liking in sets:
+        for movie in fans.keys() - set(movies):
+            both = liking & fans[movie]
+            if len(both) < min_users or 200 * len(both) < len(users):
+                continue
+            if not movies or movie > movies[-1]:
+                sets.append(((*movies, movie), both))
+            if movies and (confidence := len(both) / len(liking)) >= 0.5:
+                counts, lift = (len(liking), len(both)), confidence * len(users) / len(fans[movie])
+                rules.append((",".join(map(str, movies)), movie, *counts, confidence, lift))
+    return rules

@@ -89,6 +89,28 @@ def test_saved_model_and_a_rerun_give_the_same_clusters(spark, sample_dir, tmp_p
     assert_same_rows(model.assign(vectors).collect(), first)
 
 
+@of_query("movie_cluster_restarts")
+def test_movie_cluster_restarts(result, data_dir):
+    matrix = dense(data_dir)
+    table = result.toArrow().to_pandas().sort_values(["run", "movie_id"])
+    assert table.movie_id.tolist() == matrix.index.tolist() * 10
+    if matrix.empty:
+        return
+    vectors, best, pairs = matrix.to_numpy(), table[table.is_best], np.triu_indices(len(matrix), 1)
+    by_mean = brute.best_lloyd_labels(vectors.mean(axis=1, keepdims=True), 4, runs=50)
+    assert best.total_cost.tolist() == pytest.approx([table.total_cost.min()] * len(matrix))
+    assert table.total_cost.min() <= 1.05 * brute.clustering_cost(vectors, by_mean)
+    assert table[table.is_start].groupby("run").movie_id.agg(tuple).nunique() == 10
+    for _, run in table.groupby("run"):
+        labels = run.cluster.to_numpy()
+        assert_settled(vectors, labels, 4)
+        assert len(np.unique(vectors[run.is_start], axis=0)) == run.is_start.sum() == 4
+        np.testing.assert_allclose(run.total_cost, brute.clustering_cost(vectors, labels))
+        one, other = (np.equal.outer(c, c)[pairs] for c in (labels, best.cluster.to_numpy()))
+        by_chance = one.mean() * (1 - other.mean()) + other.mean() * (1 - one.mean())
+        np.testing.assert_allclose(run.agreement, 1 - (one != other).mean() / by_chance)
+
+
 def test_cluster_count_sweep(spark, data_dir, tmp_path):
     matrix = dense(data_dir)
     result = clusters.cluster_count_sweep(spark, data_dir, str(tmp_path))
@@ -327,7 +349,8 @@ def test_hundreds_of_rare_tags_do_not_spoil_the_segments(spark, medium_dir, tmp_
     tagged = """
         SELECT movie_id, title, if(row_number() OVER (ORDER BY n, movie_id) <= 250,
                                    concat(genres, '|tag ', movie_id), genres)
-        FROM movies JOIN (SELECT movie_id, count(*) AS n FROM ratings GROUP BY 1) USING (movie_id)"""
+        FROM movies JOIN (SELECT movie_id, count(*) AS n FROM ratings GROUP BY 1) USING (movie_id)
+    """
     ratings, movies = brute.rows(medium_dir, "FROM ratings"), brute.rows(medium_dir, tagged)
     data_dir = write_tables(tmp_path, ratings=ratings, movies=movies)
     assert_good_segments(clusters.user_taste_segments(spark, data_dir), data_dir)

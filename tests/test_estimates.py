@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tallyreel.analytics import sketches
+from tallyreel.operators.bootstrap import bootstrap_intervals
 from tallyreel.plans import profiles
-from tallyreel.plans.sql_views import HISTORY, MOVIE_GENRES
+from tallyreel.plans.sql_views import COHORTS, HISTORY, MOVIE_GENRES
 from tallyreel.sources.tables import MOVIES
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows, duck
@@ -96,3 +97,59 @@ def test_approx_rating_correlations(result, data_dir):
     }
     expected = [(name, len(rows), brute.kendall(points)[2]) for name, points in factors.items()]
     assert_same_rows(result.collect(), expected, 0.001)
+
+
+def figures_of(x, y, weights):
+    """Mean, Pearson and tau-b for each row of weights, by products with matrices of all pairs."""
+    dx, dy = np.subtract.outer(x, x), np.subtract.outer(y, y)
+
+    def correlation(a, b):
+        ab, aa, bb = ((weights @ pairs * weights).sum(axis=1) for pairs in (a * b, a * a, b * b))
+        return ab / np.sqrt(np.where(aa * bb > 0, aa * bb, np.nan))
+
+    tau = correlation(np.sign(dx), np.sign(dy))
+    return {"mean": weights @ y / len(y), "pearson": correlation(dx, dy), "tau": tau}
+
+
+def assert_bootstrap_interval(points, measure, estimate, low, high):
+    x, y = np.array(points, float).T
+    assert estimate == pytest.approx(figures_of(x, y, np.ones((1, len(x))))[measure][0])
+    draws = np.random.default_rng(9).multinomial(len(x), np.full(len(x), 1 / len(x)), 5000)
+    limits = np.nanquantile(figures_of(x, y, draws)[measure], [0.01, 0.05, 0.95, 0.99])
+    assert limits[0] - 1e-9 <= low <= limits[1] + 1e-9
+    assert limits[2] - 1e-9 <= high <= limits[3] + 1e-9
+
+
+@of_query("study_findings")
+def test_study_findings(result, data_dir):
+    movies = "SELECT round(stddev_samp(rating), 10), count(rating) FROM history GROUP BY movie_id"
+    years = "SELECT avg(rating), count(rating) FROM history WHERE year IS NOT NULL GROUP BY year"
+    starters = "SELECT 0, (lifetime_mean >= 3.5)::INT FROM cohorts WHERE cohort = 'high'"
+    figures = {
+        "retention": (starters, "mean"),
+        "spread_pearson": (movies, "pearson"),
+        "spread_tau": (movies, "tau"),
+        "yearly_pearson": (years, "pearson"),
+    }
+    found = sorted(result.collect())
+    assert [row.figure for row in found] == list(figures)
+    for (_, n_units, *values), (sql, measure) in zip(found, figures.values()):
+        points = [p for p in brute.rows(data_dir, f"WITH {COHORTS} {sql}") if None not in p]
+        assert n_units == len(points)
+        if points:
+            assert_bootstrap_interval(points, measure, *values)
+        else:
+            assert values == [None] * 3
+
+
+def test_intervals_hold_when_the_units_span_several_buckets(spark):
+    rng = np.random.default_rng(1)
+    x = rng.lognormal(size=900)
+    y = np.round(x + rng.normal(size=900))
+    rows = [("a", unit, *point) for unit, point in enumerate(zip(x, y))]
+    units = frame(spark, rows, "sample STRING, unit BIGINT, x DOUBLE, y DOUBLE")
+    found = bootstrap_intervals(units, bucket_units=200).first()
+    exact = {name: values[0] for name, values in figures_of(x, y, np.ones((1, 900))).items()}
+    intervals = [found.mean, found.pearson, exact["tau"] + np.array(found.tau_shift)]
+    for (measure, estimate), interval in zip(exact.items(), intervals):
+        assert_bootstrap_interval(list(zip(x, y)), measure, estimate, *interval)

@@ -6,9 +6,11 @@ from itertools import combinations
 
 import pytest
 
+from tallyreel.models.rules import liked_together
 from tallyreel.operators import cooccurrence
 from tallyreel.operators.graph import bipartite_core, smallest_connected
 from tallyreel.session import LINKS_PER_TASK
+from tallyreel.sources.tables import RATINGS
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
 from tests.conftest import configured, of_query
@@ -93,3 +95,16 @@ def test_row_correlations_with_hot_rows_hot_columns_and_many_chunks(
         found = cooccurrence.row_correlations(table, "r", "c", "v", min_common).collect()
     ordered = [(min(a, b), max(a, b), n, r) for a, b, n, r in found]
     assert_same_rows(ordered, brute.correlated_pairs(entries, min_common))
+
+
+@of_query("liked_together_rules")
+def test_liked_together_rules(result, data_dir):
+    assert_same_rows(result.collect(), brute.liked_together(brute.cells(data_dir), 20))
+
+
+def test_rules_from_larger_sets(spark):
+    rng = random.Random(8)
+    cells = [(u, m, rng.choice([3.0, 3.5, 5.0]), 0) for u in range(40) for m in (-3, 2, 10, 7, 100)]
+    found = liked_together(frame(spark, cells * 2, RATINGS), min_users=5).collect()
+    assert any(row.liked_ids.count(",") > 1 for row in found)
+    assert_same_rows(found, brute.liked_together(cells, 5))
