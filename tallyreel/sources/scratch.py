@@ -62,9 +62,10 @@ def scratch_scope() -> Iterator[None]:
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent jobs at once, in the caller's scope, so that each fills the other's gaps."""
-    inherit = inheritable_thread_target(spark)
+    # Each call copies the caller's Spark properties, which threads must not share.
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [job.result() for job in running]
 
 
