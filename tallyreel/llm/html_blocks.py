@@ -44,6 +44,7 @@ _MARKUP = re.compile(
     )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TITLE = re.compile("<title>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Beyond Unicode, and beyond what Python will convert to a number.
@@ -84,6 +85,7 @@ class Page:
 
     elements: list[Element]
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
 
 
 def role_hash(name: str, parent_role: int) -> int:
@@ -104,7 +106,10 @@ def read_page(markup: str) -> Page:
         elif tag:
             reader.start(tag.lower(), attributes)
     reader.add_text(markup[position:])
-    return reader.finish()
+    page = reader.finish()
+    if title := _TITLE.search(markup):
+        page.title = " ".join(_decoded(title[1]).split())
+    return page
 
 
 class _Reader:
@@ -115,7 +120,7 @@ class _Reader:
         self._in_link, self._link_chars = False, 0
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw)))
+        self._pieces.append(_decoded(raw))
         if self._in_link:
             self._link_chars += len(self._pieces[-1])
 
@@ -176,6 +181,10 @@ class _Reader:
             self._open.pop().end_block = len(self._page.blocks)
 
 
+def _decoded(raw: str) -> str:
+    return html.unescape(_HUGE_REFERENCE.sub("\ufffd", raw))
+
+
 def _names(attributes: str) -> tuple[str, ...]:
     """The words of an element's class, id and role, without numbers; ``hidden`` if it is."""
     words = set()

@@ -25,6 +25,7 @@ _ASIDE_WORDS = frozenset(
 )
 _MAIN_TAGS = ("article", "main")
 _MENU_PLAIN_SHARE = 0.1
+_WIDGET_LINK_SHARE = 0.5
 _WRAPPER_SHARE = 0.25
 _LINK_WEIGHT = 0.01
 # A slot counts so many times over for lying by the headline, and again for being marked as main.
@@ -101,21 +102,33 @@ def nest_classes(tokens: Iterable[Token]) -> Template:
 def main_text(page: Page, template: Template = Template()) -> str:
     """The blocks that fill the article's slot, and its headline, one per line."""
     data = [block for block in _running_blocks(page) if block.token not in template.fixed_texts]
-    headings = (i for tag in ("h1", "h2") for i, b in enumerate(data) if b.element.tag == tag)
-    opening = data[next(headings, len(data)) :][:2]
-    slot = _fullest_slot(page, template, data, opening)
+    opening = data[_headline_place(data, page.title) :][:2]
+    slot, headline = _fullest_slot(page, template, data, opening), [b.element for b in opening[:1]]
     article = _whole_article(slot)
-    # An article may come in several parts of one kind, side by side.
+    # Under a headline of their own, the like parts of an article may lie side by side.
+    is_headed = any(_nearest(e, CONTAINERS) is article.parent for e in headline)
     siblings = [e for e in page.elements if e.parent is article.parent]
-    inside = {e for e in siblings if e.role == article.role or e.tag == article.tag == "section"}
-    widgets = _widgets(page, template, [slot, *(block.element for block in opening[:1])])
+    alike = {e for e in siblings if (e.tag, e.names) == (article.tag, article.names)}
+    inside = alike if is_headed or article.names or article.tag == "section" else {article}
+    widgets = _widgets(page, template, [slot, *headline])
+    inside -= widgets
     for element in page.elements:
         if element.parent in inside and element not in widgets:
             inside.add(element)
-    inside.update(block.element for block in opening[:1] if block.element.tag == "h1")
+    inside.update(element for element in headline if is_headed or element.tag == "h1")
     return "\n".join(block.text for block in data if block.element in inside)
 
 
+def _headline_place(data: list[Block], title: str) -> int:
+    """The longest heading that the title repeats, or else the first of the highest rank."""
+    options = [
+        (-len(block.text) * (block.text in title), block.element.tag, place)
+        for place, block in enumerate(data)
+        if block.element.tag in ("h1", "h2")
+    ]
+    return min(options)[-1] if options else len(data)
+
+
 def _fullest_slot(
     page: Page, template: Template, data: list[Block], opening: list[Block]
 ) -> Element:
@@ -133,11 +146,30 @@ def _fullest_slot(
 
 
 def _widgets(page: Page, template: Template, essential: list[Element]) -> set[Element]:
-    """Containers that the template itself labels, as with "Advertisement" or "Reply"."""
+    """Containers that the site sets into an article, unless they hold something essential to it.
+
+    They bear a fixed label such as "Advertisement", consist largely of links, or list records such
+    as comments, each in a container of its own.
+    """
     spared = {e.role for element in essential for e in _lineage(element)}
-    labels = [block.element for block in page.blocks if block.token in template.fixed_texts]
-    labelled = {_nearest(element, CONTAINERS) for element in labels}
-    return {e for e in labelled if e and e.role not in spared}
+    essential_names = {element.names for element in essential if element.names}
+    widgets, link_surplus = set(), Counter()
+    for block in page.blocks:
+        if container := _nearest(block.element, CONTAINERS):
+            if block.token in template.fixed_texts:
+                widgets.add(container)
+            if container.tag == "div":
+                link_surplus[container] += block.link_chars - _WIDGET_LINK_SHARE * len(block.text)
+            if _is_record(container) and container.names not in essential_names:
+                widgets.add(container.parent)
+    return {e for e in widgets | set(+link_surplus) if e.role not in spared}
+
+
+def _is_record(container: Element) -> bool:
+    """Whether a container holds several fields, and is no part of a sectioned text or a table."""
+    has_fields = container.end_block - container.first_block > 1
+    is_box = container.tag == "div" and container.parent.tag != "section"
+    return has_fields and is_box or container.tag == "article"
 
 
 def _in_steady_order(members: list[tuple[Token, Token]]) -> list[tuple[Token, Token]]:

@@ -37,6 +37,9 @@ SCRAPS = [" ", *"< > </ <! -- = ' \" p div li a h1 script svg &# ; x".split()]
         ("<form><div class='with-sidebar'><h1>Head</h1><p>text</div></form>", "Head\ntext"),
         ("<p>see <a href=x>this</a><ul><li><a href=x>m</a><li><a href=y>n</a></ul>", "see this"),
         ("<title>no</title><p><button>open<p>text<button>no</button><svg/>", "open\ntext"),
+        ("<article><p>text<div><div><b>a</b><p>no</div></div><div><a href=x>no</a>", "text"),
+        ("<div><h2>Head</h2><div><p>one<p>two</div><div><p>three</div>", "Head\none\ntwo\nthree"),
+        ("<title>Heading - Site</title><h1>Site</h1><div><h2>Heading</h2><p>a", "Heading\na"),
         ("<div>" * 5000 + "deep" + "</p>" * 5000, "deep"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
