@@ -63,7 +63,8 @@ class LanguageModel:
 
         The whole text counts, however long. A rejected text still names its nearest language, and
         a tie goes to the first by name. A text that is null or has no letter is ``und`` with score
-        0 and rejected, and so is every text if the model has learned no language.
+        0 and rejected. To a model that has learned no language all others are ``und`` too, but it
+        has no ground to reject them.
         """
         names = ["lang_pred", "score", "rejected"]
 
@@ -78,7 +79,7 @@ class LanguageModel:
     def guess(self, text: str) -> tuple[str, float, bool]:
         vector = tf_idf(text, self.idf)
         if not len(vector.features) or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not len(vector.features)
         cosines = vector.cosines(self.centroids)
         best = cosines.argmax()
         too_far = cosines[best] < self.floors[best, vector.size_class]

@@ -60,7 +60,8 @@ def test_odd_texts(spark, model):
 def test_nothing_to_learn_from_and_nothing_to_predict(spark):
     nothing = table(spark, [], LABELLED)
     model = language.fit_languages(nothing)
-    assert model.guess("some words") == ("und", 0.0, True)
+    assert model.guess("some words") == ("und", 0.0, False)
+    assert model.guess("123") == ("und", 0.0, True)
     assert nothing.select(model.predict("text")).collect() == []
 
 
