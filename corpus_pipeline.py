@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the last return the columns of ``documents``. Every stage's result is written as Parquet to the
 shared folder and read again, so a lost executor never reruns an earlier stage.
 
+Texts of any length count in full, further columns pass through whatever their names, and a table
+without rows gives none.
+
     spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
@@ -25,28 +28,45 @@ from tallyreel.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are far from every language that the corpus is labelled with."""
+    """Drop the documents that are far from every language that the corpus is labelled with.
+
+    A text that is null or has no letter goes too. A null ``lang`` only keeps a row out of the
+    training, and repeated rows share their fate.
+    """
     return docs.where(~fit_languages(docs).predict("text")["rejected"])
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents left without any."""
+    """Remove the lines that nearly repeat an earlier one, and the documents left without any.
+
+    Null and blank texts go too. A null id is the earliest, and repeated rows come out alike.
+    """
     cleaned = dedup_lines(docs).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their 5-word shingles, keep the smallest id."""
+    """Of documents linked by sharing 80% of their 5-word shingles, keep the smallest id.
+
+    Of repeated rows one stays. A document without an id or without words is linked with nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents to meet each source's target, and sort them into training order."""
+    """Drop and repeat documents to meet each source's target, and sort them into training order.
+
+    A null source is one more source, and a repeated row one more document. A document without words
+    is never drawn. Ties in the order go by hash.
+    """
     return mixed_documents(docs, curriculum(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens, with sequence ids that follow the order of the input's files."""
+    """Pack the documents' tokens, with sequence ids that follow the order of the input's files.
+
+    Every row is packed, repeated or not. A null or empty text is the end id alone.
+    """
     n_files = max(len(docs.inputFiles()), 1)
     return pieces_of(pack_documents(docs, Vocabulary(), phase=_file_number(), n_phases=n_files))
 
