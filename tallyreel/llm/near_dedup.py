@@ -110,8 +110,8 @@ class _Search:
     """The documents that share a bucket with another, and the steps that find their links.
 
     ``members`` has a row per such bucket and document. ``suspects`` has a row per document, with
-    its text, sketch and ``block``: documents likely to be compared share blocks of bounded size, so
-    a text is sent once for each pair of blocks, not once for each pair of documents.
+    its sketch and ``block``: documents likely to be compared share blocks of bounded size, so one
+    of the ``texts`` is sent once for each pair of blocks, not once for each pair of documents.
     """
 
     def __init__(
