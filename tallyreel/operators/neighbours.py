@@ -125,7 +125,7 @@ def _with_distances(matrix: FilledMatrix, entries: DataFrame, shortlist: DataFra
     is_bulky = F.col("other_size") > F.greatest("level_size", few)
     slim, bulky = shortlist.where(~is_bulky), shortlist.where(is_bulky)
     hot_others = matrix.residuals.hot[key].renamed("other_id")
-    shared = join_lookup(others, slim, hot_others).join(entries, ["level", column])
+    shared = join_lookup(entries, join_lookup(others, slim, hot_others), ["level", column])
     if not bulky.isEmpty():
         looked_up = join_lookup(entries, bulky, "level").join(others, ["other_id", column])
         shared = shared.unionByName(looked_up)
