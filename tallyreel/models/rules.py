@@ -1,13 +1,14 @@
 """Association rules: who likes these movies also likes that one."""
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.analytics.selection import latest_ratings
 from tallyreel.functions.scores import HIGH_SCORE
+from tallyreel.operators.itemsets import frequent_sets
 from tallyreel.operators.skew import join_counted
-from tallyreel.session import tasks_for
 from tallyreel.sources.scratch import materialize
 
 
@@ -24,7 +25,8 @@ def liked_together(
     users = materialize(likes.groupBy("user_id").count().where("count > 1"))
     n_users = users.count()
     counted = join_counted(likes, users, n_users, "user_id", "left_semi")
-    sets = materialize(frequent_sets(counted, max(min_users, -(-n_users // one_in))))
+    min_users = max(min_users, math.ceil(n_users / one_in))
+    sets = frequent_sets(counted, n_users, min_users).toDF("movies", "n_users")
     singles = sets.where(F.size("movies") == 1).select(F.col("movies")[0], "n_users")
     fans = singles.toDF("movie_id", "n_fans")
     rules = (
@@ -43,23 +45,3 @@ def liked_together(
         confidence.alias("confidence"),
         (confidence * n_users / F.col("n_fans")).alias("lift"),
     )
-
-
-def frequent_sets(likes: DataFrame, min_users: int) -> DataFrame:
-    """Each sorted set of ``movies`` that at least so many users like, with its ``n_users``.
-
-    Rare movies leave first. That bounds every user's basket, a shared account's too, by the number
-    of likes over ``min_users``.
-    """
-    popular = materialize(likes.groupBy("movie_id").count().where(F.col("count") >= min_users))
-    n_popular, n_likes = popular.agg(F.count("*"), F.sum("count")).first()
-    baskets = materialize(
-        join_counted(likes, popular, n_popular, "movie_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.collect_list("movie_id").alias("items"))
-    )
-    # Half a user below the count keeps rounding from moving the threshold.
-    share = (min_users - 0.5) / max(baskets.count(), min_users)
-    miner = FPGrowth(minSupport=share, numPartitions=tasks_for(likes.sparkSession, n_likes or 0))
-    found = miner.fit(baskets).freqItemsets
-    return found.select(F.sort_array("items"), "freq").toDF("movies", "n_users")

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tallyreel.models.rules import liked_together
-from tallyreel.operators import cooccurrence
+from tallyreel.operators import cooccurrence, itemsets
 from tallyreel.operators.graph import bipartite_core, smallest_connected
 from tallyreel.session import LINKS_PER_TASK
 from tallyreel.sources.tables import RATINGS
@@ -102,7 +102,9 @@ def test_liked_together_rules(result, data_dir):
     assert_same_rows(result.collect(), brute.liked_together(brute.cells(data_dir), 20))
 
 
-def test_rules_from_larger_sets(spark):
+def test_rules_from_larger_sets_counted_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "_OWNERS_PER_BLOCK", 2)
+    monkeypatch.setattr(itemsets, "_CANDIDATES_PER_TASK", 2)
     rng = random.Random(8)
     cells = [(u, m, rng.choice([3.0, 3.5, 5.0]), 0) for u in range(40) for m in (-3, 2, 10, 7, 100)]
     found = liked_together(frame(spark, cells * 2, RATINGS), min_users=5).collect()
