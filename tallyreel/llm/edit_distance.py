@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 MAX_EDITS = 30
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that uses it often; Spark may inline a column."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def edit_distance(a: Column, b: Column, limit: int) -> Column:
     """The Levenshtein distance in code points, or ``limit + 1`` if it is more; null for null.
 
@@ -22,16 +27,16 @@ def edit_distance(a: Column, b: Column, limit: int) -> Column:
 
     def past(prefix: Column) -> Column:
         suffix = _longest(shorter - prefix, lambda n: F.right(a, n) == F.right(b, n))
-        return _let(suffix, lambda suffix: between(prefix, suffix))
+        return let(suffix, lambda suffix: between(prefix, suffix))
 
     def between(prefix: Column, suffix: Column) -> Column:
         middles = [F.substring(s, prefix + 1, F.length(s) - prefix - suffix) for s in (a, b)]
         x, y = map(_characters, middles)
-        return _let(x, lambda x: _let(y, lambda y: _banded_distance(x, y, limit)))
+        return let(x, lambda x: let(y, lambda y: _banded_distance(x, y, limit)))
 
     prefix = _longest(shorter, lambda n: F.left(a, n) == F.left(b, n))
     too_different = F.abs(F.length(a) - F.length(b)) > limit
-    return F.when(too_different, limit + 1).when(~too_different, _let(prefix, past))
+    return F.when(too_different, limit + 1).when(~too_different, let(prefix, past))
 
 
 def gram_parities(text: Column) -> Column:
@@ -44,7 +49,7 @@ def gram_parities(text: Column) -> Column:
         pairs = F.transform(codes, lambda code, i: F.hash(code, F.get(codes, i + 1)))
         return F.struct(parity(codes).alias("singles"), parity(pairs).alias("pairs"))
 
-    return _let(F.transform(F.split(text, ""), lambda character: F.hash(character)), both)
+    return let(F.transform(F.split(text, ""), lambda character: F.hash(character)), both)
 
 
 def may_be_within(a: Column, b: Column, edits: Column) -> Column:
@@ -84,7 +89,7 @@ def _banded_distance(x: Column, y: Column, limit: int) -> Column:
                 old["score"] + 1 - F.bit_get(level, last_diagonal),
             )
 
-        new = _let(_let(_either(*matches), level_diagonals), advance)
+        new = let(let(_either(*matches), level_diagonals), advance)
         return F.when(old["score"] > limit, old).otherwise(new)
 
     start = state(F.lit(0), F.lit(~above_start), F.lit(above_start), F.abs(F.size(x) - F.size(y)))
@@ -102,11 +107,6 @@ def _longest(at_most: Column, holds: Callable[[Column], Column]) -> Column:
     return F.aggregate(steps, F.lit(0), extend)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for an expression that uses it often."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _characters(text: Column) -> Column:
     return F.array_remove(F.split(text, ""), "")
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyreel.llm.edit_distance import edit_distance, gram_parities, may_be_within
+from tallyreel.llm.edit_distance import edit_distance, gram_parities, let, may_be_within
 from tallyreel.operators.ordered import over_ordered, row_number
 from tallyreel.operators.skew import HotKeys, find_hot_keys, join_counted, join_lookup
 from tallyreel.sources.scratch import materialize
@@ -76,16 +76,11 @@ def dedup_lines(
     n_entries = lists.agg(F.sum(F.size("removed"))).first()[0] or 0
     rows = docs.select(key.alias("doc"), F.struct("*").alias("row"))
     marked = join_counted(rows, lists, n_entries, "doc", "left", bytes_per_row=96)
-    # The split is a column of its own so that it is not done again for every line that stays.
-    before, gone, parts = F.col("row")[text], F.col("removed"), F.col("parts")
-    split = marked.withColumn("parts", F.when(gone.isNotNull(), F.split(before, "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone["line"])
-    after = F.array_join(F.transform(staying, lambda number: parts[number]), "\n")
-    columns = {name: F.col("row")[name] for name in docs.columns}
-    columns[text] = F.coalesce(after, before)
+    columns, gone = {name: F.col("row")[name] for name in docs.columns}, F.col("removed")
+    columns[text] = _without_lines(columns[text], gone["line"])
     if removed:
         columns[removed] = F.coalesce(gone, F.array())
-    return split.select([column.alias(name) for name, column in columns.items()])
+    return marked.select([column.alias(name) for name, column in columns.items()])
 
 
 def repeated_lines(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -105,6 +100,14 @@ def repeated_lines(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> Data
     return matched.where("earliest < place").select("place", "earliest").distinct()
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def staying(lines: Column) -> Column:
+        others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
+
+    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), staying))
+
+
 def _keys(tolerance: Tolerance) -> Column:
     """Hashes of the line's ``max_edits + 1`` segments, then of its other probes; null if unneeded.
 
