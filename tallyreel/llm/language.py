@@ -105,11 +105,7 @@ def fit_languages(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
     keyed = labelled.withColumn("key", F.xxhash64("lang", "text"))
-    distinct = keyed.select("lang", "key").distinct()
-    chosen = materialize(top_per_group(distinct, ["lang"], ["key"], sample_per_language))
-    n_chosen, n_languages = chosen.agg(F.count("*"), F.count_if(F.col("place") == 1)).first()
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"{lang} has {n_languages} values; at most {MAX_LANGUAGES} are allowed.")
+    chosen = _sample_keys(keyed, sample_per_language)
     idf = _inverse_document_frequencies(labelled.select("text"))
 
     def fit_language(sample: pa.Table) -> pa.Table:
@@ -121,7 +117,7 @@ def fit_languages(
         return pa.Table.from_pylist(rows)
 
     fitted = (
-        join_counted(keyed, chosen.select("key"), n_chosen, "key", "left_semi")
+        join_counted(keyed, chosen, chosen.count(), "key", "left_semi")
         .distinct()
         .groupBy("lang")
         .applyInArrow(fit_language, "lang STRING, centroid ARRAY<FLOAT>, floors ARRAY<DOUBLE>")
@@ -152,6 +148,19 @@ def _ngrams(text: str) -> np.ndarray:
     return np.concatenate(hashes) >> (32 - _FEATURE_BITS)
 
 
+def _sample_keys(keyed: DataFrame, per_language: int) -> DataFrame:
+    """A stored table of each language's smallest distinct keys, which are uniform hashes."""
+    distinct = materialize(keyed.select("lang", "key").distinct())
+    counts = materialize(distinct.groupBy("lang").count())
+    if (n_languages := counts.count()) > MAX_LANGUAGES:
+        raise ValueError(f"There are {n_languages} labels; at most {MAX_LANGUAGES} are allowed.")
+    # Thinning first sends a language's task little more than its sample, however common it is.
+    expected_place = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
+    may_be_chosen = expected_place <= 2 * per_language + 30
+    thinned = distinct.join(F.broadcast(counts), "lang").where(may_be_chosen)
+    return materialize(top_per_group(thinned, ["lang"], ["key"], per_language).select("key"))
+
+
 def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     """Each task counts into one array, whose last cell counts the documents; Spark adds them."""
 
