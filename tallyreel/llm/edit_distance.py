@@ -34,9 +34,13 @@ def edit_distance(a: Column, b: Column, limit: int) -> Column:
         x, y = map(_characters, middles)
         return let(x, lambda x: let(y, lambda y: _banded_distance(x, y, limit)))
 
-    prefix = _longest(shorter, lambda n: F.left(a, n) == F.left(b, n))
     too_different = F.abs(F.length(a) - F.length(b)) > limit
-    return F.when(too_different, limit + 1).when(~too_different, let(prefix, past))
+    return F.when(too_different, limit + 1).when(~too_different, let(common_prefix(a, b), past))
+
+
+def common_prefix(a: Column, b: Column) -> Column:
+    """How many code points two strings share at their start."""
+    return _longest(F.least(F.length(a), F.length(b)), lambda n: F.left(a, n) == F.left(b, n))
 
 
 def gram_parities(text: Column) -> Column:

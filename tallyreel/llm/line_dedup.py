@@ -1,49 +1,28 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-If two lines are within ``t`` edits and one is cut into ``t + 1`` segments, some segment appears in
-the other unchanged and almost in place (Pass-Join; Li, Deng, Wang and Feng 2011). So each line
-indexes its segments under its length class, and probes the few substrings that could match them.
-Lines that meet are verified by a banded bit-parallel edit distance. No pair is missed.
+Near lines meet under the key of a segment that they share (see ``line_segments``), and are verified
+by a banded bit-parallel edit distance. A key with too many lines to compare is split by further
+segments. No pair is missed.
 
 Everything runs on built-in functions. The corpus is shuffled as hashes; only the lines that share a
 segment with a different line ever travel as text.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.llm.edit_distance import edit_distance, gram_parities, let, may_be_within
+from tallyreel.llm.line_segments import Tolerance, finer_entries, line_entries, line_keys
 from tallyreel.operators.ordered import over_ordered, row_number
 from tallyreel.operators.skew import HotKeys, find_hot_keys, join_counted, join_lookup
 from tallyreel.sources.scratch import materialize
 
+CROWD_LINES = 2048
+
 _FIRST_OFFERS = 2
 _OFFER_GROWTH = 64
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """Lines may differ by one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``.
-
-    Shorter lines must be equal, as a single edit would make another word of them.
-    """
-
-    max_edits: int = 2
-    chars_per_edit: int = 16
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edits < self.chars_per_edit:
-            raise ValueError("max_edits must be at least 0 and less than chars_per_edit.")
-
-    def length_class(self, length: Column) -> Column:
-        return (F.greatest(length, F.lit(0)) / self.chars_per_edit).cast("int")
-
-    def edits(self, length: Column) -> Column:
-        return F.least(self.length_class(length), F.lit(self.max_edits))
-
-
 def dedup_lines(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -83,15 +62,21 @@ def dedup_lines(
     return marked.select([column.alias(name) for name, column in columns.items()])
 
 
-def repeated_lines(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """Each ``place`` whose ``line`` is near one at a smaller place, and the ``earliest`` such."""
+def repeated_lines(
+    lines: DataFrame, tolerance: Tolerance = Tolerance(), crowd_lines: int = CROWD_LINES
+) -> DataFrame:
+    """Each ``place`` whose ``line`` is near one at a smaller place, and the ``earliest`` such.
+
+    A key with more than ``crowd_lines`` lines is split, which never changes the result.
+    """
     # Two hashes, as one would collide among the lines of a large corpus.
     identity = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
     lines = lines.withColumns({"identity": identity, "length": F.length("line")})
-    hashed = materialize(lines.select("place", "identity", _keys(tolerance)))
+    keys = line_keys(F.col("line"), F.col("length"), tolerance).alias("keys")
+    hashed = materialize(lines.select("place", "identity", keys))
     firsts = hashed.groupBy("identity").agg(F.min("place").alias("first"), F.count("*").alias("n"))
     copied = firsts.where("n > 1").select("identity", "first")
-    near = _earliest_near_lines(_suspects(lines, hashed, tolerance), tolerance)
+    near = _earliest_near_lines(_suspects(lines, hashed), tolerance, crowd_lines)
     earliest = materialize(
         copied.union(near).groupBy("identity").agg(F.min("first").alias("earliest"))
     )
@@ -108,40 +93,9 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), staying))
 
 
-def _keys(tolerance: Tolerance) -> Column:
-    """Hashes of the line's ``max_edits + 1`` segments, then of its other probes; null if unneeded.
-
-    Segments are equally wide throughout a length class. The last is measured from the line's end,
-    the others from its start. A matching segment ``i`` can be assumed to have ``i`` edits before it
-    at most, and the rest after it, which bounds how far it moves. Only the longer line of a pair
-    probes, and it needs the class below its own only if it is within reach of that.
-    """
-    line, length, most = F.col("line"), F.col("length"), tolerance.max_edits
-    own, lowest = tolerance.length_class(length), tolerance.length_class(length - most)
-
-    def key(length_class: Column, i: int, shift: int) -> Column:
-        edits = F.least(length_class, F.lit(most))
-        width = (length_class * tolerance.chars_per_edit / (edits + 1)).cast("int")
-        start = F.when(edits == i, length - width).otherwise(i * width + shift)
-        needed = edits >= (max(i + 1, i - shift) if shift else max(i, 1))
-        segment = F.substring(line, start + 1, width)
-        return F.when(needed, F.xxhash64(length_class, F.lit(i), segment))
-
-    segments = [(i, 0) for i in range(most + 1)]
-    moved = [(i, s) for i in range(most) for s in range(-min(i, most - i), i + 1) if s]
-    in_own = [key(own, *probe) for probe in segments + moved]
-    in_lower = [F.when(lowest < own, key(lowest, *probe)) for probe in segments + moved]
-    return F.array(*in_own, *in_lower).alias("keys")
-
-
-def _by_key(lines: DataFrame) -> DataFrame:
-    """One row for each ``key`` of a line."""
-    return lines.withColumn("key", F.explode("keys")).drop("keys").where("key IS NOT NULL")
-
-
-def _suspects(lines: DataFrame, hashed: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _suspects(lines: DataFrame, hashed: DataFrame) -> DataFrame:
     """The distinct lines that share a key with a different line, each at its ``first`` place."""
-    entries = _by_key(hashed.select(F.col("identity.a").alias("hash"), "keys"))
+    entries = hashed.select("identity.a", F.explode("keys")).toDF("hash", "key").dropna()
     shared = materialize(
         entries.groupBy("key").agg((F.min("hash") != F.max("hash")).alias("mixed")).where("mixed")
     )
@@ -152,36 +106,55 @@ def _suspects(lines: DataFrame, hashed: DataFrame, tolerance: Tolerance) -> Data
         join_counted(texts, wanted, wanted.count(), "hash", "left_semi", bytes_per_row=32)
         .groupBy("hash", "identity", "length", "line")
         .agg(F.min("place").alias("first"))
-        .select("*", gram_parities(F.col("line")).alias("parities"), _keys(tolerance))
+        .withColumn("parities", gram_parities(F.col("line")))
     )
 
 
-def _earliest_near_lines(suspects: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _earliest_near_lines(suspects: DataFrame, tolerance: Tolerance, crowd_lines: int) -> DataFrame:
     """For each ``identity`` that is near an earlier line, the ``earliest`` place of those.
 
     The lines under a key are offered earliest first, in rounds of growing size. A line stops asking
     once nothing earlier than its match is left, so a crowd of near copies is settled by its first
-    few members, and its other pairs are never formed.
+    few members. Where lines still ask after ``crowd_lines`` offers, those not yet offered begin
+    again under finer keys. In neither case are all the pairs of a crowd formed.
     """
-    entries = _by_key(suspects.select("identity", "first", "length", "parities", "keys"))
-    hot = find_hot_keys(entries, "key")
-    ranked = materialize(over_ordered(entries, ["key"], ["first"], hot, rank=row_number()))
-    rank, most_under_a_key = F.col("rank"), ranked.agg(F.max("rank")).first()[0] or 0
+    entries, rank = line_entries(suspects.drop("hash"), tolerance), F.col("rank")
+    waits = (rank > crowd_lines) & F.col("divisible")
     found = suspects.select("identity", F.col("first").alias("earliest")).limit(0)
-    start, end = 1, _FIRST_OFFERS
-    while start < most_under_a_key:
-        next_offers = ranked.where(rank == start).select("key", F.col("first").alias("next_offer"))
-        asking = (
-            join_lookup(ranked.where(rank > start), next_offers, hot)
-            .join(found, "identity", "left")
-            .withColumn("to_beat", F.least("first", "earliest"))
-            .where("next_offer < to_beat")
-        )
-        candidates = _candidates(asking, ranked.where(rank.between(start, end)), hot, tolerance)
-        matches = found.union(_verified(materialize(candidates), suspects, tolerance))
-        found = materialize(matches.groupBy("identity").agg(F.min("earliest").alias("earliest")))
-        start, end = end + 1, end * _OFFER_GROWTH
-    return found
+    while True:
+        hot = find_hot_keys(entries, "key")
+        slim = entries.select("key", "divisible", "identity", "first", "length", "parities")
+        ranked = materialize(over_ordered(slim, ["key"], ["first"], hot, rank=row_number()))
+        offers_before = F.when(waits, crowd_lines).otherwise(rank - 1)
+        n_offers, is_crowded = ranked.agg(F.max(offers_before), F.bool_or(waits)).first()
+        start, end = 1, _FIRST_OFFERS
+        while start <= (n_offers or 0):
+            offers = ranked.where(rank.between(start, end) & ~waits)
+            asking = _asking(ranked.where(rank > start), offers.where(rank == start), found, hot)
+            candidates = materialize(_candidates(asking, offers, hot, tolerance))
+            matches = found.union(_verified(candidates, suspects, tolerance)).groupBy("identity")
+            found = materialize(matches.agg(F.min("earliest").alias("earliest")))
+            start, end = end + 1, end * _OFFER_GROWTH
+        if not is_crowded:
+            return found
+        waiting = ranked.where(waits)
+        asking = _asking(waiting, waiting.where(rank == crowd_lines + 1), found, hot)
+        open_keys = materialize(asking.select("key").distinct())
+        if open_keys.isEmpty():
+            return found
+        unsettled = join_lookup(waiting.select("key", "identity"), open_keys, hot, "left_semi")
+        crowds = materialize(entries.join(unsettled, ["key", "identity"], "left_semi"))
+        entries = finer_entries(crowds, tolerance)
+
+
+def _asking(ranked: DataFrame, next_offers: DataFrame, found: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows whose key's next offer is earlier than the place that they have ``to_beat``."""
+    return (
+        join_lookup(ranked, next_offers.select("key", F.col("first").alias("next_offer")), hot)
+        .join(found, "identity", "left")
+        .withColumn("to_beat", F.least("first", "earliest"))
+        .where("next_offer < to_beat")
+    )
 
 
 def _candidates(
