@@ -38,7 +38,8 @@ def map_rows(
 ) -> DataFrame:
     """``mapInArrow`` for work that goes document by document: a stream of tuples in and out.
 
-    Results are passed on with every batch that is read, whose bytes Spark bounds, if not sooner.
+    An array of plain values, which must hold no null, comes in as a read-only NumPy array. Results
+    are passed on with every batch that is read, whose bytes Spark bounds, if not sooner.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -49,11 +50,17 @@ def map_rows(
             nonlocal n_read
             for n_read, batch in enumerate(batches):
                 for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
-                    columns = batch.slice(start, _ROWS_AT_ONCE).columns
-                    yield from zip(*[column.to_pylist() for column in columns])
+                    yield from zip(*map(_values, batch.slice(start, _ROWS_AT_ONCE).columns))
 
         for _, results in groupby(transform(rows()), lambda _: n_read):
             for run in runs_of(results, _ROWS_AT_ONCE, lambda _: 1):
                 yield pa.record_batch([list(column) for column in zip(*run)], schema=arrow_schema)
 
     return df.mapInArrow(apply, schema)
+
+
+def _values(column: pa.Array) -> Iterable:
+    """A Python object for each element of an array, such as a token, would cost the most time."""
+    if pa.types.is_list(column.type) and not pa.types.is_nested(column.type.value_type):
+        return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()

@@ -151,8 +151,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate) -> DataFra
 
     def decode(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *key, ids, mask in rows:
-            ids = np.array(ids)
-            rendered, loss = template.render(ids), template.text_under(ids, np.array(mask))
+            rendered, loss = template.render(ids), template.text_under(ids, mask)
             turns = template.parse(rendered)
             transcript = "".join(f"{role}\n{content}\n" for role, content in turns)
             yield *key, [len(turns), len(loss), len(rendered)], transcript.encode(), loss.encode()

@@ -94,7 +94,8 @@ def extract_main_text(
         for key, address, markup, fixed_texts, slots, slot_chars in rows:
             template = Template()
             if slots is not None:
-                template = Template(frozenset(fixed_texts), dict(zip(slots, slot_chars)))
+                usual_chars = dict(zip(slots.tolist(), slot_chars.tolist()))
+                template = Template(frozenset(fixed_texts.tolist()), usual_chars)
             yield key, address, main_text(read_page(markup), template)
 
     rows = pages.select(

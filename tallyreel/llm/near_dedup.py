@@ -245,7 +245,7 @@ def _screen(rows: Iterator[tuple], max_differing_bits: int) -> Iterator[tuple]:
         ids, groups, blocks = np.array([ids, [group or 0 for group in groups], blocks])
         sketches, called = np.array(sketches), {}
         for key, group, block, sketch in sides[1]:
-            bits = differing_bits(np.array(sketch), sketches)
+            bits = differing_bits(sketch, sketches)
             alike = (bits <= max_differing_bits) & (in_largest | (groups < group))
             for other_block in set(blocks[alike].tolist()):
                 yield block, other_block, key, ids[alike & (blocks == other_block)]
