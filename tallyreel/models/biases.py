@@ -1,12 +1,14 @@
 """A movie's quality apart from the harshness of its raters: rating = mean + user + movie."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyreel.analytics.selection import with_year
+from tallyreel.operators.blocks import BlockedMatrix, Sums, blocks_for
 from tallyreel.operators.skew import find_hot_keys, join_lookup
-from tallyreel.operators.sparse import SparseMatrix
-from tallyreel.sources.scratch import LoopState, materialize
+from tallyreel.operators.vectors import vector_of
+from tallyreel.sources.scratch import LoopState, materialize, scratch_scope
 
 
 def fit_biases(
@@ -24,15 +26,22 @@ def fit_biases(
     """
     mean = cells.agg(F.avg("rating")).first()[0] or 0.0
     entries = cells.select("user_id", "movie_id", (F.col("rating") - mean).alias("value"))
-    n_cells, shrunk_size = F.count("*").alias("n_cells"), F.count("*") + penalty
+    n_blocks = blocks_for(entries, entries.count())
+    hot = find_hot_keys(entries, "user_id", n_blocks)
+    user_biases = Sums(
+        lambda values, movie: (values - next(movie), np.ones_like(values)),
+        lambda sums: np.column_stack([sums[:, 0] / (sums[:, 1] + penalty), sums[:, 1]]),
+    )
+    unexplained = Sums(lambda values, user: [values - next(user)])
 
-    with SparseMatrix.of(entries, "movie_id", "user_id") as matrix:
-        own_means = entries.groupBy("user_id").agg((F.sum("value") / shrunk_size).alias("bias"))
-        unexplained = F.sum(F.col("value") - F.col("bias"))
-        equations = matrix.gather(own_means, 1, n_cells, unexplained.alias("residual"))
+    with BlockedMatrix(entries, "movie_id", "user_id", n_blocks, [hot]) as matrix:
+        unbiased = entries.groupBy("movie_id").agg(F.count("*").alias("n_cells"), vector_of(["0D"]))
+        equations = matrix.round_trip(unbiased, user_biases, unexplained).selectExpr(
+            "movie_id", "n_cells", "vector[0] AS residual"
+        )
         movies = _solve(matrix, materialize(equations), penalty, tolerance, max_steps)
-        user_bias = (unexplained / shrunk_size).alias("bias")
-        users = materialize(matrix.gather(movies.select("movie_id", "bias"), 1, n_cells, user_bias))
+        users = matrix.gather(movies.select("movie_id", vector_of(["bias"])), user_biases)
+        users = users.selectExpr("user_id", "vector[0] AS bias", "bigint(vector[1]) AS n_cells")
 
     def report(kind: str, biases: DataFrame) -> DataFrame:
         return biases.select(
@@ -71,23 +80,26 @@ def decompose_years(cells: DataFrame, biases: DataFrame) -> DataFrame:
 
 
 def _solve(
-    matrix: SparseMatrix, equations: DataFrame, penalty: float, tolerance: float, max_steps: int
+    matrix: BlockedMatrix, equations: DataFrame, penalty: float, tolerance: float, max_steps: int
 ) -> DataFrame:
     """Conjugate gradients with one row per movie, and one reduction to the application per step."""
     bias, residual = F.col("bias"), F.col("residual")
     direction, image = F.col("direction"), F.col("image")
     diagonal = F.col("n_cells") + penalty
     state = equations.withColumns({"bias": F.lit(0.0), "direction": residual / diagonal})
-    loop = LoopState()
+    absorbed = Sums(
+        lambda values, movie: (next(movie), np.ones_like(values)),
+        lambda sums: sums[:, :1] / (sums[:, 1:] + penalty),
+    )
+    echo, loop = Sums(lambda _, user: user), LoopState()
     for _ in range(max_steps):
-        absorbed = (F.sum(direction) / (F.count("*") + penalty)).alias("absorbed")
-        by_users = matrix.gather(state.select("movie_id", "direction"), 1, absorbed)
-        echoes = matrix.gather(by_users, 1, F.sum("absorbed").alias("echo"))
-        state = loop.save(
-            state.join(echoes, "movie_id")
-            .withColumn("image", diagonal * direction - F.col("echo"))
-            .drop("echo")
-        )
+        directions = state.drop("image").withColumn("vector", F.array(direction))
+        with scratch_scope():
+            state = loop.save(
+                matrix.round_trip(directions, absorbed, echo)
+                .withColumn("image", diagonal * direction - F.col("vector")[0])
+                .drop("vector", "squares")
+            )
         worst, size, curvature, cross, image_size = state.agg(
             F.max(F.abs(residual) / diagonal),
             F.sum(residual * residual / diagonal),
