@@ -3,9 +3,13 @@
 import numpy as np
 import pytest
 
+from tallyreel.analytics.matrix import rating_matrix
+from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
+from tallyreel.operators import kmeans
 from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATINGS
+from tests.comparing import assert_same_rows
 from tests.datasets import frame
 from tests.plans import stored_plans
 
@@ -19,6 +23,28 @@ def made_up_ratings(n_users, n_movies, per_movie):
     ]
 
 
+def vectors_of(spark, ratings):
+    return clusters.movie_vectors(rating_matrix(frame(spark, ratings, RATINGS), truncate=False))
+
+
+def test_skipping_rows_that_their_level_decides_changes_no_run(spark, monkeypatch):
+    vectors = vectors_of(spark, made_up_ratings(300, 80, 4))
+    shares, complete = [], kmeans._completed
+
+    def counting(outlines, state):
+        if state.sparkSession is spark:
+            shares.append(state.where("wanted").count() / 80)
+        return complete(outlines, state)
+
+    monkeypatch.setattr(kmeans, "_completed", counting)
+    placed, runs = kmeans.seeded_runs(vectors, 2, range(2), tolerance=0)
+    assert 0 < max(shares) < 0.2
+    vectors.residuals._blocked = None
+    expected, expected_runs = kmeans.seeded_runs(vectors, 2, range(2), tolerance=0)
+    assert_same_rows(placed.collect(), expected.collect())
+    assert [run.cost for run in runs] == pytest.approx([run.cost for run in expected_runs])
+
+
 @pytest.mark.parametrize("shared", [0, 30])
 def test_biases_are_exact_without_joining_the_ratings(spark, as_if_huge, monkeypatch, shared):
     rows = made_up_ratings(12, 3, 6) + [(12, movie, 2.0, 0) for movie in range(shared)]
