@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyreel.operators.frames import union_all
+from tallyreel.operators.ordered import over_ordered, row_number
 from tallyreel.operators.projections import sketch_rows, sketched_shortlist
 from tallyreel.operators.ranking import top_per_group
-from tallyreel.operators.skew import join_counted, join_lookup
+from tallyreel.operators.skew import find_hot_keys, join_counted, join_lookup
 from tallyreel.operators.sparse import FilledMatrix
 from tallyreel.session import hot_key_rows, tasks_for
 from tallyreel.sources.scratch import LoopState, materialize
@@ -26,6 +27,8 @@ _FINEST_CELL = 1 / 16
 _CELL_GROWTH = 4
 # The shortlist is long enough once at most this share of the winners comes from its last third.
 _LATE_WINNERS = 0.03
+# Neighbouring levels form a band until they hold about this many rows that could be listed.
+_BAND_ROWS = 128
 _NEAREST_FIRST = ["distance", "other_id"]
 
 
@@ -42,7 +45,7 @@ def nearest_rows(matrix: FilledMatrix, k: int = 10) -> DataFrame:
     entries = materialize(matrix.residuals.entries.where("value != 0"))
     sketches = cache(lambda: materialize(sketch_rows(matrix)))
     tried, length, kept = 0, 3 * k, []
-    pairs = _with_distances(matrix, entries, materialize(_shortlist(matrix, length)))
+    pairs = _with_distances(matrix, entries, materialize(_shortlist(matrix, length)), length)
     while True:
         pairs = pairs.withColumn("late", F.col("listed") > length * 2 / 3 + 1).drop("listed")
         nearest = loop.save(top_per_group(union_all([pairs, *kept]), [key], _NEAREST_FIRST, k))
@@ -112,20 +115,44 @@ def _shortlist(matrix: FilledMatrix, length: int) -> DataFrame:
     )
 
 
-def _with_distances(matrix: FilledMatrix, entries: DataFrame, shortlist: DataFrame) -> DataFrame:
+def _bands(rows: DataFrame, length: int) -> DataFrame:
+    """Each level's ``band``. The lists of a band's levels name largely the same rows."""
+    listable = F.sequence(F.lit(1), F.least(F.count("*"), F.lit(length + 1)))
+    places = materialize(
+        rows.groupBy("level")
+        .agg(listable.alias("places"))
+        .select("level", F.explode("places").alias("place"))
+    )
+    return (
+        over_ordered(places, [], ["level", "place"], seq=row_number())
+        .where("place = 1")
+        .select("level", F.floor(F.col("seq") / _BAND_ROWS).alias("band"))
+    )
+
+
+def _with_distances(
+    matrix: FilledMatrix, entries: DataFrame, shortlist: DataFrame, length: int
+) -> DataFrame:
     """Every row with each other row on its level's list, and the exact distance between them."""
     key, column = matrix.key, matrix.residuals.column
     others = entries.select(
         F.col(key).alias("other_id"), column, F.col("value").alias("other_value")
     )
 
-    # A listed row's few cells meet all the rows of a level at once. Should the listed row be the
-    # larger of the two, the level's cells look it up instead.
+    # A listed row's few cells meet all the rows of a band at once, not once for every list that it
+    # is on. Should the listed row be larger than a level, the level's cells look it up instead.
     few = F.lit(hot_key_rows(entries.sparkSession))
     is_bulky = F.col("other_size") > F.greatest("level_size", few)
     slim, bulky = shortlist.where(~is_bulky), shortlist.where(is_bulky)
     hot_others = matrix.residuals.hot[key].renamed("other_id")
-    shared = join_lookup(entries, join_lookup(others, slim, hot_others), ["level", column])
+    bands = materialize(_bands(matrix.rows, length))
+    n_levels = bands.count()
+    listed = join_counted(slim, bands, n_levels, "level").select("band", "other_id").distinct()
+    own = join_counted(entries, bands, n_levels, "level")
+    # Only a hot column can be hot within a band, and those are much cheaper to count.
+    hot = find_hot_keys(own.where(matrix.residuals.hot[column].is_hot), ["band", column])
+    met = join_lookup(own, join_lookup(others, listed, hot_others), hot)
+    shared = met.where(F.col(key) != F.col("other_id")).join(slim, ["level", "other_id"])
     if not bulky.isEmpty():
         looked_up = join_lookup(entries, bulky, "level").join(others, ["other_id", column])
         shared = shared.unionByName(looked_up)

@@ -6,20 +6,24 @@ reach. Nothing but each row's best few leaves a task.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyreel.operators.ordered import over_ordered, row_number
 from tallyreel.operators.ranking import top_per_group
-from tallyreel.operators.skew import join_lookup
+from tallyreel.operators.skew import join_counted
 from tallyreel.operators.sparse import FilledMatrix
-from tallyreel.operators.vectors import vector_of
+from tallyreel.operators.vectors import as_matrix, as_vectors, vector_of
 from tallyreel.session import shuffle_partitions
 from tallyreel.sources.scratch import materialize
 
 _PROJECTIONS = 96
+_STRIP_ROWS = 2048
+_STRIPS_PER_TASK = 32
 _TILE_ROWS = 16_384
 _ROWS_AT_ONCE = 256
 
@@ -27,11 +31,17 @@ _ROWS_AT_ONCE = 256
 def sketch_rows(matrix: FilledMatrix) -> DataFrame:
     """Each row's ``id``, its ``height`` along the levels, its ``energy`` and projections."""
     residuals = matrix.residuals
-    sums = [
-        f"sum(value * (2 * bit_get(xxhash64({residuals.column}, {i // 64}), {i % 64}) - 1))"
-        for i in range(_PROJECTIONS)
-    ]
-    projected = residuals.entries.groupBy(matrix.key).agg(vector_of(sums))
+    hashes = [F.xxhash64(residuals.column, F.lit(i)) for i in range(math.ceil(_PROJECTIONS / 64))]
+    entries = residuals.entries.select(matrix.key, residuals.column, "value")
+    projected = (
+        residuals.hot[matrix.key]
+        .partition(entries)
+        .sortWithinPartitions(matrix.key, residuals.column)
+        .select(matrix.key, "value", F.array(*hashes).alias("hashes"))
+        .mapInArrow(_signed_sums, f"{matrix.key} BIGINT, vector ARRAY<DOUBLE>")
+        .groupBy(matrix.key)
+        .agg(vector_of(f"sum(vector[{i}])" for i in range(_PROJECTIONS)))
+    )
     return matrix.rows.join(projected, matrix.key).select(
         F.col(matrix.key).alias("id"),
         (F.col("level") * math.sqrt(matrix.n_columns)).alias("height"),
@@ -43,45 +53,66 @@ def sketch_rows(matrix: FilledMatrix) -> DataFrame:
 def sketched_shortlist(sketches: DataFrame, reaches: DataFrame, length: int) -> DataFrame:
     """For each ``id`` in ``reaches``, the ``length`` rows that seem nearest, ``listed`` from 1.
 
-    A row that differs by more than its ``reach`` in height may be passed over.
+    A row that differs by more than its ``reach`` in height may be passed over. The rows are cut
+    into strips by height, and a row visits only those within its own reach, however far others go.
     """
     width = max(reaches.agg(F.max("reach")).first()[0], 1.0)
-    height, reach, asks = F.col("height"), F.col("reach"), F.col("asks")
-    in_reach = F.sequence(F.floor((height - reach) / width), F.floor((height + reach) / width))
-    rows = materialize(
-        sketches.join(reaches, "id")
-        .withColumn("asks", F.lit(True))
-        .unionByName(sketches.withColumns({"reach": F.lit(0.0), "asks": F.lit(False)}))
-        .withColumn("cell", F.explode(in_reach))
+    height, reach, strip = F.col("height"), F.col("reach"), ["cell", "strip"]
+    heights = sketches.select("id", "height", F.floor(height / width).alias("cell"))
+    places = materialize(
+        over_ordered(heights, ["cell"], ["height", "id"], seq=row_number())
+        .withColumn("strip", F.floor((F.col("seq") - 1) / _STRIP_ROWS))
+        .drop("seq")
     )
-    grids = rows.groupBy("cell").agg(
-        F.ceil(F.count_if(asks) / _TILE_ROWS).alias("n_down"),
-        F.ceil(F.count_if(~asks) / _TILE_ROWS).alias("n_across"),
+    strips = materialize(
+        places.groupBy(*strip)
+        .agg(F.min(height).alias("low"), F.max(height).alias("high"))
+        .withColumn("alone", F.count("*").over(Window.partitionBy("cell")) == 1)
     )
-
-    def parts(count: str, dealt: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("id"), count))
-        return F.explode(F.when(dealt, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+    n_strips = strips.count()
+    in_reach = F.sequence(F.floor((height - reach) / width), F.floor((height + reach) / width))
+    asking = heights.join(reaches, "id").withColumn("cell", F.explode(in_reach))
+    visits = materialize(
+        join_counted(asking, strips, n_strips, "cell")
+        .where("alone OR height BETWEEN low - reach AND high + reach")
+        .select("id", *strip, F.lit(True).alias("asks"))
+    )
+    grids = visits.groupBy(*strip).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("n_parts"))
+    members = visits.union(places.select("id", *strip, F.lit(False)))
+    own_part = F.array(F.pmod(F.xxhash64("id"), "n_parts"))
+    parts = F.when(F.col("asks"), own_part).otherwise(F.sequence(F.lit(0), F.col("n_parts") - 1))
+    tasks = max(shuffle_partitions(sketches.sparkSession), n_strips // _STRIPS_PER_TASK)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _nearest_in_tile(tile, length)
 
     found = (
-        join_lookup(rows, grids.where("n_down > 0 AND n_across > 0"), "cell")
-        .withColumn("down", parts("n_down", asks))
-        .withColumn("across", parts("n_across", ~asks))
-        .repartition(shuffle_partitions(rows.sparkSession), "cell", "down", "across")
-        .groupBy("cell", "down", "across")
+        join_counted(members, grids, n_strips, strip)
+        .join(sketches, "id")
+        .withColumn("part", F.explode(parts))
+        .repartition(tasks, *strip, "part")
+        .groupBy(*strip, "part")
         .applyInArrow(compare, "id BIGINT, other_id BIGINT, guess DOUBLE")
         .where("id != other_id")
     )
     return top_per_group(found, ["id"], ["guess", "other_id"], length, number="listed")
 
 
+def _signed_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum each run of one key's values, signed by every bit of their columns' hashes in turn."""
+    for batch in filter(len, batches):
+        keys, hashes = batch[0].to_numpy(), as_matrix(batch["hashes"]).astype("<i8")
+        bits = np.unpackbits(hashes.view(np.uint8).T, 0, _PROJECTIONS, "little").view(np.int8)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        signed = np.multiply(2 * bits - 1, batch["value"].to_numpy(), order="C")
+        sums = np.add.reduceat(signed, starts, axis=1).T
+        yield pa.record_batch([keys[starts], as_vectors(sums)], [batch.column_names[0], "vector"])
+
+
 def _nearest_in_tile(tile: pa.Table, length: int) -> pa.Table:
     tile = tile.sort_by("id")
     ids, asks, heights, energies = (tile[c].to_numpy() for c in ("id", "asks", "height", "energy"))
-    sums = np.stack(tile["vector"].to_numpy())
+    sums = as_matrix(tile["vector"].combine_chunks())
     # A row's length is known exactly, so only its direction is taken from the projections.
     vectors = sums * (np.sqrt(energies) / np.linalg.norm(sums, axis=1).clip(1e-12))[:, None]
     asking, others, found = np.flatnonzero(asks), np.flatnonzero(~asks), []

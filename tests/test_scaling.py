@@ -6,7 +6,7 @@ import pytest
 from tallyreel.analytics.matrix import rating_matrix
 from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
-from tallyreel.operators import kmeans
+from tallyreel.operators import kmeans, projections
 from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATINGS
 from tests.comparing import assert_same_rows
@@ -45,6 +45,18 @@ def test_skipping_rows_that_their_level_decides_changes_no_run(spark, monkeypatc
     assert [run.cost for run in runs] == pytest.approx([run.cost for run in expected_runs])
 
 
+def test_one_far_reaching_row_does_not_widen_the_search_of_the_others(spark):
+    sketches = spark.range(20_000).selectExpr(
+        "id", "double(id) AS height", "1D AS energy", "array(1D) AS vector"
+    )
+    reaches = frame(spark, [(0, 1e6), (9000, 5.0), (4096, 5.0)], "id BIGINT, reach DOUBLE")
+    listed = projections.sketched_shortlist(sketches, reaches, 20_000).toArrow().to_pandas()
+    met = listed.groupby("id").other_id.agg(set)
+    assert len(met[0]) == 19_999
+    for row in (9000, 4096):
+        assert set(range(row - 5, row + 6)) - {row} <= met[row] and len(met[row]) < 5000
+
+
 @pytest.mark.parametrize("shared", [0, 30])
 def test_biases_are_exact_without_joining_the_ratings(spark, as_if_huge, monkeypatch, shared):
     rows = made_up_ratings(12, 3, 6) + [(12, movie, 2.0, 0) for movie in range(shared)]
