@@ -6,7 +6,8 @@ import pytest
 from tallyreel.analytics.matrix import rating_matrix
 from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
-from tallyreel.operators import kmeans, projections
+from tallyreel.models.tastes import fit_tastes
+from tallyreel.operators import blocks, kmeans, projections
 from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATINGS
 from tests.comparing import assert_same_rows
@@ -57,6 +58,23 @@ def test_one_far_reaching_row_does_not_widen_the_search_of_the_others(spark):
         assert set(range(row - 5, row + 6)) - {row} <= met[row] and len(met[row]) < 5000
 
 
+def test_tastes_join_no_ratings_and_do_not_depend_on_the_blocks(spark, as_if_huge, monkeypatch):
+    rows = made_up_ratings(40, 20, 3) + [(user, -1, 4.0, 0) for user in range(40)]
+    rows += [(-1, movie, 2.0, 0) for movie in range(40)]
+    cells = materialize(frame(spark, rows, RATINGS))
+    plans, models = stored_plans(spark, monkeypatch), []
+    for n_blocks in (1, 3):
+
+        def chosen(entries, n_entries, n_blocks=n_blocks):
+            ours = entries.sparkSession is spark
+            return n_blocks if ours else blocks.blocks_for(entries, n_entries)
+
+        monkeypatch.setattr("tallyreel.models.tastes.blocks_for", chosen)
+        models.append(fit_tastes(cells, rank=2, tolerance=0.5))
+    assert not any("Join" in plan for plan in plans)
+    assert_same_rows(*(model.predict(cells).collect() for model in models))
+
+
 @pytest.mark.parametrize("shared", [0, 30])
 def test_biases_are_exact_without_joining_the_ratings(spark, as_if_huge, monkeypatch, shared):
     rows = made_up_ratings(12, 3, 6) + [(12, movie, 2.0, 0) for movie in range(shared)]
