@@ -1,5 +1,7 @@
 """What keeps shuffles and tasks small on large tables, shown on small ones with lowered limits."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -7,9 +9,10 @@ from tallyreel.analytics.matrix import rating_matrix
 from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
 from tallyreel.models.tastes import fit_tastes
-from tallyreel.operators import blocks, kmeans, projections
+from tallyreel.operators import blocks, cooccurrence, kmeans, projections
 from tallyreel.sources.scratch import materialize
 from tallyreel.sources.tables import RATINGS
+from tests import brute_force as brute
 from tests.comparing import assert_same_rows
 from tests.datasets import frame
 from tests.plans import stored_plans
@@ -75,6 +78,18 @@ def test_tastes_join_no_ratings_and_do_not_depend_on_the_blocks(spark, as_if_hug
     assert_same_rows(*(model.predict(cells).collect() for model in models))
 
 
+def test_correlations_copy_packed_groups_and_not_entries(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_ENTRIES_PER_GROUP", 400)
+    monkeypatch.setattr(cooccurrence, "_GROUPS_PER_SHELF", 2)
+    entries = [(m, u - 9 << 58, round(r * 2) / 2) for u, m, r, _ in made_up_ratings(40, 120, 16)]
+    table = frame(spark, entries, "r BIGINT, c BIGINT, v DOUBLE")
+    plans = stored_plans(spark, monkeypatch)
+    found = materialize(cooccurrence.row_correlations(table, "r", "c", "v", 8)).collect()
+    ordered = [(min(a, b), max(a, b), n, r) for a, b, n, r in found]
+    assert_same_rows(ordered, brute.correlated_pairs(entries, 8))
+    assert not re.search(r"Generate explode.*row_id", plans[-1])
+
+
 @pytest.mark.parametrize("shared", [0, 30])
 def test_biases_are_exact_without_joining_the_ratings(spark, as_if_huge, monkeypatch, shared):
     rows = made_up_ratings(12, 3, 6) + [(12, movie, 2.0, 0) for movie in range(shared)]
