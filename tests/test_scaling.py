@@ -90,6 +90,17 @@ def test_correlations_copy_packed_groups_and_not_entries(spark, monkeypatch):
     assert not re.search(r"Generate explode.*row_id", plans[-1])
 
 
+def test_components_join_no_entries_and_may_travel_in_slices(spark, monkeypatch):
+    ratings = made_up_ratings(30, 12, 5)
+    vectors = vectors_of(spark, ratings)
+    vectors.residuals.values_per_block = 12 * 5
+    plans = stored_plans(spark, monkeypatch)
+    found = [row.variance for row in clusters.explained_variance(vectors, 2).collect()]
+    dense = brute.filled_matrix(ratings, False).to_numpy()
+    assert found == pytest.approx(brute.principal_components(dense, 2)[0] / 11, rel=1e-9)
+    assert not any("Join [user_id" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("shared", [0, 30])
 def test_biases_are_exact_without_joining_the_ratings(spark, as_if_huge, monkeypatch, shared):
     rows = made_up_ratings(12, 3, 6) + [(12, movie, 2.0, 0) for movie in range(shared)]
