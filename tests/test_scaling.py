@@ -114,3 +114,11 @@ def test_biases_are_exact_without_joining_the_ratings(spark, as_if_huge, monkeyp
     expected = ratings.mean() + np.linalg.solve(system, design @ (ratings - ratings.mean()))
     np.testing.assert_allclose([row.adjusted_mean for row in found], expected)
     assert not any("Join [user_id" in plan for plan in plans)
+
+
+def test_a_large_catalogue_costs_the_cells_no_second_shuffle(spark, as_if_huge, monkeypatch):
+    rows = [(user, 1, float(ts), ts) for ts in (1, 3, 2) for user in range(20)] + [(1, 9, 4.0, 0)]
+    plans = stored_plans(spark, monkeypatch)
+    cells = materialize(rating_matrix(frame(spark, rows, RATINGS), spark.range(3).toDF("movie_id")))
+    assert_same_rows(cells.collect(), [(1, user, 3.0) for user in range(20)])
+    assert plans[-1].count("Exchange") == 2
