@@ -5,13 +5,15 @@ import re
 import numpy as np
 import pytest
 
+from tallyreel import session
 from tallyreel.analytics.matrix import rating_matrix
 from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
+from tallyreel.models.segments import taste_segments
 from tallyreel.models.tastes import fit_tastes
 from tallyreel.operators import blocks, cooccurrence, kmeans, projections
 from tallyreel.sources.scratch import materialize
-from tallyreel.sources.tables import RATINGS
+from tallyreel.sources.tables import MOVIES, RATINGS
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows
 from tests.datasets import frame
@@ -122,3 +124,25 @@ def test_a_large_catalogue_costs_the_cells_no_second_shuffle(spark, as_if_huge,
     cells = materialize(rating_matrix(frame(spark, rows, RATINGS), spark.range(3).toDF("movie_id")))
     assert_same_rows(cells.collect(), [(1, user, 3.0) for user in range(20)])
     assert plans[-1].count("Exchange") == 2
+
+
+@pytest.fixture
+def many_ratings(spark, monkeypatch):
+    """Ten times what a task may hold: 200 users who rate 50 movies, each twice and differently."""
+    monkeypatch.setattr(session, "_MOST_ROWS_PER_TASK", 2000)
+    columns = "id % 200", "id div 200 % 50", "double(1 + id div 10000)", "id"
+    return spark.range(20_000).selectExpr(*columns).toDF("user_id", "movie_id", "rating", "ts")
+
+
+def tasks_before_grouping(plan):
+    """Over how many tasks the rows are dealt before the first aggregate holds them."""
+    below = plan.rsplit("Aggregate(", 1)[1]
+    return max(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", below)), default=0)
+
+
+def test_genre_means_of_users_are_grouped_in_small_tasks(spark, many_ratings, monkeypatch):
+    movies = frame(spark, [(movie, None, "a|b") for movie in range(50)], MOVIES)
+    plans = stored_plans(spark, monkeypatch)
+    found = taste_segments(many_ratings, movies, restarts=0).collect()
+    assert_same_rows(found, [(user, 100, 0, 0.0) for user in range(200)])
+    assert tasks_before_grouping(plans[0]) >= 30
