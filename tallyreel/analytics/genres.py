@@ -10,11 +10,13 @@ from tallyreel.analytics.selection import having, scored, with_year
 from tallyreel.functions.tallies import add_tallies, tally, tally_mean
 from tallyreel.functions.titles import genre_list
 from tallyreel.operators.density import kernel_density
-from tallyreel.operators.skew import join_lookup
+from tallyreel.operators.skew import find_hot_keys, join_lookup
 
 # Stand-ins for the subtotals while grouping and joining; neither is a real genre or year.
 _ALL_GENRES = ""
 _ALL_YEARS = 0
+# About how many groups a rating counts in, subtotals included; it only sizes tasks.
+_GROUPS_PER_RATING = 6
 
 
 def disagreement_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -58,8 +60,11 @@ def genre_year_cube(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(*add_tallies(), F.count("*").alias("n_movies"))
     )
     visits = having(rows, "user_id").select("movie_id", "user_id", "year")
+    labelled = join_lookup(visits, labels, "movie_id").drop("movie_id")
+    # A user's visits meet before they multiply, so a task tells apart only its own few users.
     audience = (
-        join_lookup(visits, labels, "movie_id")
+        find_hot_keys(visits, "user_id")
+        .partition(labelled, growth=_GROUPS_PER_RATING)
         .select("user_id", "year", each_genre)
         .withColumn("year", each_period)
         .groupBy("genre", "year")

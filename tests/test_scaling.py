@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyreel import session
+from tallyreel.analytics.genres import genre_year_cube
 from tallyreel.analytics.matrix import rating_matrix
 from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
@@ -146,3 +147,11 @@ def test_genre_means_of_users_are_grouped_in_small_tasks(spark, many_ratings, mo
     found = taste_segments(many_ratings, movies, restarts=0).collect()
     assert_same_rows(found, [(user, 100, 0, 0.0) for user in range(200)])
     assert tasks_before_grouping(plans[0]) >= 30
+
+
+def test_audiences_are_counted_in_small_tasks(spark, many_ratings, monkeypatch):
+    movies = frame(spark, [(movie, None, "a|b") for movie in range(50)], MOVIES)
+    plans = stored_plans(spark, monkeypatch)
+    cube = materialize(genre_year_cube(many_ratings, movies)).collect()
+    assert [row[3:] for row in cube] == [(20_000, 200, 50, 1.5)] * 6
+    assert tasks_before_grouping(plans[-1]) >= 60
