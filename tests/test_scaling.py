@@ -127,6 +127,18 @@ def test_a_large_catalogue_costs_the_cells_no_second_shuffle(spark, as_if_huge,
     assert plans[-1].count("Exchange") == 2
 
 
+def test_centres_are_summed_without_joining_the_entries(spark, as_if_huge, monkeypatch):
+    ratings = made_up_ratings(30, 12, 5)
+    vectors = vectors_of(spark, ratings)
+    labels = spark.range(12).selectExpr("id AS movie_id", "int(id % 2) AS cluster")
+    plans = stored_plans(spark, monkeypatch)
+    offsets = sorted(clusters.ClusterModel.of(vectors, labels).offsets.collect())
+    dense = brute.filled_matrix(ratings, False).to_numpy()
+    expected = brute.centres_of(dense - dense.mean(axis=1, keepdims=True), np.arange(12) % 2)
+    np.testing.assert_allclose([row.vector for row in offsets], np.transpose(expected), atol=1e-12)
+    assert not any("hashpartitioning(user_id" in plan for plan in plans)
+
+
 @pytest.fixture
 def many_ratings(spark, monkeypatch):
     """Ten times what a task may hold: 200 users who rate 50 movies, each twice and differently."""
