@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyreel.analytics.selection import scored
 from tallyreel.operators.graph import bipartite_core, connected_components
-from tallyreel.operators.skew import join_lookup
+from tallyreel.operators.skew import find_hot_keys, join_lookup
 from tallyreel.sources.scratch import materialize
 
 
@@ -25,8 +25,9 @@ def movie_components(ratings: DataFrame) -> DataFrame:
     """
     links = _links(ratings)
     anchors = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("anchor")))
-    to_anchors = join_lookup(links, anchors, "user_id").select("movie_id", "anchor")
-    roots = connected_components(to_anchors)
+    hot = find_hot_keys(links, "user_id")
+    to_anchors = join_lookup(links, anchors, hot).select("movie_id", "anchor")
+    roots = connected_components(to_anchors, hot.n_rows)
     anchored = anchors.groupBy(F.col("anchor").alias("movie_id")).agg(F.count("*").alias("users"))
     members = materialize(
         links.select("movie_id")

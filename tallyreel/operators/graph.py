@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyreel.operators.frames import union_all
 from tallyreel.operators.skew import join_counted
-from tallyreel.session import links_per_task
+from tallyreel.session import bounded_tasks, links_per_task
 from tallyreel.sources.scratch import LoopState, materialize
 
 
@@ -41,19 +41,25 @@ def bipartite_core(edges: DataFrame, min_degrees: Mapping[str, int]) -> DataFram
             changes.append(ends(other, join_counted(edges, leaving, n_weak, side, "left_semi"), -1))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """For each ``node`` that an edge joins to another, a ``root`` that its whole component shares.
 
     In every step each node merges into the neighbour, or itself, with the least random priority.
     That shrinks any graph by a constant factor, so even a long chain takes logarithmically many
     steps (randomised contraction; Boegeholz, Brand and Todor 2020). Once the contracted graph is
     down to ``spark.tallyreel.linksPerTask`` links, a single task finishes it.
+
+    Given ``n_edges``, repeated links are dropped in as many tasks as keep each one small.
     """
     a, b = edges.columns
     both_ways = edges.select(F.stack(F.lit(2), a, b, b, a).alias("node", "neighbour"))
     loop, merges, sizes = LoopState(), [], []
     for step in count():
-        links = loop.save(both_ways.where("node != neighbour").distinct())
+        links = both_ways.where("node != neighbour")
+        if n_edges is not None:
+            tasks = bounded_tasks(links.sparkSession, sizes[-1] if sizes else 2 * n_edges)
+            links = links.repartition(tasks, "node", "neighbour")
+        links = loop.save(links.distinct())
         sizes.append(links.count())
         if merges and sizes[-1] <= links_per_task(links.sparkSession):
             break

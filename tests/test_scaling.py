@@ -11,6 +11,7 @@ from tallyreel.analytics.matrix import rating_matrix
 from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
 from tallyreel.models.segments import taste_segments
+from tallyreel.models.structure import movie_components
 from tallyreel.models.tastes import fit_tastes
 from tallyreel.operators import blocks, cooccurrence, kmeans, projections
 from tallyreel.sources.scratch import materialize
@@ -167,3 +168,10 @@ def test_audiences_are_counted_in_small_tasks(spark, many_ratings, monkeypatch):
     cube = materialize(genre_year_cube(many_ratings, movies)).collect()
     assert [row[3:] for row in cube] == [(20_000, 200, 50, 1.5)] * 6
     assert tasks_before_grouping(plans[-1]) >= 60
+
+
+def test_repeated_links_are_dropped_in_small_tasks(spark, many_ratings, monkeypatch):
+    plans = stored_plans(spark, monkeypatch)
+    found = movie_components(many_ratings).collect()
+    assert_same_rows(found, [(movie, 0, 50, 200) for movie in range(50)])
+    assert tasks_before_grouping(plans[1]) >= 20
