@@ -14,6 +14,7 @@ from tallyreel.functions.times import in_years
 from tallyreel.operators.kendall import kendall_tau
 from tallyreel.operators.ordered import following, over_ordered, previous, row_number
 from tallyreel.operators.skew import find_hot_keys, join_lookup
+from tallyreel.session import bounded_tasks
 from tallyreel.sources.scratch import materialize
 
 
@@ -131,12 +132,17 @@ def rating_versions(ratings: DataFrame) -> DataFrame:
     """
     pair = ["user_id", "movie_id"]
     rows = scored(ratings, *pair, "ts")
-    moments = rows.groupBy(*pair, F.col("ts").alias("valid_from")).agg(
-        F.max("rating").alias("rating")
-    )
+    hot = find_hot_keys(rows, "user_id")
+    tasks = bounded_tasks(rows.sparkSession, hot.n_rows)
     # Only a hot user can have a hot pair, and users are much cheaper to count.
-    if hot := find_hot_keys(rows, "user_id"):
-        hot = find_hot_keys(moments.where(hot.is_hot), pair)
+    if hot:
+        hot = find_hot_keys(rows.where(hot.is_hot), pair)
+    # Nearly every row is a moment of its own, so grouping before the shuffle only fills memory.
+    moments = (
+        rows.repartition(tasks, *pair, *(["ts"] if hot else []))
+        .groupBy(*pair, F.col("ts").alias("valid_from"))
+        .agg(F.max("rating").alias("rating"))
+    )
     changes = over_ordered(
         moments, pair, ["valid_from"], hot, previous_rating=previous("rating")
     ).where(~F.col("rating").eqNullSafe(F.col("previous_rating")))

@@ -8,6 +8,7 @@ import pytest
 from tallyreel import session
 from tallyreel.analytics.genres import genre_year_cube
 from tallyreel.analytics.matrix import rating_matrix
+from tallyreel.analytics.raters import rating_versions
 from tallyreel.models import clusters
 from tallyreel.models.biases import fit_biases
 from tallyreel.models.segments import taste_segments
@@ -175,3 +176,9 @@ def test_repeated_links_are_dropped_in_small_tasks(spark, many_ratings, monkeypa
     found = movie_components(many_ratings).collect()
     assert_same_rows(found, [(movie, 0, 50, 200) for movie in range(50)])
     assert tasks_before_grouping(plans[1]) >= 20
+
+
+def test_versions_are_found_in_small_tasks(spark, many_ratings, monkeypatch):
+    plans = stored_plans(spark, monkeypatch)
+    assert materialize(rating_versions(many_ratings)).count() == 20_000
+    assert tasks_before_grouping(plans[-1]) >= 10
