@@ -3,16 +3,18 @@
 import numpy as np
 import pytest
 
+from tallyreel import session
 from tallyreel.analytics.selection import latest_ratings
 from tallyreel.models import tastes
 from tallyreel.operators.blocks import PRODUCT, BlockedMatrix
 from tallyreel.operators.skew import find_hot_keys
 from tallyreel.operators.vectors import pack, unpack
+from tallyreel.plans.predictions import user_movie_biases
 from tallyreel.sources.tables import RATINGS
 from tests.comparing import assert_same_rows
-from tests.datasets import frame
+from tests.datasets import frame, write_tables
 from tests.plans import stored_plans
-from tests.test_scaling import made_up_ratings
+from tests.test_scaling import made_up_ratings, tasks_before_grouping
 
 
 def test_packing_is_lossless_and_spends_nothing_on_trailing_zeros():
@@ -59,3 +61,15 @@ def test_ratings_are_shuffled_once_to_be_held_out(spark, as_if_huge, monkeypatch
     assert "Window" in plans[0] and plans[0].count("Exchange") == 1
     for part, expected in zip(found, tastes.hold_out_latest(latest_ratings(ratings))):
         assert_same_rows(part.collect(), expected.drop("ts").collect())
+
+
+def test_cells_for_biases_are_found_in_small_tasks_and_kept_without_times(
+    spark, monkeypatch, tmp_path
+):
+    rows = [(user, movie, 3.0, user) for user in range(400) for movie in range(50)]
+    monkeypatch.setattr(session, "_MOST_ROWS_PER_TASK", 2000)
+    plans = stored_plans(spark, monkeypatch)
+    found = user_movie_biases(spark, write_tables(tmp_path, ratings=rows)).collect()
+    assert len(found) == 450 and {row.adjusted_mean for row in found} == {3.0}
+    assert tasks_before_grouping(plans[0]) >= 10
+    assert ".ts AS ts" not in plans[0]
