@@ -6,15 +6,17 @@ import pytest
 from tallyreel import session
 from tallyreel.analytics.selection import latest_ratings
 from tallyreel.models import tastes
-from tallyreel.operators.blocks import PRODUCT, BlockedMatrix
+from tallyreel.operators import kmeans, sparse
+from tallyreel.operators.blocks import PRODUCT, BlockedMatrix, blocks_for
 from tallyreel.operators.skew import find_hot_keys
 from tallyreel.operators.vectors import pack, unpack
 from tallyreel.plans.predictions import user_movie_biases
 from tallyreel.sources.tables import RATINGS
+from tests import brute_force as brute
 from tests.comparing import assert_same_rows
 from tests.datasets import frame, write_tables
 from tests.plans import stored_plans
-from tests.test_scaling import made_up_ratings, tasks_before_grouping
+from tests.test_scaling import made_up_ratings, tasks_before_grouping, vectors_of
 
 
 def test_packing_is_lossless_and_spends_nothing_on_trailing_zeros():
@@ -73,3 +75,36 @@ def test_cells_for_biases_are_found_in_small_tasks_and_kept_without_times(
     assert len(found) == 450 and {row.adjusted_mean for row in found} == {3.0}
     assert tasks_before_grouping(plans[0]) >= 10
     assert ".ts AS ts" not in plans[0]
+
+
+@pytest.fixture
+def two_blocks(spark, monkeypatch):
+    def chosen(entries, n_entries):
+        return 2 if entries.sparkSession is spark else blocks_for(entries, n_entries)
+
+    monkeypatch.setattr(sparse, "blocks_for", chosen)
+
+
+@pytest.mark.parametrize("slots_at_once", [9, 4])
+def test_only_distances_to_own_and_rival_centres_are_worked_out(spark, two_blocks, slots_at_once):
+    ratings = made_up_ratings(3000, 80, 8)
+    vectors, n_sums = vectors_of(spark, ratings), []
+    multiply = vectors.residuals.with_gram_product
+
+    def counting(*arguments):
+        product = multiply(*arguments)
+        n_sums.append(np.count_nonzero([row.vector for row in product.collect()]))
+        return product
+
+    vectors.residuals.with_gram_product = counting
+    vectors.residuals.values_per_block = 80 * slots_at_once
+    placed = kmeans.cluster_rows(vectors, [1, 8], restarts=0, tolerance=0.1).toPandas()
+    assert max(n_sums) < 80 * 9 / 2
+    dense = brute.filled_matrix(ratings, False).to_numpy()
+    for k, found in placed.sort_values("movie_id").groupby("k"):
+        labels = found.cluster.to_numpy()
+        distances = ((dense[:, None] - np.array(brute.centres_of(dense, labels))) ** 2).sum(axis=2)
+        is_own = labels[:, None] == np.arange(k)
+        np.testing.assert_allclose(found.sq_distance, distances[is_own])
+        rivals = np.where(is_own, np.inf, distances).min(axis=1)
+        np.testing.assert_allclose(found.rival_sq_distance.fillna(np.inf), rivals)
