@@ -9,7 +9,7 @@ from tallyreel.models import tastes
 from tallyreel.operators import kmeans, sparse
 from tallyreel.operators.blocks import PRODUCT, BlockedMatrix, blocks_for
 from tallyreel.operators.skew import find_hot_keys
-from tallyreel.operators.vectors import pack, unpack
+from tallyreel.operators.vectors import pack, unpack, vector_of
 from tallyreel.plans.predictions import user_movie_biases
 from tallyreel.sources.tables import RATINGS
 from tests import brute_force as brute
@@ -108,3 +108,15 @@ def test_only_distances_to_own_and_rival_centres_are_worked_out(spark, two_block
         np.testing.assert_allclose(found.sq_distance, distances[is_own])
         rivals = np.where(is_own, np.inf, distances).min(axis=1)
         np.testing.assert_allclose(found.rival_sq_distance.fillna(np.inf), rivals)
+
+
+def test_cells_meet_their_levels_without_a_join(spark, as_if_huge, two_blocks, monkeypatch):
+    ratings = made_up_ratings(30, 12, 5) + [(user, 12, user % 5.0, 0) for user in range(30)]
+    vectors = vectors_of(spark, ratings)
+    weights = vectors.rows.select("movie_id", vector_of(["double(movie_id)"]))
+    plans = stored_plans(spark, monkeypatch)
+    found = [row.vector[0] for row in sorted(vectors.residuals.multiply(weights, 1).collect())]
+    dense = brute.filled_matrix(ratings, False).to_numpy()
+    expected = np.arange(13) @ (dense - dense.mean(axis=1, keepdims=True))
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+    assert plans and not any("Join" in plan for plan in plans)
