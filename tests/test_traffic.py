@@ -6,7 +6,7 @@ import pytest
 from tallyreel import session
 from tallyreel.analytics.selection import latest_ratings
 from tallyreel.models import tastes
-from tallyreel.operators import kmeans, sparse
+from tallyreel.operators import kmeans, pca, sparse
 from tallyreel.operators.blocks import PRODUCT, BlockedMatrix, blocks_for
 from tallyreel.operators.skew import find_hot_keys
 from tallyreel.operators.vectors import pack, unpack, vector_of
@@ -120,3 +120,22 @@ def test_cells_meet_their_levels_without_a_join(spark, as_if_huge, two_blocks, m
     expected = np.arange(13) @ (dense - dense.mean(axis=1, keepdims=True))
     np.testing.assert_allclose(found, expected, atol=1e-12)
     assert plans and not any("Join" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("blockbuster", [300, 0])
+def test_the_search_for_components_widens_only_if_they_lie_close(spark, two_blocks, blockbuster):
+    ratings = made_up_ratings(300, 60, 100)
+    ratings += [(user, 60, user % 5.0, 0) for user in range(blockbuster)]
+    vectors, widths = vectors_of(spark, ratings), []
+    multiply = vectors.residuals.with_gram_product
+
+    def recording(rows, vector, width):
+        widths.append(width)
+        return multiply(rows, vector, width)
+
+    vectors.residuals.with_gram_product = recording
+    found = np.array(sorted(pca.principal_components(vectors, 2).scores().collect()))[:, 1:]
+    expected = brute.principal_components(brute.filled_matrix(ratings, False).to_numpy(), 2)[1]
+    assert (np.abs(found - expected) <= 1e-6 * np.abs(expected).max(axis=0)).all()
+    assert widths[0] == 4
+    assert max(widths[1:]) == (2 if blockbuster else 8)
