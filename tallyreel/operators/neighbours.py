@@ -155,7 +155,7 @@ def _with_distances(
     shared = met.where(F.col(key) != F.col("other_id")).join(slim, ["level", "other_id"])
     if not bulky.isEmpty():
         looked_up = join_lookup(entries, bulky, "level").join(others, ["other_id", column])
-        shared = shared.unionByName(looked_up)
+        shared = shared.drop("band").unionByName(looked_up)
 
     return _add_terms(key, join_lookup(matrix.rows, shortlist, "level"), shared)
 
