@@ -13,7 +13,7 @@ def compute(ratings: DataFrame) -> Tables:
     return {RESULT: band_curve(bands), "bands": bands.orderBy("band")}
 
 
-STUDY = Study("activity_band_study", compute)
+STUDY = Study("activity_band_study", compute, grouped_by="user_id")
 
 if __name__ == "__main__":
     STUDY.main()

@@ -12,7 +12,7 @@ def compute(ratings: DataFrame, movies: DataFrame) -> Tables:
     return {RESULT: cluster_map(movie_vectors(rating_matrix(ratings, movies)))}
 
 
-STUDY = Study("movie_cluster_map", compute, inputs=("ratings", "movies"))
+STUDY = Study("movie_cluster_map", compute, inputs=("ratings", "movies"), grouped_by="movie_id")
 
 if __name__ == "__main__":
     STUDY.main()

@@ -11,7 +11,7 @@ def compute(ratings: DataFrame) -> Tables:
     return {RESULT: spread_correlations(rating_dispersion(ratings))}
 
 
-STUDY = Study("disagreement_vs_popularity", compute)
+STUDY = Study("disagreement_vs_popularity", compute, grouped_by="movie_id")
 
 if __name__ == "__main__":
     STUDY.main()

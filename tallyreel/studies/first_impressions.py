@@ -14,6 +14,7 @@ from tallyreel.analytics.trends import volume_score_correlation
 from tallyreel.functions.tallies import add_tallies, tally, tally_mean
 from tallyreel.functions.times import utc_year
 from tallyreel.operators.frames import union_all, with_summary
+from tallyreel.operators.skew import piece_columns
 from tallyreel.operators.spline import smooth_series
 from tallyreel.sources.scratch import materialize
 from tallyreel.studies.study import RESULT, Study, Tables
@@ -31,7 +32,7 @@ def compute(ratings: DataFrame) -> Tables:
     'retention' of good starts. The side table 'answers' holds both in one row.
     """
     # Null keys stay in these tallies: a row without a movie counts for its year, and vice versa.
-    keys = ["movie_id", utc_year("ts").alias("year")]
+    keys = ["movie_id", *piece_columns(ratings), utc_year("ts").alias("year")]
     tallies = materialize(with_finite_ratings(ratings).groupBy(*keys).agg(*tally()))
     dated, lifetimes = having(tallies, "year"), tallies.groupBy("movie_id").agg(*add_tallies())
     trend = dated.groupBy("year").agg(*add_tallies()).withColumn("mean_rating", tally_mean())
@@ -64,7 +65,7 @@ def _as_figure(name: str, single_row: DataFrame, column: str) -> DataFrame:
     )
 
 
-STUDY = Study("trend_and_first_impression_study", compute)
+STUDY = Study("trend_and_first_impression_study", compute, grouped_by="movie_id")
 
 if __name__ == "__main__":
     STUDY.main()

@@ -15,7 +15,7 @@ def compute(ratings: DataFrame) -> Tables:
     }
 
 
-STUDY = Study("movie_popularity_distribution", compute)
+STUDY = Study("movie_popularity_distribution", compute, grouped_by="movie_id")
 
 if __name__ == "__main__":
     STUDY.main()

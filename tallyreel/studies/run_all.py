@@ -1,14 +1,17 @@
 """Run all nine studies on one input, publish each result, and resume after a stop."""
 
 import argparse
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyreel.operators.frames import union_all
+from tallyreel.operators.skew import find_hot_keys
 from tallyreel.session import build_session
 from tallyreel.sources.inputs import fingerprint
 from tallyreel.sources.scratch import scratch_scope
@@ -56,12 +59,15 @@ def run_studies(
     fingerprints = {name: fingerprint(spark, path) for name, path in paths.items()}
     pending = [s for s in studies if not s.is_finished(spark, output, s.label(fingerprints))]
     if pending:
-        with scratch_scope(), ThreadPoolExecutor(at_once) as pool:
+        with scratch_scope(), ExitStack() as held:
             inputs = {name: READERS[name](spark, path) for name, path in paths.items()}
+            shared = held.enter_context(_shared_ratings(inputs["ratings"], pending))
+            pool = held.enter_context(ThreadPoolExecutor(at_once))
 
             def publish(study: Study) -> None:
+                ratings = shared.get(study.grouped_by, inputs["ratings"])
                 with scratch_scope():
-                    study.publish(inputs, output, study.label(fingerprints))
+                    study.publish(inputs | {"ratings": ratings}, output, study.label(fingerprints))
 
             runs = [pool.submit(inheritable_thread_target(spark)(publish), s) for s in pending]
             for run in runs:
@@ -74,6 +80,35 @@ def run_studies(
     )
 
 
+@contextmanager
+def _shared_ratings(ratings: DataFrame, studies: Sequence[Study]) -> Iterator[dict[str, DataFrame]]:
+    """The ratings shuffled once by each id that several studies group by, and cached meanwhile.
+
+    With many ids an input split holds few rows of each, so that every grouping of the input would
+    shuffle most of its rows anew. The copies stay on disk, to leave memory to the studies.
+    """
+    uses, shared = Counter(study.grouped_by for study in studies), {}
+    with ExitStack() as cached:
+        for key, arrange in (("movie_id", _by_movie), ("user_id", _by_user)):
+            if uses[key] > 1:
+                shared[key] = arrange(ratings).persist(StorageLevel.DISK_ONLY)
+                cached.callback(shared[key].unpersist)
+                shared[key].count()
+        yield shared
+
+
+def _by_movie(ratings: DataFrame) -> DataFrame:
+    dealt = find_hot_keys(ratings, "movie_id").deal(ratings, together="user_id")
+    # Sorted rows take less room, and their sums round alike on every run.
+    return dealt.sortWithinPartitions("movie_id", "ts", "user_id", "rating")
+
+
+def _by_user(ratings: DataFrame) -> DataFrame:
+    columns = "user_id", "movie_id", "rating"
+    dealt = find_hot_keys(ratings, "user_id").partition(ratings.select(*columns))
+    return dealt.select(*columns).sortWithinPartitions(*columns)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("--ratings", required=True, help="headed CSV file or folder")

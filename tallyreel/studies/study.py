@@ -18,11 +18,16 @@ Tables = dict[str, DataFrame]
 
 @dataclass(frozen=True)
 class Study:
-    """``compute`` takes the ``inputs`` and returns its tables by name, the main one as RESULT."""
+    """``compute`` takes the ``inputs`` and returns its tables by name, the main one as RESULT.
+
+    ``grouped_by`` names the id by which it first groups the ratings. Studies that run together
+    share one copy of them per id; that by ``user_id`` has no times.
+    """
 
     name: str
     compute: Callable[..., Tables]
     inputs: tuple[str, ...] = ("ratings",)
+    grouped_by: str | None = None
 
     def label(self, fingerprints: Mapping[str, str]) -> str:
         """Identifies a run by the inputs that this study reads."""

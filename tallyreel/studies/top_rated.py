@@ -11,7 +11,7 @@ def compute(ratings: DataFrame) -> Tables:
     return {RESULT: top_rated(ratings)}
 
 
-STUDY = Study("top_rated_movies", compute)
+STUDY = Study("top_rated_movies", compute, grouped_by="movie_id")
 
 if __name__ == "__main__":
     STUDY.main()

@@ -15,7 +15,7 @@ def compute(ratings: DataFrame) -> Tables:
     }
 
 
-STUDY = Study("user_score_distribution", compute)
+STUDY = Study("user_score_distribution", compute, grouped_by="user_id")
 
 if __name__ == "__main__":
     STUDY.main()
