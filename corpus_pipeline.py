@@ -7,6 +7,9 @@ shared folder and read again, so a lost executor never reruns an earlier stage.
 Texts of any length count in full, further columns pass through whatever their names, and a table
 without rows gives none.
 
+The stages that send texts to Python limit the bytes of the session's Arrow batches. A stage that is
+called alone leaves the limit in place, as its result is yet to be computed; ``run`` lifts it again.
+
     spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER
 """
 
@@ -15,6 +18,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyreel.llm.batches import limit_batches, limited_batches
 from tallyreel.llm.language import fit_languages
 from tallyreel.llm.line_dedup import dedup_lines
 from tallyreel.llm.mixing import mixed_documents
@@ -33,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text that is null or has no letter goes too. A null ``lang`` only keeps a row out of the
     training, and repeated rows share their fate.
     """
+    limit_batches(spark)
     return docs.where(~fit_languages(docs).predict("text")["rejected"])
 
 
@@ -50,6 +55,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of repeated rows one stays. A document without an id or without words is linked with nothing.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -67,6 +73,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeated or not. A null or empty text is the end id alone.
     """
+    limit_batches(spark)
     n_files = max(len(docs.inputFiles()), 1)
     return pieces_of(pack_documents(docs, Vocabulary(), phase=_file_number(), n_phases=n_files))
 
@@ -84,7 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the packed pieces."""
     docs, latest = spark.read.parquet(table_path(sf_dir, "documents")), LoopState()
     for _, stage in STAGES:
-        with scratch_scope():
+        with scratch_scope(), limited_batches(spark):
             docs = latest.save(stage(spark, docs, sf_dir))
     return docs
 
